@@ -1,0 +1,62 @@
+"""Suggested repairs for raw values that cleaning loses or lets through wrong."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rostersift.functions.conditions import first_met
+from rostersift.functions.dates import day_readings, to_day
+from rostersift.functions.text import email_domain
+from rostersift.operators.profile import column_values
+from rostersift.operators.similarity import near_texts
+from rostersift.operators.skew import spread_join
+from rostersift.plans.cleaning.fields import cleaned
+from rostersift.workspace import materialize
+
+
+def rescue_dates(dates: DataFrame) -> DataFrame:
+    """Try other layouts on each distinct value of the text columns that strict parsing loses.
+
+    A value is ``recovered`` only if all layouts that fit agree on the day; ``03/04/2020`` is ``ambiguous``.
+    """
+    value = F.col("value")
+    lost = column_values(dates).where(value.isNotNull() & to_day(value).isNull()).groupBy("column_name", "value").count()
+    days = F.size("readings")
+    return lost.withColumn("readings", day_readings(value)).select(
+        "column_name",
+        value.alias("raw_value"),
+        first_met({"unreadable": days == 0, "recovered": days == 1, "ambiguous": days > 1}).alias("outcome"),
+        F.when(days == 1, F.get("readings", 0)).alias("recovered_date"),
+        F.col("count").alias("row_count"),
+    )
+
+
+def suggest_domains(raw: DataFrame, max_edits: int = 2, min_ratio: int = 20) -> DataFrame:
+    """For each valid email domain within ``max_edits`` of one ``min_ratio`` times as common, the commonest such one."""
+    counted = raw.groupBy(email_domain(cleaned("email")).alias("text")).count()
+    domains = materialize(counted).where("text IS NOT NULL")
+    pairs = materialize(near_texts(domains, domains.where(F.col("count") >= min_ratio), max_edits))
+    pairs = spread_join(pairs, domains.toDF("left_text", "row_count"), ["left_text"])
+    pairs = spread_join(pairs, domains.toDF("right_text", "suggested_rows"), ["right_text"])
+
+    best = F.min(F.struct((-F.col("suggested_rows")).alias("rank"), "right_text", "suggested_rows", "edits"))
+    return (
+        pairs.where(F.col("suggested_rows") >= F.col("row_count") * min_ratio)
+        .groupBy(F.col("left_text").alias("email_domain"), "row_count")
+        .agg(best["right_text"].alias("suggested_domain"), *(best[name].alias(name) for name in ("suggested_rows", "edits")))
+    )
+
+
+def suggest_states(raw: DataFrame) -> DataFrame:
+    """Each state found under a five-digit zip whose records mostly name another, beside that usual state."""
+    places = raw.select(
+        F.regexp_extract(F.trim("zip_code"), "^[0-9]{5}", 0).alias("zip"), F.upper(F.trim("state")).alias("state")
+    )
+    counted = materialize(places.groupBy("zip", "state").agg(F.count("*").alias("row_count")))
+    counted = counted.where("zip <> '' AND state <> ''")
+    usual = counted.groupBy("zip").agg(
+        F.min_by("state", F.struct(-F.col("row_count"), "state")).alias("usual_state"),
+        F.max("row_count").alias("usual_rows"),
+    )
+    return spread_join(counted, usual, ["zip"]).where("state <> usual_state")
