@@ -22,7 +22,8 @@ def is_blank(text: Column) -> Column:
 
 def folded(text: Column) -> Column:
     """The form in which texts are matched: trimmed and in lower case, or null if nothing is left."""
-    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+    trimmed = F.trim(text)
+    return F.when(trimmed != "", F.lower(trimmed))
 
 
 def proper_case(text: Column) -> Column:
@@ -55,7 +56,8 @@ def is_email(text: Column) -> Column:
 
 def to_email(text: Column) -> Column:
     """The trimmed address in lower case, or null if it is malformed."""
-    return F.regexp_substr(F.lower(F.trim(text)), F.lit(EMAIL_PATTERN))
+    address = F.lower(F.trim(text))
+    return F.when(address.rlike(EMAIL_PATTERN), address)
 
 
 def email_domain(email: Column) -> Column:

@@ -7,7 +7,8 @@ Texts meet only if they share a signature, and every pair within the distance sh
 * Deletions (Bocek, Hunt and Stiller, 2007): two such texts become equal once each loses at most k
   characters. That takes many signatures, but only near-identical texts share one.
 
-Each bucket of segments is handled by whichever of the two costs less.
+Segments come first, and the texts of crowded buckets are matched by deletions instead, so the work
+per text is bounded however many texts look alike.
 """
 
 from __future__ import annotations
@@ -20,43 +21,63 @@ from pyspark.sql import functions as F
 from rostersift.operators.skew import spread_join
 from rostersift.workspace import materialize_measured
 
+# About how many candidates can be dismissed for the cost of making and shuffling one deletion.
+CANDIDATES_PER_DELETION = 16
 
-def near_texts(left: DataFrame, right: DataFrame, max_edits: int, within: Sequence[str] = ()) -> DataFrame:
+# One bit per class of characters, set if the text has an odd number of them. An edit flips at most two.
+_PARITY = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter))) AS parity"
+
+
+def near_texts(
+    left: DataFrame,
+    right: DataFrame | None,
+    max_edits: int,
+    within: Sequence[str] = (),
+    candidates_per_deletion: float = CANDIDATES_PER_DELETION,
+) -> DataFrame:
     """Pair the texts of two tables that are 1 to ``max_edits`` edits apart and agree on the ``within`` columns.
 
-    Both tables hold distinct, non-null combinations of ``within`` and ``text``. The result has the
-    ``within`` columns, ``left_text``, ``right_text`` and ``edits``.
+    Both tables hold distinct, non-null combinations of ``within`` and ``text``; without ``right``,
+    each pair inside ``left`` is given once. The result has the ``within`` columns, ``left_text``,
+    ``right_text`` and ``edits``.
     """
-    columns = [*within, "text"]
-    segments = _segments(right.select(*columns), max_edits, within)
-    probes = _probes(left.select(*columns), max_edits, within)
-
-    buckets = segments.groupBy("signature").agg(F.count("*").alias("texts"), F.max(F.length("text")).alias("length"))
-    deletions_per_text = F.pow(F.col("length") + 1, max_edits) / F.factorial(F.lit(max_edits))
-    crowded, counts = materialize_measured(
-        buckets.where(F.col("texts") > deletions_per_text).select("signature"), buckets=F.count("*")
-    )
+    one_table = right is None
+    left, right = (texts.selectExpr(*within, "text", _PARITY) for texts in (left, left if one_table else right))
+    probes = _probes(left, 0 if one_table else -max_edits, max_edits, within)
+    candidates = _candidates(probes, _segments(right, max_edits, within), max_edits, within, candidates_per_deletion)
+
+    distinct = "(length(left_text), left_text) > (length(right_text), right_text)" if one_table else "left_text <> right_text"
+    likely = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * max_edits} AND {distinct}")
+    edits = F.levenshtein("left_text", "right_text", max_edits).alias("edits")
+    return likely.select(*within, "left_text", "right_text", edits).where("edits > 0").distinct()
+
+
+def _candidates(
+    probes: DataFrame, segments: DataFrame, max_edits: int, within: Sequence[str], candidates_per_deletion: float
+) -> DataFrame:
+    on = ["signature", *within]
+    deletions_per_text = F.pow(F.max(F.length("text")) + 1, max_edits) / F.factorial(F.lit(max_edits))
+    is_crowded = F.count("*") > deletions_per_text * candidates_per_deletion
+    buckets = segments.groupBy("signature").agg(is_crowded.alias("crowded"))
+    crowded, counts = materialize_measured(buckets.where("crowded").select("signature"), buckets=F.count("*"))
     if not counts["buckets"]:
-        return _verified(spread_join(*_sides(probes, segments), ["signature", *within]), max_edits).distinct()
+        return spread_join(*_sides(probes, segments), on)
 
     def deletions_of_crowd(signed: DataFrame) -> DataFrame:
-        crowd = spread_join(signed, crowded, ["signature"], "left_semi").select(*columns).distinct()
+        crowd = spread_join(signed, crowded, ["signature"], "left_semi").drop("signature").distinct()
         return _deletions(crowd, max_edits, within)
 
-    sparse = spread_join(segments, crowded, ["signature"], "left_anti")
-    by_segment = spread_join(*_sides(probes, sparse), ["signature", *within])
-    left_deletions, right_deletions = _sides(deletions_of_crowd(probes), deletions_of_crowd(segments))
-    by_deletion = left_deletions.join(right_deletions.hint("merge"), ["signature", *within])
-    return _verified(by_segment.unionByName(by_deletion), max_edits).distinct()
-
-
-def _sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return left.withColumnRenamed("text", "left_text"), right.withColumnRenamed("text", "right_text")
+    by_segment = spread_join(*_sides(probes, spread_join(segments, crowded, ["signature"], "left_anti")), on)
+    left, right = _sides(deletions_of_crowd(probes), deletions_of_crowd(segments))
+    # Spark's size estimate misses the many deletions per text, so it must not choose a broadcast.
+    return by_segment.unionByName(left.join(right.hint("merge"), on))
 
 
-def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
-    different = candidates.drop("signature").where("left_text <> right_text")
-    return different.withColumn("edits", F.levenshtein("left_text", "right_text", max_edits)).where("edits > 0")
+def _sides(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    return [
+        rows.withColumnsRenamed({"text": f"{side}_text", "parity": f"{side}_parity"})
+        for side, rows in (("left", left), ("right", right))
+    ]
 
 
 def _segments(texts: DataFrame, max_edits: int, within: Sequence[str]) -> DataFrame:
@@ -65,17 +86,18 @@ def _segments(texts: DataFrame, max_edits: int, within: Sequence[str]) -> DataFr
     return _sign_parts(parts, max_edits, within)
 
 
-def _probes(texts: DataFrame, max_edits: int, within: Sequence[str]) -> DataFrame:
-    """Sign each text with every substring that can be the intact segment of a text near it.
+def _probes(texts: DataFrame, min_growth: int, max_edits: int, within: Sequence[str]) -> DataFrame:
+    """Sign each text with every substring that can be the intact segment of a near text ``growth`` characters shorter.
 
     Some intact segment has no more edits before it than segments, and likewise after it, which
     limits how far it can have shifted.
     """
     after = f"({max_edits} - part)"
+    shifts = f"sequence(greatest(-part, growth - {after}), least(part, growth + {after}))"
     parts = (
-        texts.selectExpr("*", f"explode(sequence(-{max_edits}, {max_edits})) AS growth")
+        texts.selectExpr("*", f"explode(sequence({min_growth}, {max_edits})) AS growth")
         .selectExpr("*", "length(text) - growth AS length", f"explode(sequence(0, {max_edits})) AS part")
-        .selectExpr("*", f"explode(sequence(greatest(-part, growth - {after}), least(part, growth + {after}))) AS shift")
+        .selectExpr("*", f"explode({shifts}) AS shift")
     )
     return _sign_parts(parts.where("length >= 0"), max_edits, within)
 
@@ -83,7 +105,7 @@ def _probes(texts: DataFrame, max_edits: int, within: Sequence[str]) -> DataFram
 def _sign_parts(parts: DataFrame, max_edits: int, within: Sequence[str]) -> DataFrame:
     start, end = (f"({part} * length DIV {max_edits + 1})" for part in ("part", "(part + 1)"))
     segment = F.expr(f"substring(text, {start} + shift + 1, {end} - {start})")
-    return parts.select(*within, "text", F.xxhash64(*within, "length", "part", segment).alias("signature"))
+    return parts.select(*within, "text", "parity", F.xxhash64(*within, "length", "part", segment).alias("signature"))
 
 
 def _deletions(texts: DataFrame, max_edits: int, within: Sequence[str]) -> DataFrame:
@@ -97,6 +119,6 @@ def _deletions(texts: DataFrame, max_edits: int, within: Sequence[str]) -> DataF
         variants = (
             variants.selectExpr("*", "explode(sequence(earliest, length(variant) + 1)) AS position")
             .where("position = earliest OR substring(variant, position, 1) <> substring(variant, position - 1, 1)")
-            .selectExpr(*within, "text", "overlay(variant, '', position, 1) AS variant", "position AS earliest")
+            .selectExpr(*texts.columns, "overlay(variant, '', position, 1) AS variant", "position AS earliest")
         )
-    return variants.select(*within, "text", F.xxhash64(*within, "variant").alias("signature"))
+    return variants.select(*texts.columns, F.xxhash64(*within, "variant").alias("signature"))

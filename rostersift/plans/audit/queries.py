@@ -11,7 +11,7 @@ from rostersift.operators import constraints, summaries
 from rostersift.operators.sketches import approx_percentiles
 from rostersift.plans.audit import reports
 from rostersift.plans.audit.plausibility import implausible_records, sample_departments
-from rostersift.plans.cleaning.extract import clean_extract
+from rostersift.plans.cleaning.extract import clean_extract, leading_fields
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, STORED, TARGET_RULES
 from rostersift.sources.tables import Warehouse
 
@@ -43,7 +43,8 @@ def future_date_count(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def band_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Clean the current extract and show how its employees spread over the salary bands."""
-    return reports.band_report(clean_extract(CURRENT_EXTRACT.read(spark, data_dir), as_of))
+    raw = leading_fields(CURRENT_EXTRACT.read(spark, data_dir), "salary")
+    return reports.band_report(clean_extract(raw, as_of))
 
 
 def department_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,14 @@ def clean_extract(raw: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def leading_fields(raw: DataFrame, last: str) -> DataFrame:
+    """Null the fields after ``last``, so that a report which needs none of them neither reads nor shuffles them.
+
+    Survivors are chosen field by field, so later fields cannot change a survivor's earlier ones.
+    """
+    return raw.withColumns(dict.fromkeys(RAW_FIELDS[RAW_FIELDS.index(last) + 1 :], F.lit(None).cast("string")))
+
+
 def screen_extract(raw: DataFrame, as_of: date, within: Sequence[str] = ()) -> DataFrame:
     """The survivor of each id, cleaned; those whose ``reason`` is null are the rows of `clean_extract`.
 
@@ -73,13 +81,13 @@ def funnel_steps(counts: Mapping[str, int] | DataFrame) -> list[dict[str, Any]]:
 
 def filter_funnel(raw: DataFrame, as_of: date) -> DataFrame:
     """One row per filter, with the rows it removes and those that remain; together they cover every raw row."""
-    counts = screen_extract(raw, as_of).agg(*screening_counts())
+    counts = screen_extract(leading_fields(raw, "hire_date"), as_of).agg(*screening_counts())
     return counts.select(as_rows(funnel_steps(counts)))
 
 
 def count_invalid_emails(raw: DataFrame, as_of: date) -> DataFrame:
     """Count the rows that pass the first two filters, and those of them whose untrimmed email is malformed."""
-    counts = screen_extract(raw, as_of).agg(*screening_counts())
+    counts = screen_extract(leading_fields(raw, "hire_date"), as_of).agg(*screening_counts())
     return counts.select(F.col("hired_rows").alias("rows_checked"), "invalid_emails")
 
 

@@ -57,7 +57,7 @@ def pair_similar_names(employees: DataFrame, max_edits: int = 2) -> DataFrame:
     names = materialize(people.groupBy("birth_date", "text").count())
 
     shared = names.where("count > 1").selectExpr("birth_date", "text AS left_text", "text AS right_text", "0 AS edits")
-    near = near_texts(names, names, max_edits, within=["birth_date"]).where("left_text < right_text")
+    near = near_texts(names, None, max_edits, within=["birth_date"])
     pairs = materialize(near.unionByName(shared))
     for side in ("left", "right"):
         holders = people.toDF(f"{side}_holder", "birth_date", f"{side}_text")

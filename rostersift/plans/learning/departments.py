@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import is_blank
-from rostersift.plans.learning.features import is_held_out, record_terms, with_hashed_terms
+from rostersift.operators.skew import spread_join
+from rostersift.plans.learning.features import case_terms, is_held_out, with_features
 from rostersift.workspace import materialize
 
 DEPARTMENT_CLUES = ("job_title", "salary_band", "state")
@@ -18,31 +19,37 @@ def predict_departments(employees: DataFrame, model_size: int = 2048, max_classe
     """Give every row a ``predicted_department`` and its probability as ``confidence``.
 
     A multinomial regression learns from the rows that have a department and are not ``held_out``.
-    Rows with equal terms and department count as one weighted row, so the iterations do not touch
-    the table. The model's size is fixed: it can propose the ``max_classes`` commonest departments.
+    Its size is fixed: it can propose any of the ``max_classes`` commonest departments.
     """
     labelled = ~is_blank(F.col("department"))
     held_out = labelled & is_held_out(F.col("employee_id"))
-    rows = employees.select("employee_id", "department", held_out.alias("held_out"), record_terms(DEPARTMENT_CLUES).alias("terms"))
-    cases = materialize(rows.where(labelled & ~F.col("held_out")).groupBy("terms", "department").count())
-    sizes = cases.groupBy("department").agg(F.sum("count").alias("size"))
-    classes = [row.department for row in sizes.orderBy(F.desc("size"), "department").take(max_classes)]
-    names = F.lit(classes).cast("array<string>")
-
-    if len(classes) > 1:
-        training = cases.withColumn("label", F.array_position(names, F.col("department")) - 1).where("label >= 0")
-        regression = LogisticRegression(family="multinomial", weightCol="count", regParam=0.02, maxIter=15)
-        model = regression.fit(with_hashed_terms(training, model_size))
-        rows = model.transform(with_hashed_terms(rows, model_size))
-        best, confidence = F.col("prediction").cast("int"), F.array_max(vector_to_array("probability"))
-    else:
-        best, confidence = F.lit(0), F.lit(1.0 if classes else None).cast("double")
-    return rows.select(
-        "employee_id", "department", "held_out", F.get(names, best).alias("predicted_department"), confidence.alias("confidence")
+    rows = employees.select(
+        "employee_id", "department", held_out.alias("held_out"), F.struct(*DEPARTMENT_CLUES).alias("case")
     )
+    taught = F.when(labelled & ~F.col("held_out"), F.col("department")).alias("taught")
+    proposals = _propose(materialize(rows.groupBy("case", taught).count()), model_size, max_classes)
+    return spread_join(rows, materialize(proposals), ["case"]).drop("case")
 
 
 def department_accuracy(predictions: DataFrame) -> DataFrame:
     """One row with the share of held-out rows whose department was predicted correctly."""
     correct = (F.col("predicted_department") == F.col("department")).cast("int")
     return predictions.where("held_out").agg(F.count("*").alias("held_out_rows"), F.avg(correct).alias("accuracy"))
+
+
+def _propose(examples: DataFrame, model_size: int, max_classes: int) -> DataFrame:
+    """Learn from the ``count`` of each case and department ``taught``, and propose a department for every case."""
+    sizes = examples.where("taught IS NOT NULL").groupBy("taught").agg(F.sum("count").alias("size"))
+    classes = [row.taught for row in sizes.orderBy(F.desc("size"), "taught").take(max_classes)]
+    names = F.lit(classes).cast("array<string>")
+    cases, terms = examples.select("case").distinct(), case_terms(DEPARTMENT_CLUES)
+
+    if len(classes) > 1:
+        training = examples.withColumn("label", F.array_position(names, F.col("taught")) - 1).where("label >= 0")
+        regression = LogisticRegression(family="multinomial", weightCol="count", regParam=0.02, maxIter=15)
+        model = regression.fit(with_features(training, terms, model_size))
+        cases = model.transform(with_features(cases, terms, model_size))
+        best, confidence = F.col("prediction").cast("int"), F.array_max(vector_to_array("probability"))
+    else:
+        best, confidence = F.lit(0), F.lit(1.0 if classes else None).cast("double")
+    return cases.select("case", F.get(names, best).alias("predicted_department"), confidence.alias("confidence"))

@@ -1,4 +1,8 @@
-"""What the models share: a stable hold-out split and hashed features of a fixed size."""
+"""What the models share: a stable hold-out split and hashed features of a fixed size.
+
+Records that agree on everything a model looks at form one ``case``. Models learn from weighted cases
+and predict once per case, so their cost follows the variety of a table rather than its size.
+"""
 
 from __future__ import annotations
 
@@ -18,17 +22,19 @@ def is_held_out(*identity: Column) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(FOLDS)) == 0
 
 
-def record_terms(categories: Sequence[str]) -> Column:
-    """An array that describes a record: each of the ``categories`` with its value, and each word of the job title."""
-    values = F.array(*(F.concat_ws("=", F.lit(name), folded(F.col(name))) for name in categories))
-    words = F.regexp_extract_all(F.coalesce(F.lower("job_title"), F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
+def case_terms(categories: Sequence[str]) -> Column:
+    """An array that describes the struct ``case``: each of ``categories`` with its value, and each word of the title."""
+    case = F.col("case")
+    values = F.array(*(F.concat_ws("=", F.lit(name), folded(case[name])) for name in categories))
+    words = F.regexp_extract_all(F.coalesce(F.lower(case["job_title"]), F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_union(values, words)
 
 
-def with_hashed_terms(rows: DataFrame, size: int) -> DataFrame:
-    """Add the array ``terms`` as a ``features`` vector, which keeps a model's size independent of the data.
+def with_features(cases: DataFrame, terms: Column, size: int) -> DataFrame:
+    """Hash an array of terms into a ``features`` vector, which keeps a model's size independent of the data.
 
     Each term takes two slots, so that terms which collide in one can still be told apart.
     """
-    twice = rows.withColumn("_slots", F.concat("terms", F.transform("terms", lambda term: F.concat(term, F.lit("'")))))
-    return HashingTF(inputCol="_slots", outputCol="features", numFeatures=size).transform(twice).drop("_slots")
+    slots = F.flatten(F.transform(terms, lambda term: F.array(term, F.concat(term, F.lit("'")))))
+    hashing = HashingTF(inputCol="_slots", outputCol="features", numFeatures=size)
+    return hashing.transform(cases.withColumn("_slots", slots)).drop("_slots")

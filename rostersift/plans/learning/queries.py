@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.learning.anomalies import score_anomalies
+from rostersift.plans.learning.bands import learn_bands
 from rostersift.plans.learning.departments import department_accuracy, predict_departments
 from rostersift.plans.learning.matching import match_quality, score_pairs
 from rostersift.plans.learning.rules import compare_rules, learn_rules
-from rostersift.plans.learning.salaries import learn_bands, predict_salaries, salary_errors
+from rostersift.plans.learning.salaries import predict_salaries, salary_errors
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, PRIOR_EXTRACT, REVIEWS, STORED
 
 log = logging.getLogger(__name__)

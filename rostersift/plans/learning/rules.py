@@ -3,38 +3,47 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.conditions import as_rows
+from rostersift.functions.conditions import as_rows, first_met
 from rostersift.functions.dates import to_day
 from rostersift.functions.numbers import percentage, to_integer, to_money
 from rostersift.functions.text import folded, is_blank, to_email
 from rostersift.operators.profile import column_values
 from rostersift.operators.sketches import frequent_values
 
-# How each type is read, from the narrowest to the widest.
+# How each type is read. Digits are a code, such as a postal one, whose leading zeros matter.
 READERS: dict[str, Callable[[Column], Column]] = {
-    "digits": lambda text: F.regexp_substr(F.trim(text), F.lit(r"^[0-9]+\z")),
+    "digits": lambda text: F.when(text.rlike(r"^ *[0-9]+ *\z"), F.trim(text)),
     "integer": to_integer,
-    "amount": to_money,
     "date": to_day,
+    "amount": to_money,
     "email": to_email,
 }
-RANGED_TYPES = ("amount", "date")
 # The extract to learn from is dirty too, so a rule is proposed if no more than this share of it disagrees.
 TOLERATED = {"type": 0.1, "required": 0.02, "max_length": 0.005, "range": 0.01, "allowed_values": 0.03}
+LEADING_ZERO_SHARE = 0.02
+WIDTH_HEADROOM = 1.25
+WIDEST_BOUNDED_TEXT = 1000
+MIN_ALLOWED_SHARE = 0.003
 MAX_ALLOWED_VALUES = 60
 
+REPORT_SCHEMA = (
+    "column_name string, rule string, expectation string, prior_violations bigint, prior_pct decimal(4,1), "
+    "current_violations bigint, current_pct decimal(4,1), holds boolean"
+)
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A proposed rule for a raw column. ``kind`` is a key of `TOLERATED`."""
+    """A proposed rule for a raw column. ``kind`` is a key of `TOLERATED`, and ``read_as`` one of `READERS`."""
 
     column: str
     kind: str
@@ -65,62 +74,98 @@ class Rule:
 
 
 def learn_rules(raw: DataFrame) -> list[Rule]:
-    """Propose types, required columns, widths, ranges and allowed values, from fixed-size summaries of each column."""
-    value, tail = F.col("value"), TOLERATED["range"] / 2
-    cells = column_values(raw).withColumns({name: read(value) for name, read in READERS.items()})
-    summaries = cells.groupBy("column_name").agg(
-        F.count("*").alias("rows"),
-        F.count_if(~is_blank(value)).alias("filled"),
-        F.count_if(F.col("digits").rlike("^0.")).alias("leading_zeros"),
-        F.percentile_approx(F.length(F.trim(value)), 1 - TOLERATED["max_length"]).alias("length"),
-        *(F.count(name).alias(name) for name in READERS),
-        *(F.percentile_approx(name, [tail, 1 - tail]).alias(f"{name}_range") for name in RANGED_TYPES),
-    )
-    common = defaultdict(dict)
-    for row in frequent_values(raw.select(*(folded(F.col(name)).alias(name) for name in raw.columns)), 0.003).collect():
-        common[row.column_name][row.value] = row.row_estimate
-    return [rule for summary in sorted(summaries.collect()) for rule in _propose(summary, common[summary.column_name])]
-
-
-def _propose(summary: Row, common: dict[str, int]) -> Iterator[Rule]:
-    column, filled = summary.column_name, summary.filled
-    if not filled:
-        return
-    if filled >= summary.rows * (1 - TOLERATED["required"]):
-        yield Rule(column, "required")
-
-    types = [name for name in READERS if summary[name] >= filled * (1 - TOLERATED["type"])]
-    # Digits are a code rather than a number only where leading zeros are common, as in postal codes.
-    if "digits" in types and summary.leading_zeros < filled * 0.02:
-        types.remove("digits")
-    read_as = types[0] if types else None
-    if read_as:
-        yield Rule(column, "type", read_as=read_as)
-
-    if read_as in RANGED_TYPES:
-        yield Rule(column, "range", tuple(summary[f"{read_as}_range"]), read_as)
-    elif read_as != "integer":
-        yield Rule(column, "max_length", (math.floor(summary.length * 1.25),))
-    if len(common) <= MAX_ALLOWED_VALUES and sum(common.values()) >= filled * (1 - TOLERATED["allowed_values"]):
-        yield Rule(column, "allowed_values", tuple(sorted(common)))
+    """Propose required columns, types, widths, ranges and allowed values for a table of texts.
+
+    Spark reduces every column to summaries of a fixed size, and the rules follow from those.
+    """
+    shapes, widths = defaultdict(Counter), defaultdict(Counter)
+    for column, shape, width, rows in _shapes_and_widths(raw).collect():
+        shapes[column][shape] += rows
+        widths[column][width] += rows
+    filled = {column: seen.total() - seen["blank"] for column, seen in shapes.items() if seen.total() > seen["blank"]}
+    types = {column: _type_of(shapes[column], filled[column]) for column in filled}
+
+    rules = [Rule(column, "type", read_as=found) for column, found in types.items() if found]
+    for column in filled:
+        if shapes[column]["blank"] <= shapes[column].total() * TOLERATED["required"]:
+            rules.append(Rule(column, "required"))
+        width = _usual_width(widths[column])
+        if types[column] in (None, "digits", "email") and 0 < width < WIDEST_BOUNDED_TEXT:
+            rules.append(Rule(column, "max_length", (math.floor(width * WIDTH_HEADROOM),)))
+    rules += _ranges(raw, {column: found for column, found in types.items() if found in ("amount", "date")})
+    rules += _allowed_values(raw, {column: filled[column] for column, found in types.items() if not found})
+    return sorted(rules, key=lambda rule: (raw.columns.index(rule.column), rule.kind))
 
 
 def compare_rules(rules: Sequence[Rule], prior: DataFrame, current: DataFrame, slack_pct: float = 1.0) -> DataFrame:
     """How often each rule is broken in both extracts; it ``holds`` unless that grew by over ``slack_pct`` points."""
-    both = prior.withColumn("_current", F.lit(False)).unionByName(current.withColumn("_current", F.lit(True)))
-    sides = {"prior": ~F.col("_current"), "current": F.col("_current")}
-    # The rule that stands in for none gives the empty result its columns.
-    listed = rules or [Rule(prior.columns[0], "required")]
-    counts = both.groupBy("_current").agg(
-        F.count("*").alias("rows"), F.array(*(F.count_if(rule.is_broken()) for rule in listed)).alias("broken")
-    )
+    if not rules:
+        return prior.sparkSession.createDataFrame([], REPORT_SCHEMA)
+    both = prior.withColumn("_side", F.lit("prior")).unionByName(current.withColumn("_side", F.lit("current")))
+    broken = F.array(*(F.count_if(rule.is_broken()) for rule in rules))
+    counts = both.groupBy("_side").agg(F.count("*").alias("rows"), broken.alias("broken"))
     outcomes = as_rows(
-        {"column_name": rule.column, "rule": rule.kind, "expectation": rule.describe(), "violations": F.col("broken")[i]}
-        for i, rule in enumerate(listed)
+        {"column_name": rule.column, "rule": rule.kind, "expectation": rule.describe(), "count": F.col("broken")[place]}
+        for place, rule in enumerate(rules)
     )
     figures = []
-    for side, on_side in sides.items():
-        violations, rows = (F.sum(F.when(on_side, F.col(name)).otherwise(0)) for name in ("violations", "rows"))
+    for side in ("prior", "current"):
+        violations, rows = (F.sum(F.when(F.col("_side") == side, F.col(name))) for name in ("count", "rows"))
         figures += [violations.alias(f"{side}_violations"), percentage(violations, rows).alias(f"{side}_pct")]
-    report = counts.select("_current", "rows", outcomes).groupBy("column_name", "rule", "expectation").agg(*figures)
-    return report.withColumn("holds", F.col("current_pct") <= F.col("prior_pct") + slack_pct).where(F.lit(bool(rules)))
+    report = counts.select("_side", "rows", outcomes).groupBy("column_name", "rule", "expectation").agg(*figures)
+    return report.withColumn("holds", F.col("current_pct") - F.col("prior_pct") <= slack_pct)
+
+
+def _shapes_and_widths(raw: DataFrame) -> DataFrame:
+    """Count each column's values by the narrowest type that reads them and by length: a few thousand rows at most."""
+    value = F.col("value")
+    reads = {name: read(value).isNotNull() for name, read in READERS.items()}
+    numeric = {"zero_led": value.rlike(r"^0[0-9]+\z"), **{name: reads[name] for name in ("integer", "date", "amount")}}
+    shape = (
+        F.when(is_blank(value), "blank")
+        .when(value.contains("@"), F.when(reads["email"], "email"))
+        .when(~value.rlike("[a-zA-Z]{2}"), first_met(numeric))
+    )
+    width = F.least(F.coalesce(F.length(F.trim(value)), F.lit(0)), F.lit(WIDEST_BOUNDED_TEXT))
+    return column_values(raw).groupBy("column_name", shape, width).count()
+
+
+def _type_of(shapes: Counter, filled: int) -> str | None:
+    whole = shapes["integer"] + shapes["zero_led"]
+    readable = {
+        "digits": whole if shapes["zero_led"] >= filled * LEADING_ZERO_SHARE else 0,
+        "integer": whole,
+        "amount": whole + shapes["amount"],
+        "date": shapes["date"],
+        "email": shapes["email"],
+    }
+    return next((name for name, rows in readable.items() if rows >= filled * (1 - TOLERATED["type"])), None)
+
+
+def _usual_width(widths: Counter) -> int:
+    needed = widths.total() * (1 - TOLERATED["max_length"])
+    covered = accumulate(widths[width] for width in sorted(widths))
+    return next(width for width, rows in zip(sorted(widths), covered, strict=True) if rows >= needed)
+
+
+def _ranges(raw: DataFrame, types: Mapping[str, str]) -> Iterator[Rule]:
+    if not types:
+        return
+    ends = [TOLERATED["range"] / 2, 1 - TOLERATED["range"] / 2]
+    typed = raw.select(*(READERS[found](F.col(column)).alias(column) for column, found in types.items()))
+    bounds = typed.agg(*(F.percentile_approx(column, ends).alias(column) for column in types)).first()
+    for column, found in types.items():
+        if bounds[column]:
+            yield Rule(column, "range", tuple(bounds[column]), found)
+
+
+def _allowed_values(raw: DataFrame, filled: Mapping[str, int]) -> Iterator[Rule]:
+    if not filled:
+        return
+    common = defaultdict(Counter)
+    texts = raw.select(*(folded(F.col(column)).alias(column) for column in filled))
+    for column, value, rows in frequent_values(texts, MIN_ALLOWED_SHARE).collect():
+        common[column][value] = rows
+    for column, values in common.items():
+        if len(values) <= MAX_ALLOWED_VALUES and values.total() >= filled[column] * (1 - TOLERATED["allowed_values"]):
+            yield Rule(column, "allowed_values", tuple(sorted(values)))

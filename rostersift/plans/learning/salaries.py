@@ -1,126 +1,72 @@
-"""Learning pay: proposals for missing salaries, and bands that follow actual pay."""
+"""Learning what a job pays, to propose amounts for missing salaries."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.dates import whole_years
-from rostersift.functions.numbers import Band, band_of
-from rostersift.operators.quantiles import nearest_rank_percentiles
-from rostersift.plans.cleaning.fields import SALARY_BANDS
-from rostersift.plans.learning.features import is_held_out, record_terms, with_hashed_terms
-from rostersift.workspace import materialize_measured
+from rostersift.operators.skew import spread_join
+from rostersift.plans.learning.features import case_terms, is_held_out, with_features
+from rostersift.workspace import materialize, materialize_measured
 
 PAY_FACTORS = ("job_title", "department", "state", "status")
 LONGEST_SERVICE = 50
 # A salary more than this factor away from its first estimate is taken for a wrong unit or a typing error.
 OUTLIER_FACTOR = 2
-# Even over the whole range of decimal(10,2), one of this many logarithmic steps spans under 0.6%.
-PAY_STEPS = 4096
+
+_TEACHES = "salary > 0 AND NOT held_out"
 
 
 def predict_salaries(employees: DataFrame, as_of: date, model_size: int = 1024) -> DataFrame:
     """Give every row a ``predicted_salary``, learned from the positive salaries that are not ``held_out``.
 
-    Pay is modelled as a product of factors for title, place and service: a ridge regression on its
-    logarithm, fitted once more without the amounts that the first fit shows to be far off.
+    Pay is modelled as a product of factors for title, place and service: a regularized regression on
+    its logarithm, fitted once more without the amounts that the first fit shows to be far off.
     """
-    salary = F.col("salary")
+    years = whole_years(F.col("hire_date"), as_of)
+    service = F.when(years.between(0, LONGEST_SERVICE), F.floor(years / 2)).alias("service")
+    held_out = F.coalesce(F.col("salary") > 0, F.lit(False)) & is_held_out(F.col("employee_id"))
     rows = employees.select(
-        "employee_id",
-        salary,
-        (F.coalesce(salary > 0, F.lit(False)) & is_held_out(F.col("employee_id"))).alias("held_out"),
-        F.log(salary).alias("log_pay"),
-        F.concat(record_terms(PAY_FACTORS), _service_terms(as_of)).alias("terms"),
+        "employee_id", "salary", held_out.alias("held_out"), F.struct(*PAY_FACTORS, service).alias("case")
     )
-    rows = with_hashed_terms(rows, model_size)
-    shown = ["employee_id", "salary", "held_out"]
-
-    trusted = F.expr("salary > 0 AND NOT held_out")
-    first = _with_estimate(rows, rows.where(trusted), model_size)
-    if first is None:
-        return rows.select(*shown, F.lit(None).cast("double").alias("predicted_salary"))
-    plausible = F.abs(F.col("log_pay") - F.col("estimate")) <= math.log(OUTLIER_FACTOR)
-    second = _with_estimate(rows, first.where(trusted & plausible), model_size)
-    return (first if second is None else second).select(*shown, F.exp("estimate").alias("predicted_salary"))
+    # Amounts of a different magnitude stay apart within a case, so that they can be left out later.
+    log_pay = F.when(F.expr(_TEACHES), F.log("salary"))
+    examples = rows.groupBy("case", F.floor(log_pay * 2).alias("magnitude")).agg(
+        F.avg(log_pay).alias("label"), F.count("*").alias("weight")
+    )
+    estimates = _estimate(with_features(examples, _pay_terms(), model_size))
+    return spread_join(rows, materialize(estimates.distinct()), ["case"]).drop("case")
 
 
 def salary_errors(predictions: DataFrame) -> DataFrame:
     """One row with the median absolute error on held-out rows, of the model and of always guessing the median."""
-    typical = predictions.where("salary > 0 AND NOT held_out").agg(F.percentile_approx("salary", 0.5)).first()[0]
+    typical = predictions.where(_TEACHES).agg(F.percentile_approx("salary", 0.5)).first()[0]
     guesses = {"model_error": F.col("predicted_salary"), "baseline_error": F.lit(typical).cast("double")}
     errors = (F.percentile_approx(F.abs(guess - F.col("salary")), 0.5).alias(name) for name, guess in guesses.items())
     return predictions.where("held_out").agg(F.count("*").alias("held_out_rows"), *errors)
 
 
-def _service_terms(as_of: date) -> Column:
-    """One term for every second year served, so that the model can bend; none if the hire date makes no sense."""
-    years = whole_years(F.col("hire_date"), as_of)
-    served = F.when(years.between(0, LONGEST_SERVICE), F.sequence(F.lit(0), years, F.lit(2))).otherwise(F.array())
-    return F.transform(served, lambda year: F.concat(F.lit("served="), year))
+def _pay_terms() -> Column:
+    """The terms of a case, with one for every stretch of service completed, so that the model can bend."""
+    stretches = F.sequence(F.lit(-1), F.coalesce("case.service", F.lit(-1)))
+    return F.concat(case_terms(PAY_FACTORS), F.transform(stretches, lambda stretch: F.concat(F.lit("served="), stretch)))
 
 
-def _with_estimate(rows: DataFrame, training: DataFrame, model_size: int) -> DataFrame | None:
-    """Fit the training rows, those with equal terms as one weighted row, and add the ``estimate`` of ``log_pay``."""
-    cases = training.groupBy("terms").agg(F.avg("log_pay").alias("label"), F.count("*").alias("weight"))
-    cases, seen = materialize_measured(cases, low=F.min("label"), high=F.max("label"))
-    if seen["low"] is None:
-        return None
-    regression = LinearRegression(solver="normal", regParam=0.005, weightCol="weight", predictionCol="estimate")
-    estimated = regression.fit(with_hashed_terms(cases, model_size)).transform(rows)
-    return estimated.withColumn("estimate", F.least(F.greatest("estimate", F.lit(seen["low"])), F.lit(seen["high"])))
+def _estimate(examples: DataFrame) -> DataFrame:
+    """The ``predicted_salary`` of each example's case, within the range of the amounts learned from."""
+    examples, seen = materialize_measured(examples, low=F.min("label"), high=F.max("label"))
+    if seen["low"] == seen["high"]:
+        return examples.select("case", F.exp(F.lit(seen["low"])).alias("predicted_salary"))
 
-
-def learn_bands(employees: DataFrame) -> DataFrame:
-    """Divide the positive salaries, with the outer 1% on each side pulled in, into three k-means ranges.
-
-    Spark reduces the salaries to a histogram of a fixed size, on which the best two cuts are found
-    exactly; no iterations over the data are needed. Fewer than three distinct amounts give no rows.
-    """
-    salary = F.col("salary")
-    paid = employees.where(salary > 0)
-    bounds = nearest_rank_percentiles(paid, [], "salary", {"low": 1, "high": 99}).first()
-    if bounds is None or bounds.low == bounds.high:
-        return _describe_bands(paid.limit(0), SALARY_BANDS)
-
-    adjusted = paid.select(F.least(F.greatest(salary, F.lit(bounds.low)), F.lit(bounds.high)).alias("salary"))
-    position = F.log(salary / float(bounds.low)) / math.log(bounds.high / bounds.low)
-    # The two ends get steps of their own, so three distinct amounts always fill three steps.
-    step = F.when(salary == bounds.low, -1).when(salary == bounds.high, PAY_STEPS + 1).otherwise(F.floor(position * PAY_STEPS))
-    histogram = sorted(adjusted.groupBy(step).agg(F.max(salary), F.count("*"), F.sum(salary)).collect())
-    if len(histogram) < len(SALARY_BANDS):
-        return _describe_bands(paid.limit(0), SALARY_BANDS)
-
-    _, highest, counts, totals = zip(*histogram, strict=True)
-    limits = [highest[index] for index in _best_cuts(np.array(counts, float), np.array(totals, float))]
-    learned = [Band(band.label, limit, True) for band, limit in zip(SALARY_BANDS, [*limits, None], strict=True)]
-    return _describe_bands(adjusted, learned)
-
-
-def _best_cuts(counts: np.ndarray, totals: np.ndarray) -> tuple[int, int]:
-    """The last steps of the first and second range in the three-way split with the least squared error."""
-    rows, pay = np.cumsum(counts), np.cumsum(totals - counts * totals.sum() / counts.sum())
-
-    def best_after(first: int) -> tuple[float, int, int]:
-        middle = slice(first + 1, -1)
-        explained = (pay[middle] - pay[first]) ** 2 / (rows[middle] - rows[first])
-        explained += pay[first] ** 2 / rows[first] + (pay[-1] - pay[middle]) ** 2 / (rows[-1] - rows[middle])
-        return explained.max(), first, first + 1 + int(explained.argmax())
-
-    return max(map(best_after, range(len(counts) - 2)))[1:]
-
-
-def _describe_bands(salaries: DataFrame, bands: Sequence[Band]) -> DataFrame:
-    return salaries.groupBy(band_of(F.col("salary"), bands).alias("salary_band")).agg(
-        F.min("salary").alias("low"),
-        F.max("salary").alias("high"),
-        (F.sum("salary").cast("double") / F.count("*")).alias("centre"),
-        F.count("*").alias("employees"),
-    )
+    regression = LinearRegression(solver="normal", regParam=0.002, elasticNetParam=0.05, weightCol="weight")
+    estimated = regression.fit(examples.where("label IS NOT NULL")).transform(examples)
+    plausible = estimated.where(F.abs(F.col("label") - F.col("prediction")) <= math.log(OUTLIER_FACTOR))
+    if not plausible.isEmpty():
+        estimated = regression.fit(plausible.drop("prediction")).transform(examples)
+    bounded = F.least(F.greatest("prediction", F.lit(seen["low"])), F.lit(seen["high"]))
+    return estimated.select("case", F.exp(bounded).alias("predicted_salary"))

@@ -16,17 +16,21 @@ from rostersift.workspace import materialize
 
 FAULTS = ("unclosed_quote", "repeated_header", "short_line", "long_line")
 
+# Everything up to the next comma that is not between double quotes.
+_FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
+
 
 def line_fault(line: Column, fields: Sequence[str]) -> Column:
     """The first of `FAULTS` that a line has as a record; null for a sound or a blank line.
 
     A header names the fields in order, in any case, quoted or not, and maybe after a byte-order mark.
     """
-    header = "(?i)^﻿?" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, fields)) + r"\z"
+    is_header = line.rlike(r"(?i)^\uFEFF?" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, fields)) + r"\z")
+    has_all_fields = line.rlike(rf"^(?:{_FIELD},){{{len(fields) - 1}}}{_FIELD}\z")
     unquoted = F.regexp_replace(line, '"[^"]*"', "")
-    field_count = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-    tests = (unquoted.contains('"'), line.rlike(header), field_count < len(fields), field_count > len(fields))
-    return F.when(~is_blank(line), first_met(dict(zip(FAULTS, tests, strict=True))))
+    is_short = F.regexp_count(unquoted, F.lit(",")) + 1 < len(fields)
+    damage = first_met({"unclosed_quote": unquoted.contains('"'), "short_line": is_short, "long_line": F.lit(True)})
+    return F.when(is_header, "repeated_header").when(~has_all_fields & ~is_blank(line), damage)
 
 
 def check_files(lines: DataFrame, quarantine: Table, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:

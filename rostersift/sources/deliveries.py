@@ -77,10 +77,14 @@ def unpack_deliveries(lines: DataFrame, inbox: str | None = None, lines_per_part
 def _folder_name(file_name: Column) -> Column:
     """Percent-encode a name, with ``~`` for ``%`` so that neither Spark nor the file system escapes it again."""
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.concat_ws("", F.translate(encoded, "%", "~"), F.lit(".d"))
+    return F.concat_ws("", F.replace(encoded, F.lit("%"), F.lit("~")), F.lit(".d"))
 
 
 def _with_file_name(records: DataFrame) -> DataFrame:
-    folder = F.regexp_substr(F.col("_metadata.file_path"), F.lit(r"(?<=/delivery=)[^/]*(?=\.d/part=[^/]+/[^/]+\z)"))
-    lone_file = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return records.select("*", F.url_decode(F.coalesce(F.translate(folder, "~", "%"), lone_file)).alias("file_name"))
+    """Name each record's delivery: the folder in ``delivery=<name>.d/part=<n>/<file>``, or else the file itself."""
+    ending = F.substring_index("_metadata.file_path", "/", -3)
+    folder = F.substring_index(F.substring_index(ending, ".d/", 1), "=", -1)
+    encoded = F.when(ending.startswith("delivery="), F.replace(folder, F.lit("~"), F.lit("%"))).otherwise(
+        F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    )
+    return records.select("*", F.url_decode(encoded).alias("file_name"))
