@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,21 +14,25 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def file_system_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that holds a path, configured as in the session, and the path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
     """A folder of small text files that are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_of(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._path = file_system_path(spark, path)
 
     def exists(self, name: str) -> bool:
         """Tell whether the folder holds the named file."""
-        return self._files.exists(self._path_of(self._path, name))
+        return self._files.exists(self._child(name))
 
     def read(self, name: str) -> str:
         """Return the text of a file."""
-        stream = self._files.open(self._path_of(self._path, name))
+        stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -35,11 +40,14 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise `FileExistsError` if the name is taken."""
-        draft = self._path_of(self._path, f".draft-{uuid.uuid4().hex}")
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path_of(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(self._child(name).toString())
+
+    def _child(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")

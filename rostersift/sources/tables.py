@@ -73,7 +73,11 @@ class VersionedFolder:
         while not is_unused(beyond):
             beyond *= 2
         latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return Version(**json.loads(self._versions.read(f"{latest}.json"))) if latest else None
+        return self.version(latest) if latest else None
+
+    def version(self, number: int) -> Version:
+        """Return a published version; they are numbered from 1."""
+        return Version(**json.loads(self._versions.read(f"{number}.json")))
 
     def published(self) -> Version:
         """Return the latest version; raise `FileNotFoundError` if there is none."""
@@ -105,6 +109,15 @@ class VersionedFolder:
         """Make ``rows`` the whole content."""
         self.publish(self.stage(rows, batch_id))
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """Return the data folders that none of the latest versions uses, for a retention job to remove."""
+        versions = [self.version(number) for number in range(1, self.published().number + 1)]
+        old, kept = (
+            {name for version in part for name in (version.base, *version.patches)}
+            for part in (versions[:-keep_versions], versions[-keep_versions:])
+        )
+        return [f"{self.path}/{name}" for name in sorted(old - kept)]
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 

@@ -14,7 +14,7 @@ from rostersift.plans.changes.history import identified_updates
 from rostersift.plans.changes.upsert import UPDATE_ORDER
 from rostersift.plans.cleaning.fields import select_cleaned
 from rostersift.sources.tables import FolderTable, Warehouse
-from rostersift.streaming.runner import StreamJob, start_job
+from rostersift.streaming.runner import StreamJob, for_each_batch, start_job
 from rostersift.workspace import materialize
 
 JUMP_PCT = 20
@@ -36,7 +36,7 @@ def start_email_alerts(updates: DataFrame, stored: DataFrame, warehouse: Warehou
     alerts = warehouse.table("email_conflicts", CONFLICT_SCHEMA)
     alert = partial(record_conflicts, holdings=holdings, holders=_summarize_holders(holdings), alerts=alerts)
     claims = select_cleaned(updates, "update_id", "employee_id", email)
-    writers = {"email_conflicts": claims.writeStream.foreachBatch(alert)}
+    writers = {"email_conflicts": for_each_batch(claims, alert)}
     return start_job(warehouse, writers, alerts.read, every)
 
 
@@ -72,7 +72,7 @@ def start_salary_alerts(
     paid = identified_updates(updates, "salary").where("salary > 0")
     history, alerts = warehouse.table("salary_history", paid.schema), warehouse.table("salary_jumps", JUMP_SCHEMA)
     revise = partial(revise_jumps, history=history, alerts=alerts, jump_pct=jump_pct)
-    writers = {"salary_jumps": paid.writeStream.foreachBatch(revise)}
+    writers = {"salary_jumps": for_each_batch(paid, revise)}
     return start_job(warehouse, writers, alerts.read, every)
 
 

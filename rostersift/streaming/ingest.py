@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rostersift.plans.changes.upsert import merge_winners, winning_updates
 from rostersift.plans.cleaning.fields import accepted_records, rejected_records
 from rostersift.sources.tables import FolderTable, Warehouse
-from rostersift.streaming.runner import StreamJob, append_to, read_appended, start_job
+from rostersift.streaming.runner import StreamJob, append_to, for_each_batch, read_appended, start_job
 
 # The copies of one update are spread over at most this many tasks before they meet.
 DEDUPE_SALTS = 256
@@ -49,7 +49,7 @@ def start_upsert(
         merge_winners(winners, target, load_time, batch_id)
 
     writers = {
-        "employees": winning_updates(updates, as_of).writeStream.outputMode("update").foreachBatch(merge),
+        "employees": for_each_batch(winning_updates(updates, as_of), merge),
         "rejected_updates": append_to(rejected_records(updates, as_of), warehouse, "rejected_updates"),
     }
     return start_job(warehouse, writers, target.read, every)

@@ -16,7 +16,7 @@ from rostersift.plans.changes.history import identified_updates
 from rostersift.plans.changes.upsert import UPDATE_ORDER, latest_per
 from rostersift.plans.cleaning.fields import NO_BAND, salary_band
 from rostersift.sources.tables import FolderTable, Warehouse
-from rostersift.streaming.runner import StreamJob, start_job
+from rostersift.streaming.runner import StreamJob, for_each_batch, start_job
 from rostersift.workspace import materialize
 
 DISTRIBUTION_SCHEMA = "salary_band string, employees bigint, pct decimal(4,1)"
@@ -34,10 +34,11 @@ def start_quality_monitor(updates: DataFrame, warehouse: Warehouse, as_of: date,
         F.count("*").alias("deliveries"), *counts_of(defects)
     )
     table = warehouse.table("daily_quality", counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.merge(changed, ["change_day", "source_system"], batch_id=batch_id)
-    )
-    return start_job(warehouse, {"daily_quality": writer}, table.read, every)
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        table.merge(changed, ["change_day", "source_system"], batch_id=batch_id)
+
+    return start_job(warehouse, {"daily_quality": for_each_batch(counts, merge)}, table.read, every)
 
 
 def start_band_monitor(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamJob:
@@ -47,7 +48,7 @@ def start_band_monitor(updates: DataFrame, warehouse: Warehouse, every: str | No
     members = warehouse.table("employee_bands", banded.schema)
     distribution = warehouse.table("band_distribution", DISTRIBUTION_SCHEMA)
     apply = partial(move_between_bands, members=members, distribution=distribution)
-    writers = {"band_distribution": banded.writeStream.foreachBatch(apply)}
+    writers = {"band_distribution": for_each_batch(banded, apply)}
     return start_job(warehouse, writers, distribution.read, every)
 
 

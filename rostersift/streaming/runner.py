@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rostersift.sources.files import literal_path
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import temporary_results
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,16 @@ def start_job(
     return StreamJob(queries, read)
 
 
+def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands every batch to ``process``, and then clears the intermediate results it made."""
+
+    def process_and_clear(batch: DataFrame, batch_id: int) -> None:
+        with temporary_results(batch.sparkSession):
+            process(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(process_and_clear)
+
+
 def append_to(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """A writer to Spark's file sink, whose own log makes every row appear exactly once."""
     return stream.writeStream.format("parquet").option("path", warehouse.folder(name))

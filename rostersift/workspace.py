@@ -8,14 +8,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rostersift.session import is_single_process
+from rostersift.sources.files import file_system_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made inside the innermost `temporary_results` block.
+_own_folders: ContextVar[list[str] | None] = ContextVar("own_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder; only a local session may fall back on a temporary one."""
@@ -38,7 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if (own_folders := _own_folders.get()) is not None:
+        own_folders.append(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -46,3 +55,20 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that `materialize` made inside it, and nothing else.
+
+    DataFrames built in the block must not be used after it.
+    """
+    own_folders: list[str] = []
+    token = _own_folders.set(own_folders)
+    try:
+        yield
+    finally:
+        _own_folders.reset(token)
+        for folder in own_folders:
+            files, path = file_system_path(spark, folder)
+            files.delete(path, True)
