@@ -15,10 +15,11 @@ from rostersift.plans.identity import queries as identity
 from rostersift.plans.learning import queries as learning
 from rostersift.plans.loading import queries as loading
 from rostersift.plans.profiling import queries as profiling
+from rostersift.plans.repairs import queries as repairs
 from rostersift.plans.workforce import queries as workforce
 from rostersift.streaming import queries as streaming
 
-SUBJECTS = (cleaning, loading, audit, profiling, changes, workforce, hierarchy, identity, learning, streaming)
+SUBJECTS = (cleaning, loading, audit, profiling, repairs, changes, workforce, hierarchy, identity, learning, streaming)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -6,147 +6,71 @@ A table is in a database if --jdbc-url or spark.rostersift.jdbc.url names one, a
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from argparse import ArgumentParser, ArgumentTypeError
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
 
+from rostersift import commands
 from rostersift.catalog import QUERIES
-from rostersift.plans.audit.reports import run_audit
-from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.cleaning.jobs import LoadMismatchError
-from rostersift.plans.loading.csv_loads import load_all_files, load_new_files
-from rostersift.plans.loading.guarded_loads import describe_load, load_within_rules, publish_if_sound
-from rostersift.plans.schema import RAW_SCHEMA, TARGET_TABLE
+from rostersift.plans.schema import TARGET_TABLE
 from rostersift.session import build_session
-from rostersift.sources.deliveries import read_deliveries, watch_deliveries
-from rostersift.sources.jdbc import Database, DatabaseError, DatabaseTable, configured_database
-from rostersift.sources.tables import Table, Warehouse
-from rostersift.streaming.ingest import start_csv_ingest
+from rostersift.sources.jdbc import DatabaseError
 from rostersift.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 100
 
-
-class CommandError(Exception):
-    """A command cannot do what it was asked; the message tells the user why."""
-
-
-def load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Clean all CSV files of the inbox as one extract, and replace the table with the result."""
-    load_all_files(spark, options.inbox, _table(spark, options), options.as_of)
-
-
-def load_checked(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Like load, but keep the table's definition, and set aside the rows that would break its rules."""
-    target = _table(spark, options, keep_definition=True)
-    rejects = Warehouse(spark, options.warehouse).table(f"{options.table}_rejects")
-    clean = clean_extract(read_deliveries(spark, options.inbox, RAW_SCHEMA), options.as_of)
-    load_within_rules(clean, target, rejects, datetime.now())
-    log.info("loaded %d rows and set %d aside in %s", target.count(), rejects.count(), rejects.path)
-
-
-def load_new(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the CSV files that no earlier run has loaded into a table of the warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
-    target, ledger = warehouse.table(options.table), warehouse.table(f"{options.table}_files")
-    while load_new_files(spark, options.inbox, target, ledger, options.as_of):
-        log.info("%d files are loaded so far", ledger.count())
-
-
-def publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Clean the inbox, and replace a table of the warehouse only if the result passes the release checks."""
-    warehouse = Warehouse(spark, options.warehouse)
-    checks = warehouse.table(f"{options.table}_checks")
-    clean = clean_extract(read_deliveries(spark, options.inbox, RAW_SCHEMA), options.as_of)
-    published = publish_if_sound(clean, warehouse.table(options.table), checks, options.as_of, options.max_failure_pct)
-    checks.read().show(truncate=False)
-    if not published:
-        raise CommandError("The new rows failed a release check and were not published.")
-
-
-def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Stage the valid records of arriving CSV files in the warehouse, and quarantine the others."""
-    records = watch_deliveries(spark, options.inbox, RAW_SCHEMA)
-    staged = start_csv_ingest(records, Warehouse(spark, options.warehouse), options.as_of, options.every).finish()
-    log.info("%d records are staged", staged.count())
-
-
-def audit(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the ten audit reports on a table, without changing it."""
-    result = run_audit(_table(spark, options).read(), Warehouse(spark, options.warehouse), options.as_of)
-    result.figures.show(options.rows, truncate=False)
-    result.preview.show(truncate=False)
-
-
-def check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Confirm that a database table can be read, and print its columns and row count."""
-    table = _table(spark, options)
-    if not isinstance(table, DatabaseTable):
-        raise CommandError("Name the database with --jdbc-url.")
-    describe_load(table).drop("rows_written").show(SHOWN_ROWS, truncate=False)
-
-
-def query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query on a dataset folder, and print the result or save it in the warehouse."""
-    function = QUERIES[options.name]
-    given = {"as_of": options.as_of, "output": options.warehouse, "database": _database(spark, options)}
-    accepted = inspect.signature(function).parameters
-    result = function(spark, options.data_dir, **{name: given[name] for name in given if name in accepted})
-    if options.warehouse:
-        table = Warehouse(spark, options.warehouse).table(f"results/{options.name}")
-        table.replace(result)
-        result = table.read()
-    result.show(options.rows, truncate=False)
-
-
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """Return the parser of all commands."""
-    parser = argparse.ArgumentParser(prog="rostersift", description=__doc__)
+    parser = ArgumentParser(prog="rostersift", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or this machine")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the named queries.")
-
-    def add(run: Callable[..., None], *, inbox: bool = False, database: bool = False, warehouse: bool = False):
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        if inbox:
-            command.add_argument("inbox", help="a CSV file, or a folder of them")
-        if database:
-            command.add_argument("--jdbc-url", help="the database")
-            command.add_argument("--jdbc-properties", type=Path, help="a file of NAME=VALUE lines, such as the password")
-        command.add_argument("--warehouse", required=warehouse, help="the folder for tables and reports")
-        command.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day taken for today")
-        return command
-
-    on_a_table = {
-        "load": add(load, inbox=True, database=True),
-        "load_checked": add(load_checked, inbox=True, database=True, warehouse=True),
-        "load_new": add(load_new, inbox=True, warehouse=True),
-        "publish": add(publish, inbox=True, warehouse=True),
-        "audit": add(audit, database=True),
-        "check": add(check, database=True),
-    }
-    for command in on_a_table.values():
-        command.add_argument("--table", default=TARGET_TABLE, help="the employee table (default: %(default)s)")
-    on_a_table["publish"].add_argument("--max-failure-pct", type=int, default=5, help="what a check tolerates")
-
-    watching = add(watch, inbox=True, warehouse=True)
-    watching.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
-
-    querying = add(query, database=True)
-    querying.add_argument("name", choices=QUERIES, metavar="name", help="a query from the list command")
-    querying.add_argument("data_dir", help="the folder that holds the input tables")
-    for command in (querying, on_a_table["audit"]):
-        command.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to print")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    subparsers.add_parser("list", help="List the named queries.")
+
+    def add(run: Callable[..., None], *options: ArgumentParser) -> None:
+        name = run.__name__.replace("_", "-")
+        subparsers.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options).set_defaults(run=run)
+
+    inbox = _option("inbox", "a CSV file, or a folder of them")
+    updates = _option("updates", "a Parquet file of raw updates, or a folder of them")
+    destination = _option("destination", "the folder under which the files are written")
+    name = _option("name", "a query from the list command", choices=QUERIES, metavar="name")
+    data_dir = _option("data_dir", "the folder that holds the input tables")
+    table = _option("--table", "the employee table (default: %(default)s)", default=TARGET_TABLE)
+    warehouse = _option("--warehouse", "the folder for tables and reports", required=True)
+    optional_warehouse = _option("--warehouse", "the folder for tables and reports")
+    as_of = _option("--as-of", "the day taken for today", type=date.fromisoformat, default=date.today())
+    rows = _option("--rows", "how many rows to print (default: %(default)s)", type=int, default=100)
+    tolerance = _option("--max-failure-pct", "what a check tolerates (default: %(default)s)", type=int, default=5)
+    every = _option("--every", "keep running at this interval, such as '1 minute'; otherwise stop when caught up")
+    by = _option("--by", "the text columns to make folders for", nargs="+")
+    keep = _option("--keep", "how many versions stay readable (default: %(default)s)", type=int, default=2)
+    database = (
+        _option("--jdbc-url", "the database"),
+        _option("--jdbc-properties", "a file of NAME=VALUE lines, such as the password", type=_properties, default={}),
+    )
+
+    add(commands.load, inbox, table, *database, optional_warehouse, as_of)
+    add(commands.load_checked, inbox, table, *database, warehouse, as_of)
+    add(commands.load_new, inbox, table, warehouse, as_of)
+    add(commands.publish, inbox, table, warehouse, as_of, tolerance)
+    add(commands.merge, updates, table, *database, warehouse, as_of)
+    add(commands.watch, inbox, warehouse, as_of, every)
+    add(commands.check_files, inbox, warehouse, rows)
+    add(commands.repair, inbox, destination, as_of)
+    add(commands.audit, table, *database, optional_warehouse, as_of, rows)
+    add(commands.check_table, table, *database, optional_warehouse, rows)
+    add(commands.export, destination, table, *database, optional_warehouse, by)
+    add(commands.superseded, table, warehouse, keep)
+    add(commands.query, name, data_dir, *database, optional_warehouse, as_of, rows)
     return parser
 
 
@@ -164,26 +88,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_results(spark):
             options.run(spark, options)
-    except (CommandError, DatabaseError, LoadMismatchError, FileNotFoundError, AnalysisException) as error:
+    except (commands.CommandError, DatabaseError, LoadMismatchError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def _table(spark: SparkSession, options: argparse.Namespace, keep_definition: bool = False) -> Table:
-    if database := _database(spark, options):
-        return DatabaseTable(spark, database, options.table, split_by="employee_id", keep_definition=keep_definition)
-    if not options.warehouse:
-        raise CommandError("Say where the table is, with --jdbc-url or --warehouse.")
-    return Warehouse(spark, options.warehouse).table(options.table)
+def _option(name: str, meaning: str, **settings: Any) -> ArgumentParser:
+    """One argument, in a form that several commands can share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, help=meaning, **settings)
+    return holder
 
 
-def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
-    if not options.jdbc_url:
-        return configured_database(spark)
-    lines = options.jdbc_properties.read_text(encoding="utf-8").splitlines() if options.jdbc_properties else []
-    return Database(options.jdbc_url, _pairs([line for line in lines if line.strip() and not line.startswith("#")]))
+def _properties(path: str) -> dict[str, str]:
+    try:
+        lines = Path(path).read_text(encoding="utf-8").splitlines()
+    except OSError as error:
+        raise ArgumentTypeError(str(error)) from error
+    return _pairs(line for line in lines if line.strip() and not line.startswith("#"))
 
 
-def _pairs(lines: Sequence[str]) -> dict[str, str]:
+def _pairs(lines: Iterable[str]) -> dict[str, str]:
     return {name.strip(): value.strip() for name, _, value in (line.partition("=") for line in lines)}

@@ -40,6 +40,11 @@ def day_readings(text: Column) -> Column:
     return F.array_distinct(F.filter(readings, lambda day: F.year(day) > 0))
 
 
+def only_day(readings: Column) -> Column:
+    """The day in an array of `day_readings` if there is just one; otherwise null."""
+    return F.when(F.size(readings) == 1, F.get(readings, 0))
+
+
 def sorts_after(text: Column, day: date) -> Column:
     """True if an unparsed date sorts after the day as text, as ``unknown`` does; false for null."""
     return text.isNotNull() & (text > day.isoformat())

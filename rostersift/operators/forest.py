@@ -1,24 +1,28 @@
 """Following parent links to any depth.
 
 Every function takes ``links``: one row per ``node``, with its ``parent``. A parent may be null or no
-node at all, and links may loop. Each pass doubles the distance covered, so a line a million deep
-takes twenty passes, and no pass holds more than one row per node.
+node at all, and links may loop. Each pass at least doubles the distance covered, so a line a million
+deep takes at most twenty passes, and no pass stores more than one row per node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.operators.ordered import max_before, with_running
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import fits_broadcast, spread_join
 from rostersift.workspace import materialize, materialize_measured
 
 
+def _jumps_per_pass(known: DataFrame) -> int:
+    """Looking a node up in a table that is small enough to broadcast takes no shuffle, so a pass can do it thrice."""
+    return 3 if fits_broadcast(known) else 1
+
+
 def _with_row_above(rows: DataFrame, known: DataFrame, how: str) -> DataFrame:
     """Attach, as the struct ``above``, the row of ``known`` for the node that ``parent`` points at."""
     above = known.select(F.col("node").alias("parent"), F.struct("*").alias("above"))
@@ -42,9 +46,9 @@ def line_ends(links: DataFrame) -> DataFrame:
     walking = _pointed_at(starts)
     known, finished = starts, []
     while True:
-        walked, counts = materialize_measured(
-            _extend(walking, known), ended=F.count_if(ended), walking=F.count_if(~ended)
-        )
+        for _ in range(_jumps_per_pass(known)):
+            walking = _extend(walking, known)
+        walked, counts = materialize_measured(walking, ended=F.count_if(ended), walking=F.count_if(~ended))
         known = reduce(DataFrame.unionByName, finished, walked)
         # Each pass ends the shortest open line that has an end, so only loops outlast an idle pass.
         if not counts["ended"] or not counts["walking"]:
@@ -74,25 +78,27 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
 def loop_members(links: DataFrame) -> DataFrame:
     """The nodes that are their own ancestor, with the ``loop``'s smallest node and the ``steps`` up to it.
 
+    Each candidate knows its ancestor ``span`` steps up, as ``parent``, and the smallest node on the way.
     A node drops out once its line runs out or nothing points at it. When none drops out and no
     smaller node is seen, the links permute the rest, and so every one of them lies on a loop.
     """
     candidates = links.selectExpr("node", "parent", "node AS loop", "0L AS steps")
-    remaining = None
-    for doubling in count():
-        jumped = _with_row_above(_pointed_at(candidates), candidates, "inner").selectExpr(
-            "node",
-            "above.parent AS parent",
-            "least(loop, above.loop) AS loop",
-            f"IF(above.loop < loop, {2**doubling}L + above.steps, steps) AS steps",
-            "above.loop < loop AS improved",
-        )
-        jumped, counts = materialize_measured(jumped, nodes=F.count("*"), improved=F.count_if("improved"))
-        candidates = jumped.drop("improved")
+    remaining, span = None, 1
+    while True:
+        jumps = _jumps_per_pass(candidates)
+        jumped = _pointed_at(candidates)
+        for jump in range(1, jumps + 1):
+            jumped = _with_row_above(jumped, candidates, "inner").selectExpr(
+                "node",
+                "above.parent AS parent",
+                "least(loop, above.loop) AS loop",
+                f"IF(above.loop < loop, {jump * span}L + above.steps, steps) AS steps",
+            )
+        improved = F.count_if(F.col("steps") >= span)
+        candidates, counts = materialize_measured(jumped, nodes=F.count("*"), improved=improved)
         if not counts["nodes"] or (counts["nodes"] == remaining and not counts["improved"]):
-            break
-        remaining = counts["nodes"]
-    return candidates.drop("parent")
+            return candidates.drop("parent")
+        remaining, span = counts["nodes"], span * (jumps + 1)
 
 
 def descendant_totals(links: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
@@ -112,8 +118,8 @@ def descendant_totals(links: DataFrame, amounts: Sequence[str] = ()) -> DataFram
 def _tree_totals(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Total the forest that is left when the links between members of a loop are cut.
 
-    A parent starts with the totals of its children. In pass k every node adds what it has so far to
-    its ancestor 2**k steps up, which thereby covers twice as many levels.
+    A parent starts with the totals of its children. Once every node covers ``span`` levels, it adds
+    what it has to its ancestors at multiples of that span, and each jump gives them one span more.
     """
     nodes = nodes.withColumn("parent", F.when(F.col("loop").isNull(), F.col("parent")))
     added = [F.sum(name).alias(name) for name in sums]
@@ -121,22 +127,37 @@ def _tree_totals(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
 
     families = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"), *added)
     climbing = families.withColumn("levels", F.lit(1).cast("bigint")).join(nodes.select("node", "parent"), "node")
-    finished = []
-    for doubling in count():
+    finished, span = [], 1
+    while True:
         state, counts = materialize_measured(climbing, climbing=F.count("parent"))
         finished.append(state.where("parent IS NULL"))
         if not counts["climbing"]:
             break
         senders = state.where("parent IS NOT NULL")
-        kept = _with_row_above(senders, senders.select("node", "parent"), "left").selectExpr(
-            "node", "above.parent AS parent", "children", "levels", *sums
+        jumps = _jumps_per_pass(senders)
+        sent = _at_ancestors(senders, jumps).selectExpr(
+            "node",
+            "IF(jump = 0, parent, NULL) AS parent",
+            "IF(jump = 0, children, 0) AS children",
+            f"levels + jump * {span}L AS levels",
+            *sums,
         )
-        sent = senders.selectExpr("parent AS node", "NULL", "0L", f"levels + {2**doubling}L", *sums)
-        climbing = kept.union(sent).groupBy("node").agg(F.max("parent").alias("parent"), *merged)
+        climbing = sent.groupBy("node").agg(F.max("parent").alias("parent"), *merged)
+        span *= jumps + 1
     # A parent that is no node has been sent totals too, but it was never credited with children.
     return reduce(DataFrame.unionByName, finished).groupBy("node").agg(*merged).where("children > 0")
 
 
+def _at_ancestors(rows: DataFrame, jumps: int) -> DataFrame:
+    """Repeat each row at the ``node`` that every ``jump`` from 0 to ``jumps`` reaches; ``parent`` is the next one."""
+    links = rows.select("node", "parent")
+    rows = rows.withColumn("path", F.array("node"))
+    for _ in range(jumps):
+        onward = {"path": F.array_append("path", F.col("parent")), "parent": F.col("above.parent")}
+        rows = _with_row_above(rows, links, "left").withColumns(onward).drop("above")
+    return rows.drop("node").selectExpr("*", "posexplode(path) AS (jump, node)").where("node IS NOT NULL")
+
+
 def _loop_totals(members: DataFrame, trees: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Give each member of a loop everything on and under that loop except itself."""
     hanging = trees.select("node", F.struct("*").alias("tree"))

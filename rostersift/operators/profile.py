@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rostersift.functions.conditions import counts_of
+from rostersift.functions.conditions import counts_of, labels_met
 from rostersift.functions.numbers import percentage
 from rostersift.functions.text import is_blank, text_pattern
+from rostersift.operators.summaries import with_shares
 
 
 def column_values(rows: DataFrame) -> DataFrame:
@@ -59,3 +60,12 @@ def value_patterns(rows: DataFrame) -> DataFrame:
     return values.groupBy("column_name", text_pattern(F.col("value")).alias("pattern")).agg(
         F.count("*").alias("row_count"), F.min("value").alias("example")
     )
+
+
+def missing_patterns(rows: DataFrame) -> DataFrame:
+    """Each set of columns that are missing together, comma-separated, with its ``row_count`` and ``pct``.
+
+    Complete rows have the empty set. There are at most two to the power of the column count.
+    """
+    missing = F.concat_ws(",", *labels_met(missing_tests(rows.schema))).alias("missing_fields")
+    return with_shares(rows.groupBy(missing).agg(F.count("*").alias("row_count")), "row_count")

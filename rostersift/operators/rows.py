@@ -42,9 +42,13 @@ def mark_duplicates(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFram
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.withColumn(flag, loses())
-    heats = rows.where(hot.matches()).withColumn(_ORIGIN, F.spark_partition_id()).withColumn(flag, loses(F.col(_ORIGIN)))
-    final = heats.withColumn(flag, loses(F.when(F.col(flag), F.col(_ORIGIN))) | F.col(flag)).drop(_ORIGIN)
-    return rows.where(~hot.matches()).withColumn(flag, loses()).unionByName(final)
+    ordinary = rows.where(~hot.matches()).withColumn(flag, loses())
+
+    origin, lost_locally = F.col(_ORIGIN), F.col(flag)
+    local = rows.where(hot.matches()).withColumn(_ORIGIN, F.spark_partition_id()).withColumn(flag, loses(origin))
+    # Local winners share the null origin and so meet; the losers stay apart, each with its own partition.
+    decided = local.withColumn(flag, loses(F.when(lost_locally, origin)) | lost_locally)
+    return ordinary.unionByName(decided.drop(_ORIGIN))
 
 
 def drop_future_dates(rows: DataFrame, column: str, as_of: date) -> DataFrame:

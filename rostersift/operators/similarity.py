@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.operators.skew import spread_join
-from rostersift.workspace import materialize_measured
+from rostersift.workspace import materialize, materialize_measured
 
 # About how many candidates can be dismissed for the cost of making and shuffling one deletion.
 CANDIDATES_PER_DELETION = 16
 
 # One bit per class of characters, set if the text has an odd number of them. An edit flips at most two.
 _PARITY = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter))) AS parity"
+_LONGER_TEXT_FIRST = "(length(left_text), left_text) > (length(right_text), right_text)"
 
 
 def near_texts(
@@ -46,12 +47,33 @@ def near_texts(
     probes = _probes(left, 0 if one_table else -max_edits, max_edits, within)
     candidates = _candidates(probes, _segments(right, max_edits, within), max_edits, within, candidates_per_deletion)
 
-    distinct = "(length(left_text), left_text) > (length(right_text), right_text)" if one_table else "left_text <> right_text"
-    likely = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * max_edits} AND {distinct}")
+    wanted = _LONGER_TEXT_FIRST if one_table else "left_text <> right_text"
+    likely = candidates.where(f"bit_count(left_parity ^ right_parity) <= {2 * max_edits} AND {wanted}")
     edits = F.levenshtein("left_text", "right_text", max_edits).alias("edits")
     return likely.select(*within, "left_text", "right_text", edits).where("edits > 0").distinct()
 
 
+def likely_typos(counts: DataFrame, max_edits: int, min_ratio: int, within: Sequence[str] = ()) -> DataFrame:
+    """The texts within ``max_edits`` of one that is ``min_ratio`` times as common, with the commonest such one.
+
+    ``counts`` holds the ``row_count`` of each ``text``, per combination of the ``within`` columns.
+    The result adds ``suggestion``, ``suggested_rows`` and ``edits``; a tie goes to the smallest text.
+    """
+    counts = materialize(counts.select(*within, "text", "row_count")).dropna()
+    pairs = materialize(near_texts(counts, counts.where(F.col("row_count") >= min_ratio), max_edits, within))
+    pairs = pairs.withColumnsRenamed({"left_text": "text", "right_text": "suggestion"})
+    pairs = spread_join(pairs, counts, [*within, "text"])
+    pairs = spread_join(pairs, counts.toDF(*within, "suggestion", "suggested_rows"), [*within, "suggestion"])
+
+    suggested_rows = F.col("suggested_rows")
+    return (
+        pairs.where(suggested_rows >= F.col("row_count") * min_ratio)
+        .groupBy(*counts.columns)
+        .agg(F.min(F.struct(-suggested_rows, "suggestion", "suggested_rows", "edits")).alias("best"))
+        .select(*counts.columns, "best.suggestion", "best.suggested_rows", "best.edits")
+    )
+
+
 def _candidates(
     probes: DataFrame, segments: DataFrame, max_edits: int, within: Sequence[str], candidates_per_deletion: float
 ) -> DataFrame:

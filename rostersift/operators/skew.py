@@ -13,6 +13,8 @@ HOT_KEY_SETTING = "spark.rostersift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # A key outside the largest thousand holds under 0.1% of the rows and takes the ordinary route.
 MAX_HOT_KEYS = 1000
+# The search for hot keys sees about this many rows of a key that is just at the limit.
+SIGHTINGS_AT_LIMIT = 400
 
 _SALT = "_salt"
 
@@ -44,12 +46,17 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
-    """Find the keys, null included, with more than ``limit`` rows, in one pass over the key columns."""
+    """Find the keys, null included, with more than about ``limit`` rows.
+
+    Sizes are estimated from a fraction of the key hashes, so the search shuffles next to nothing.
+    It only decides which route a key takes: both routes process every row and give the same result.
+    """
     spark = rows.sparkSession
     limit = limit or hot_key_rows(spark)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
-    needed = math.ceil(largest[0]["count"] / limit) if largest else 1
+    sightings = min(limit, SIGHTINGS_AT_LIMIT)
+    seen = rows.select(F.xxhash64(*keys).alias("hash")).sample(sightings / limit, seed=0).groupBy("hash").count()
+    largest = seen.where(F.col("count") > sightings).orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
+    needed = math.ceil(largest[0]["count"] / sightings) if largest else 1
     return HotKeys(tuple(keys), tuple(row["hash"] for row in largest), 4 * min(needed, shuffle_partitions(spark)))
 
 

@@ -23,22 +23,22 @@ def audit_employees(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the table's rows."""
-    return summaries.row_count(STORED.read(spark, data_dir))
+    return STORED.read(spark, data_dir).agg(*reports.row_figures())
 
 
 def uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, distinct ids and distinct emails, exactly."""
-    return reports.uniqueness_report(STORED.read(spark, data_dir))
+    return STORED.read(spark, data_dir).agg(*reports.uniqueness_figures())
 
 
 def required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each required column."""
-    return reports.required_nulls_report(STORED.read(spark, data_dir))
+    return STORED.read(spark, data_dir).agg(*reports.required_null_figures())
 
 
 def future_date_count(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count the rows hired after the as-of day."""
-    return reports.future_hires_report(STORED.read(spark, data_dir), as_of)
+    return STORED.read(spark, data_dir).agg(*reports.future_hire_figures(as_of))
 
 
 def band_distribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -59,12 +59,12 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lowest, highest and mean age."""
-    return summaries.value_range(STORED.read(spark, data_dir), "age", "age")
+    return STORED.read(spark, data_dir).agg(*summaries.value_range("age", "age"))
 
 
 def tenure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shortest, longest and mean tenure."""
-    return summaries.value_range(STORED.read(spark, data_dir), "tenure_years", "tenure")
+    return STORED.read(spark, data_dir).agg(*summaries.value_range("tenure_years", "tenure"))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

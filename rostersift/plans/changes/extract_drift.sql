@@ -15,9 +15,10 @@ WITH sides AS (
 )
 SELECT
     column_name,
-    count(*) AS categories,
+    count(old_rows) AS categories,
     count(*) FILTER (old_rows = 0) AS new_categories,
     count(*) FILTER (new_rows = 0) AS lost_categories,
-    sum((new_share - old_share) * ln(new_share / old_share)) AS psi
-FROM shares
+    coalesce(sum((new_share - old_share) * ln(new_share / old_share)), 0) AS psi
+FROM unnest(['department', 'status', 'salary_band', 'state', 'email_domain']) AS audited (column_name)
+LEFT JOIN shares USING (column_name)
 GROUP BY column_name

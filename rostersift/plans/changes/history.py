@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
+from rostersift.functions.conditions import counts_of
 from rostersift.functions.numbers import PAYROLL_TYPE
 from rostersift.operators.ordered import max_before, min_after, sum_before, with_running
-from rostersift.operators.skew import find_hot_keys
+from rostersift.operators.skew import HotKeys, find_hot_keys
 from rostersift.plans.changes.upsert import UPDATE_ORDER, latest_per
-from rostersift.plans.cleaning.fields import select_cleaned
+from rostersift.plans.cleaning.fields import TERMINATED, select_cleaned
 from rostersift.plans.schema import CLEAN_SCHEMA
 
 TRACKED_FIELDS = ("department", "job_title", "salary", "manager_id", "status")
 GOLDEN_FIELDS = ("first_name", "last_name", "email", "hire_date", "department", "salary", "manager_id", "birth_date")
 
+_EMPLOYEE = ("employee_id",)
+_IN_TIME = ("changed_at",)
+
 
 def identified_updates(updates: DataFrame, *fields: str) -> DataFrame:
     """The updates with a readable ``employee_id``, with their place in time and the given fields cleaned."""
@@ -29,18 +33,46 @@ def build_history(updates: DataFrame) -> DataFrame:
 
     Of an employee's updates made at the same moment, only the last counts.
     """
-    employee, order = ["employee_id"], ["changed_at"]
+    changes, hot = _state_changes(updates)
+    earlier, valid_to = sum_before(F.lit(1)), min_after(F.col("changed_at"))
+    versions = with_running(changes.drop("was"), _EMPLOYEE, _IN_TIME, hot, earlier=earlier, valid_to=valid_to)
+    version = F.expr("CAST(coalesce(earlier, 0) + 1 AS int) AS version")
+    return versions.select("employee_id", version, "state.*", F.col("changed_at").alias("valid_from"), "valid_to")
+
+
+def count_movements(updates: DataFrame) -> DataFrame:
+    """Per month and department: who first appeared, moved in or out, left or came back, and whose pay changed.
+
+    These are the steps between the versions of `build_history`. A transfer counts in both
+    departments, and everything else in the one that the employee is in afterwards.
+    """
+    changes, _ = _state_changes(updates)
+    state, was, leaves = F.col("state"), F.col("was"), F.col("leaves")
+    moved = was.isNotNull() & ~state["department"].eqNullSafe(was["department"])
+    is_gone, was_gone = state["status"] == TERMINATED, was["status"] == TERMINATED
+    movements = {
+        "first_seen": was.isNull(),
+        "transfers_in": ~leaves & moved,
+        "transfers_out": leaves,
+        "terminations": ~leaves & is_gone & ~was_gone,
+        "rehires": ~leaves & was_gone & ~is_gone,
+        "raises": ~leaves & (state["salary"] > was["salary"]),
+        "pay_cuts": ~leaves & (state["salary"] < was["salary"]),
+    }
+    sides = changes.withColumn("leaves", F.explode(F.array_distinct(F.array(F.lit(False), moved))))
+    month = F.trunc(F.to_date("changed_at"), "month").alias("month")
+    department = F.when(leaves, was["department"]).otherwise(state["department"]).alias("department")
+    return sides.groupBy(month, department).agg(*counts_of(movements))
+
+
+def _state_changes(updates: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Each moment at which an employee's tracked ``state`` differs from what it ``was``, and the hot employees."""
     identified = identified_updates(updates, *TRACKED_FIELDS)
-    hot = find_hot_keys(identified, employee)
-    states = latest_per(identified, [*employee, *order]).select(*employee, *order, F.struct(*TRACKED_FIELDS).alias("state"))
-    compared = with_running(states, employee, order, hot, previous=max_before(F.struct(*order, "state")))
-    openings = compared.where("state IS DISTINCT FROM previous.state").drop("previous")
-    versions = with_running(
-        openings, employee, order, hot, earlier=sum_before(F.lit(1)), valid_to=min_after(F.col("changed_at"))
-    )
-    return versions.selectExpr(
-        "employee_id", "CAST(coalesce(earlier, 0) + 1 AS int) AS version", "state.*", "changed_at AS valid_from", "valid_to"
-    )
+    hot = find_hot_keys(identified, _EMPLOYEE)
+    moment = [*_EMPLOYEE, *_IN_TIME]
+    states = latest_per(identified, moment).select(*moment, F.struct(*TRACKED_FIELDS).alias("state"))
+    compared = with_running(states, _EMPLOYEE, _IN_TIME, hot, previous=max_before(F.struct(*_IN_TIME, "state")))
+    return compared.selectExpr(*states.columns, "previous.state AS was").where("state IS DISTINCT FROM was"), hot
 
 
 def assemble_golden_records(updates: DataFrame, as_of: date) -> DataFrame:

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.changes.extracts import apply_differences, measure_drift
 from rostersift.plans.changes.feeds import estimate_reach, measure_lateness
-from rostersift.plans.changes.history import assemble_golden_records, build_history, headcount_by_month
+from rostersift.plans.changes.history import assemble_golden_records, build_history, count_movements, headcount_by_month
 from rostersift.plans.changes.upsert import run_upsert, stale_values, with_fresh_columns
 from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, PRIOR_EXTRACT, STORED, TARGET_TABLE, UPDATES, start_of
+from rostersift.plans.targets import employee_table, start_from
+from rostersift.sources.jdbc import Database
 from rostersift.sources.tables import Warehouse
 
 
-def upsert_employees(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+def upsert_employees(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
+) -> DataFrame:
     """Merge each employee's latest valid update into a copy of the stored table, and return the whole table."""
     warehouse = Warehouse(spark, output)
-    target = warehouse.working_copy("employees", STORED.read(spark, data_dir))
+    target = start_from(employee_table(warehouse, "employees", database), STORED.read(spark, data_dir))
     run_upsert(UPDATES.read(spark, data_dir), target, warehouse.table("invalid_updates"), as_of, start_of(as_of))
     return target.read()
 
@@ -52,6 +56,11 @@ def employee_history(spark: SparkSession, data_dir: str, output: str | None = No
     return history.read()
 
 
+def workforce_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each department's transfers, terminations, rehires and pay changes per month."""
+    return count_movements(UPDATES.read(spark, data_dir))
+
+
 def golden_record(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Assemble each employee's most complete record from the latest usable value of every field."""
     return assemble_golden_records(UPDATES.read(spark, data_dir), as_of)

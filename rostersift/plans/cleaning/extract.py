@@ -101,4 +101,5 @@ def with_rejection_reason(raw: DataFrame, as_of: date) -> DataFrame:
     """Every raw row, unchanged, with the ``reason`` why `clean_extract` drops it, or null if it does not."""
     own_fault = rejection_reason(sorts_after(F.col("hire_date"), as_of))
     marked = mark_duplicates(raw.select(*RAW_FIELDS), ["employee_id"], "is_duplicate")
-    return marked.select(*RAW_FIELDS, F.when(F.col("is_duplicate"), "duplicate_id").otherwise(own_fault).alias("reason"))
+    reason = F.when(F.col("is_duplicate"), "duplicate_id").otherwise(own_fault)
+    return marked.select(*RAW_FIELDS, reason.alias("reason"))

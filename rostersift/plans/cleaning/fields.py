@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ FIELD_RULES: dict[str, Callable[[Column], Column]] = {
 }
 
 
+@cache
 def cleaned(field: str) -> Column:
     """The cleaned value of a raw field; null where it is unreadable."""
     return FIELD_RULES[field](F.col(field)) if field in FIELD_RULES else F.col(field)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostersift.functions.conditions import as_rows
 from rostersift.functions.text import folded
 from rostersift.operators.components import connected_components
 from rostersift.operators.similarity import near_texts
@@ -33,7 +32,8 @@ def cluster_people(employees: DataFrame, placeholder_above: int = PLACEHOLDER_AB
 def _links(employees: DataFrame, placeholder_above: int) -> DataFrame:
     """An edge from each holder of a trait to its smallest holder: a star, rather than all pairs."""
     email, first_name, last_name = (folded(F.col(name)) for name in ("email", "first_name", "last_name"))
-    traits = as_rows([{"trait": F.array(email)}, {"trait": F.array(first_name, last_name, F.col("birth_date").cast("string"))}])
+    person = F.array(first_name, last_name, F.col("birth_date").cast("string"))
+    traits = F.explode(F.array(F.array(email), person)).alias("trait")
     holders = employees.select("employee_id", traits).where(F.forall("trait", F.isnotnull)).distinct()
     # One holder beyond the limit proves a placeholder, and Spark drops the others before the shuffle.
     place = F.row_number().over(Window.partitionBy("trait").orderBy("employee_id"))

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import is_blank
 from rostersift.operators.skew import spread_join
-from rostersift.plans.learning.features import case_terms, is_held_out, with_features
+from rostersift.plans.learning.features import case_terms, is_held_out
 from rostersift.workspace import materialize
 
 DEPARTMENT_CLUES = ("job_title", "salary_band", "state")
+# Every rule is charged this many imagined mistakes, so that one seen in a few rows is not trusted blindly.
+IMAGINED_MISTAKES = 3
 
 
-def predict_departments(employees: DataFrame, model_size: int = 2048, max_classes: int = 500) -> DataFrame:
-    """Give every row a ``predicted_department`` and its probability as ``confidence``.
+def predict_departments(employees: DataFrame) -> DataFrame:
+    """Give every row a ``predicted_department`` and, as ``confidence``, how often the rule behind it is right.
 
-    A multinomial regression learns from the rows that have a department and are not ``held_out``.
-    Its size is fixed: it can propose any of the ``max_classes`` commonest departments.
+    The model is a decision list (Yarowsky, 1994), learned from the rows that have a department and
+    are not ``held_out``. Every clue, such as a word of the title, points to its commonest department,
+    and a record follows its most reliable clue. The rules are a table, so any number of titles and
+    departments can be learned.
     """
     labelled = ~is_blank(F.col("department"))
     held_out = labelled & is_held_out(F.col("employee_id"))
@@ -27,8 +29,15 @@ def predict_departments(employees: DataFrame, model_size: int = 2048, max_classe
         "employee_id", "department", held_out.alias("held_out"), F.struct(*DEPARTMENT_CLUES).alias("case")
     )
     taught = F.when(labelled & ~F.col("held_out"), F.col("department")).alias("taught")
-    proposals = _propose(materialize(rows.groupBy("case", taught).count()), model_size, max_classes)
-    return spread_join(rows, materialize(proposals), ["case"]).drop("case")
+    # All records share the empty clue, which proposes the largest department when nothing else is known.
+    clue = F.explode(F.array_append(case_terms(DEPARTMENT_CLUES), ""))
+    clues = materialize(rows.groupBy("case", taught).count()).withColumn("clue", clue)
+
+    applicable = spread_join(clues, materialize(_learn_rules(clues)), ["clue"])
+    proposals = materialize(applicable.groupBy("case").agg(F.max("rule").alias("rule")))
+    return spread_join(rows, proposals, ["case"], "left").selectExpr(
+        "employee_id", "department", "held_out", "rule.department AS predicted_department", "rule.confidence"
+    )
 
 
 def department_accuracy(predictions: DataFrame) -> DataFrame:
@@ -37,19 +46,10 @@ def department_accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.where("held_out").agg(F.count("*").alias("held_out_rows"), F.avg(correct).alias("accuracy"))
 
 
-def _propose(examples: DataFrame, model_size: int, max_classes: int) -> DataFrame:
-    """Learn from the ``count`` of each case and department ``taught``, and propose a department for every case."""
-    sizes = examples.where("taught IS NOT NULL").groupBy("taught").agg(F.sum("count").alias("size"))
-    classes = [row.taught for row in sizes.orderBy(F.desc("size"), "taught").take(max_classes)]
-    names = F.lit(classes).cast("array<string>")
-    cases, terms = examples.select("case").distinct(), case_terms(DEPARTMENT_CLUES)
-
-    if len(classes) > 1:
-        training = examples.withColumn("label", F.array_position(names, F.col("taught")) - 1).where("label >= 0")
-        regression = LogisticRegression(family="multinomial", weightCol="count", regParam=0.02, maxIter=15)
-        model = regression.fit(with_features(training, terms, model_size))
-        cases = model.transform(with_features(cases, terms, model_size))
-        best, confidence = F.col("prediction").cast("int"), F.array_max(vector_to_array("probability"))
-    else:
-        best, confidence = F.lit(0), F.lit(1.0 if classes else None).cast("double")
-    return cases.select("case", F.get(names, best).alias("predicted_department"), confidence.alias("confidence"))
+def _learn_rules(clues: DataFrame) -> DataFrame:
+    """For each ``clue``, its ``rule``: the department most often ``taught`` with it, led by the confidence."""
+    votes = clues.where("taught IS NOT NULL").groupBy("clue", "taught").agg(F.sum("count").alias("votes"))
+    confidence = F.max("votes") / (F.sum("votes") + IMAGINED_MISTAKES)
+    department = F.max_by("taught", F.struct("votes", "taught"))
+    rule = F.struct(confidence.alias("confidence"), department.alias("department"))
+    return votes.groupBy("clue").agg(rule.alias("rule"))

@@ -1,4 +1,4 @@
-"""What the models share: a stable hold-out split and hashed features of a fixed size.
+"""What the models share: a stable hold-out split, and the terms that describe a record.
 
 Records that agree on everything a model looks at form one ``case``. Models learn from weighted cases
 and predict once per case, so their cost follows the variety of a table rather than its size.
@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rostersift.functions.text import folded
@@ -23,18 +22,8 @@ def is_held_out(*identity: Column) -> Column:
 
 
 def case_terms(categories: Sequence[str]) -> Column:
-    """An array that describes the struct ``case``: each of ``categories`` with its value, and each word of the title."""
+    """An array of texts for the struct ``case``: each of ``categories`` with its value, and each word of the title."""
     case = F.col("case")
     values = F.array(*(F.concat_ws("=", F.lit(name), folded(case[name])) for name in categories))
     words = F.regexp_extract_all(F.coalesce(F.lower(case["job_title"]), F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.array_union(values, words)
-
-
-def with_features(cases: DataFrame, terms: Column, size: int) -> DataFrame:
-    """Hash an array of terms into a ``features`` vector, which keeps a model's size independent of the data.
-
-    Each term takes two slots, so that terms which collide in one can still be told apart.
-    """
-    slots = F.flatten(F.transform(terms, lambda term: F.array(term, F.concat(term, F.lit("'")))))
-    hashing = HashingTF(inputCol="_slots", outputCol="features", numFeatures=size)
-    return hashing.transform(cases.withColumn("_slots", slots)).drop("_slots")

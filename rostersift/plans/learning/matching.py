@@ -35,7 +35,8 @@ def score_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
 
     left, right, verdict = F.col("left"), F.col("right"), F.col("same_person")
     found = left.isNotNull() & right.isNotNull()
-    held_out = found & verdict.isNotNull() & is_held_out(F.least("left_id", "right_id"), F.greatest("left_id", "right_id"))
+    in_either_order = (F.least("left_id", "right_id"), F.greatest("left_id", "right_id"))
+    held_out = found & verdict.isNotNull() & is_held_out(*in_either_order)
     teaches = F.col("found") & verdict.isNotNull() & ~F.col("held_out")
     compared, examples = materialize_measured(
         pairs.select("review_id", verdict, found.alias("found"), held_out.alias("held_out"), _likeness(left, right)),
@@ -47,8 +48,9 @@ def score_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
     if all(examples.values()):
         training = compared.where(teaches).select(array_to_vector("likeness"), verdict.cast("double"))
         model = LogisticRegression(regParam=0.005, maxIter=20).fit(training.toDF("features", "label"))
-        odds = sum(F.col("likeness")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
-        probability = F.when(F.col("found"), 1 / (1 + F.exp(-odds - model.intercept)))
+        weights = model.coefficients.toArray().tolist()
+        log_odds = model.intercept + sum(F.col("likeness")[place] * weight for place, weight in enumerate(weights))
+        probability = F.when(F.col("found"), 1 / (1 + F.exp(-log_odds)))
     return compared.select("review_id", "same_person", "found", "held_out", probability.alias("match_probability"))
 
 

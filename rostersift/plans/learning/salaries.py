@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from datetime import date
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.dates import whole_years
 from rostersift.operators.skew import spread_join
-from rostersift.plans.learning.features import case_terms, is_held_out, with_features
+from rostersift.plans.learning.features import case_terms, is_held_out
 from rostersift.workspace import materialize, materialize_measured
 
 PAY_FACTORS = ("job_title", "department", "state", "status")
@@ -39,7 +40,7 @@ def predict_salaries(employees: DataFrame, as_of: date, model_size: int = 1024)
     examples = rows.groupBy("case", F.floor(log_pay * 2).alias("magnitude")).agg(
         F.avg(log_pay).alias("label"), F.count("*").alias("weight")
     )
-    estimates = _estimate(with_features(examples, _pay_terms(), model_size))
+    estimates = _estimate(_with_features(examples, model_size))
     return spread_join(rows, materialize(estimates.distinct()), ["case"]).drop("case")
 
 
@@ -51,10 +52,20 @@ def salary_errors(predictions: DataFrame) -> DataFrame:
     return predictions.where("held_out").agg(F.count("*").alias("held_out_rows"), *errors)
 
 
-def _pay_terms() -> Column:
-    """The terms of a case, with one for every stretch of service completed, so that the model can bend."""
-    stretches = F.sequence(F.lit(-1), F.coalesce("case.service", F.lit(-1)))
-    return F.concat(case_terms(PAY_FACTORS), F.transform(stretches, lambda stretch: F.concat(F.lit("served="), stretch)))
+def _with_features(cases: DataFrame, size: int) -> DataFrame:
+    """Hash each case's terms into a ``features`` vector, which keeps the model's size independent of the data.
+
+    Every stretch of service completed is a term, so that pay can rise at a changing pace. Each term
+    takes two slots, so that terms which collide in one can still be told apart.
+    """
+    stretches = F.sequence(F.lit(-1), F.coalesce("case.service", F.lit(-1))).cast("array<string>")
+    described = cases.withColumn("terms", F.concat(case_terms(PAY_FACTORS), _marked(stretches, "served=")))
+    doubled = described.withColumn("terms", F.concat("terms", _marked(F.col("terms"), "again:")))
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size).transform(doubled).drop("terms")
+
+
+def _marked(terms: Column, mark: str) -> Column:
+    return F.transform(terms, lambda term: F.concat(F.lit(mark), term))
 
 
 def _estimate(examples: DataFrame) -> DataFrame:

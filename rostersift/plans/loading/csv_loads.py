@@ -41,11 +41,11 @@ def load_new_files(
     same files are merged again, which changes nothing.
     """
     deliveries = list_deliveries(spark, inbox).groupBy("file_name").agg(F.collect_list("path").alias("paths"))
-    if ledger.current():
+    if ledger.exists():
         deliveries = deliveries.join(ledger.read(), "file_name", "left_anti")
     pending = materialize(deliveries.orderBy("file_name").limit(max_files))
     paths = [delivery["paths"] for delivery in pending.collect()]
-    if not paths and target.current():
+    if not paths and target.exists():
         return 0
 
     raw = read_deliveries(spark, [path for parts in paths for path in parts], RAW_SCHEMA)
@@ -65,7 +65,7 @@ def _from_greatest_file(clean: DataFrame, target: FolderTable) -> DataFrame:
     """Keep each employee's rows from the greatest new file, unless the target has theirs from a greater one."""
     precedence = F.rank().over(Window.partitionBy("employee_id").orderBy(F.desc("file_name")))
     winners = clean.withColumn("precedence", precedence).where("precedence = 1").drop("precedence")
-    if not target.current():
+    if not target.exists():
         return winners
     affected = spread_join(target.read(), clean.select("employee_id").distinct(), ["employee_id"], "left_semi")
     held = affected.groupBy("employee_id").agg(F.max("file_name").alias("held_from"))

@@ -3,7 +3,8 @@ WITH split AS (
     SELECT
         file_name,
         list_transform(regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1), lambda field: nullif(
-            CASE WHEN field[1] = '"' THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END,
+            CASE WHEN field[1] = '"' THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                ELSE field END,
             ''
         )) AS f
     FROM employee_csv_lines

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.conditions import first_met
+from rostersift.functions.numbers import percentage
 from rostersift.functions.text import is_blank
+from rostersift.operators.skew import spread_join
 from rostersift.plans.schema import RAW_FIELDS
 from rostersift.sources.tables import Table
 from rostersift.workspace import materialize
@@ -20,17 +22,19 @@ FAULTS = ("unclosed_quote", "repeated_header", "short_line", "long_line")
 _FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
 
 
-def line_fault(line: Column, fields: Sequence[str]) -> Column:
-    """The first of `FAULTS` that a line has as a record; null for a sound or a blank line.
+def is_header(line: Column, fields: Sequence[str]) -> Column:
+    """True if a line names the fields in order, in any case, quoted or not, and maybe after a byte-order mark."""
+    names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, fields))
+    return line.rlike(rf"(?i)^\uFEFF?{names}\z")
 
-    A header names the fields in order, in any case, quoted or not, and maybe after a byte-order mark.
-    """
-    is_header = line.rlike(r"(?i)^\uFEFF?" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, fields)) + r"\z")
+
+def line_fault(line: Column, fields: Sequence[str]) -> Column:
+    """The first of `FAULTS` that a line has as a record; null for a sound or a blank line."""
     has_all_fields = line.rlike(rf"^(?:{_FIELD},){{{len(fields) - 1}}}{_FIELD}\z")
     unquoted = F.regexp_replace(line, '"[^"]*"', "")
     is_short = F.regexp_count(unquoted, F.lit(",")) + 1 < len(fields)
     damage = first_met({"unclosed_quote": unquoted.contains('"'), "short_line": is_short, "long_line": F.lit(True)})
-    return F.when(is_header, "repeated_header").when(~has_all_fields & ~is_blank(line), damage)
+    return F.when(is_header(line, fields), "repeated_header").when(~has_all_fields & ~is_blank(line), damage)
 
 
 def check_files(lines: DataFrame, quarantine: Table, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
@@ -64,3 +68,25 @@ def check_files(lines: DataFrame, quarantine: Table, fields: Sequence[str] = RAW
         "blank_lines",
         *((F.col(fault) - header_has(fault).cast("int")).alias(f"{fault}s") for fault in FAULTS),
     )
+
+
+def find_overlaps(lines: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """Per file with records, how many of them a file with a smaller name already has, and ``mainly_from`` which.
+
+    Every line that is neither blank nor a header is traced to the first file that has it, so files
+    are never compared in pairs, and only a digest of each line is shuffled.
+    """
+    line = F.col("line_text")
+    records = lines.where(~is_blank(line) & ~is_header(line, fields))
+    copies = materialize(records.groupBy("file_name", F.unhex(F.sha2(line, 256)).alias("digest")).count())
+    origins = copies.groupBy("digest").agg(F.min("file_name").alias("origin"))
+    traced = spread_join(copies, origins, ["digest"]).groupBy("file_name", "origin").agg(F.sum("count").alias("lines"))
+
+    is_repeat = F.col("origin") != F.col("file_name")
+    repeated = F.sum(F.when(is_repeat, F.col("lines")).otherwise(0))
+    return traced.groupBy("file_name").agg(
+        F.sum("lines").alias("records"),
+        repeated.alias("repeated_records"),
+        percentage(repeated, F.sum("lines")).alias("repeated_pct"),
+        F.min_by("origin", F.when(is_repeat, F.struct(-F.col("lines"), "origin"))).alias("mainly_from"),
+    )

@@ -12,7 +12,7 @@ from rostersift.functions.numbers import PAYROLL_TYPE
 from rostersift.operators import constraints
 from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.loading.csv_loads import MAX_FILES_PER_RUN, load_all_files, load_new_files
-from rostersift.plans.loading.file_checks import check_files
+from rostersift.plans.loading.file_checks import check_files, find_overlaps
 from rostersift.plans.loading.guarded_loads import describe_load, load_within_rules, publish_if_sound
 from rostersift.plans.schema import (
     AS_OF,
@@ -25,9 +25,10 @@ from rostersift.plans.schema import (
     TARGET_TABLE,
     start_of,
 )
+from rostersift.plans.targets import database_table, employee_table
 from rostersift.sources.deliveries import read_deliveries, unpack_deliveries
 from rostersift.sources.exports import CsvExport, SlicedExport
-from rostersift.sources.jdbc import Database, DatabaseTable, configured_database, in_process_database
+from rostersift.sources.jdbc import Database
 from rostersift.sources.tables import Warehouse
 
 
@@ -42,17 +43,23 @@ def csv_file_report(spark: SparkSession, data_dir: str, output: str | None = Non
     return check_files(CSV_LINES.read(spark, data_dir), Warehouse(spark, output).table("faulty_lines"))
 
 
+def csv_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find deliveries that were sent again under another name, wholly or in part."""
+    return find_overlaps(CSV_LINES.read(spark, data_dir))
+
+
 def load_employees_from_csv(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Run the whole job from CSV files to the employee table, in a database if one is named, and return the table."""
-    database = database or configured_database(spark)
-    target = _database_table(spark, database, TARGET_TABLE) if database else Warehouse(spark, output).table(TARGET_TABLE)
+    target = employee_table(Warehouse(spark, output), TARGET_TABLE, database)
     load_all_files(spark, unpack_deliveries(CSV_LINES.read(spark, data_dir)), target, as_of)
     return target.read()
 
 
-def incremental_csv_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+def incremental_csv_load(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Work through the deliveries in runs of at most half the files, merging only new ones, and return the table."""
     lines, warehouse = CSV_LINES.read(spark, data_dir), Warehouse(spark, output)
     target, ledger = warehouse.table("employees_by_file"), warehouse.table("loaded_files")
@@ -73,8 +80,8 @@ def constrained_load(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Load the clean rows that keep the table's key, unique and width rules, and return every row's outcome."""
-    warehouse, database = Warehouse(spark, output), database or configured_database(spark)
-    target = _database_table(spark, database, TARGET_TABLE, True) if database else warehouse.table(TARGET_TABLE)
+    warehouse = Warehouse(spark, output)
+    target = employee_table(warehouse, TARGET_TABLE, database, keep_definition=True)
     rejects = warehouse.table("rule_rejects")
     load_within_rules(clean_extract(CURRENT_EXTRACT.read(spark, data_dir), as_of), target, rejects, start_of(as_of))
     loaded = target.read().select("employee_id", "email", F.lit("loaded").alias("outcome"))
@@ -92,21 +99,21 @@ def gated_publish(spark: SparkSession, data_dir: str, as_of: date = AS_OF, outpu
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Replace a database table with the stored employees, less their timestamps, and read it back."""
-    table = _database_table(spark, database, "employees_copy")
+    table = database_table(spark, "employees_copy", database)
     table.replace(STORED.read(spark, data_dir).select(*CLEAN_COLUMNS))
     return table.read()
 
 
 def jdbc_scan(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the stored employees into a database and scan them by ranges of ids, with the schema it reports."""
-    table = _database_table(spark, database, "employees_mirror")
+    table = database_table(spark, "employees_mirror", database)
     table.replace(STORED.read(spark, data_dir))
     return table.read()
 
 
 def load_check(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the stored employees into a database, and report its columns and row count beside what was written."""
-    stored, table = STORED.read(spark, data_dir), _database_table(spark, database, "employees_mirror")
+    stored, table = STORED.read(spark, data_dir), database_table(spark, "employees_checked", database)
     table.replace(stored)
     return describe_load(table, stored.count())
 
@@ -125,11 +132,3 @@ def partitioned_export(spark: SparkSession, data_dir: str, output: str | None =
     export.replace(STORED.read(spark, data_dir))
     totals = [F.count("*").alias("row_count"), F.sum("salary").cast(PAYROLL_TYPE).alias("payroll")]
     return export.read().groupBy(*slices).agg(*totals)
-
-
-def _database_table(
-    spark: SparkSession, database: Database | None, name: str, keep_definition: bool = False
-) -> DatabaseTable:
-    """A table in the given database, else in the session's, else in one inside this process."""
-    database = database or configured_database(spark) or in_process_database(spark)
-    return DatabaseTable(spark, database, name, split_by="employee_id", keep_definition=keep_definition)

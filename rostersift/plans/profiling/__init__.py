@@ -1 +1 @@
-"""What is wrong with a raw extract, what cleaning does to it, and what could be repaired."""
+"""What is wrong with a raw extract, and what cleaning does to it."""

@@ -13,8 +13,11 @@ from rostersift.functions.dates import sorts_after
 from rostersift.functions.numbers import percentage
 from rostersift.functions.text import category, is_blank
 from rostersift.operators.profile import column_values
+from rostersift.operators.skew import spread_join
+from rostersift.plans.cleaning.extract import leading_fields, screen_extract
 from rostersift.plans.cleaning.fields import FIELD_RULES, STATUSES, cleaned
 from rostersift.plans.schema import CLEAN_SCHEMA
+from rostersift.workspace import materialize
 
 
 def count_defects(raw: DataFrame, as_of: date) -> DataFrame:
@@ -85,6 +88,17 @@ def list_spellings(raw: DataFrame) -> DataFrame:
     )
 
 
+def list_collisions(raw: DataFrame, as_of: date) -> DataFrame:
+    """The clean records that share an id, with the ``spellings`` it came in and whether all have the ``same_name``."""
+    spelled = leading_fields(raw, "hire_date").withColumn("raw_employee_id", F.col("employee_id"))
+    screened = screen_extract(spelled, as_of, within=["raw_employee_id"])
+    clean = materialize(screened.where("reason IS NULL").select("employee_id", "raw_employee_id", "full_name", "email"))
+    ids = clean.groupBy("employee_id").agg(
+        F.count("*").alias("spellings"), (F.min("full_name") == F.max("full_name")).alias("same_name")
+    )
+    return spread_join(clean, materialize(ids.where("spellings > 1")), ["employee_id"])
+
+
 def _is_defaulted() -> Column:
     """True where ``raw_value`` is a status that nobody knows."""
     return (F.col("column_name") == "status") & category(F.col("raw_value"), STATUSES).isNull()

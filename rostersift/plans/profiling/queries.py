@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.operators import profile, sketches
 from rostersift.operators.compare import key_conflicts
-from rostersift.plans.profiling.defects import count_defects, list_changes, list_spellings, score_teams
-from rostersift.plans.profiling.repairs import rescue_dates, suggest_domains, suggest_states
+from rostersift.plans.profiling.defects import count_defects, list_changes, list_collisions, list_spellings, score_teams
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT
 
 FORMATTED_FIELDS = ("employee_id", "manager_id", "hire_date", "birth_date", "salary", "state", "zip_code")
@@ -61,16 +60,11 @@ def team_quality_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_
     return score_teams(CURRENT_EXTRACT.read(spark, data_dir), as_of)
 
 
-def recover_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescue the hire and birth dates that have exactly one reading in another common layout."""
-    return rescue_dates(CURRENT_EXTRACT.read(spark, data_dir).select("hire_date", "birth_date"))
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count which fields go missing together, which points to the form or the feed that loses them."""
+    return profile.missing_patterns(CURRENT_EXTRACT.read(spark, data_dir))
 
 
-def email_domain_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find well-formed email domains that look like misspellings of a much more common one."""
-    return suggest_domains(CURRENT_EXTRACT.read(spark, data_dir))
-
-
-def zip_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find states that disagree with most records of the same postal code."""
-    return suggest_states(CURRENT_EXTRACT.read(spark, data_dir))
+def id_collisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """List the clean records whose ids, such as 7 and 007, pass deduplication and then become the same number."""
+    return list_collisions(CURRENT_EXTRACT.read(spark, data_dir), as_of)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.functions.conditions import first_met
@@ -53,9 +53,14 @@ def pay_outliers(employees: DataFrame, min_job_rows: int = 5) -> DataFrame:
     paid = paid.where("job IS NOT NULL AND salary IS NOT NULL")
     quartiles = nearest_rank_percentiles(paid, ["job"], "salary", {"q1": 25, "q3": 75})
     quartiles = materialize(quartiles.where(F.col("value_count") >= min_job_rows))
-    side = first_met({"low": F.expr("salary < q1 - 1.5 * (q3 - q1)"), "high": F.expr("salary > q3 + 1.5 * (q3 - q1)")})
-    compared = spread_join(paid, quartiles, ["job"]).select(*paid.columns, "q1", "q3", side.alias("side"))
-    return compared.where("side IS NOT NULL")
+    compared = spread_join(paid, quartiles, ["job"]).select(*paid.columns, "q1", "q3")
+    return compared.withColumn("side", outlier_side(F.col("salary"))).where("side IS NOT NULL")
+
+
+def outlier_side(amount: Column) -> Column:
+    """``low`` or ``high`` for an amount too far outside the row's quartiles ``q1`` and ``q3``; otherwise null."""
+    margin = F.expr("1.5 * (q3 - q1)")
+    return first_met({"low": amount < F.col("q1") - margin, "high": amount > F.col("q3") + margin})
 
 
 def hires_by_year(employees: DataFrame, as_of: date) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostersift.functions.text import is_blank
+from rostersift.operators.skew import hot_key_rows
 from rostersift.sources.dataset import BATCH_BYTES
 from rostersift.sources.files import literal_path
-from rostersift.workspace import scratch_folder
+from rostersift.workspace import materialize, scratch_folder
 
 # Fields bind by position whatever the header says; short lines are padded and long ones cut.
 CSV_OPTIONS = {
@@ -27,9 +28,10 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "recursiveFileLookup": "true",
 }
-LINES_PER_PART = 500_000
 
 _PART_HEADER = "continued"
+# Spark skips a line of only tabs or other control characters unless it is quoted, although it is a record.
+_LOOKS_BLANK = r"^ *[\x00-\x1f][\x00- ]*\z"
 
 
 def read_deliveries(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
@@ -50,16 +52,43 @@ def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     return _with_file_name(files).select("file_name", "path")
 
 
-def unpack_deliveries(lines: DataFrame, inbox: str | None = None, lines_per_part: int = LINES_PER_PART) -> str:
+def read_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    """Every line of the inbox's files as ``(file_name, line_no, line_text)``, named by the file's whole path.
+
+    Each block of a file numbers its own lines, and only the blocks' sizes are added up in order.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(literal_path(inbox))
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            "value AS line_text",
+        )
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("size"))
+    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = materialize(blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("offset")))
+    numbered = lines.join(offsets, ["file_name", "block"])
+    return numbered.select("file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text")
+
+
+def unpack_deliveries(lines: DataFrame, inbox: str | None = None) -> str:
     """Lay an archive of ``(file_name, line_no, line_text)`` rows out as deliveries, and return their inbox.
 
     The inbox is a new scratch folder unless one is given. A long file is cut into parts, so that no
     task writes it whole; every part after the one with its header gets a first line for the reader to drop.
     """
-    inbox = inbox or scratch_folder(lines.sparkSession, "inbox")
-    part = F.col("part")
-    placed = lines.select("file_name", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
-    filled = placed.where(~is_blank(F.col("line_text"))).groupBy("file_name").agg(F.collect_set(part).alias("parts"))
+    spark = lines.sparkSession
+    inbox = inbox or scratch_folder(spark, "inbox")
+    part, line = F.col("part"), F.col("line_text")
+    placed = lines.select(
+        "file_name",
+        F.floor(F.col("line_no") / hot_key_rows(spark)).alias("part"),
+        "line_no",
+        F.when(line.rlike(_LOOKS_BLANK), F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line).alias("line_text"),
+    )
+    filled = placed.where(~is_blank(line)).groupBy("file_name").agg(F.collect_set(part).alias("parts"))
     continued = filled.select("file_name", F.explode(F.array_remove("parts", F.array_min("parts"))).alias("part"))
     (
         placed.unionByName(continued.withColumn("line_text", F.lit(_PART_HEADER)), allowMissingColumns=True)

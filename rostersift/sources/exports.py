@@ -51,7 +51,8 @@ class SlicedExport(VersionedFolder):
         rows = self._scan(version.struct, [version.base])
         for name, value in values.items():
             wanted = F.lit(value).cast("string")
-            rows = rows.where((F.col(self.folder_columns[name]) == _slice_name(wanted)) & F.col(name).eqNullSafe(wanted))
+            in_folder = F.col(self.folder_columns[name]) == _slice_name(wanted)
+            rows = rows.where(in_folder & F.col(name).eqNullSafe(wanted))
         return rows.select(*version.struct.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -8,7 +8,7 @@ reach the target in one transaction.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -37,7 +37,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    batch_size: int = 10_000
+    batch_size: int = 2000
 
     def options(self) -> dict[str, str]:
         """Return the settings as options of Spark's JDBC source."""
@@ -107,7 +107,7 @@ class DatabaseTable:
         """Return the table with the schema that the database reports."""
         self._require()
         if self.split_by:
-            column = self._quoted(self.name)[self.split_by.lower()]
+            [column] = self._declared([self.split_by])
             low, high = self._first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}")
             if low != high:
                 return self._load(dbtable=self.name, partitionColumn=self.split_by, lowerBound=low, upperBound=high)
@@ -115,19 +115,45 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. On any failure the earlier rows stay."""
+        existed = self.exists()
+        with self._staged(rows) as staging:
+            if not existed:
+                self._execute(self._rename_from(staging))
+            elif self.keep_definition:
+                self._execute(f"DELETE FROM {self.name}", self._insert_from(staging, rows.columns))
+            else:
+                self._execute(f"DROP TABLE {self.name}", self._rename_from(staging))
+
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace all rows of the keys found in ``rows`` by ``rows``. On any failure the earlier rows stay."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        staged_key = [self._dialect.quoteIdentifier(name) for name in key]
+        pairs = zip(self._declared(key), staged_key, strict=True)
+        same_key = " AND ".join(f"{self.name}.{declared} = staged.{staged}" for declared, staged in pairs)
+        with self._staged(rows) as staging:
+            self._execute(
+                f"CREATE INDEX {_unqualified(staging)}_key ON {staging} ({', '.join(staged_key)})",
+                f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})",
+                self._insert_from(staging, rows.columns),
+            )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Hold exactly ``rows`` in a new table for the length of the block, and give its name."""
         # Stored first, or the few connections would also limit the tasks that compute the rows.
         rows, measures = materialize_measured(rows, rows=F.count("*"))
         staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
-        existed = self.exists()
         try:
             with _reported(f"Could not load {self.name}"):
-                self._stage(rows, staging, measures["rows"])
-                self._execute(*self._swap(staging, rows.columns, existed))
+                self._fill(staging, rows, measures["rows"])
+                yield staging
         finally:
             if self._exists(staging):
                 self._execute(f"DROP TABLE {staging}")
 
-    def _stage(self, rows: DataFrame, staging: str, expected: int) -> None:
+    def _fill(self, staging: str, rows: DataFrame, expected: int) -> None:
         writer = rows.repartition(self.database.connections).write.format("jdbc").mode("overwrite")
         for _ in range(STAGING_ATTEMPTS):
             writer.options(**self.database.options(), dbtable=staging).save()
@@ -136,22 +162,21 @@ class DatabaseTable:
                 return
         raise DatabaseError(f"Staged {staged} rows for {self.name} instead of {expected}.")
 
-    def _swap(self, staging: str, columns: list[str], existed: bool) -> list[str]:
-        """The statements that put the staged rows in place of the table's."""
-        if existed and self.keep_definition:
-            declared = self._quoted(self.name)
-            if unknown := [name for name in columns if name.lower() not in declared]:
-                raise DatabaseError(f"{self.name} has no column {', '.join(unknown)}.")
-            target = ", ".join(declared[name.lower()] for name in columns)
-            source = ", ".join(map(self._dialect.quoteIdentifier, columns))
-            return [f"DELETE FROM {self.name}", f"INSERT INTO {self.name} ({target}) SELECT {source} FROM {staging}"]
-        syntax = "RENAME TABLE {} TO {}" if self.database.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
-        rename = syntax.format(staging, self.name.rpartition(".")[2])
-        return [f"DROP TABLE {self.name}", rename] if existed else [rename]
-
-    def _quoted(self, table: str) -> dict[str, str]:
-        """The table's columns by lower-case name, each spelled and quoted as the database wants it."""
-        return {name.lower(): self._dialect.quoteIdentifier(name) for name in self._load(dbtable=table).columns}
+    def _insert_from(self, staging: str, columns: Sequence[str]) -> str:
+        source = ", ".join(map(self._dialect.quoteIdentifier, columns))
+        return f"INSERT INTO {self.name} ({', '.join(self._declared(columns))}) SELECT {source} FROM {staging}"
+
+    def _rename_from(self, staging: str) -> str:
+        if self.database.url.startswith("jdbc:derby"):
+            return f"RENAME TABLE {staging} TO {_unqualified(self.name)}"
+        return f"ALTER TABLE {staging} RENAME TO {_unqualified(self.name)}"
+
+    def _declared(self, columns: Sequence[str]) -> list[str]:
+        """The given columns of the table, each spelled and quoted as the database wants it."""
+        spellings = {name.lower(): name for name in self._load(dbtable=self.name).columns}
+        if unknown := [name for name in columns if name.lower() not in spellings]:
+            raise DatabaseError(f"{self.name} has no column {', '.join(unknown)}.")
+        return [self._dialect.quoteIdentifier(spellings[name.lower()]) for name in columns]
 
     def _require(self) -> None:
         if not self.exists():
@@ -198,6 +223,10 @@ class DatabaseTable:
             connection.close()
 
 
+def _unqualified(table: str) -> str:
+    return table.rpartition(".")[2]
+
+
 @contextmanager
 def _reported(problem: str) -> Iterator[None]:
     """Turn a failure inside the JVM into a `DatabaseError` with a one-line message."""

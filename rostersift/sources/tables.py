@@ -27,9 +27,15 @@ _PATCH_FIELDS = [StructField("_version", LongType()), StructField("_deleted", Bo
 class Table(Protocol):
     """Where a job delivers rows: a `FolderTable` or a `DatabaseTable`."""
 
+    def exists(self) -> bool:
+        """Tell whether anything, be it no rows, has been written to the table."""
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, all at once or not at all."""
 
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace all rows of the keys found in ``rows`` by ``rows``, all at once or not at all."""
+
     def read(self) -> DataFrame:
         """Return what the table holds now."""
 
@@ -62,6 +68,10 @@ class VersionedFolder:
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
 
+    def exists(self) -> bool:
+        """Tell whether a version has been published."""
+        return self._versions.exists("1.json")
+
     def current(self) -> Version | None:
         """Return the latest version, or None if nothing has been published."""
 
@@ -95,6 +105,13 @@ class VersionedFolder:
         """Return the number of rows in the current version."""
         return self.read().count()
 
+    def location(self) -> str:
+        """Return the folder whose files are exactly the current rows, for readers that do not use this library."""
+        version = self.published()
+        if version.patches:
+            raise ValueError(f"{self.path} has changes outside its main folder; call compact() first.")
+        return f"{self.path}/{version.base}"
+
     def stage(self, rows: DataFrame, batch_id: int | None = None) -> Version:
         """Write ``rows`` as the next version without showing it to readers."""
         current = self.current()
@@ -111,6 +128,8 @@ class VersionedFolder:
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
         """Return the data folders that none of the latest versions uses, for a retention job to remove."""
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
         versions = [self.version(number) for number in range(1, self.published().number + 1)]
         old, kept = (
             {name for version in part for name in (version.base, *version.patches)}
@@ -182,6 +201,12 @@ class FolderTable(VersionedFolder):
         version = replace(current, number=number, patches=[*current.patches, written], key=list(key), batch_id=batch_id)
         self.publish(self._compacted(version) if len(version.patches) > self.max_patches else version)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one plain folder, unless they already are."""
+        version = self.published()
+        if version.patches:
+            self.replace(self.read(version), version.batch_id)
+
     def _compacted(self, version: Version) -> Version:
         patched, base = (self._scan(version.struct, folders).count() for folders in (version.patches, [version.base]))
         if 4 * patched >= base:
@@ -212,10 +237,3 @@ class Warehouse:
     def table(self, name: str, schema: StructType | str | None = None) -> FolderTable:
         """Return the named table, which need not exist yet."""
         return FolderTable(self.spark, self.folder(name), schema)
-
-    def working_copy(self, name: str, rows: DataFrame) -> FolderTable:
-        """Return the named table, which starts as a copy of ``rows`` unless an earlier run has made it."""
-        table = self.table(name)
-        if table.current() is None:
-            table.replace(rows)
-        return table

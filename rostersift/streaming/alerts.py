@@ -21,11 +21,14 @@ JUMP_PCT = 20
 
 CONFLICT_SCHEMA = "update_id bigint, employee_id bigint, email string, other_holders bigint, first_holder bigint"
 JUMP_SCHEMA = (
-    "update_id bigint, employee_id bigint, changed_at timestamp_ntz, previous_salary decimal(10,2), salary decimal(10,2)"
+    "update_id bigint, employee_id bigint, changed_at timestamp_ntz, "
+    "previous_salary decimal(10,2), salary decimal(10,2)"
 )
 
 
-def start_email_alerts(updates: DataFrame, stored: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamJob:
+def start_email_alerts(
+    updates: DataFrame, stored: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamJob:
     """Keep ``email_conflicts``: once for each update that claims an email which another stored employee holds.
 
     The stored table is summarized once, at the start, to one row per email, so a mailbox that

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rostersift.plans.changes.upsert import merge_winners, winning_updates
 from rostersift.plans.cleaning.fields import accepted_records, rejected_records
-from rostersift.sources.tables import FolderTable, Warehouse
+from rostersift.sources.tables import Table, Warehouse
 from rostersift.streaming.runner import StreamJob, append_to, for_each_batch, read_appended, start_job
 
 # The copies of one update are spread over at most this many tasks before they meet.
@@ -37,7 +37,7 @@ def start_update_log(updates: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def start_upsert(
-    updates: DataFrame, target: FolderTable, warehouse: Warehouse, as_of: date, load_time: datetime, every: str | None = None
+    updates: DataFrame, target: Table, warehouse: Warehouse, as_of: date, load_time: datetime, every: str | None = None
 ) -> StreamJob:
     """Keep an employee table current, and append every delivery of an invalid update to ``rejected_updates``.
 
@@ -45,8 +45,8 @@ def start_upsert(
     so a late update never overwrites a newer one, even if both were made at the same moment.
     """
 
-    def merge(winners: DataFrame, batch_id: int) -> None:
-        merge_winners(winners, target, load_time, batch_id)
+    def merge(winners: DataFrame, _batch_id: int) -> None:
+        merge_winners(winners, target, load_time)
 
     writers = {
         "employees": for_each_batch(winning_updates(updates, as_of), merge),

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.schema import AS_OF, CSV_LINES, RAW_SCHEMA, STORED, UPDATES, start_of
+from rostersift.plans.targets import start_from
 from rostersift.sources.deliveries import unpack_deliveries, watch_deliveries
 from rostersift.sources.tables import Warehouse
 from rostersift.streaming.alerts import start_email_alerts, start_salary_alerts
@@ -15,7 +16,7 @@ from rostersift.streaming.monitors import start_band_monitor, start_quality_moni
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Watch an inbox of the archived deliveries, stage valid records, quarantine the rest, and return the staged ones."""
+    """Watch an inbox of the archived deliveries, quarantine invalid records, and stage and return the others."""
     records = watch_deliveries(spark, unpack_deliveries(CSV_LINES.read(spark, data_dir)), RAW_SCHEMA)
     return start_csv_ingest(records, Warehouse(spark), as_of).finish()
 
@@ -25,7 +26,7 @@ def stream_upsert_employees(
 ) -> DataFrame:
     """Keep a copy of the stored table current from the stream of updates, and return the whole table."""
     warehouse = Warehouse(spark, output)
-    target = warehouse.working_copy("employees", STORED.read(spark, data_dir))
+    target = start_from(warehouse.table("employees"), STORED.read(spark, data_dir))
     return start_upsert(UPDATES.stream(spark, data_dir), target, warehouse, as_of, start_of(as_of)).finish()
 
 

@@ -40,7 +40,7 @@ class StreamJob:
 def start_job(
     warehouse: Warehouse, writers: Mapping[str, DataStreamWriter], read: Callable[[], DataFrame], every: str | None
 ) -> StreamJob:
-    """Start each writer with its named checkpoint: at an interval such as ``1 minute``, or until the backlog is done."""
+    """Start each writer with its named checkpoint: at an interval such as ``1 minute``, or until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = [
         writer.option("checkpointLocation", warehouse.folder(f"checkpoints/{name}")).trigger(**trigger).start()
