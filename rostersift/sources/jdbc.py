@@ -118,11 +118,11 @@ class DatabaseTable:
         existed = self.exists()
         with self._staged(rows) as staging:
             if not existed:
-                self._execute(self._rename_from(staging))
+                self.execute(self._rename_from(staging))
             elif self.keep_definition:
-                self._execute(f"DELETE FROM {self.name}", self._insert_from(staging, rows.columns))
+                self.execute(f"DELETE FROM {self.name}", self._insert_from(staging, rows.columns))
             else:
-                self._execute(f"DROP TABLE {self.name}", self._rename_from(staging))
+                self.execute(f"DROP TABLE {self.name}", self._rename_from(staging))
 
     def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all rows of the keys found in ``rows`` by ``rows``. On any failure the earlier rows stay."""
@@ -133,12 +133,23 @@ class DatabaseTable:
         pairs = zip(self._declared(key), staged_key, strict=True)
         same_key = " AND ".join(f"{self.name}.{declared} = staged.{staged}" for declared, staged in pairs)
         with self._staged(rows) as staging:
-            self._execute(
+            self.execute(
                 f"CREATE INDEX {_unqualified(staging)}_key ON {staging} ({', '.join(staged_key)})",
                 f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})",
                 self._insert_from(staging, rows.columns),
             )
 
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in the table's database as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Hold exactly ``rows`` in a new table for the length of the block, and give its name."""
@@ -151,7 +162,7 @@ class DatabaseTable:
                 yield staging
         finally:
             if self._exists(staging):
-                self._execute(f"DROP TABLE {staging}")
+                self.execute(f"DROP TABLE {staging}")
 
     def _fill(self, staging: str, rows: DataFrame, expected: int) -> None:
         writer = rows.repartition(self.database.connections).write.format("jdbc").mode("overwrite")
@@ -199,17 +210,6 @@ class DatabaseTable:
     def _load(self, **options: str | int) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.database.options(), **options).load()
 
-    def _execute(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm

@@ -10,7 +10,10 @@ from decimal import Decimal
 from tests.support import HEADER, csv_line, raw_record, stored_record
 
 IDS = [None, "", " ", "7", "007", " 7", "+7", "\t7", "7.0", "E-7", "TBD", "0", "-1", "9" * 22, str(2**63 - 1), "٧"]
-NAMES = [None, "", "  ", " o'NEIL ", "anne-marie", "mary  JO", "\ttab", " ada", "émile", "ДАРЬЯ", "😀 a", "x" * 60]
+NAMES = [
+    *(None, "", "  ", " o'NEIL ", "anne-marie", "mary  JO", "\ttab", "\u00a0ada"),
+    *("émile", "ДАРЬЯ", "😀 a", "x" * 60),
+]
 DAYS = [
     *(None, "", "unknown", "2026-01-01", "2026-01-02", "2024-02-29", "2023-02-29", "1900-01-01", "1582-10-10"),
     *("0000-01-01", "0001-01-01", "9999-12-31", " 2020-01-01", "2020-1-5", "03/04/2020", "04/04/2020", "25.12.2019"),
@@ -116,7 +119,7 @@ def _lines(chance):
     files = {
         "north.csv": resent,
         "north (again).csv": resent,
-        "big.csv": ["", "  ", "﻿" + HEADER.upper(), *body(90)],
+        "big.csv": ["", "  ", "\ufeff" + HEADER.upper(), *body(90)],
         "a/b=c%20+*~[é].csv": [",".join(f'"{name}"' for name in HEADER.split(",")), *body(10)],
         "_no_header": body(10),
         ".header_only": [HEADER],
@@ -132,8 +135,9 @@ def _stored(chance):
     managers |= {240: 240, 241: 242, 242: 241, 243: 244, 244: 245, 245: 246, 246: 243, 247: 245, 248: 247, 1: None}
     rows = []
     for number in [*managers, *chance.choices(range(100, 200), k=25), *[None] * 12]:
+        other_managers = [chance.randrange(300)] if number in range(101, 200) else []
         usual = {
-            "manager_id": chance.choice([managers.get(number)] * 4 + [chance.randrange(300)] * (100 < (number or 0) < 200)),
+            "manager_id": chance.choice([managers.get(number)] * 4 + other_managers),
             "last_name": chance.choice(["Lind", f"Name{chance.randrange(400)}", f"Name{chance.randrange(400)}"]),
             "salary": Decimal(chance.randrange(3_000_000, 9_000_000)) / 100,
         }
@@ -145,7 +149,8 @@ def _stored(chance):
 def _updates(chance):
     rows = []
     for update_id, record in enumerate(_extract(chance, 300, people=60)):
-        changed_at = chance.choice([chance.choice(MOMENTS), datetime(2025, 1, 1) + timedelta(days=chance.random() * 365)])
+        any_moment = datetime(2025, 1, 1) + timedelta(days=chance.random() * 365)
+        changed_at = chance.choice([chance.choice(MOMENTS), any_moment])
         envelope = {
             "update_id": update_id,
             "changed_at": changed_at,

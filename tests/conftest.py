@@ -1,13 +1,16 @@
 """The session and the datasets that all tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from rostersift.operators.skew import HOT_KEY_SETTING
 from rostersift.session import build_session
+from rostersift.sources.jdbc import in_process_database
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.support import INPUT_TABLES, session_settings, write_dataset
 
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("rostersift-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -42,6 +46,23 @@ def any_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def many_tasks(spark, as_if_large):
+    """Keep every shuffle at sixteen tasks, so that a test can see how evenly they are loaded."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def database(spark):
+    return in_process_database(spark, uuid.uuid4().hex)
+
+
+@pytest.fixture
+def inbox(tmp_path_factory):
+    return tmp_path_factory.mktemp("inbox")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

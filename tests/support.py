@@ -3,7 +3,7 @@
 import csv
 import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,9 +87,10 @@ def csv_line(record):
 
 
 def deliver(inbox, name, records):
-    """Put a CSV file of raw records into the inbox."""
-    inbox.mkdir(parents=True, exist_ok=True)
-    (inbox / name).write_text("\n".join([HEADER, *map(csv_line, records)]) + "\n", encoding="utf-8")
+    """Put a CSV file of raw records into the inbox, so that a watcher never sees it half written."""
+    draft = inbox / f".{name}"
+    draft.write_text("\n".join([HEADER, *map(csv_line, records)]) + "\n", encoding="utf-8")
+    draft.replace(inbox / name)
 
 
 def arrow_table(rows, schema):
@@ -124,6 +126,25 @@ def bag(rows):
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
 
 
+def assert_maps(spark, function, cases, data_type="string"):
+    """Check that a function of one column turns each key of ``cases`` into its value."""
+    values = frame(spark, [(value,) for value in cases], f"value {data_type}")
+    assert dict(map(tuple, values.select("value", function(F.col("value"))).collect())) == cases
+
+
+def physical_plan(rows):
+    """The plan that Spark would run, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def largest_task_share(rows):
+    """The share of the rows that the busiest task of their last stage produces."""
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def run_sql(data_dir, statement):
     """Run a statement in DuckDB on a dataset, and return the column names and the rows."""
     with duckdb.connect() as connection:
