@@ -35,7 +35,9 @@ class CommandError(Exception):
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Clean all CSV files of the inbox as one extract, and replace the table with the result."""
-    load_all_files(spark, options.inbox, _table(spark, options), options.as_of)
+    report = load_all_files(spark, options.inbox, _table(spark, options), options.as_of)
+    if options.warehouse:
+        report.save(Warehouse(spark, options.warehouse).table(f"{options.table}_report"))
 
 
 def load_checked(spark: SparkSession, options: Namespace) -> None:

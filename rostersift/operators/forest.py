@@ -171,7 +171,7 @@ def _loop_totals(members: DataFrame, trees: DataFrame, sums: Sequence[str]) -> D
             *(F.sum(F.col(name) + F.coalesce(F.col("tree")[name], F.lit(0))).alias(name) for name in sums),
         ).alias("whole")
     )
-    # A member nearer to the loop's smallest node has to go all the way round to reach this one.
+    # A member nearer to the loop's smallest node has to go all the way around to reach this one.
     placed = with_running(members, ["loop"], ["steps"], nearer_reach=max_before(F.col("reach")))
     return spread_join(placed, whole, ["loop"]).select(
         "node",

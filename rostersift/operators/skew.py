@@ -66,6 +66,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return expected_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out ``rows`` ahead of a join with ``wanted``, but only if a broadcast of its keys can do so."""
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``left``, whose keys may be hot, to ``right``, which has few rows per key.
 

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from rostersift.operators import rows
 from rostersift.plans.cleaning.extract import count_invalid_emails, filter_funnel, missing_before_and_after
 from rostersift.plans.cleaning.fields import REQUIRED_FIELDS, clean_fields, derived_columns, select_cleaned
-from rostersift.plans.cleaning.jobs import run_cleaning, run_quarantine
+from rostersift.plans.cleaning.jobs import REPORT_TABLE, run_cleaning, run_quarantine
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, TARGET_TABLE
 from rostersift.sources.tables import Warehouse
 
 
 def clean_employees(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
-    """Clean the extract into the employee table, log the run's report, and return the table as read back."""
-    target = Warehouse(spark, output).table(TARGET_TABLE)
-    run_cleaning(CURRENT_EXTRACT.read(spark, data_dir), target, as_of)
+    """Clean the extract into the employee table, log and save the run's report, and return the table as read back."""
+    warehouse = Warehouse(spark, output)
+    target = warehouse.table(TARGET_TABLE)
+    report = run_cleaning(CURRENT_EXTRACT.read(spark, data_dir), target, as_of)
+    report.save(warehouse.table(REPORT_TABLE))
     return target.read()
 
 

@@ -1,14 +1,20 @@
-"""Records in which every value is allowed, but the combination is unusual."""
+"""Records in which every value is allowed, but the combination is unusual.
+
+A record is judged on several facets, each a value in a context, such as the pay for its job. A
+facet's surprise is the logarithm of how much likelier the context's usual value is than the record's own.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.functions.conditions import any_of, as_rows, first_met
-from rostersift.functions.dates import whole_years
+from rostersift.functions.dates import whole_years, years_until
 from rostersift.functions.text import folded
 from rostersift.operators.skew import spread_join
 from rostersift.plans.audit.plausibility import plausibility_tests
@@ -16,27 +22,43 @@ from rostersift.plans.schema import TARGET_RULES
 from rostersift.workspace import materialize
 
 SHOWN_COLUMNS = ("employee_id", "job_title", "department", "state", "zip_code", "salary", "birth_date", "hire_date")
+# Measures are taken to follow Student's t, whose heavy tails keep a merely high value from drowning all else.
+DEGREES_OF_FREEDOM = 4
+# The distance between the quartiles of that distribution, in units of its scale.
+QUARTILE_DISTANCE = 1.48
+# The least scale, in steps, so that a small difference is no surprise even where all others are equal.
+MIN_SCALE = 3
+
+_CONTEXT = ["facet", "context"]
+_CELL = [*_CONTEXT, "value"]
+
+
+class Facet(NamedTuple):
+    """A value and the context in which it is judged. A measure is a whole number of steps; anything else a category."""
+
+    value: Column
+    context: Column
+    is_measure: bool = False
 
 
-def facets(as_of: date) -> dict[str, tuple[Column, Column]]:
-    """Each way of being unusual, as a coarse value and the context in which it is judged."""
-    job = folded(F.col("job_title"))
-    age_group = F.floor(whole_years(F.col("birth_date"), as_of) / 5)
+def facets(as_of: date) -> dict[str, Facet]:
+    """Each way of being unusual. Pay goes in steps of 2%, and service by its root, as long service is rare anyway."""
+    job, age = folded(F.col("job_title")), whole_years(F.col("birth_date"), as_of)
+    service = F.floor(10 * F.sqrt(years_until(F.col("hire_date"), as_of)))
     return {
-        "pay_for_job": (F.floor(F.log(1.2, "salary")), job),
-        "age_for_job": (age_group, job),
-        "service_for_age": (F.floor(whole_years(F.col("hire_date"), as_of) / 5), age_group),
-        "department_for_job": (folded(F.col("department")), job),
-        "state_for_zip": (folded(F.col("state")), F.regexp_substr(F.trim("zip_code"), F.lit("^[0-9]{5}"))),
+        "pay_for_job": Facet(F.floor(F.log(1.02, "salary")), job, is_measure=True),
+        "age_for_job": Facet(age, job, is_measure=True),
+        "service_for_age": Facet(service, F.floor(age / 5), is_measure=True),
+        "department_for_job": Facet(folded(F.col("department")), job),
+        "state_for_zip": Facet(folded(F.col("state")), F.regexp_substr(F.trim("zip_code"), F.lit("^[0-9]{5}"))),
     }
 
 
 def score_anomalies(employees: DataFrame, as_of: date) -> DataFrame:
     """Rank the distinct records that break no declared or plausibility rule, the most unusual as 1.
 
-    A facet's surprise is the logarithm of how much more common the context's usual value is than
-    the record's own, so small contexts raise no alarm. ``anomaly_score`` is the sum over the facets,
-    and ``main_reason`` names the largest.
+    ``anomaly_score`` is the sum of the facets' surprises, and ``main_reason`` names the largest. A
+    missing value is no surprise, and a context of a few rows cannot give a large one.
     """
     rules = (plausibility_tests(as_of), TARGET_RULES.null_tests(), TARGET_RULES.length_tests())
     sound = employees.where(~any_of(broken for tests in rules for broken in tests.values()))
@@ -44,19 +66,14 @@ def score_anomalies(employees: DataFrame, as_of: date) -> DataFrame:
     cells = sound.select(
         *SHOWN_COLUMNS,
         as_rows(
-            {"facet": name, "context": context.cast("string"), "value": value.cast("string")}
-            for name, (value, context) in judged.items()
+            {"facet": name, "context": facet.context.cast("string"), "value": facet.value.cast("string")}
+            for name, facet in judged.items()
         ),
     )
-
-    context, cell = ["facet", "context"], ["facet", "context", "value"]
-    counts = materialize(cells.groupBy(*cell).count()).dropna()
-    usual = counts.groupBy(*context).agg(F.max("count").alias("usual"))
-    surprise = F.round(F.log(F.col("usual") / F.col("count")), 2).cast("decimal(5,2)").alias("surprise")
-    surprises = materialize(spread_join(counts, usual, context).where("count < usual").select(*cell, surprise))
+    surprises = _surprises(cells, measures=[name for name, facet in judged.items() if facet.is_measure])
 
     by_facet = (F.max(F.when(F.col("facet") == name, F.coalesce("surprise", F.lit(0)))).alias(name) for name in judged)
-    records = spread_join(cells, surprises, cell, "left").groupBy(*SHOWN_COLUMNS).agg(*by_facet)
+    records = spread_join(cells, surprises, _CELL, "left").groupBy(*SHOWN_COLUMNS).agg(*by_facet)
     largest = F.greatest(*judged)
     scored = records.select(
         *SHOWN_COLUMNS,
@@ -66,6 +83,22 @@ def score_anomalies(employees: DataFrame, as_of: date) -> DataFrame:
     return _ranked(materialize(scored))
 
 
+def _surprises(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The ``surprise`` of each value in each context. A measure has under 1,200 steps, which bounds its quartiles."""
+    counts = materialize(cells.groupBy(*_CELL).count()).dropna()
+    step = F.when(F.col("facet").isin(*measures), F.col("value").cast("double"))
+    contexts = counts.groupBy(*_CONTEXT).agg(
+        F.max("count").alias("usual_count"), F.percentile(step, [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
+    )
+
+    low, median, high = (F.col("quartiles")[place] for place in range(3))
+    distance = (step - median) / F.greatest((high - low) / QUARTILE_DISTANCE, F.lit(MIN_SCALE))
+    of_measure = (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / DEGREES_OF_FREEDOM)
+    of_category = F.log(F.col("usual_count") / F.col("count"))
+    surprise = F.coalesce(of_measure, of_category).cast("decimal(5,2)")
+    return materialize(spread_join(counts, contexts, _CONTEXT).select(*_CELL, surprise.alias("surprise")))
+
+
 def _ranked(scored: DataFrame) -> DataFrame:
     """Rank through the counts per score. Scores have two decimals and stay below 220, which bounds those rows."""
     higher = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")

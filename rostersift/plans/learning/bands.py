@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.numbers import Band, band_of
 from rostersift.operators.quantiles import nearest_rank_percentiles
 from rostersift.plans.cleaning.fields import SALARY_BANDS
+from rostersift.sources.constants import constant_rows
 
 BAND_SCHEMA = "salary_band string, low decimal(10,2), high decimal(10,2), centre double, employees bigint"
 # Even over the whole range of decimal(10,2), one of this many logarithmic steps spans under 0.6%.
@@ -26,7 +27,7 @@ def learn_bands(employees: DataFrame) -> DataFrame:
     """
     salary = F.col("salary")
     paid = employees.where(salary > 0)
-    no_bands = employees.sparkSession.createDataFrame([], BAND_SCHEMA)
+    no_bands = constant_rows(employees.sparkSession, [], BAND_SCHEMA)
     bounds = nearest_rank_percentiles(paid, [], "salary", {"low": 1, "high": 99}).first()
     if bounds is None or bounds.low == bounds.high:
         return no_bands

@@ -1,9 +1,8 @@
-"""Models learned from the dataset's tables. Each supervised one logs how well it does on held-out rows."""
+"""Models learned from the dataset's tables. Each supervised one logs and saves how well it does on held-out rows."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +14,30 @@ from rostersift.plans.learning.matching import match_quality, score_pairs
 from rostersift.plans.learning.rules import compare_rules, learn_rules
 from rostersift.plans.learning.salaries import predict_salaries, salary_errors
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, PRIOR_EXTRACT, REVIEWS, STORED
+from rostersift.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def impute_salary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def impute_salary(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Propose a salary for every stored row from its job, place and service."""
-    return _reported(predict_salaries(STORED.read(spark, data_dir), as_of), salary_errors)
+    predictions = predict_salaries(STORED.read(spark, data_dir), as_of)
+    _report_quality(salary_errors(predictions), "salary_model_quality", output)
+    return predictions
 
 
-def impute_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_department(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Propose a department for every stored row, to fill those that are missing and question the rest."""
-    return _reported(predict_departments(STORED.read(spark, data_dir)), department_accuracy)
+    predictions = predict_departments(STORED.read(spark, data_dir))
+    _report_quality(department_accuracy(predictions), "department_model_quality", output)
+    return predictions
 
 
-def match_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_duplicate_persons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every queued pair of raw records by how likely a clerk would call them one person."""
-    return _reported(score_pairs(REVIEWS.read(spark, data_dir), CURRENT_EXTRACT.read(spark, data_dir)), match_quality)
+    scores = score_pairs(REVIEWS.read(spark, data_dir), CURRENT_EXTRACT.read(spark, data_dir))
+    _report_quality(match_quality(scores), "match_model_quality", output)
+    return scores
 
 
 def learn_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,7 @@ def suggest_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_rules(learn_rules(prior), prior, CURRENT_EXTRACT.read(spark, data_dir))
 
 
-def _reported(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    log.info("%s: %s", evaluate.__name__, evaluate(predictions).first().asDict())
-    return predictions
+def _report_quality(figures: DataFrame, name: str, output: str | None) -> None:
+    table = Warehouse(figures.sparkSession, output).table(name)
+    table.replace(figures)
+    log.info("%s: %s", name, table.read().first().asDict())

@@ -18,6 +18,7 @@ from rostersift.functions.numbers import percentage, to_integer, to_money
 from rostersift.functions.text import folded, is_blank, to_email
 from rostersift.operators.profile import column_values
 from rostersift.operators.sketches import frequent_values
+from rostersift.sources.constants import constant_rows
 
 # How each type is read. Digits are a code, such as a postal one, whose leading zeros matter.
 READERS: dict[str, Callable[[Column], Column]] = {
@@ -100,7 +101,7 @@ def learn_rules(raw: DataFrame) -> list[Rule]:
 def compare_rules(rules: Sequence[Rule], prior: DataFrame, current: DataFrame, slack_pct: float = 1.0) -> DataFrame:
     """How often each rule is broken in both extracts; it ``holds`` unless that grew by over ``slack_pct`` points."""
     if not rules:
-        return prior.sparkSession.createDataFrame([], REPORT_SCHEMA)
+        return constant_rows(prior.sparkSession, [], REPORT_SCHEMA)
     both = prior.withColumn("_side", F.lit("prior")).unionByName(current.withColumn("_side", F.lit("current")))
     broken = F.array(*(F.count_if(rule.is_broken()) for rule in rules))
     counts = both.groupBy("_side").agg(F.count("*").alias("rows"), broken.alias("broken"))

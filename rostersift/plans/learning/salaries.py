@@ -23,11 +23,11 @@ OUTLIER_FACTOR = 2
 _TEACHES = "salary > 0 AND NOT held_out"
 
 
-def predict_salaries(employees: DataFrame, as_of: date, model_size: int = 1024) -> DataFrame:
+def predict_salaries(employees: DataFrame, as_of: date, model_size: int = 512) -> DataFrame:
     """Give every row a ``predicted_salary``, learned from the positive salaries that are not ``held_out``.
 
-    Pay is modelled as a product of factors for title, place and service: a regularized regression on
-    its logarithm, fitted once more without the amounts that the first fit shows to be far off.
+    Pay is modelled as a product of factors for title, place and service: a ridge regression on its
+    logarithm, fitted once more without the amounts that the first fit shows to be far off.
     """
     years = whole_years(F.col("hire_date"), as_of)
     service = F.when(years.between(0, LONGEST_SERVICE), F.floor(years / 2)).alias("service")
@@ -74,7 +74,7 @@ def _estimate(examples: DataFrame) -> DataFrame:
     if seen["low"] == seen["high"]:
         return examples.select("case", F.exp(F.lit(seen["low"])).alias("predicted_salary"))
 
-    regression = LinearRegression(solver="normal", regParam=0.002, elasticNetParam=0.05, weightCol="weight")
+    regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
     estimated = regression.fit(examples.where("label IS NOT NULL")).transform(examples)
     plausible = estimated.where(F.abs(F.col("label") - F.col("prediction")) <= math.log(OUTLIER_FACTOR))
     if not plausible.isEmpty():

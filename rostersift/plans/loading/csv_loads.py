@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import prefilter
 from rostersift.plans.cleaning.extract import screen_extract
 from rostersift.plans.cleaning.jobs import CleaningReport, run_cleaning
 from rostersift.plans.schema import CLEAN_COLUMNS, RAW_SCHEMA
+from rostersift.sources.constants import constant_rows
 from rostersift.sources.deliveries import list_deliveries, read_deliveries
 from rostersift.sources.tables import FolderTable, Table
 from rostersift.workspace import materialize
@@ -19,6 +21,7 @@ from rostersift.workspace import materialize
 log = logging.getLogger(__name__)
 
 MAX_FILES_PER_RUN = 10_000
+LEDGER_SCHEMA = "file_name string, records bigint, clean_rows bigint"
 
 
 def load_all_files(spark: SparkSession, inbox: str, target: Table, as_of: date) -> CleaningReport:
@@ -43,22 +46,24 @@ def load_new_files(
     deliveries = list_deliveries(spark, inbox).groupBy("file_name").agg(F.collect_list("path").alias("paths"))
     if ledger.exists():
         deliveries = deliveries.join(ledger.read(), "file_name", "left_anti")
-    pending = materialize(deliveries.orderBy("file_name").limit(max_files))
-    paths = [delivery["paths"] for delivery in pending.collect()]
-    if not paths and target.exists():
+    pending = deliveries.orderBy("file_name").take(max_files)
+    if not pending and target.exists():
         return 0
 
-    raw = read_deliveries(spark, [path for parts in paths for path in parts], RAW_SCHEMA)
+    raw = read_deliveries(spark, [path for delivery in pending for path in delivery.paths], RAW_SCHEMA)
     screened = materialize(screen_extract(raw, as_of, within=["file_name"]))
     clean = screened.where("reason IS NULL").select(*CLEAN_COLUMNS, "file_name")
     target.merge(_from_greatest_file(clean, target), ["employee_id"])
+    ledger.merge(_ledger_entries([delivery.file_name for delivery in pending], screened), ["file_name"])
+    log.info("loaded %d new files", len(pending))
+    return len(pending)
 
-    counts = screened.groupBy("file_name").agg(
-        F.sum("copies").alias("records"), F.count_if(F.isnull("reason")).alias("clean_rows")
-    )
-    ledger.merge(pending.select("file_name").join(counts, "file_name", "left").fillna(0), ["file_name"])
-    log.info("loaded %d new files", len(paths))
-    return len(paths)
+
+def _ledger_entries(file_names: Sequence[str], screened: DataFrame) -> DataFrame:
+    """Each file with its number of ``records`` and ``clean_rows``, even if it has none."""
+    listed = constant_rows(screened.sparkSession, [(name, 0, 0) for name in file_names], LEDGER_SCHEMA)
+    counted = listed.union(screened.select("file_name", "copies", F.isnull("reason").cast("bigint")))
+    return counted.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in ("records", "clean_rows")))
 
 
 def _from_greatest_file(clean: DataFrame, target: FolderTable) -> DataFrame:
@@ -67,7 +72,7 @@ def _from_greatest_file(clean: DataFrame, target: FolderTable) -> DataFrame:
     winners = clean.withColumn("precedence", precedence).where("precedence = 1").drop("precedence")
     if not target.exists():
         return winners
-    affected = spread_join(target.read(), clean.select("employee_id").distinct(), ["employee_id"], "left_semi")
+    affected = prefilter(target.read(), clean, ["employee_id"])
     held = affected.groupBy("employee_id").agg(F.max("file_name").alias("held_from"))
     compared = winners.join(held, "employee_id", "left")
     return compared.where("held_from IS NULL OR file_name >= held_from").drop("held_from")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.numbers import PAYROLL_TYPE
 from rostersift.operators import constraints
 from rostersift.plans.cleaning.extract import clean_extract
+from rostersift.plans.cleaning.jobs import REPORT_TABLE
 from rostersift.plans.loading.csv_loads import MAX_FILES_PER_RUN, load_all_files, load_new_files
 from rostersift.plans.loading.file_checks import check_files, find_overlaps
 from rostersift.plans.loading.guarded_loads import describe_load, load_within_rules, publish_if_sound
@@ -52,8 +53,10 @@ def load_employees_from_csv(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Run the whole job from CSV files to the employee table, in a database if one is named, and return the table."""
-    target = employee_table(Warehouse(spark, output), TARGET_TABLE, database)
-    load_all_files(spark, unpack_deliveries(CSV_LINES.read(spark, data_dir)), target, as_of)
+    warehouse = Warehouse(spark, output)
+    target = employee_table(warehouse, TARGET_TABLE, database)
+    report = load_all_files(spark, unpack_deliveries(CSV_LINES.read(spark, data_dir)), target, as_of)
+    report.save(warehouse.table(REPORT_TABLE))
     return target.read()
 
 

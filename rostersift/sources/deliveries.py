@@ -30,8 +30,6 @@ CSV_OPTIONS = {
 }
 
 _PART_HEADER = "continued"
-# Spark skips a line of only tabs or other control characters unless it is quoted, although it is a record.
-_LOOKS_BLANK = r"^ *[\x00-\x1f][\x00- ]*\z"
 
 
 def read_deliveries(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
@@ -86,7 +84,7 @@ def unpack_deliveries(lines: DataFrame, inbox: str | None = None) -> str:
         "file_name",
         F.floor(F.col("line_no") / hot_key_rows(spark)).alias("part"),
         "line_no",
-        F.when(line.rlike(_LOOKS_BLANK), F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line).alias("line_text"),
+        _with_explicit_quotes(line).alias("line_text"),
     )
     filled = placed.where(~is_blank(line)).groupBy("file_name").agg(F.collect_set(part).alias("parts"))
     continued = filled.select("file_name", F.explode(F.array_remove("parts", F.array_min("parts"))).alias("part"))
@@ -103,6 +101,18 @@ def unpack_deliveries(lines: DataFrame, inbox: str | None = None) -> str:
     return inbox
 
 
+def _with_explicit_quotes(line: Column) -> Column:
+    """Spell the same record in a way that Spark reads correctly.
+
+    It would skip a line of only tabs, and take an opening quote at the very end of a line for a value.
+    """
+    quote = F.lit('"')
+    looks_blank = line.rlike(r"^ *[\x00-\x1f][\x00- ]*\z")
+    ends_in_opening_quote = line.endswith(',"') & (F.regexp_count(line, quote) % 2 == 1)
+    quoted, closed = F.concat(quote, line, quote), F.concat(line, quote)
+    return F.when(looks_blank, quoted).when(ends_in_opening_quote, closed).otherwise(line)
+
+
 def _folder_name(file_name: Column) -> Column:
     """Percent-encode a name, with ``~`` for ``%`` so that neither Spark nor the file system escapes it again."""
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))

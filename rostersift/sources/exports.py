@@ -10,7 +10,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rostersift.sources.tables import VersionedFolder
 
-_CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+_CSV_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "encoding": "UTF-8",
+}
 
 
 class CsvExport(VersionedFolder):

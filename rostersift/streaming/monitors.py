@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.conditions import counts_of
 from rostersift.functions.dates import sorts_after
 from rostersift.functions.text import is_blank, is_email
+from rostersift.operators.skew import prefilter
 from rostersift.operators.summaries import with_shares
 from rostersift.plans.changes.history import identified_updates
 from rostersift.plans.changes.upsert import UPDATE_ORDER, latest_per
@@ -62,7 +63,7 @@ def move_between_bands(batch: DataFrame, batch_id: int, members: FolderTable, di
         return
     known = members.read().select("employee_id", F.struct(*UPDATE_ORDER, "salary_band").alias("old"))
     latest = materialize(latest_per(batch, ["employee_id"]))
-    known = known.join(latest, "employee_id", "left_semi")
+    known = prefilter(known, latest, ["employee_id"])
     is_newer = F.isnull("old") | (F.struct(*UPDATE_ORDER, "salary_band") > F.col("old"))
     moves = materialize(latest.join(known, "employee_id", "left").where(is_newer))
 

@@ -6,13 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from rostersift.operators.skew import HOT_KEY_SETTING
 from rostersift.session import build_session
 from rostersift.sources.jdbc import in_process_database
 from rostersift.sources.tables import Warehouse
 from rostersift.workspace import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
-from tests.support import INPUT_TABLES, session_settings, write_dataset
+from tests.support import AS_IF_LARGE, session_settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +34,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make a few hundred rows take the routes of a huge table: nothing is broadcast, and keys soon count as hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "9"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -85,4 +84,4 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), {table.name: [] for table in INPUT_TABLES})
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})

@@ -58,6 +58,11 @@ def test_a_run_replaces_the_table_and_reports_what_it_saw(spark, extract, wareho
     assert (report.invalid_emails, report.rows_loaded) == (1, 3)
     assert "raw: first_name is missing in 2 rows (16.7%)" in report.lines()
 
+    saved = warehouse.table("report")
+    report.save(saved)
+    some_figures = [("missing_raw", "first_name", 2, Decimal("16.7")), ("removed", "duplicate_id", 2, None)]
+    assert bag(saved.read()) >= bag(some_figures)
+
 
 def test_a_run_that_rejects_everything_still_reports(spark, warehouse):
     report = run_cleaning(frame(spark, [raw_record("TBD")], RAW_SCHEMA), warehouse.table("employees"), AS_OF)

@@ -4,13 +4,35 @@ from datetime import datetime
 
 import pytest
 
+from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.loading.csv_loads import load_all_files, load_new_files
 from rostersift.plans.loading.file_checks import check_files, find_overlaps
 from rostersift.plans.loading.guarded_loads import load_within_rules, publish_if_sound
-from rostersift.plans.loading.queries import load_check
-from rostersift.plans.schema import AS_OF, CLEAN_SCHEMA, LINE_SCHEMA, STORED, STORED_SCHEMA
+from rostersift.plans.loading.queries import constrained_load, load_check
+from rostersift.plans.schema import (
+    AS_OF,
+    CLEAN_SCHEMA,
+    CURRENT_EXTRACT,
+    LINE_SCHEMA,
+    STORED,
+    STORED_SCHEMA,
+    TARGET_RULES,
+    TARGET_TABLE,
+)
 from rostersift.plans.targets import database_table
-from tests.support import HEADER, StoppedError, bag, csv_line, deliver, frame, raw_record, stop_job, stored_record
+from rostersift.sources.jdbc import DatabaseError
+from tests.support import (
+    HEADER,
+    StoppedError,
+    assert_as_defined,
+    bag,
+    csv_line,
+    deliver,
+    frame,
+    raw_record,
+    stop_job,
+    stored_record,
+)
 
 DELIVERIES = {
     "a.csv": [raw_record("1"), raw_record("01"), raw_record("2"), raw_record("3")],
@@ -27,6 +49,15 @@ def archive(spark, **files):
     return frame(spark, lines, LINE_SCHEMA)
 
 
+def declaration(field):
+    """A column of the employee table with all its rules, in Derby's SQL."""
+    name, data_type = field.name, field.dataType.simpleString().removesuffix("_ntz")
+    if data_type == "string":
+        data_type = f"VARCHAR({TARGET_RULES.max_lengths.get(name, 30_000)})"
+    rules = {"NOT NULL": TARGET_RULES.not_null, "UNIQUE": TARGET_RULES.unique}
+    return " ".join([name, data_type, *(rule for rule, columns in rules.items() if name in columns)])
+
+
 def test_a_file_delivered_twice_changes_nothing_in_the_database(spark, inbox, database):
     target = database_table(spark, "employees", database)
     for name in ("sent.csv", "sent_again.csv"):
@@ -86,6 +117,14 @@ def test_a_checked_load_stamps_its_rows_and_keeps_rejects_whole(spark, warehouse
     assert rejected == (*rows.where("employee_id = 2").first(), "too_long")
 
 
+def test_a_database_that_enforces_the_rules_accepts_a_checked_load(spark, awkward_dir, database):
+    target = database_table(spark, TARGET_TABLE, database, keep_definition=True)
+    target.execute(f"CREATE TABLE {TARGET_TABLE} ({', '.join(map(declaration, STORED_SCHEMA))})")
+    with pytest.raises(DatabaseError):
+        target.replace(clean_extract(CURRENT_EXTRACT.read(spark, awkward_dir), AS_OF))
+    assert_as_defined(constrained_load(spark, awkward_dir, database=database), "constrained_load", awkward_dir)
+
+
 def test_only_rows_that_pass_the_audit_are_published(spark, warehouse):
     target, audit = warehouse.table("employees"), warehouse.table("audit")
 

@@ -29,7 +29,7 @@ def test_fields_bind_by_position_and_damage_stays_in_its_line(spark, tmp_path):
 
 
 def test_an_archive_reads_back_whole_even_when_cut_into_parts(spark, any_size):
-    readings = READINGS | {" \t": (" \t", None, None)}
+    readings = READINGS | {" \t": (" \t", None, None), '8,"': ("8", None, None), '9,"b,"': ("9", "b,", None)}
     lines = [*[""] * 12, "header", *readings, *[" "] * 20, *readings]
     names = ["plain.csv", "_hidden", "a/b=c%20+*~[é].csv", ""]
     archive = frame(spark, [(name, number, line) for name in names for number, line in enumerate(lines)], LINE_SCHEMA)

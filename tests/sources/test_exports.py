@@ -8,7 +8,7 @@ from tests.support import bag, frame
 
 SCHEMA = "id int, text string"
 TEXTS = [None, "", " padded ", 'a "b", c', "ends in \\", "two\nlines", "cr\r\nlf"]
-TEXTS += ["007", "a/b=é", "HR", "hr", "x" * 400]
+TEXTS += ['nul\0"', "007", "a/b=é", "HR", "hr", "x" * 400]
 ROWS = list(enumerate(TEXTS))
 
 

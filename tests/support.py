@@ -16,10 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rostersift.definitions import sql_definition
+from rostersift.operators.skew import HOT_KEY_SETTING
 from rostersift.plans.schema import CSV_LINES, CURRENT_EXTRACT, PRIOR_EXTRACT, RAW_FIELDS, REVIEWS, STORED, UPDATES
 
 INPUT_TABLES = (CURRENT_EXTRACT, PRIOR_EXTRACT, CSV_LINES, STORED, UPDATES, REVIEWS)
 HEADER = ",".join(RAW_FIELDS)
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "9"}
 
 
 class StoppedError(Exception):

@@ -1,31 +1,40 @@
 """Every query against an independent statement of its result in SQL, run by another engine."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rostersift.catalog import QUERIES
 from rostersift.definitions import definition_files
-from tests.support import assert_as_defined, session_settings
+from tests.support import AS_IF_LARGE, assert_as_defined, session_settings
 
 DEFINED = [name for name in QUERIES if name in definition_files()]
 UNDEFINED = [name for name in QUERIES if name not in definition_files()]
+# The awkward rows take the routes of a huge table, in a time zone whose clocks change.
+DATASETS = {
+    "sample_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_as_defined(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=DATASETS)
+def comparisons(request, spark):
+    """Compare the selected queries on one dataset, several at a time, as each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
 
+    def compare(name):
+        assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, as_if_large, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_as_defined(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+    with session_settings(spark, DATASETS[request.param]), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(QUERIES[name](spark, empty_dir), name, empty_dir)
+def test_result_is_as_defined(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
