@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostersift.functions.numbers import quotient
 from rostersift.operators.profile import column_values
 
 # 2**14 registers give a standard error of 0.8%.
@@ -52,20 +53,31 @@ def approx_trailing_distinct(rows: DataFrame, keys: Sequence[str], day: str, col
     return periods.where(F.col("on_day").isNotNull()).withColumn("trailing", F.greatest("trailing", "on_day"))
 
 
-def approx_percentiles(rows: DataFrame, percents: Sequence[int], rank_error: float = 0.001) -> DataFrame:
-    """Per numeric column and ``percentile``, an ``estimate`` that is one of its ``value_count`` non-null values."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = (
+def approx_percentiles(rows: DataFrame, percents: Sequence[int], rank_error: float = 0.002) -> DataFrame:
+    """Per numeric column and ``percentile``, an ``estimate`` that is one of its ``value_count`` non-null values.
+
+    Each shard is reduced to evenly spaced points that stand for equal shares of its rows, and only
+    those points are ordered. The sketch and the spacing each take half of the ``rank_error``.
+    """
+    points = math.ceil(2 / rank_error)
+    spacing = F.expr(f"array({', '.join(f'{point / points}D' for point in range(1, points + 1))})")
+    shards = (
         column_values(rows)
         .where("value IS NOT NULL")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", fractions, math.ceil(1 / rank_error)).alias("estimates"),
-        )
+        .withColumn("_shard", _shard())
+        .groupBy("column_name", "_shard")
+        .agg(F.count("*").alias("weight"), F.percentile_approx("value", spacing, points).alias("points"))
+    )
+    column = Window.partitionBy("column_name")
+    weights = {"reached": F.sum("weight").over(column.orderBy("point")), "total": F.sum("weight").over(column)}
+    return (
+        shards.select("column_name", "weight", F.explode("points").alias("point"))
+        .withColumns(weights)
+        .withColumn("percentile", F.explode(F.lit(list(percents))))
+        .where("reached / total >= percentile / 100")
+        .groupBy("column_name", "percentile")
+        .agg(quotient(F.max("total"), points).alias("value_count"), F.min("point").alias("estimate"))
     )
-    estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percentile", "estimate")
-    return summaries.select("*", estimates).select("column_name", "percentile", "value_count", "estimate")
 
 
 def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostersift.functions.conditions import counts_of
+from rostersift.functions.dates import sorts_after
+from rostersift.functions.text import is_blank, is_email
 from rostersift.operators.ordered import min_after, with_running
 from rostersift.operators.sketches import approx_trailing_distinct
 from rostersift.operators.skew import find_hot_keys
@@ -43,3 +48,35 @@ def estimate_reach(updates: DataFrame, trailing_days: int = 30) -> DataFrame:
     changes = identified_updates(updates, "source_system").withColumn("change_day", F.to_date("changed_at"))
     estimates = approx_trailing_distinct(changes, ["source_system"], "change_day", "employee_id", trailing_days)
     return estimates.withColumnsRenamed({"on_day": "day_employees", "trailing": "trailing_employees"})
+
+
+def daily_defects(updates: DataFrame, as_of: date) -> DataFrame:
+    """Per day of change and source system, all ``deliveries`` and how many have each defect. It works on a stream."""
+    defects = {
+        "invalid_emails": ~is_email(F.col("email")),
+        "future_hire_dates": sorts_after(F.col("hire_date"), as_of),
+        "missing_ids": is_blank(F.col("employee_id")),
+        "missing_salaries": is_blank(F.col("salary")),
+    }
+    return updates.groupBy(F.to_date("changed_at").alias("change_day"), "source_system").agg(
+        F.count("*").alias("deliveries"), *counts_of(defects)
+    )
+
+
+def mark_spikes(daily: DataFrame, usual_days: int = 28, min_ratio: float = 1.5, min_deviations: float = 3) -> DataFrame:
+    """Put each count of `daily_defects` beside its system's totals over the ``usual_days`` before.
+
+    A count ``is_spike`` if it is ``min_ratio`` times what the usual rate leads one to expect, and too
+    high for chance: twice the square root of a chance count has a standard deviation of about one.
+    """
+    counts = daily.unpivot(["change_day", "source_system", "deliveries"], None, "defect", "defects")
+    series = Window.partitionBy("source_system", "defect").orderBy(F.unix_date("change_day"))
+    figures = ("defects", "deliveries")
+    usual = (F.sum(name).over(series.rangeBetween(-usual_days, -1)).alias(f"usual_{name}") for name in figures)
+    compared = counts.select("change_day", "source_system", "defect", *figures, *usual)
+
+    # One imagined defect keeps a spotless past from making any defect look impossible.
+    expected = (F.col("usual_defects") + 1) / (F.col("usual_deliveries") + 1) * F.col("deliveries")
+    deviations = 2 * (F.sqrt("defects") - F.sqrt(expected))
+    is_spike = (F.col("defects") >= min_ratio * expected) & (deviations >= min_deviations)
+    return compared.withColumn("is_spike", F.coalesce(is_spike, F.lit(False)))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.changes.extracts import apply_differences, measure_drift
-from rostersift.plans.changes.feeds import estimate_reach, measure_lateness
+from rostersift.plans.changes.feeds import daily_defects, estimate_reach, mark_spikes, measure_lateness
 from rostersift.plans.changes.history import assemble_golden_records, build_history, count_movements, headcount_by_month
 from rostersift.plans.changes.upsert import run_upsert, stale_values, with_fresh_columns
 from rostersift.plans.cleaning.extract import clean_extract
@@ -79,3 +79,8 @@ def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_changed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the employees that each source system changed per day and over the trailing 30 days."""
     return estimate_reach(UPDATES.read(spark, data_dir))
+
+
+def defect_spikes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Compare each source system's daily defects with the four weeks before, and mark the days with far more."""
+    return mark_spikes(daily_defects(UPDATES.read(spark, data_dir), as_of))

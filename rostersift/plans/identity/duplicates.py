@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.text import folded
 from rostersift.operators.components import connected_components
 from rostersift.operators.similarity import near_texts
-from rostersift.operators.skew import expanding_join
+from rostersift.operators.skew import expanding_join, spread_join
 from rostersift.workspace import materialize
 
 # An email, or a name and birth date, that more ids share is a placeholder and says nothing about them.
@@ -52,8 +52,7 @@ def pair_similar_names(employees: DataFrame, max_edits: int = 2) -> DataFrame:
 
     Distinct names are matched first and only then expanded to their ids.
     """
-    name = F.concat(folded(F.col("first_name")), F.lit(" "), folded(F.col("last_name")))
-    people = materialize(employees.select("employee_id", "birth_date", name.alias("text")).distinct()).dropna()
+    people = _named_people(employees)
     names = materialize(people.groupBy("birth_date", "text").count())
 
     shared = names.where("count > 1").selectExpr("birth_date", "text AS left_text", "text AS right_text", "0 AS edits")
@@ -69,3 +68,26 @@ def pair_similar_names(employees: DataFrame, max_edits: int = 2) -> DataFrame:
         .groupBy(F.least(*holders).alias("left_id"), F.greatest(*holders).alias("right_id"))
         .agg(F.min("edits").alias("edits"))
     )
+
+
+def link_similar_names(employees: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Enough of the pairs of `pair_similar_names` to connect the same ids.
+
+    The smallest id with a name and birth date stands for all that have them, so a crowd of namesakes
+    gives one pair for each of them rather than one for every two.
+    """
+    people = _named_people(employees)
+    names = materialize(people.groupBy("birth_date", "text").agg(F.min("employee_id").alias("first_id")))
+    same = spread_join(people, names, ["birth_date", "text"]).select("first_id", "employee_id")
+
+    near = materialize(near_texts(names, None, max_edits, within=["birth_date"]))
+    for side in ("left", "right"):
+        near = spread_join(near, names.toDF("birth_date", f"{side}_text", side), ["birth_date", f"{side}_text"])
+    links = same.union(near.select(F.least("left", "right"), F.greatest("left", "right")))
+    return links.toDF("left_id", "right_id").where("left_id < right_id").distinct()
+
+
+def _named_people(employees: DataFrame) -> DataFrame:
+    """The distinct complete combinations of id, birth date and, as ``text``, both folded names."""
+    name = F.concat(folded(F.col("first_name")), F.lit(" "), folded(F.col("last_name")))
+    return materialize(employees.select("employee_id", "birth_date", name.alias("text")).distinct()).dropna()

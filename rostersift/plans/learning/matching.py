@@ -12,7 +12,8 @@ from rostersift.functions.numbers import to_integer
 from rostersift.functions.text import folded, similarity
 from rostersift.operators.rows import dedupe_by_key
 from rostersift.operators.skew import spread_join
-from rostersift.plans.cleaning.fields import cleaned
+from rostersift.plans.cleaning.fields import cleaned, select_cleaned
+from rostersift.plans.identity.duplicates import link_similar_names
 from rostersift.plans.learning.features import is_held_out
 from rostersift.workspace import materialize, materialize_measured
 
@@ -20,6 +21,8 @@ SPELLED_FIELDS = ("first_name", "last_name", "email")
 CODED_FIELDS = ("address", "city", "zip_code", "job_title", "department")
 DATE_FIELDS = ("birth_date", "hire_date")
 
+_IDS = ["left_id", "right_id"]
+
 
 def score_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
     """Give every review whose two records are ``found`` a ``match_probability``.
@@ -27,31 +30,16 @@ def score_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
     A logistic regression on how alike the records are learns from the judged pairs that are not
     ``held_out``. Without examples of both verdicts the probability is null.
     """
-    ids = [to_integer(F.col(name)) for name in ("left_employee_id", "right_employee_id")]
-    pairs = reviews.select("review_id", "same_person", ids[0].alias("left_id"), ids[1].alias("right_id"))
-    records = _records(raw, pairs.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct())
-    for side in ("left", "right"):
-        pairs = spread_join(pairs, records.toDF(f"{side}_id", side), [f"{side}_id"], "left")
+    return _scored(_queued_pairs(reviews), raw).drop(*_IDS)
 
-    left, right, verdict = F.col("left"), F.col("right"), F.col("same_person")
-    found = left.isNotNull() & right.isNotNull()
-    in_either_order = (F.least("left_id", "right_id"), F.greatest("left_id", "right_id"))
-    held_out = found & verdict.isNotNull() & is_held_out(*in_either_order)
-    teaches = F.col("found") & verdict.isNotNull() & ~F.col("held_out")
-    compared, examples = materialize_measured(
-        pairs.select("review_id", verdict, found.alias("found"), held_out.alias("held_out"), _likeness(left, right)),
-        matches=F.count_if(teaches & verdict),
-        others=F.count_if(teaches & ~verdict),
-    )
 
-    probability = F.lit(None).cast("double")
-    if all(examples.values()):
-        training = compared.where(teaches).select(array_to_vector("likeness"), verdict.cast("double"))
-        model = LogisticRegression(regParam=0.005, maxIter=20).fit(training.toDF("features", "label"))
-        weights = model.coefficients.toArray().tolist()
-        log_odds = model.intercept + sum(F.col("likeness")[place] * weight for place, weight in enumerate(weights))
-        probability = F.when(F.col("found"), 1 / (1 + F.exp(-log_odds)))
-    return compared.select("review_id", "same_person", "found", "held_out", probability.alias("match_probability"))
+def propose_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
+    """Ids with the same birth date and almost the same name that nobody has queued, scored as in `score_pairs`."""
+    queued = _queued_pairs(reviews)
+    alike = link_similar_names(select_cleaned(raw, "employee_id", "first_name", "last_name", "birth_date"))
+    unqueued = materialize(alike.subtract(queued.select(*_IDS).distinct()))
+    scored = _scored(queued.unionByName(unqueued, allowMissingColumns=True), raw)
+    return scored.where("review_id IS NULL").select(*_IDS, "match_probability")
 
 
 def match_quality(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -66,6 +54,45 @@ def match_quality(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def _queued_pairs(reviews: DataFrame) -> DataFrame:
+    """Each review with its ids as numbers, the smaller on the left, so that the order of its sides never matters."""
+    ids = F.sort_array(F.array(*(to_integer(F.col(name)) for name in ("left_employee_id", "right_employee_id"))))
+    return reviews.select("review_id", "same_person", ids[0].alias("left_id"), ids[1].alias("right_id"))
+
+
+def _scored(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add ``found``, ``held_out`` and ``match_probability`` to pairs of ids, of which some have a verdict."""
+    verdict = F.col("same_person")
+    labelled = F.col("found") & verdict.isNotNull()
+    teaches = labelled & ~F.col("held_out")
+    compared, examples = materialize_measured(
+        _compared(pairs, raw).withColumn("held_out", labelled & is_held_out(*map(F.col, _IDS))),
+        matches=F.count_if(teaches & verdict),
+        others=F.count_if(teaches & ~verdict),
+    )
+    probability = _learn(compared.where(teaches)) if all(examples.values()) else F.lit(None).cast("double")
+    return compared.withColumn("match_probability", F.when(F.col("found"), probability)).drop("likeness")
+
+
+def _learn(training: DataFrame) -> Column:
+    """Fit the regression, and return it as an expression that turns a row's ``likeness`` into a probability."""
+    examples = training.select(array_to_vector("likeness"), F.col("same_person").cast("double"))
+    model = LogisticRegression(regParam=0.005, maxIter=20).fit(examples.toDF("features", "label"))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(F.col("likeness")[place] * weight for place, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _compared(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add whether both records of a pair are ``found``, and their ``likeness``."""
+    records = _records(raw, pairs.select(F.explode(F.array(*_IDS)).alias("id")).distinct())
+    joined = pairs
+    for side in ("left", "right"):
+        joined = spread_join(joined, records.toDF(f"{side}_id", side), [f"{side}_id"], "left")
+    left, right = F.col("left"), F.col("right")
+    return joined.select(*pairs.columns, (left.isNotNull() & right.isNotNull()).alias("found"), _likeness(left, right))
+
+
 def _records(raw: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each wanted ``id``, its most complete raw ``record``, with folded texts and all readings of its dates."""
     fields = [*SPELLED_FIELDS, *CODED_FIELDS, *DATE_FIELDS]

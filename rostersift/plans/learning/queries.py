@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rostersift.plans.learning.anomalies import score_anomalies
 from rostersift.plans.learning.bands import learn_bands
 from rostersift.plans.learning.departments import department_accuracy, predict_departments
-from rostersift.plans.learning.matching import match_quality, score_pairs
+from rostersift.plans.learning.matching import match_quality, propose_pairs, score_pairs
 from rostersift.plans.learning.rules import compare_rules, learn_rules
 from rostersift.plans.learning.salaries import predict_salaries, salary_errors
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, PRIOR_EXTRACT, REVIEWS, STORED
@@ -40,6 +40,11 @@ def match_duplicate_persons(spark: SparkSession, data_dir: str, output: str | No
     return scores
 
 
+def propose_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find look-alike raw records that nobody has queued for a clerk, and score how likely each pair is one person."""
+    return propose_pairs(REVIEWS.read(spark, data_dir), CURRENT_EXTRACT.read(spark, data_dir))
+
+
 def learn_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three bands into which actual pay falls, to compare with the fixed limits."""
     return learn_bands(STORED.read(spark, data_dir))

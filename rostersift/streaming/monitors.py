@@ -8,11 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.conditions import counts_of
-from rostersift.functions.dates import sorts_after
-from rostersift.functions.text import is_blank, is_email
 from rostersift.operators.skew import prefilter
 from rostersift.operators.summaries import with_shares
+from rostersift.plans.changes.feeds import daily_defects
 from rostersift.plans.changes.history import identified_updates
 from rostersift.plans.changes.upsert import UPDATE_ORDER, latest_per
 from rostersift.plans.cleaning.fields import NO_BAND, salary_band
@@ -25,15 +23,7 @@ DISTRIBUTION_SCHEMA = "salary_band string, employees bigint, pct decimal(4,1)"
 
 def start_quality_monitor(updates: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None) -> StreamJob:
     """Keep ``daily_quality``: the defects of all deliveries, per day of change and source system."""
-    defects = {
-        "invalid_emails": ~is_email(F.col("email")),
-        "future_hire_dates": sorts_after(F.col("hire_date"), as_of),
-        "missing_ids": is_blank(F.col("employee_id")),
-        "missing_salaries": is_blank(F.col("salary")),
-    }
-    counts = updates.groupBy(F.to_date("changed_at").alias("change_day"), "source_system").agg(
-        F.count("*").alias("deliveries"), *counts_of(defects)
-    )
+    counts = daily_defects(updates, as_of)
     table = warehouse.table("daily_quality", counts.schema)
 
     def merge(changed: DataFrame, batch_id: int) -> None:

@@ -20,6 +20,8 @@ from rostersift.sources.files import file_system_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without dictionaries, files are written faster, and their size says more about the memory their rows need.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # The folders that `materialize` has made inside the innermost `temporary_results` block.
 _own_folders: ContextVar[list[str] | None] = ContextVar("own_folders", default=None)
 
@@ -44,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     if (own_folders := _own_folders.get()) is not None:
         own_folders.append(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))

@@ -6,6 +6,7 @@ import pytest
 
 from rostersift.plans.changes import queries
 from rostersift.plans.changes.extracts import apply_differences
+from rostersift.plans.changes.feeds import mark_spikes
 from rostersift.plans.changes.history import build_history, count_movements
 from rostersift.plans.changes.upsert import run_upsert, with_fresh_columns
 from rostersift.plans.cleaning.jobs import LoadMismatchError
@@ -93,3 +94,16 @@ def test_a_transfer_counts_in_both_departments(spark):
         {"month": month, "department": "HR", "first_seen": 1, "transfers_out": 1},
         {"month": month, "department": "IT", "transfers_in": 1, "terminations": 1, "raises": 1},
     ]
+
+
+def test_a_spike_must_be_both_large_and_beyond_chance(spark):
+    usual_and_last = {"broken": (100, 5, 30), "tiny": (4, 0, 2), "huge": (10**6, 50_000, 55_000)}
+    rows = [
+        (date(2025, 3, day), source, deliveries, last if day == 20 else usual)
+        for source, (deliveries, usual, last) in usual_and_last.items()
+        for day in range(1, 21)
+    ]
+    rows.append((date(2025, 1, 1), "broken", 100, 100))
+    daily = frame(spark, rows, "change_day date, source_system string, deliveries bigint, missing_ids bigint")
+    spikes = mark_spikes(daily).where("is_spike").collect()
+    assert spikes == [(date(2025, 3, 20), "broken", "missing_ids", 30, 100, 95, 1900, True)]

@@ -1,6 +1,6 @@
 """One person under several ids. The people are made up."""
 
-from rostersift.plans.identity.duplicates import cluster_people
+from rostersift.plans.identity.duplicates import cluster_people, link_similar_names
 from rostersift.plans.schema import STORED_SCHEMA
 from tests.support import frame, stored_record
 
@@ -24,3 +24,10 @@ def test_a_mailbox_becomes_a_placeholder_with_its_twenty_first_holder(spark):
     linked, apart = range(20), range(100, 121)
     records = [stored_record(n, email=f"desk{n // 100}@example.com", birth_date=None) for n in (*linked, *apart)]
     assert clusters(spark, records * 2) == dict.fromkeys(linked, (0, 20)) | {number: (number, 1) for number in apart}
+
+
+def test_namesakes_are_linked_through_their_smallest_id_rather_than_in_all_pairs(spark, any_size):
+    namesakes = range(10, 40)
+    others = [stored_record(5, last_name="Lnid"), stored_record(6, last_name="Sato"), stored_record(7, birth_date=None)]
+    links = link_similar_names(frame(spark, [*map(stored_record, namesakes), *others], STORED_SCHEMA))
+    assert sorted(links.collect()) == [(5, 10), *((10, number) for number in namesakes[1:])]
