@@ -7,8 +7,9 @@ WITH daily AS (
         today.*,
         CAST(sum(earlier.deliveries) AS BIGINT) AS usual_deliveries,
         CAST(sum(earlier.defects) AS BIGINT) AS usual_defects
-    FROM daily AS today JOIN daily AS earlier USING (source_system, defect)
-    WHERE today.change_day - earlier.change_day BETWEEN 1 AND 28
+    FROM daily AS today
+    LEFT JOIN daily AS earlier ON (today.source_system, today.defect) = (earlier.source_system, earlier.defect)
+        AND today.change_day - earlier.change_day BETWEEN 1 AND 28
     GROUP BY ALL
 )
 SELECT

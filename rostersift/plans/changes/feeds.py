@@ -32,7 +32,8 @@ def measure_lateness(updates: DataFrame, late_after_seconds: int = LATE_AFTER_SE
         find_hot_keys(deliveries, ["employee_id"]),
         successor_arrival=min_after(F.col("received_at")),
     )
-    delay = F.expr("floor(timestampdiff(MICROSECOND, changed_at, received_at) * 0.000001BD)").cast("bigint")
+    # Unlike timestampdiff, a subtraction does not go through the session's time zone.
+    delay = F.floor((F.col("received_at") - F.col("changed_at")).cast("decimal(20,6)")).cast("bigint")
     overtaken = F.col("employee_id").isNotNull() & (F.col("successor_arrival") < F.col("received_at"))
     return compared.groupBy("source_system").agg(
         F.count("*").alias("updates"),

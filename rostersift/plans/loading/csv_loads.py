@@ -46,6 +46,7 @@ def load_new_files(
     deliveries = list_deliveries(spark, inbox).groupBy("file_name").agg(F.collect_list("path").alias("paths"))
     if ledger.exists():
         deliveries = deliveries.join(ledger.read(), "file_name", "left_anti")
+    # Only paths are fetched, which Spark needs to plan the read in any case. Further files wait for the next run.
     pending = deliveries.orderBy("file_name").take(max_files)
     if not pending and target.exists():
         return 0

@@ -86,8 +86,9 @@ def unpack_deliveries(lines: DataFrame, inbox: str | None = None) -> str:
         "line_no",
         _with_explicit_quotes(line).alias("line_text"),
     )
-    filled = placed.where(~is_blank(line)).groupBy("file_name").agg(F.collect_set(part).alias("parts"))
-    continued = filled.select("file_name", F.explode(F.array_remove("parts", F.array_min("parts"))).alias("part"))
+    filled_parts = placed.where(~is_blank(line)).select("file_name", part).distinct()
+    is_first = part == F.min(part).over(Window.partitionBy("file_name"))
+    continued = filled_parts.withColumn("is_first", is_first).where("NOT is_first").drop("is_first")
     (
         placed.unionByName(continued.withColumn("line_text", F.lit(_PART_HEADER)), allowMissingColumns=True)
         .withColumn("delivery", _folder_name(F.col("file_name")))

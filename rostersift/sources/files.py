@@ -30,6 +30,10 @@ class Folder:
         """Tell whether the folder holds the named file."""
         return self._files.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """Return the names of everything in the folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def read(self, name: str) -> str:
         """Return the text of a file."""
         stream = self._files.open(self._child(name))

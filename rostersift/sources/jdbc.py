@@ -212,6 +212,7 @@ class DatabaseTable:
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
+        """Connect the way Spark's JDBC source does, so that the same jars and credentials apply."""
         jvm = self.spark._jvm
         with _reported("Could not connect to the database"):
             settings = jvm.PythonUtils.toScalaMap({**self.database.options(), "dbtable": self.name})

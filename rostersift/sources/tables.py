@@ -7,6 +7,7 @@ subfolder, and a small version file, written last, makes it current. Nothing is
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from rostersift.operators.skew import spread_join
 from rostersift.sources.files import Folder, literal_path
 from rostersift.workspace import scratch_folder
 
+_DATA_FOLDER = re.compile(r"rows-(?P<number>\d+)-[0-9a-f]+")
 _PATCH_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
@@ -116,7 +118,7 @@ class VersionedFolder:
         """Write ``rows`` as the next version without showing it to readers."""
         current = self.current()
         number = current.number + 1 if current else 1
-        return Version(number, rows.schema.toNullable().jsonValue(), self._write(rows), batch_id=batch_id)
+        return Version(number, rows.schema.toNullable().jsonValue(), self._write(rows, number), batch_id=batch_id)
 
     def publish(self, version: Version) -> None:
         """Make a staged version current; raise `FileExistsError` if another was published since it was staged."""
@@ -127,15 +129,20 @@ class VersionedFolder:
         self.publish(self.stage(rows, batch_id))
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """Return the data folders that none of the latest versions uses, for a retention job to remove."""
+        """Return the data folders that neither the latest versions nor a write under way can need.
+
+        They include what failed and refused writes left behind, and are for a retention job to remove.
+        """
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept.")
-        versions = [self.version(number) for number in range(1, self.published().number + 1)]
-        old, kept = (
-            {name for version in part for name in (version.base, *version.patches)}
-            for part in (versions[:-keep_versions], versions[-keep_versions:])
-        )
-        return [f"{self.path}/{name}" for name in sorted(old - kept)]
+        latest = self.published().number
+        kept = map(self.version, range(1, latest + 1)[-keep_versions:])
+        needed = {name for version in kept for name in (version.base, *version.patches)}
+        return [
+            f"{self.path}/{name}"
+            for name in sorted(set(Folder(self.spark, self.path).names()) - needed)
+            if (written_for := _DATA_FOLDER.fullmatch(name)) and int(written_for["number"]) <= latest
+        ]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -146,8 +153,9 @@ class VersionedFolder:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self._reader(schema).load([f"{literal_path(self.path)}/{name}" for name in folders])
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, number: int) -> str:
+        """Write a new data folder for the version with that number, and return its name."""
+        name = f"rows-{number}-{uuid.uuid4().hex}"
         self._writer(rows).save(f"{self.path}/{name}")
         return name
 
@@ -197,7 +205,7 @@ class FolderTable(VersionedFolder):
         if deleted is not None:
             patch = patch.union(deleted.select(*key).to(current.struct).withColumn("_deleted", F.lit(True)))
         number = current.number + 1
-        written = self._write(patch.withColumn("_version", F.lit(number).cast("bigint")))
+        written = self._write(patch.withColumn("_version", F.lit(number).cast("bigint")), number)
         version = replace(current, number=number, patches=[*current.patches, written], key=list(key), batch_id=batch_id)
         self.publish(self._compacted(version) if len(version.patches) > self.max_patches else version)
 
@@ -210,8 +218,8 @@ class FolderTable(VersionedFolder):
     def _compacted(self, version: Version) -> Version:
         patched, base = (self._scan(version.struct, folders).count() for folders in (version.patches, [version.base]))
         if 4 * patched >= base:
-            return replace(version, base=self._write(self.read(version)), patches=[])
-        return replace(version, patches=[self._write(self._patch(version))])
+            return replace(version, base=self._write(self.read(version), version.number), patches=[])
+        return replace(version, patches=[self._write(self._patch(version), version.number)])
 
     def _patch(self, version: Version) -> DataFrame:
         """For each patched key, its rows and tombstones in the latest patch that has it."""

@@ -4,7 +4,9 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 
+from rostersift.plans.cleaning import jobs
 from rostersift.plans.cleaning.extract import clean_extract, filter_funnel
 from rostersift.plans.cleaning.jobs import LoadMismatchError, MissingValues, run_cleaning, run_quarantine
 from rostersift.plans.schema import AS_OF, CLEAN_SCHEMA, RAW_SCHEMA
@@ -22,6 +24,7 @@ REJECTED = [
     (raw_record("14", last_name=None), "bad_last_name"),
     (raw_record(None), "bad_employee_id"),
 ]
+MISSING_AS_DELIVERED = MissingValues(12, {"employee_id": 1, "first_name": 2, "last_name": 2, "email": 1})
 FUNNEL = [(1, "duplicate_id", 2, 10), (2, "future_hire_date", 2, 8), (3, "missing_required", 5, 3)]
 
 
@@ -53,7 +56,7 @@ def test_a_run_replaces_the_table_and_reports_what_it_saw(spark, extract, wareho
 
     assert sorted(row.employee_id for row in target.read().collect()) == [7, 7, 8]
     assert [tuple(step.values()) for step in report.funnel] == FUNNEL
-    assert report.raw == MissingValues(12, {"employee_id": 1, "first_name": 2, "last_name": 2, "email": 1})
+    assert report.raw == MISSING_AS_DELIVERED
     assert report.cleaned == MissingValues(3, {"first_name": 1, "salary": 1, "salary_band": 1})
     assert (report.invalid_emails, report.rows_loaded) == (1, 3)
     assert "raw: first_name is missing in 2 rows (16.7%)" in report.lines()
@@ -86,3 +89,15 @@ def test_every_dropped_row_is_quarantined_once_however_often_the_job_runs(extrac
         run_quarantine(extract, target, quarantine, AS_OF)
     assert bag(quarantine.read()) == bag((*record.values(), reason) for record, reason in REJECTED)
     assert bag(target.read()) == bag(clean_extract(extract, AS_OF))
+
+
+def test_rows_that_were_observed_twice_are_counted_again(extract, warehouse, monkeypatch):
+    """Spark adds the figures of a task again if it repeats it to replace the shuffle files of a lost executor."""
+
+    class RepeatedScan(Observation):
+        @property
+        def get(self):
+            return {name: 2 * count for name, count in super().get.items()}
+
+    monkeypatch.setattr(jobs, "Observation", iter([RepeatedScan(), Observation(), Observation()]).__next__)
+    assert run_cleaning(extract, warehouse.table("employees"), AS_OF).raw == MISSING_AS_DELIVERED

@@ -77,11 +77,13 @@ def test_a_merge_writes_only_the_change_until_the_table_is_compacted(spark, tabl
     assert bag(spark.read.parquet(literal_path(table.location()))) == bag([(1, "old"), (2, "new")])
 
 
-def test_superseded_folders_are_listed_and_left_in_place(spark, table):
-    folders = []
+def test_old_and_abandoned_folders_are_superseded_but_not_a_write_under_way(spark, table):
+    abandoned = table.stage(spark.range(1))
     for size in range(3):
         table.replace(spark.range(size))
-        folders.append(table.location())
-    assert table.superseded_folders(keep_versions=2) == folders[:1]
-    assert table.superseded_folders() == sorted(folders[:2])
+    table.stage(spark.range(1))
+
+    folders = [f"{table.path}/{version.base}" for version in (abandoned, table.version(1), table.version(2))]
+    assert table.superseded_folders(keep_versions=2) == sorted(folders[:2])
+    assert table.superseded_folders() == sorted(folders)
     assert all(Path(folder).is_dir() for folder in folders)

@@ -58,7 +58,9 @@ def test_a_refused_release_fails_and_keeps_the_table(run, inbox, where, warehous
     run("publish", inbox, *where, *day, status=1)
     assert warehouse.table(TARGET_TABLE).location() == first
     run("publish", inbox, *where, *day, "--max-failure-pct", 50)
-    assert run("superseded", *where, "--keep", 1) == first
+    replaced, refused = run("superseded", *where, "--keep", 1).splitlines()
+    assert replaced == first
+    assert refused != warehouse.table(TARGET_TABLE).location()
 
 
 def test_new_files_are_loaded_and_watched(run, inbox, where, warehouse, caplog):
