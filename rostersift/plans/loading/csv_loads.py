@@ -51,7 +51,7 @@ def load_new_files(
     if not pending and target.exists():
         return 0
 
-    raw = read_deliveries(spark, [path for delivery in pending for path in delivery.paths], RAW_SCHEMA)
+    raw = read_deliveries(spark, inbox, RAW_SCHEMA, only=[path for delivery in pending for path in delivery.paths])
     screened = materialize(screen_extract(raw, as_of, within=["file_name"]))
     clean = screened.where("reason IS NULL").select(*CLEAN_COLUMNS, "file_name")
     target.merge(_from_greatest_file(clean, target), ["employee_id"])

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from rostersift.functions.text import is_blank
 from rostersift.operators.skew import hot_key_rows
 from rostersift.sources.dataset import BATCH_BYTES
-from rostersift.sources.files import literal_path
+from rostersift.sources.files import file_system_path, literal_path
 from rostersift.workspace import materialize, scratch_folder
 
 # Fields bind by position whatever the header says; short lines are padded and long ones cut.
@@ -32,36 +32,38 @@ CSV_OPTIONS = {
 _PART_HEADER = "continued"
 
 
-def read_deliveries(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """Read files or inbox folders into the all-text ``schema``, and add each record's ``file_name``."""
-    listed = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    return _with_file_name(spark.read.schema(schema).options(**CSV_OPTIONS).csv(listed))
+def read_deliveries(
+    spark: SparkSession, inbox: str, schema: StructType, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Read an inbox, or ``only`` some paths in it, into the all-text ``schema``, with each record's ``file_name``."""
+    paths = [literal_path(path) for path in ([inbox] if only is None else only)]
+    return _with_file_name(spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths), inbox)
 
 
 def watch_deliveries(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Like `read_deliveries`, as a stream of the files that are in the inbox or arrive later."""
     reader = spark.readStream.schema(schema).options(**CSV_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _with_file_name(reader.csv(literal_path(inbox)))
+    return _with_file_name(reader.csv(literal_path(inbox)), inbox)
 
 
 def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The ``path`` of every non-empty file in the inbox and its delivery's ``file_name``. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(inbox))
-    return _with_file_name(files).select("file_name", "path")
+    return _with_file_name(files, inbox).select("file_name", "path")
 
 
 def read_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every line of the inbox's files as ``(file_name, line_no, line_text)``, named by the file's whole path.
+    """Every line of the inbox's files as ``(file_name, line_no, line_text)``.
 
     Each block of a file numbers its own lines, and only the blocks' sizes are added up in order.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(literal_path(inbox))
     lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
+        text.select(
+            _decoded(_path_within(spark, inbox)).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
         )
     )
     blocks = lines.groupBy("file_name", "block").agg(F.max("position").alias("last"), F.count("*").alias("size"))
@@ -116,15 +118,28 @@ def _with_explicit_quotes(line: Column) -> Column:
 
 def _folder_name(file_name: Column) -> Column:
     """Percent-encode a name, with ``~`` for ``%`` so that neither Spark nor the file system escapes it again."""
-    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.concat_ws("", F.replace(encoded, F.lit("%"), F.lit("~")), F.lit(".d"))
+    encoded = F.url_encode(file_name)
+    for character, escape in (("+", "%20"), ("*", "%2A"), ("%", "~")):
+        encoded = F.replace(encoded, F.lit(character), F.lit(escape))
+    return F.concat_ws("", encoded, F.lit(".d"))
 
 
-def _with_file_name(records: DataFrame) -> DataFrame:
-    """Name each record's delivery: the folder in ``delivery=<name>.d/part=<n>/<file>``, or else the file itself."""
-    ending = F.substring_index("_metadata.file_path", "/", -3)
-    folder = F.substring_index(F.substring_index(ending, ".d/", 1), "=", -1)
-    encoded = F.when(ending.startswith("delivery="), F.replace(folder, F.lit("~"), F.lit("%"))).otherwise(
-        F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    )
-    return records.select("*", F.url_decode(encoded).alias("file_name"))
+def _with_file_name(records: DataFrame, inbox: str) -> DataFrame:
+    """Name each record's delivery: the name in ``delivery=<name>.d/part=<n>/<file>``, or else the file's own path."""
+    path = _path_within(records.sparkSession, inbox)
+    folder = F.substring_index(F.substring_index(path, ".d/", 1), "=", -1)
+    encoded = F.when(path.startswith("delivery="), F.replace(folder, F.lit("~"), F.lit("%"))).otherwise(path)
+    return records.select("*", _decoded(encoded).alias("file_name"))
+
+
+def _path_within(spark: SparkSession, inbox: str) -> Column:
+    """The percent-encoded path of a row's file below the inbox, so that namesakes in subfolders stay apart."""
+    files, location = file_system_path(spark, inbox)
+    root = files.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
+    start = F.instr("_metadata.file_path", root)
+    below_root = F.substr("_metadata.file_path", start + len(root))
+    return F.when(start > 0, below_root).otherwise(F.col("_metadata.file_name"))
+
+
+def _decoded(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -25,7 +25,21 @@ def test_fields_bind_by_position_and_damage_stays_in_its_line(spark, tmp_path):
     assert bag(read_deliveries(spark, str(tmp_path), FIELDS)) == bag((*row, name) for row in READINGS.values())
     listed = list_deliveries(spark, str(tmp_path)).first()
     assert listed.file_name == name
-    assert read_deliveries(spark, [listed.path], FIELDS).count() == len(READINGS)
+    assert read_deliveries(spark, str(tmp_path), FIELDS, only=[listed.path]).count() == len(READINGS)
+
+
+def test_files_are_named_by_their_path_below_the_inbox(spark, tmp_path):
+    inbox, names = tmp_path / "boîte [1] 50%", ["february/north.csv", "january/north.csv"]
+    for name in names:
+        (inbox / name).parent.mkdir(parents=True)
+        (inbox / name).write_text("a,b,c\n1,2,3\n")
+
+    def found(rows):
+        return sorted({row.file_name for row in rows.collect()})
+
+    assert found(read_deliveries(spark, str(inbox), FIELDS)) == names
+    assert found(list_deliveries(spark, str(inbox))) == found(read_lines(spark, str(inbox))) == names
+    assert found(read_deliveries(spark, str(inbox / names[0]), FIELDS)) == ["north.csv"]
 
 
 def test_an_archive_reads_back_whole_even_when_cut_into_parts(spark, any_size):
@@ -44,4 +58,4 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
         found = read_lines(spark, str(tmp_path)).collect()
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
-    assert bag((path.rpartition("/")[2], number, line) for path, number, line in found) == bag(expected)
+    assert bag(found) == bag(expected)
