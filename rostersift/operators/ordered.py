@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from rostersift.operators.skew import HotKeys, find_hot_keys
 from rostersift.workspace import materialize
 
 _RANGE = "_range"
@@ -56,7 +56,10 @@ def with_running(
         return _windowed(rows, keys, order, columns)
     rows = materialize(rows)
     ordinary = _windowed(rows.where(~hot.matches()), keys, order, columns)
-    return ordinary.unionByName(_in_ranges(rows.where(hot.matches()), keys, order, columns))
+    # Range bounds come from a sample, so they are frozen before two branches rely on them.
+    cut = rows.where(hot.matches()).repartitionByRange(sum(hot.parts_by_hash.values()), *keys, *order)
+    ranges = materialize(cut.withColumn(_RANGE, F.spark_partition_id()))
+    return ordinary.unionByName(_by_range(ranges, keys, order, columns))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
@@ -69,10 +72,10 @@ def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column
     return rows.withColumns({name: over_window(running) for name, running in columns.items()})
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    # Range bounds come from a sample, so they are frozen before two branches rely on them.
-    cut = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order)
-    ranges = materialize(cut.withColumn(_RANGE, F.spark_partition_id()))
+def _by_range(
+    ranges: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Aggregate within each range, and combine that with what the group's other ranges carry over."""
     place = F.struct(*keys, _RANGE)
 
     totals = ranges.groupBy(*keys, _RANGE).agg(
@@ -86,4 +89,4 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     # Ranges are contiguous, so at most one row per range plus one per hot key is broadcast.
     local = _windowed(ranges, [*keys, _RANGE], order, columns).withColumn(_PLACE, place)
     completed = {name: running.combine(F.col(name), F.col(_CARRIED)[name]) for name, running in columns.items()}
-    return local.join(F.broadcast(carried), _PLACE).withColumns(completed).select(*rows.columns, *columns)
+    return local.join(F.broadcast(carried), _PLACE).withColumns(completed).drop(_RANGE, _PLACE, _CARRIED)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,24 +15,30 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 # The search for hot keys sees about this many rows of a key that is just at the limit.
 SIGHTINGS_AT_LIMIT = 400
+# Parts reach tasks by a hash, which spreads many small ones more evenly than a few large ones.
+PARTS_PER_TASK = 4
 
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's largest keys; false if it has none worth splitting."""
+    """A table's largest keys, each with the number of parts to split it into; false if there are none."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    ways: int
+    parts_by_hash: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.parts_by_hash)
 
     def matches(self) -> Column:
         """True for rows of a hot key. A hash collision only splits a key that did not need it."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.parts_by_hash)
+
+    def parts(self) -> Column:
+        """Into how many parts a row's key is split: 1 unless it is hot."""
+        by_hash = F.create_map(*(F.lit(number) for entry in self.parts_by_hash.items() for number in entry))
+        return F.when(self.matches(), by_hash.cast("map<bigint,int>")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -56,8 +62,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     sightings = min(limit, SIGHTINGS_AT_LIMIT)
     seen = rows.select(F.xxhash64(*keys).alias("hash")).sample(sightings / limit, seed=0).groupBy("hash").count()
     largest = seen.where(F.col("count") > sightings).orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
-    needed = math.ceil(largest[0]["count"] / sightings) if largest else 1
-    return HotKeys(tuple(keys), tuple(row["hash"] for row in largest), 4 * min(needed, shuffle_partitions(spark)))
+    tasks = shuffle_partitions(spark)
+    parts = {key: PARTS_PER_TASK * min(math.ceil(count / sightings), tasks) for key, count in largest}
+    return HotKeys(tuple(keys), parts)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -103,8 +110,8 @@ def _salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str, spre
     """
     if not hot:
         return left.join(right, list(hot.keys), how)
-    is_hot = hot.matches()
-    salted = left.withColumn(_SALT, F.when(is_hot, F.pmod(spread, F.lit(hot.ways)).cast("int")).otherwise(0))
+    parts = hot.parts()
+    salted = left.withColumn(_SALT, F.pmod(spread, parts).cast("int"))
     same_types = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in hot.keys})
-    salts = F.sequence(F.lit(0), F.when(is_hot, hot.ways - 1).otherwise(0))
+    salts = F.sequence(F.lit(0), parts - 1)
     return salted.join(same_types.withColumn(_SALT, F.explode(salts)), [*hot.keys, _SALT], how).drop(_SALT)
