@@ -18,6 +18,7 @@ _CSV_DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+_LANES_PER_SLICE = 8
 
 
 class CsvExport(VersionedFolder):
@@ -65,8 +66,9 @@ class SlicedExport(VersionedFolder):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = list(self.folder_columns.values())
         named = rows.withColumns({folder: _slice_name(F.col(name)) for name, folder in self.folder_columns.items()})
-        # Rebalancing gathers a small slice into one file and splits a large one over many tasks.
-        return named.hint("rebalance", *folders).write.format("parquet").partitionBy(*folders)
+        # A slice is gathered into a few lanes, and rebalancing splits those that are still too large for a task.
+        lanes = named.withColumn("_lane", F.spark_partition_id() % _LANES_PER_SLICE)
+        return lanes.hint("rebalance", *folders, "_lane").drop("_lane").write.format("parquet").partitionBy(*folders)
 
     def _reader(self, schema: StructType) -> DataFrameReader:
         folders = [StructField(name, StringType()) for name in self.folder_columns.values()]
