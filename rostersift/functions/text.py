@@ -71,6 +71,11 @@ def text_pattern(text: Column) -> Column:
     return F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
 
 
-def similarity(left: Column, right: Column) -> Column:
-    """Edit distance scaled from 0 (nothing in common) to 1 (equal); null if either text is."""
-    return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
+def similarity(left: Column, right: Column, max_edits: int = 64) -> Column:
+    """Edit distance scaled from 0 (nothing in common) to 1 (equal); null if either text is.
+
+    Texts more than ``max_edits`` apart have nothing in common, so that a pasted page is dismissed quickly.
+    """
+    edits = F.nullif(F.levenshtein(left, right, max_edits), F.lit(-1))
+    scaled = 1 - edits / F.greatest(F.length(left), F.length(right), F.lit(1))
+    return F.when(left.isNotNull() & right.isNotNull(), F.coalesce(scaled, F.lit(0.0)))

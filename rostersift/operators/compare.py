@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rostersift.functions.conditions import first_met, labels_met
-from rostersift.operators.profile import column_values
+from rostersift.operators.profile import column_names, column_values
 from rostersift.operators.skew import spread_join
 
 
@@ -64,13 +64,11 @@ def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     which one aggregate yields without joining the totals back.
     """
     categories = _side_counts(column_values(old), column_values(new))
-    # A row without counts makes sure that empty tables still list their columns.
-    listed = old.sparkSession.range(1).select(F.explode(F.lit(old.columns)).alias("column_name"))
     before, after = F.col("old_rows") + 1, F.col("new_rows") + 1
     growth = F.log(after / before)
     psi = F.sum(after * growth) / F.sum(after) - F.sum(before * growth) / F.sum(before)
     return (
-        categories.unionByName(listed, allowMissingColumns=True)
+        categories.unionByName(column_names(old), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.count("old_rows").alias("categories"),

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import HotKeys, find_hot_keys
+from rostersift.operators.skew import PARTS_PER_TASK, HotKeys, find_hot_keys, shuffle_partitions
 from rostersift.workspace import materialize
 
 _RANGE = "_range"
@@ -56,8 +56,9 @@ def with_running(
         return _windowed(rows, keys, order, columns)
     rows = materialize(rows)
     ordinary = _windowed(rows.where(~hot.matches()), keys, order, columns)
+    range_count = min(sum(hot.parts_by_hash.values()), PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    cut = rows.where(hot.matches()).repartitionByRange(range_count, *keys, *order)
     # Range bounds come from a sample, so they are frozen before two branches rely on them.
-    cut = rows.where(hot.matches()).repartitionByRange(sum(hot.parts_by_hash.values()), *keys, *order)
     ranges = materialize(cut.withColumn(_RANGE, F.spark_partition_id()))
     return ordinary.unionByName(_by_range(ranges, keys, order, columns))
 

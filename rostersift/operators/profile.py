@@ -17,6 +17,11 @@ def column_values(rows: DataFrame) -> DataFrame:
     return rows.unpivot([], rows.columns, "column_name", "value")
 
 
+def column_names(rows: DataFrame) -> DataFrame:
+    """One ``column_name`` row per column, with which a report can list the columns even of an empty table."""
+    return rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+
+
 def missing_tests(schema: StructType) -> dict[str, Column]:
     """Per column, whether its value is missing: null, or for texts also empty or only spaces."""
     return {
@@ -36,8 +41,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per text column: nulls, distinct values, lengths, and the most frequent value, the smallest on a tie."""
     counted = column_values(rows).groupBy("column_name", "value").count()
-    # A null with no rows makes sure that an empty table still lists its columns.
-    listed = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
+    listed = column_names(rows).selectExpr("column_name", "NULL AS value", "0 AS count")
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value)))
     return (

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
     "mode": "PERMISSIVE",
     "recursiveFileLookup": "true",
+    # A line with more fields than this stops the job, and a file that lost its line ends soon exceeds the default.
+    "maxColumns": "1000000",
 }
 
 _PART_HEADER = "continued"

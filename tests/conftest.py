@@ -13,13 +13,21 @@ from rostersift.workspace import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, session_settings, write_dataset
 
+# Tests run thousands of tiny queries, whose time goes into compiling code and describing plans.
+SHORT_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.default.parallelism": "3",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Tests run many short queries, for which the optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        **SHORT_QUERY_SETTINGS,
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from rostersift.operators.ordered import max_before, min_after, sum_before, with_running
+from rostersift.operators.skew import PARTS_PER_TASK, shuffle_partitions
 from tests.support import bag, frame, largest_task_share
 
 
@@ -34,3 +35,10 @@ def test_a_group_that_holds_every_row_is_numbered_by_many_tasks(spark, many_task
     numbered = with_running(spark.range(5000).withColumn("key", F.lit(1)), ["key"], ["id"], n=sum_before(F.lit(1)))
     assert numbered.where("id = coalesce(n, 0)").count() == 5000
     assert largest_task_share(numbered) < 1 / 4
+
+
+def test_many_hot_keys_share_a_bounded_number_of_ranges(spark, as_if_large):
+    rows = spark.range(4000, numPartitions=1).withColumn("key", F.col("id") % 100)
+    numbered = with_running(rows, ["key"], ["id"], n=sum_before(F.lit(1)))
+    assert numbered.where("id DIV 100 = coalesce(n, 0)").count() == 4000
+    assert len(numbered.inputFiles()) <= 1 + PARTS_PER_TASK * shuffle_partitions(spark)

@@ -12,6 +12,7 @@ READINGS = {
     '2,,""': ("2", None, None),
     "3": ("3", None, None),
     "4,b,c,extra": ("4", "b", "c"),
+    "4" + ",x" * 30_000: ("4", "x", "x"),
     '5,"cut, off': ("5", "cut, off", None),
     " 6 ,\t,back\\": (" 6 ", "\t", "back\\"),
     "#7,b,c": ("#7", "b", "c"),
