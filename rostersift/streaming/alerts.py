@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.text import folded
 from rostersift.operators.ordered import max_before, with_running
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import prefilter, spread_join
 from rostersift.plans.changes.history import identified_updates
 from rostersift.plans.changes.upsert import UPDATE_ORDER
 from rostersift.plans.cleaning.fields import select_cleaned
@@ -55,10 +55,10 @@ def record_conflicts(
     claims: DataFrame, batch_id: int, holdings: DataFrame, holders: DataFrame, alerts: FolderTable
 ) -> None:
     """Merge the alerts of a batch by update id, so that neither a redelivery nor a replay repeats one."""
-    own = holdings.withColumn("own", F.lit(1))
-    claims = materialize(claims.distinct()).dropna()
-    contested = spread_join(claims, holders, ["email"]).where("holders > 1 OR lowest <> employee_id")
-    found = spread_join(contested, own, ["email", "employee_id"], "left").selectExpr(
+    held = spread_join(claims.dropna(), holders, ["email"])
+    contested = materialize(held.where("holders > 1 OR lowest <> employee_id").distinct())
+    own = prefilter(holdings, contested, holdings.columns).withColumn("own", F.lit(1))
+    found = spread_join(contested, own, holdings.columns, "left").selectExpr(
         "update_id",
         "employee_id",
         "email",
