@@ -86,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rostersift").setLevel(logging.INFO)
     spark = build_session(master=options.master, settings=_pairs(options.conf))
     try:
-        with temporary_results(spark):
+        with temporary_results():
             options.run(spark, options)
     except (commands.CommandError, DatabaseError, LoadMismatchError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)

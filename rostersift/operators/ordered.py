@@ -34,6 +34,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over all later rows; null for the last."""
+    return sum_before(value)._replace(looks_ahead=True)
+
+
 def max_before(value: Column) -> Running:
     """The greatest value among earlier rows. For a struct led by the ordering columns, that is the previous row."""
     return Running(value, F.max, F.greatest)

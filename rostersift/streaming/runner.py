@@ -53,7 +53,7 @@ def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None])
     """A writer that hands every batch to ``process``, and then clears the intermediate results it made."""
 
     def process_and_clear(batch: DataFrame, batch_id: int) -> None:
-        with temporary_results(batch.sparkSession):
+        with temporary_results():
             process(batch, batch_id)
 
     return stream.writeStream.outputMode("update").foreachBatch(process_and_clear)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, NamedTuple, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,8 +23,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without dictionaries, files are written faster, and their size says more about the memory their rows need.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-# The folders that `materialize` has made inside the innermost `temporary_results` block.
-_own_folders: ContextVar[list[str] | None] = ContextVar("own_folders", default=None)
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Arguments = ParamSpec("_Arguments")
+
+
+class _Step(NamedTuple):
+    spark: SparkSession
+    folder: str
+
+
+# What `materialize` has written inside the innermost `temporary_results` block, by folder name.
+_own_steps: ContextVar[dict[str, _Step]] = ContextVar("own_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,9 +57,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
-    if (own_folders := _own_folders.get()) is not None:
-        own_folders.append(folder)
+    _own_steps.get({})[folder.rpartition("/")[2]] = _Step(spark, folder)
+    with shuffle_files_freed(spark):
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 
@@ -60,17 +71,67 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it ends, unless the session decides."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
     """Remove, when the block ends, the folders that `materialize` made inside it, and nothing else.
 
     DataFrames built in the block must not be used after it.
     """
-    own_folders: list[str] = []
-    token = _own_folders.set(own_folders)
+    token = _own_steps.set({})
     try:
         yield
     finally:
-        _own_folders.reset(token)
-        for folder in own_folders:
-            files, path = file_system_path(spark, folder)
-            files.delete(path, True)
+        steps = _own_steps.get()
+        _own_steps.reset(token)
+        _remove(steps.values())
+
+
+def frees_steps(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function remove what it has materialized when it returns, except what its result still reads."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with temporary_results():
+            result = job(*args, **kwargs)
+            needed = _take_steps(result)
+        _own_steps.get({}).update(needed)
+        return result
+
+    return run
+
+
+def release(*spent: DataFrame) -> None:
+    """Remove at once the current block's own steps that these DataFrames read; they must not be used again."""
+    for rows in spent:
+        _remove(_take_steps(rows).values())
+
+
+def _take_steps(rows: DataFrame) -> dict[str, _Step]:
+    """Take the steps that ``rows`` read off the current block's list."""
+    steps, taken = _own_steps.get({}), {}
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while steps and leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
+            name = leaf.relation().location().rootPaths().mkString().rpartition("/")[2]
+            if name in steps:
+                taken[name] = steps.pop(name)
+    return taken
+
+
+def _remove(steps: Iterable[_Step]) -> None:
+    for spark, folder in steps:
+        files, path = file_system_path(spark, folder)
+        files.delete(path, True)

@@ -32,7 +32,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_a_block_clears_its_own_results_even_if_it_fails(spark, warehouse):
     earlier, table = materialize(spark.range(2)), warehouse.table("kept")
-    with pytest.raises(StoppedError), temporary_results(spark):
+    with pytest.raises(StoppedError), temporary_results():
         own = materialize(spark.range(3))
         table.replace(own)
         raise StoppedError
