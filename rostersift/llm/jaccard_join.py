@@ -246,20 +246,20 @@ def _links(left: pa.StructArray, right: pa.StructArray, share: Fraction) -> np.n
     )
     common = _intersections(left.field("shingles"), right.field("shingles"))
     similar = common * share.denominator >= (left_sizes[:, None] + right_sizes - common) * share.numerator
+    # Within one cell, a set stands on both sides, and roots have to pass from one to the other.
+    joined = similar | (left_ids[:, None] == right_ids)
+    similar &= left_ids[:, None] != right_ids
 
     left_roots, right_roots = left_ids, right_ids
     while True:
-        left_roots = np.minimum(left_roots, np.where(similar, right_roots, left_roots[:, None]).min(axis=1))
-        lowered = np.minimum(right_roots, np.where(similar, left_roots[:, None], right_roots).min(axis=0))
+        left_roots = np.minimum(left_roots, np.where(joined, right_roots, left_roots[:, None]).min(axis=1))
+        lowered = np.minimum(right_roots, np.where(joined, left_roots[:, None], right_roots).min(axis=0))
         if (lowered == right_roots).all():
             break
         right_roots = lowered
 
     rows = np.array([left_ids, left_roots, similar @ right_copies])
-    if left_ids.min() == right_ids.min():
-        # Within one cell, every set has also matched itself.
-        rows[2] -= left_copies
-    else:
+    if left_ids.min() != right_ids.min():
         rows = np.hstack([rows, [right_ids, right_roots, left_copies @ similar]])
     return rows[:, rows[2] > 0]
 
