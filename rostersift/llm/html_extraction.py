@@ -25,6 +25,9 @@ CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
 # A sibling paragraph, list or table is kept if no more than this share of its text is links.
 SIBLING_LINK_DENSITY = 0.25
+# A list or box with at least so many links, and next to no other text, is a menu wherever it stands.
+MENU_LINKS = 3
+MENU_LINK_DENSITY = 0.9
 
 # Parts of a text, which pass their points on and never compete to be the article.
 _TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -72,9 +75,27 @@ def _with_descendants(tree: PageTree, chosen: set[Element]) -> set[Element]:
     return chosen
 
 
+def _menus(tree: PageTree, furniture: set[Element]) -> set[Element]:
+    """The lists and boxes in which every block is made of links."""
+    links, has_prose = Counter(), set()
+    for owner, runs in tree.blocks:
+        sizes = [(len(run.text.strip(" \t\r\n|·•»>/-")), run.linked) for run in runs if run.element not in furniture]
+        linked = [size for size, is_link in sizes if is_link and size]
+        links[owner] += len(linked)
+        if sum(linked) < MENU_LINK_DENSITY * sum(size for size, _ in sizes):
+            has_prose.add(owner)
+    for element in reversed(tree.elements):
+        links[element.parent] += links[element]
+        if element in has_prose:
+            has_prose.add(element.parent)
+    boxes = (element for element in tree.elements if element.tag in ("div", "ol", "td", "ul"))
+    return {box for box in boxes if links[box] >= MENU_LINKS and box not in has_prose}
+
+
 def _paragraphs(tree: PageTree) -> list[_Paragraph]:
     """The blocks that have text outside the page's furniture."""
     furniture = _with_descendants(tree, {element for element in tree.elements if element.furniture})
+    furniture = _with_descendants(tree, furniture | _menus(tree, furniture))
     paragraphs = []
     for owner, runs in tree.blocks:
         shown = [run for run in runs if run.element not in furniture]
