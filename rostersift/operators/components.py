@@ -7,10 +7,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import spread_join
-from rostersift.workspace import materialize, materialize_measured
+from rostersift.operators.skew import HotKeys, counted_hot_keys, hot_key_rows, spread_join
+from rostersift.workspace import frees_steps, materialize, materialize_measured, release
 
 
+@frees_steps
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` linked to another by ``(source, target)`` edges: its ``component`` and that one's ``size``.
 
@@ -21,33 +22,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.where("source <> target"))
     for seed in count():
-        merges.append(materialize(_leaders(edges, seed)))
-        edges, counts = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
+        leaders, hubs = _with_hot_keys(_leaders(edges, seed), "node")
+        merges.append((leaders.drop("count"), hubs))
+        contracted, counts = materialize_measured(_contract(edges, *merges[-1]), edges=F.count("*"))
+        release(edges)
+        edges = contracted
         if not counts["edges"]:
             break
 
-    labels = merges.pop()
-    while merges:
-        later = labels.selectExpr("node AS leader", "leader AS final")
-        labels = spread_join(merges.pop(), later, ["leader"], "left").selectExpr(
-            "node", "coalesce(final, leader) AS leader"
-        )
+    labels, _ = merges.pop()
+    # Only a node with many edges can have led many others, so a pass's hubs are its hot leaders too.
+    for leaders, hubs in reversed(merges):
+        followed = spread_join(leaders, labels.toDF("leader", "final"), ["leader"], "left", hubs)
+        labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
     labels = materialize(labels)
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return spread_join(labels, components, ["leader"]).drop("leader")
+    summaries = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("count"))
+    components, giants = _with_hot_keys(summaries, "leader")
+    return spread_join(labels, components, ["leader"], hot=giants).selectExpr("node", "component", "count AS size")
+
+
+def _with_hot_keys(counts: DataFrame, key: str) -> tuple[DataFrame, HotKeys]:
+    """Store an aggregate, and take the hot keys of its input from its ``count`` rather than from another pass."""
+    stored, largest = materialize_measured(counts, count=F.max("count"))
+    has_hot_keys = (largest["count"] or 0) > hot_key_rows(counts.sparkSession)
+    return stored, counted_hot_keys(stored, [key]) if has_hot_keys else HotKeys()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Pair each node with the one among itself and its neighbours that has the lowest hash."""
+    """Pair each node with the one among itself and its neighbours that has the lowest hash, and count its edges."""
     first = f"IF(xxhash64({seed}, source) < xxhash64({seed}, target), source, target)"
     ends = edges.selectExpr("explode(array(source, target)) AS node", f"{first} AS first")
-    return ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({seed}, first)) AS leader"))
+    leader = F.expr(f"min_by(first, xxhash64({seed}, first)) AS leader")
+    return ends.groupBy("node").agg(leader, F.count("*").alias("count"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move both ends of every edge to their leaders, and keep the edges that still link two nodes."""
     for end in ("source", "target"):
-        edges = spread_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
+        edges = spread_join(edges, leaders.toDF(end, f"{end}_leader"), [end], hot=hubs)
     linking = edges.where("source_leader <> target_leader")
     return linking.selectExpr(
         "least(source_leader, target_leader) AS source", "greatest(source_leader, target_leader) AS target"

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import PARTS_PER_TASK, HotKeys, find_hot_keys, shuffle_partitions
+from rostersift.operators.skew import PARTS, PARTS_PER_TASK, HotKeys, find_hot_keys, shuffle_partitions
 from rostersift.workspace import materialize
 
 _RANGE = "_range"
@@ -59,10 +59,10 @@ def with_running(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _windowed(rows, keys, order, columns)
-    rows = materialize(rows)
-    ordinary = _windowed(rows.where(~hot.matches()), keys, order, columns)
-    range_count = min(sum(hot.parts_by_hash.values()), PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    cut = rows.where(hot.matches()).repartitionByRange(range_count, *keys, *order)
+    rows = materialize(hot.tag(rows, keys))
+    ordinary = _windowed(rows.where(F.isnull(PARTS)).drop(PARTS), keys, order, columns)
+    range_count = min(hot.total_parts, PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    cut = rows.where(F.isnotnull(PARTS)).drop(PARTS).repartitionByRange(range_count, *keys, *order)
     # Range bounds come from a sample, so they are frozen before two branches rely on them.
     ranges = materialize(cut.withColumn(_RANGE, F.spark_partition_id()))
     return ordinary.unionByName(_by_range(ranges, keys, order, columns))
@@ -92,7 +92,7 @@ def _by_range(
         place.alias(_PLACE), F.struct(*columns).alias(_CARRIED)
     )
 
-    # Ranges are contiguous, so at most one row per range plus one per hot key is broadcast.
-    local = _windowed(ranges, [*keys, _RANGE], order, columns).withColumn(_PLACE, place)
+    # The window and the join have the same key, so the rows are shuffled once for both.
+    local = _windowed(ranges.withColumn(_PLACE, place), [_PLACE], order, columns)
     completed = {name: running.combine(F.col(name), F.col(_CARRIED)[name]) for name, running in columns.items()}
-    return local.join(F.broadcast(carried), _PLACE).withColumns(completed).drop(_RANGE, _PLACE, _CARRIED)
+    return local.join(carried, _PLACE).withColumns(completed).drop(_RANGE, _PLACE, _CARRIED)

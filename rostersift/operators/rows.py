@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostersift.functions.dates import sorts_after
-from rostersift.operators.skew import find_hot_keys
+from rostersift.operators.skew import PARTS, find_hot_keys
 
 _ORIGIN = "_origin"
 
@@ -42,13 +42,14 @@ def mark_duplicates(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFram
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.withColumn(flag, loses())
-    ordinary = rows.where(~hot.matches()).withColumn(flag, loses())
+    tagged = hot.tag(rows, keys)
+    ordinary = tagged.where(F.isnull(PARTS)).withColumn(flag, loses())
 
     origin, lost_locally = F.col(_ORIGIN), F.col(flag)
-    local = rows.where(hot.matches()).withColumn(_ORIGIN, F.spark_partition_id()).withColumn(flag, loses(origin))
+    local = tagged.where(F.isnotnull(PARTS)).withColumn(_ORIGIN, F.spark_partition_id()).withColumn(flag, loses(origin))
     # Local winners share the null origin and so meet; the losers stay apart, each with its own partition.
     decided = local.withColumn(flag, loses(F.when(lost_locally, origin)) | lost_locally)
-    return ordinary.unionByName(decided.drop(_ORIGIN))
+    return ordinary.unionByName(decided.drop(_ORIGIN)).drop(PARTS)
 
 
 def drop_future_dates(rows: DataFrame, column: str, as_of: date) -> DataFrame:

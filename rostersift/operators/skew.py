@@ -3,42 +3,46 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersift.workspace import materialize_measured, release
+
 HOT_KEY_SETTING = "spark.rostersift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-# A key outside the largest thousand holds under 0.1% of the rows and takes the ordinary route.
-MAX_HOT_KEYS = 1000
 # The search for hot keys sees about this many rows of a key that is just at the limit.
 SIGHTINGS_AT_LIMIT = 400
 # Parts reach tasks by a hash, which spreads many small ones more evenly than a few large ones.
 PARTS_PER_TASK = 4
+# A table of two numbers per row is broadcast up to this many rows, which is 16 MB of data.
+BROADCAST_NUMBER_PAIRS = 2**20
 
+PARTS = "_parts"
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A table's largest keys, each with the number of parts to split it into; false if there are none."""
+    """A table of the hashes of large keys, each with the number of parts to split it into; false if there are none."""
 
-    keys: tuple[str, ...]
-    parts_by_hash: Mapping[int, int]
+    table: DataFrame | None = None
+    count: int = 0
+    total_parts: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.parts_by_hash)
+        return self.count > 0
 
-    def matches(self) -> Column:
-        """True for rows of a hot key. A hash collision only splits a key that did not need it."""
-        return F.xxhash64(*self.keys).isin(*self.parts_by_hash)
+    def tag(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the column `PARTS`, which is null unless a row's key is hot.
 
-    def parts(self) -> Column:
-        """Into how many parts a row's key is split: 1 unless it is hot."""
-        by_hash = F.create_map(*(F.lit(number) for entry in self.parts_by_hash.items() for number in entry))
-        return F.when(self.matches(), by_hash.cast("map<bigint,int>")[F.xxhash64(*self.keys)]).otherwise(1)
+        A hash collision only splits a key that did not need it. With too many hot keys to broadcast,
+        this is a plain join, which Spark's adaptive execution splits.
+        """
+        table = F.broadcast(self.table) if self.count <= BROADCAST_NUMBER_PAIRS else self.table
+        return rows.withColumn("_hash", F.xxhash64(*keys)).join(table, "_hash", "left").drop("_hash")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,19 +56,30 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
-    """Find the keys, null included, with more than about ``limit`` rows.
+    """Find all keys, null included, with more than about ``limit`` rows.
 
     Sizes are estimated from a fraction of the key hashes, so the search shuffles next to nothing.
     It only decides which route a key takes: both routes process every row and give the same result.
     """
-    spark = rows.sparkSession
-    limit = limit or hot_key_rows(spark)
+    limit = limit or hot_key_rows(rows.sparkSession)
     sightings = min(limit, SIGHTINGS_AT_LIMIT)
-    seen = rows.select(F.xxhash64(*keys).alias("hash")).sample(sightings / limit, seed=0).groupBy("hash").count()
-    largest = seen.where(F.col("count") > sightings).orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
-    tasks = shuffle_partitions(spark)
-    parts = {key: PARTS_PER_TASK * min(math.ceil(count / sightings), tasks) for key, count in largest}
-    return HotKeys(tuple(keys), parts)
+    seen = rows.select(F.xxhash64(*keys).alias("_hash")).sample(sightings / limit, seed=0)
+    return _hot_hashes(seen.groupBy("_hash").count(), sightings)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Like `find_hot_keys`, for a table that already gives the ``count`` of rows of each key."""
+    return _hot_hashes(counts.select(F.xxhash64(*keys).alias("_hash"), "count"), hot_key_rows(counts.sparkSession))
+
+
+def _hot_hashes(counts: DataFrame, limit: int) -> HotKeys:
+    tasks = F.least(F.ceil(F.col("count") / limit), F.lit(shuffle_partitions(counts.sparkSession)))
+    hot = counts.where(F.col("count") > limit).select("_hash", (PARTS_PER_TASK * tasks).cast("int").alias(PARTS))
+    table, found = materialize_measured(hot, keys=F.count("*"), parts=F.sum(PARTS))
+    if not found["keys"]:
+        release(table)
+        return HotKeys()
+    return HotKeys(table, found["keys"], found["parts"])
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -73,21 +88,55 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return expected_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key may be in ``wanted`` and those whose key is not.
+
+    The wanted keys set bits in a bitmap of fixed size, which is broadcast. It keeps most rows out of a
+    join with up to some tens of millions of keys; beyond that, ever more rows count as possible.
+    """
+
+    def place(keys: Sequence[Column | str]) -> dict[str, Column]:
+        hashed = F.xxhash64(*keys)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+        return {"_word": F.pmod(hashed, F.lit(BROADCAST_NUMBER_PAIRS)), "_bit": bit}
+
+    same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
+    bitmap = wanted.withColumns(place(same_types)).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    looked_up = rows.withColumns(place(on)).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.expr("coalesce(_bits & _bit, 0) <> 0")
+    return tuple(looked_up.where(side).drop("_word", "_bit", "_bits") for side in (is_set, ~is_set))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Thin out ``rows`` ahead of a join with ``wanted``, but only if a broadcast of its keys can do so."""
+    """Thin out ``rows`` ahead of a join with ``wanted``, without shuffling them. Rows without a partner may remain."""
     keys = wanted.select(*on)
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_semi").to(rows.schema)
+    return split_by_keys(rows, keys, on)[0]
+
+
+def drop_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti-join for wide rows of which few go: only those that may have an unwanted key are shuffled."""
+    keys = unwanted.select(*on)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_anti").to(rows.schema)
+    doubtful, clear = split_by_keys(rows, keys, on)
+    return clear.unionByName(spread_join(doubtful, keys, on, "left_anti"))
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``left``, whose keys may be hot, to ``right``, which has few rows per key.
 
     A small right side is broadcast. Otherwise hot keys are salted, which unlike Spark's adaptive
     skew join also works when a side is an aggregate. ``how`` is inner, left, left_semi or left_anti.
+    Pass ``hot`` if the hot keys are already known; finding them takes a pass over the left keys.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on), how)
-    return _salted_join(left, right, find_hot_keys(left, on), how, F.spark_partition_id())
+    hot = find_hot_keys(left, on) if hot is None else hot
+    return _salted_join(left, right, on, how, hot, F.spark_partition_id())
 
 
 def expanding_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -100,18 +149,20 @@ def expanding_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     if not hot:
         return left.join(right, list(on))
     evenly = left.repartition(shuffle_partitions(left.sparkSession), *left.columns)
-    return _salted_join(evenly, right, hot, "inner", F.xxhash64(*left.columns))
+    return _salted_join(evenly, right, on, "inner", hot, F.xxhash64(*left.columns))
 
 
-def _salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str, spread: Column) -> DataFrame:
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, hot: HotKeys, spread: Column
+) -> DataFrame:
     """Deal the left rows of each hot key over several salts and give every salt its own right rows.
 
     ``spread`` must not be random: a retried task has to send each row where its first attempt did.
     """
     if not hot:
-        return left.join(right, list(hot.keys), how)
-    parts = hot.parts()
-    salted = left.withColumn(_SALT, F.pmod(spread, parts).cast("int"))
-    same_types = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in hot.keys})
-    salts = F.sequence(F.lit(0), parts - 1)
-    return salted.join(same_types.withColumn(_SALT, F.explode(salts)), [*hot.keys, _SALT], how).drop(_SALT)
+        return left.join(right, list(on), how)
+    parts = F.coalesce(PARTS, F.lit(1))
+    salted = hot.tag(left, on).withColumn(_SALT, F.pmod(spread, parts).cast("int"))
+    same_types = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in on})
+    copied = hot.tag(same_types, on).withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*on, _SALT], how).drop(_SALT, PARTS)

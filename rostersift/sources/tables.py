@@ -236,7 +236,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         """Without a ``path``, take a new folder in the shared scratch space."""
         self.spark = spark
-        self.path = str(path).rstrip("/") if path else scratch_folder(spark, "warehouse")
+        self.path = str(path).rstrip("/") if path else scratch_folder(spark, "warehouse", is_output=True)
 
     def folder(self, name: str) -> str:
         """Return the path of the named subfolder."""

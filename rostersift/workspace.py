@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import Any, NamedTuple, ParamSpec
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rostersift.session import is_single_process
@@ -31,9 +32,10 @@ _Arguments = ParamSpec("_Arguments")
 class _Step(NamedTuple):
     spark: SparkSession
     folder: str
+    is_output: bool
 
 
-# What `materialize` has written inside the innermost `temporary_results` block, by folder name.
+# The scratch folders that were made inside the innermost `temporary_results` block, by name.
 _own_steps: ContextVar[dict[str, _Step]] = ContextVar("own_steps")
 
 
@@ -48,16 +50,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/rostersift/{spark.conf.get('spark.app.id')}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, is_output: bool = False) -> str:
+    """Return an unused path in this application's part of the shared folder.
+
+    It belongs to the innermost `temporary_results` block or `frees_steps` function, if there is one.
+    """
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/rostersift/{spark.conf.get('spark.app.id')}/{name}"
+    _own_steps.get({})[name] = _Step(spark, folder, is_output)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    _own_steps.get({})[folder.rpartition("/")[2]] = _Step(spark, folder)
     with shuffle_files_freed(spark):
         rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
@@ -85,7 +92,7 @@ def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
-    """Remove, when the block ends, the folders that `materialize` made inside it, and nothing else.
+    """Remove, when the block ends, the scratch folders that were made inside it, and nothing else.
 
     DataFrames built in the block must not be used after it.
     """
@@ -99,39 +106,43 @@ def temporary_results() -> Iterator[None]:
 
 
 def frees_steps(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
-    """Make a function remove what it has materialized when it returns, except what its result still reads."""
+    """Make a function remove its scratch folders when it returns, except outputs and what its result still reads."""
 
     @wraps(job)
     def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
         with temporary_results():
             result = job(*args, **kwargs)
-            needed = _take_steps(result)
+            steps = _own_steps.get()
+            names = _steps_read_by(result) | {name for name, step in steps.items() if step.is_output}
+            needed = {name: steps.pop(name) for name in names}
         _own_steps.get({}).update(needed)
         return result
 
     return run
 
 
-def release(*spent: DataFrame) -> None:
-    """Remove at once the current block's own steps that these DataFrames read; they must not be used again."""
-    for rows in spent:
-        _remove(_take_steps(rows).values())
+def release(spent: DataFrame) -> None:
+    """Remove at once those of the current block's own folders that a DataFrame reads; it must not be used again."""
+    _remove([_own_steps.get().pop(name) for name in _steps_read_by(spent)])
+
+
+def _steps_read_by(rows: DataFrame) -> set[str]:
+    """The names of the current block's folders in which a scan of ``rows``, or of one of its subqueries, starts."""
+    if not _own_steps.get({}):
+        return set()
+    plan, names = rows._jdf.queryExecution().analyzed(), set()
+    leaves = (leaf for query in (plan, *_items(plan.subqueriesAll())) for leaf in _items(query.collectLeaves()))
+    for source in (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"):
+        if source.getClass().getSimpleName() == "HadoopFsRelation":
+            names.update(source.location().rootPaths().mkString("/").split("/"))
+    return names & _own_steps.get().keys()
 
 
-def _take_steps(rows: DataFrame) -> dict[str, _Step]:
-    """Take the steps that ``rows`` read off the current block's list."""
-    steps, taken = _own_steps.get({}), {}
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while steps and leaves.hasNext():
-        leaf = leaves.next()
-        if leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
-            name = leaf.relation().location().rootPaths().mkString().rpartition("/")[2]
-            if name in steps:
-                taken[name] = steps.pop(name)
-    return taken
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(place) for place in range(sequence.size())]
 
 
 def _remove(steps: Iterable[_Step]) -> None:
-    for spark, folder in steps:
-        files, path = file_system_path(spark, folder)
+    for step in steps:
+        files, path = file_system_path(step.spark, step.folder)
         files.delete(path, True)

@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import expanding_join, find_hot_keys, fits_broadcast, spread_join
+from rostersift.operators import skew
+from rostersift.operators.skew import (
+    PARTS,
+    drop_keys,
+    expanding_join,
+    find_hot_keys,
+    fits_broadcast,
+    prefilter,
+    spread_join,
+)
 from rostersift.workspace import materialize
 from tests.support import bag, frame, largest_task_share, physical_plan, session_settings
 
@@ -17,7 +26,7 @@ def a_third_on_one_key(spark, rows):
 def test_a_sample_finds_the_hot_key_and_no_other(spark):
     rows = a_third_on_one_key(spark, 300_000)
     hot = find_hot_keys(rows, ["key"])
-    assert rows.where(hot.matches()).select("key").distinct().collect() == [(0,)]
+    assert hot.tag(rows, ["key"]).where(F.isnotnull(PARTS)).select("key").distinct().collect() == [(0,)]
     assert not find_hot_keys(rows, ["id"])
 
 
@@ -46,3 +55,21 @@ def test_a_table_is_broadcast_only_within_the_size_limit(spark):
         assert fits_broadcast(small)
         assert "Broadcast" in physical_plan(spread_join(large, small, ["key"]))
         assert "Broadcast" not in physical_plan(spread_join(large, large, ["key"]))
+
+
+@pytest.mark.parametrize("broadcast_limit", [skew.BROADCAST_NUMBER_PAIRS, 1000])
+def test_any_number_of_hot_keys_is_split(spark, as_if_large, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "BROADCAST_NUMBER_PAIRS", broadcast_limit)
+    rows = spark.range(15_000).withColumn("key", F.col("id") % 1500)
+    tagged = find_hot_keys(rows, ["key"]).tag(rows, ["key"])
+    assert tagged.where(F.col(PARTS) > 1).count() == 15_000
+    assert ("Broadcast" in physical_plan(tagged)) == (broadcast_limit >= 1500)
+
+
+def test_few_rows_beyond_the_wanted_pass_a_prefilter(spark, any_size):
+    rows = spark.range(50_000).selectExpr("'x' AS note", "nullif(id, 1) AS key")
+    wanted = spark.range(0, 50_000, 10).selectExpr("int(id) AS key")
+    passed, left = prefilter(rows, wanted, ["key"]), drop_keys(rows, wanted, ["key"])
+    assert passed.columns == left.columns == rows.columns
+    assert passed.where("key % 10 = 0").count() == 5000 <= passed.count() < 5050
+    assert (left.count(), left.where("key % 10 = 0").count()) == (45_000, 0)

@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rostersift.sources.tables import Warehouse
 from rostersift.workspace import (
     SHARED_FOLDER_SETTING,
+    frees_steps,
     materialize,
     materialize_measured,
+    release,
     shared_folder,
     temporary_results,
 )
@@ -38,3 +41,26 @@ def test_a_block_clears_its_own_results_even_if_it_fails(spark, warehouse):
         raise StoppedError
     assert not any(Path(path.removeprefix("file://")).exists() for path in own.inputFiles())
     assert (earlier.count(), table.count()) == (2, 3)
+
+
+def is_stored(rows):
+    return all(Path(path.removeprefix("file://")).exists() for path in rows.inputFiles())
+
+
+def test_a_job_keeps_only_its_outputs_and_what_its_result_reads(spark):
+    made = {}
+
+    @frees_steps
+    def job(given):
+        made.update(spent=materialize(given), output=Warehouse(spark).table("report"))
+        made.update(read=materialize(made["spent"]), in_subquery=materialize(given))
+        made["output"].replace(given)
+        release(given)
+        return made["read"].select(made["in_subquery"].agg(F.max("id")).scalar())
+
+    with temporary_results():
+        given = materialize(spark.range(2))
+        assert job(given).collect() == [(1,), (1,)]
+        report = made["output"].read()
+        assert is_stored(given) and is_stored(report) and not is_stored(made["spent"])
+    assert not any(map(is_stored, (given, report, made["read"], made["in_subquery"])))
