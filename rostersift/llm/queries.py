@@ -77,4 +77,5 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Keep one document of each text that the digest index in the folder ``index``, or a new one, has not seen."""
-    return DigestIndex(spark, index or scratch_folder(spark, "digests")).admit(read_table(spark, data_dir, "documents"))
+    folder = index or scratch_folder(spark, "digests", is_output=True)
+    return DigestIndex(spark, folder).admit(read_table(spark, data_dir, "documents"))

@@ -59,5 +59,6 @@ def target_mixture(size: float, max_epochs: int) -> Mixture:
 def store_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token files to ``output`` or to scratch space, and read each document's place and checksum back."""
     encoder = WordEncoder(tokenizer_file(ID_TOKENIZER, tokenizer_dir))
-    store = TokenStore.write(docs, output or scratch_folder(docs.sparkSession, "tokens"), encoder, END_ID)
+    folder = output or scratch_folder(docs.sparkSession, "tokens", is_output=True)
+    store = TokenStore.write(docs, folder, encoder, END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
