@@ -14,9 +14,9 @@ PAYROLL_TYPE = "decimal(20,2)"
 MONEY_DECORATION = '$,"'
 
 _INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
-_MANTISSA = r"^\s*[+-]?(?:[0-9]++(?:\.[0-9]*)?|\.[0-9]+)"
-_DECIMAL = _MANTISSA + r"(?:[eE][+-]?[0-9])?\s*\z"
-_DECIMAL_WITH_LONG_EXPONENT = _MANTISSA + r"[eE][+-]?[0-9]+\s*\z"
+_NUMBER = r"^\s*[+-]?(?:[0-9]++(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+# No decimal type holds a number above the second of these, and all round one below the first to zero.
+_TINY, _HUGE = 1e-40, 1e40
 
 
 class Band(NamedTuple):
@@ -38,13 +38,13 @@ def to_integer(text: Column) -> Column:
 def to_money(text: Column, decoration: str = MONEY_DECORATION, data_type: str = MONEY_TYPE) -> Column:
     """The number left without the ``decoration`` characters, rounded half-up; null if unreadable or too large.
 
-    Long exponents go through a double, because exact arithmetic spends seconds on ``1e-9999999``.
+    Every amount is read exactly. A double only spots the extremes, as exact arithmetic takes seconds on ``1e-9999999``.
     """
     for character in decoration:
         text = F.replace(text, F.lit(character))
-    return F.when(text.rlike(_DECIMAL), text.try_cast(data_type)).when(
-        text.rlike(_DECIMAL_WITH_LONG_EXPONENT), text.try_cast("double").try_cast(data_type)
-    )
+    magnitude = F.abs(text.try_cast("double"))
+    exact = F.when(magnitude < _TINY, "0").when(magnitude < _HUGE, text)
+    return F.when(text.rlike(_NUMBER), exact.try_cast(data_type))
 
 
 def band_of(amount: Column, bands: Sequence[Band]) -> Column:

@@ -71,11 +71,13 @@ def text_pattern(text: Column) -> Column:
     return F.translate(text, characters, "9" * 10 + "A" * 26 + "a" * 26)
 
 
-def similarity(left: Column, right: Column, max_edits: int = 64) -> Column:
-    """Edit distance scaled from 0 (nothing in common) to 1 (equal); null if either text is.
+def similarity(left: Column, right: Column) -> Column:
+    """The share of their pairs of adjacent characters that two texts have in common, from 0 to 1; null if either is.
 
-    Texts more than ``max_edits`` apart have nothing in common, so that a pasted page is dismissed quickly.
+    This is Dice's coefficient, with a space around each text. It takes linear time, so texts of any length count whole.
     """
-    edits = F.nullif(F.levenshtein(left, right, max_edits), F.lit(-1))
-    scaled = 1 - edits / F.greatest(F.length(left), F.length(right), F.lit(1))
-    return F.when(left.isNotNull() & right.isNotNull(), F.coalesce(scaled, F.lit(0.0)))
+    one, other = (
+        F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit("(?s)(?=(..)).")))
+        for text in (left, right)
+    )
+    return 2 * F.array_size(F.array_intersect(one, other)) / (F.array_size(one) + F.array_size(other))

@@ -54,3 +54,9 @@ def test_ratios_of_huge_counts_are_not_rounded_twice(spark):
 
 def test_a_percent_of_a_count_is_rounded_up(spark):
     assert_maps(spark, lambda count: ceiling_percent(count, 7), {0: 0, 1: 1, 100: 7, 101: 8}, "bigint")
+
+
+def test_the_spelling_of_an_exponent_never_changes_the_cents(spark):
+    cases = {f"49999.99499999999999e{exponent}": Decimal("49999.99") for exponent in ("0", "00", "-000000000000")}
+    cases |= {"4999999499999999999e-14": Decimal("49999.99"), "0e99999999999": 0, "1e99999999999": None}
+    assert_maps(spark, to_money, cases)

@@ -66,9 +66,9 @@ def test_full_names_skip_nulls_and_similarity_does_not(spark):
     names = [(1, "Ada", "Ida"), (2, "Ada", None), (3, None, None), (4, "", "")]
     rows = frame(spark, names, "n int, a string, b string")
     found = rows.orderBy("n").select(text.joined_names(rows.a, rows.b), text.similarity(rows.a, rows.b)).collect()
-    assert found == [("Ada Ida", 1 - 1 / 3), ("Ada", None), ("", None), (" ", 1.0)]
+    assert found == [("Ada Ida", 2 / 4), ("Ada", None), ("", None), (" ", 1.0)]
 
 
-def test_long_texts_are_similar_only_within_the_edit_limit(spark):
-    cases = {"a" * 990: 0.99, "a" * 900: 0.0, "b" * 100_000: 0.0}
+def test_long_texts_are_compared_whole_however_many_edits_apart(spark):
+    cases = {"a" * 990: 1.0, "a" * 900 + "b" * 100: 0.5, "b" * 100_000: 0.0}
     assert_maps(spark, lambda other: text.similarity(F.lit("a" * 1000), other), cases)
