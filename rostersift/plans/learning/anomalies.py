@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rostersift.functions.conditions import any_of, as_rows, first_met
 from rostersift.functions.dates import whole_years, years_until
 from rostersift.functions.text import folded
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import HotKeys, counted_hot_keys, fits_broadcast, spread_join
 from rostersift.plans.audit.plausibility import plausibility_tests
 from rostersift.plans.schema import TARGET_RULES
 from rostersift.workspace import materialize
@@ -63,17 +63,21 @@ def score_anomalies(employees: DataFrame, as_of: date) -> DataFrame:
     rules = (plausibility_tests(as_of), TARGET_RULES.null_tests(), TARGET_RULES.length_tests())
     sound = employees.where(~any_of(broken for tests in rules for broken in tests.values()))
     judged = facets(as_of)
-    cells = sound.select(
-        *SHOWN_COLUMNS,
-        as_rows(
-            {"facet": name, "context": facet.context.cast("string"), "value": facet.value.cast("string")}
-            for name, facet in judged.items()
-        ),
-    )
+    places = {
+        name: {"context": facet.context.cast("string"), "value": facet.value.cast("string")}
+        for name, facet in judged.items()
+    }
+    cells = sound.select(as_rows({"facet": name, **place} for name, place in places.items()))
     surprises = _surprises(cells, measures=[name for name, facet in judged.items() if facet.is_measure])
 
-    by_facet = (F.max(F.when(F.col("facet") == name, F.coalesce("surprise", F.lit(0)))).alias(name) for name in judged)
-    records = spread_join(cells, surprises, _CELL, "left").groupBy(*SHOWN_COLUMNS).agg(*by_facet)
+    records = materialize(sound.select(*SHOWN_COLUMNS).distinct())
+    for name, place in places.items():
+        known = surprises.where(F.col("facet") == name)
+        # The counts of a facet's cells are those of the join's keys, so no pass has to look for hot ones.
+        hot = HotKeys() if fits_broadcast(known) else counted_hot_keys(known, list(place))
+        lookup = known.select(*place, F.col("surprise").alias(name))
+        records = spread_join(records.withColumns(place), lookup, list(place), "left", hot).drop(*place)
+    records = records.fillna(0, list(judged))
     largest = F.greatest(*judged)
     scored = records.select(
         *SHOWN_COLUMNS,
@@ -96,7 +100,7 @@ def _surprises(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     of_measure = (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance**2 / DEGREES_OF_FREEDOM)
     of_category = F.log(F.col("usual_count") / F.col("count"))
     surprise = F.coalesce(of_measure, of_category).cast("decimal(5,2)")
-    return materialize(spread_join(counts, contexts, _CONTEXT).select(*_CELL, surprise.alias("surprise")))
+    return materialize(spread_join(counts, contexts, _CONTEXT).select(*_CELL, "count", surprise.alias("surprise")))
 
 
 def _ranked(scored: DataFrame) -> DataFrame:

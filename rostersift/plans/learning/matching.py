@@ -11,9 +11,9 @@ from rostersift.functions.dates import day_readings
 from rostersift.functions.numbers import to_integer
 from rostersift.functions.text import folded, similarity
 from rostersift.operators.rows import dedupe_by_key
-from rostersift.operators.skew import spread_join
-from rostersift.plans.cleaning.fields import cleaned, select_cleaned
-from rostersift.plans.identity.duplicates import link_similar_names
+from rostersift.operators.skew import find_hot_keys, fits_broadcast, spread_join
+from rostersift.plans.cleaning.fields import cleaned
+from rostersift.plans.identity.duplicates import pair_similar_names
 from rostersift.plans.learning.features import is_held_out
 from rostersift.workspace import materialize, materialize_measured
 
@@ -21,6 +21,7 @@ SPELLED_FIELDS = ("first_name", "last_name", "email")
 CODED_FIELDS = ("address", "city", "zip_code", "job_title", "department")
 DATE_FIELDS = ("birth_date", "hire_date")
 
+_FIELDS = (*SPELLED_FIELDS, *CODED_FIELDS, *DATE_FIELDS)
 _IDS = ["left_id", "right_id"]
 
 
@@ -30,16 +31,41 @@ def score_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
     A logistic regression on how alike the records are learns from the judged pairs that are not
     ``held_out``. Without examples of both verdicts the probability is null.
     """
-    return _scored(_queued_pairs(reviews), raw).drop(*_IDS)
+    queued = _queued_pairs(reviews)
+    wanted = queued.select(F.explode(F.array(*_IDS)).alias("id")).distinct()
+    return _scored(queued, _records(spread_join(_candidates(raw), wanted, ["id"], "left_semi"))).drop(*_IDS)
 
 
 def propose_pairs(reviews: DataFrame, raw: DataFrame) -> DataFrame:
-    """Ids with the same birth date and almost the same name that nobody has queued, scored as in `score_pairs`."""
-    queued = _queued_pairs(reviews)
-    alike = link_similar_names(select_cleaned(raw, "employee_id", "first_name", "last_name", "birth_date"))
+    """Score all look-alike ids that nobody has queued, as in `score_pairs`, and return each id's likeliest pair.
+
+    Ids below 1 are placeholders that many people share, and are never proposed.
+    """
+    queued, candidates = _queued_pairs(reviews), _candidates(raw)
+    records = _records(candidates)
+    alike = _look_alikes(candidates.where("id > 0"), records.where("id > 0"))
     unqueued = materialize(alike.subtract(queued.select(*_IDS).distinct()))
-    scored = _scored(queued.unionByName(unqueued, allowMissingColumns=True), raw)
-    return scored.where("review_id IS NULL").select(*_IDS, "match_probability")
+    scored = _scored(queued.unionByName(unqueued, allowMissingColumns=True), records).where("review_id IS NULL")
+
+    pair = F.struct((-F.col("match_probability")).alias("doubt"), *_IDS, "match_probability")
+    sides = scored.select(F.explode(F.array(*_IDS)).alias("id"), pair.alias("pair"))
+    return sides.groupBy("id").agg(F.min("pair").alias("pair")).select("pair.*").drop("doubt").distinct()
+
+
+def _look_alikes(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs of ids with the same birth date and almost the same name.
+
+    Ids whose compared fields are all equal would score the same against everyone, so each is paired
+    only with the smallest of them, which meets the other look-alikes for all.
+    """
+    twins = records.select("id", F.unhex(F.sha2(F.to_json("record"), 256)).alias("digest"))
+    groups = twins.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("ids"))
+    firsts = materialize(groups.where("ids > 1"))
+    later = materialize(spread_join(twins, firsts, ["digest"]).where("id > first").select("first", "id"))
+    people = spread_join(candidates, later, ["id"], "left").withColumns(
+        {"employee_id": F.coalesce("first", "id"), "birth_date": cleaned("birth_date")}
+    )
+    return pair_similar_names(people).select(*_IDS).union(later)
 
 
 def match_quality(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -60,13 +86,13 @@ def _queued_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "same_person", ids[0].alias("left_id"), ids[1].alias("right_id"))
 
 
-def _scored(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+def _scored(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``found``, ``held_out`` and ``match_probability`` to pairs of ids, of which some have a verdict."""
     verdict = F.col("same_person")
     labelled = F.col("found") & verdict.isNotNull()
     teaches = labelled & ~F.col("held_out")
     compared, examples = materialize_measured(
-        _compared(pairs, raw).withColumn("held_out", labelled & is_held_out(*map(F.col, _IDS))),
+        _compared(pairs, records).withColumn("held_out", labelled & is_held_out(*map(F.col, _IDS))),
         matches=F.count_if(teaches & verdict),
         others=F.count_if(teaches & ~verdict),
     )
@@ -83,24 +109,26 @@ def _learn(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _compared(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add whether both records of a pair are ``found``, and their ``likeness``."""
-    records = _records(raw, pairs.select(F.explode(F.array(*_IDS)).alias("id")).distinct())
+    hot = None if fits_broadcast(records) else find_hot_keys(pairs.select(F.explode(F.array(*_IDS))), ["col"])
     joined = pairs
     for side in ("left", "right"):
-        joined = spread_join(joined, records.toDF(f"{side}_id", side), [f"{side}_id"], "left")
+        joined = spread_join(joined, records.toDF(f"{side}_id", side), [f"{side}_id"], "left", hot)
     left, right = F.col("left"), F.col("right")
     return joined.select(*pairs.columns, (left.isNotNull() & right.isNotNull()).alias("found"), _likeness(left, right))
 
 
-def _records(raw: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each wanted ``id``, its most complete raw ``record``, with folded texts and all readings of its dates."""
-    fields = [*SPELLED_FIELDS, *CODED_FIELDS, *DATE_FIELDS]
-    gaps = sum(F.isnull(name).cast("int") for name in fields)
-    candidates = raw.select(cleaned("employee_id").alias("id"), gaps.alias("gaps"), *fields)
-    chosen = dedupe_by_key(spread_join(candidates, wanted, ["id"], "left_semi"), ["id"])
-    record = F.struct(*((day_readings if name in DATE_FIELDS else folded)(F.col(name)).alias(name) for name in fields))
-    return materialize(chosen.select("id", record.alias("record")))
+def _candidates(raw: DataFrame) -> DataFrame:
+    """The compared fields of the raw rows that have an ``id``, with the number of ``gaps`` among them."""
+    gaps = sum(F.isnull(name).cast("int") for name in _FIELDS)
+    return raw.select(cleaned("employee_id").alias("id"), gaps.alias("gaps"), *_FIELDS).where("id IS NOT NULL")
+
+
+def _records(candidates: DataFrame) -> DataFrame:
+    """For each ``id``, its most complete ``record``, with folded texts and all readings of its dates."""
+    record = F.struct(*((day_readings if name in DATE_FIELDS else folded)(F.col(name)).alias(name) for name in _FIELDS))
+    return materialize(dedupe_by_key(candidates, ["id"]).select("id", record.alias("record")))
 
 
 def _likeness(left: Column, right: Column) -> Column:

@@ -15,17 +15,20 @@ from rostersift.plans.learning.rules import compare_rules, learn_rules
 from rostersift.plans.learning.salaries import predict_salaries, salary_errors
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, PRIOR_EXTRACT, REVIEWS, STORED
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps, materialize
 
 log = logging.getLogger(__name__)
 
 
+@frees_steps
 def impute_salary(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Propose a salary for every stored row from its job, place and service."""
-    predictions = predict_salaries(STORED.read(spark, data_dir), as_of)
+    predictions = materialize(predict_salaries(STORED.read(spark, data_dir), as_of))
     _report_quality(salary_errors(predictions), "salary_model_quality", output)
     return predictions
 
 
+@frees_steps
 def impute_department(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Propose a department for every stored row, to fill those that are missing and question the rest."""
     predictions = predict_departments(STORED.read(spark, data_dir))
@@ -33,6 +36,7 @@ def impute_department(spark: SparkSession, data_dir: str, output: str | None = N
     return predictions
 
 
+@frees_steps
 def match_duplicate_persons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every queued pair of raw records by how likely a clerk would call them one person."""
     scores = score_pairs(REVIEWS.read(spark, data_dir), CURRENT_EXTRACT.read(spark, data_dir))
@@ -40,21 +44,25 @@ def match_duplicate_persons(spark: SparkSession, data_dir: str, output: str | No
     return scores
 
 
+@frees_steps
 def propose_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find look-alike raw records that nobody has queued for a clerk, and score how likely each pair is one person."""
+    """Score all look-alike raw records that nobody has queued for a clerk, and give each one's likeliest partner."""
     return propose_pairs(REVIEWS.read(spark, data_dir), CURRENT_EXTRACT.read(spark, data_dir))
 
 
+@frees_steps
 def learn_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three bands into which actual pay falls, to compare with the fixed limits."""
     return learn_bands(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def record_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Rank the valid stored records by how unusual their mix of pay, age, service, job and place is."""
     return score_anomalies(STORED.read(spark, data_dir), as_of)
 
 
+@frees_steps
 def suggest_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn rules for every column from the prior extract, and show whether the current one still keeps them."""
     prior = PRIOR_EXTRACT.read(spark, data_dir)

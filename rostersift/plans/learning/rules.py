@@ -32,9 +32,7 @@ READERS: dict[str, Callable[[Column], Column]] = {
 TOLERATED = {"type": 0.1, "required": 0.02, "max_length": 0.005, "range": 0.01, "allowed_values": 0.03}
 LEADING_ZERO_SHARE = 0.02
 WIDTH_HEADROOM = 1.25
-WIDEST_BOUNDED_TEXT = 1000
 MIN_ALLOWED_SHARE = 0.003
-MAX_ALLOWED_VALUES = 60
 
 REPORT_SCHEMA = (
     "column_name string, rule string, expectation string, prior_violations bigint, prior_pct decimal(4,1), "
@@ -91,7 +89,7 @@ def learn_rules(raw: DataFrame) -> list[Rule]:
         if shapes[column]["blank"] <= shapes[column].total() * TOLERATED["required"]:
             rules.append(Rule(column, "required"))
         width = _usual_width(widths[column])
-        if types[column] in (None, "digits", "email") and 0 < width < WIDEST_BOUNDED_TEXT:
+        if types[column] in (None, "digits", "email") and width > 0:
             rules.append(Rule(column, "max_length", (math.floor(width * WIDTH_HEADROOM),)))
     rules += _ranges(raw, {column: found for column, found in types.items() if found in ("amount", "date")})
     rules += _allowed_values(raw, {column: filled[column] for column, found in types.items() if not found})
@@ -118,7 +116,10 @@ def compare_rules(rules: Sequence[Rule], prior: DataFrame, current: DataFrame, s
 
 
 def _shapes_and_widths(raw: DataFrame) -> DataFrame:
-    """Count each column's values by the narrowest type that reads them and by length: a few thousand rows at most."""
+    """Count each column's values by the narrowest type that reads them and by length.
+
+    Lengths are rounded up to three significant digits, which leaves a few thousand rows at most.
+    """
     value = F.col("value")
     reads = {name: read(value).isNotNull() for name, read in READERS.items()}
     numeric = {"zero_led": value.rlike(r"^0[0-9]+\z"), **{name: reads[name] for name in ("integer", "date", "amount")}}
@@ -127,7 +128,9 @@ def _shapes_and_widths(raw: DataFrame) -> DataFrame:
         .when(value.contains("@"), F.when(reads["email"], "email"))
         .when(~value.rlike("[a-zA-Z]{2}"), first_met(numeric))
     )
-    width = F.least(F.coalesce(F.length(F.trim(value)), F.lit(0)), F.lit(WIDEST_BOUNDED_TEXT))
+    length = F.coalesce(F.length(F.trim(value)), F.lit(0))
+    step = F.pow(F.lit(10), F.floor(F.log10(F.greatest(length, F.lit(100)))) - 2)
+    width = (F.ceil(length / step) * step).cast("bigint")
     return column_values(raw).groupBy("column_name", shape, width).count()
 
 
@@ -168,5 +171,5 @@ def _allowed_values(raw: DataFrame, filled: Mapping[str, int]) -> Iterator[Rule]
     for column, value, rows in frequent_values(texts, MIN_ALLOWED_SHARE).collect():
         common[column][value] = rows
     for column, values in common.items():
-        if len(values) <= MAX_ALLOWED_VALUES and values.total() >= filled[column] * (1 - TOLERATED["allowed_values"]):
+        if values.total() >= filled[column] * (1 - TOLERATED["allowed_values"]):
             yield Rule(column, "allowed_values", tuple(sorted(values)))

@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersift.functions.dates import whole_years
+from rostersift.functions.text import folded
 from rostersift.operators.skew import spread_join
 from rostersift.plans.learning.features import case_terms, is_held_out
 from rostersift.workspace import materialize, materialize_measured
 
 PAY_FACTORS = ("job_title", "department", "state", "status")
-LONGEST_SERVICE = 50
+# Every two years of service are a term of the model, and all service beyond so many years is one more.
+LONG_SERVICE = 50
 # A salary more than this factor away from its first estimate is taken for a wrong unit or a typing error.
 OUTLIER_FACTOR = 2
+# A title gets a correction of its own once it has enough examples for their median to outvote a wrong one.
+MIN_TITLE_EXAMPLES = 3
 
 _TEACHES = "salary > 0 AND NOT held_out"
 
@@ -27,10 +31,11 @@ def predict_salaries(employees: DataFrame, as_of: date, model_size: int = 512) -
     """Give every row a ``predicted_salary``, learned from the positive salaries that are not ``held_out``.
 
     Pay is modelled as a product of factors for title, place and service: a ridge regression on its
-    logarithm, fitted once more without the amounts that the first fit shows to be far off.
+    logarithm, fitted once more without the amounts that the first fit shows to be far off. What
+    its ``model_size`` weights cannot tell apart is learned as a table with one correction per title.
     """
     years = whole_years(F.col("hire_date"), as_of)
-    service = F.when(years.between(0, LONGEST_SERVICE), F.floor(years / 2)).alias("service")
+    service = F.when(years >= 0, F.floor(F.least(years, F.lit(LONG_SERVICE + 2)) / 2)).alias("service")
     held_out = F.coalesce(F.col("salary") > 0, F.lit(False)) & is_held_out(F.col("employee_id"))
     rows = employees.select(
         "employee_id", "salary", held_out.alias("held_out"), F.struct(*PAY_FACTORS, service).alias("case")
@@ -80,4 +85,13 @@ def _estimate(examples: DataFrame) -> DataFrame:
     if not plausible.isEmpty():
         estimated = regression.fit(plausible.drop("prediction")).transform(examples)
     bounded = F.least(F.greatest("prediction", F.lit(seen["low"])), F.lit(seen["high"]))
-    return estimated.select("case", F.exp(bounded).alias("predicted_salary"))
+    return _corrected_by_title(estimated).select("case", F.exp(bounded).alias("predicted_salary"))
+
+
+def _corrected_by_title(estimated: DataFrame) -> DataFrame:
+    """Shift each ``prediction`` by the median error for its title, of which there may be any number."""
+    titled = estimated.select("case", folded(F.col("case.job_title")).alias("title"), "label", "prediction")
+    error = F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)
+    corrections = titled.groupBy("title").agg(F.when(F.count("label") >= MIN_TITLE_EXAMPLES, error).alias("correction"))
+    corrected = spread_join(titled, materialize(corrections.dropna()), ["title"], "left")
+    return corrected.withColumn("prediction", F.expr("prediction + coalesce(correction, 0)"))

@@ -10,6 +10,7 @@ import pytest
 
 from rostersift.plans.learning.departments import predict_departments
 from rostersift.plans.learning.matching import propose_pairs, score_pairs
+from rostersift.plans.learning.rules import learn_rules
 from rostersift.plans.learning.salaries import predict_salaries
 from rostersift.plans.schema import AS_OF, RAW_SCHEMA, REVIEW_SCHEMA, STORED_SCHEMA
 from tests.support import frame, raw_record, stored_record
@@ -86,3 +87,43 @@ def test_duplicates_are_told_from_relatives_inside_and_outside_the_queue(spark):
     assert mean((row.match_probability >= 0.5) == (row.review_id % 10 == 1) for row in held_out) == 1
     proposed = propose_pairs(reviews, raw).where("match_probability >= 0.5").select("left_id", "right_id")
     assert sorted(proposed.collect()) == [(number, number + 1) for number in unqueued]
+
+
+def test_a_true_pair_is_found_behind_a_namesake_with_a_smaller_id(spark, any_size):
+    elsewhere = {"address": "9 Quay Street", "city": "Farport", "zip_code": "99999", "job_title": "Pilot"}
+
+    def trio(number):
+        """A namesake with the same birthday, and then one person under two ids."""
+        person, again, _ = household(number + 1)
+        return [person | elsewhere | {"employee_id": str(number), "email": f"Ada{number}@Example.com"}, person, again]
+
+    queued = range(100, 700, 10)
+    reviews = [(n + step, str(n + step), str(n + 2), step == 1) for n in queued for step in (0, 1)]
+    twins = [raw_record(str(number), email="z@example.com") for number in (-1, 0, *range(10, 40))]
+    raw = frame(spark, [row for number in (1, *queued) for row in trio(number)] + twins, RAW_SCHEMA)
+    proposed = propose_pairs(frame(spark, reviews, REVIEW_SCHEMA), raw).collect()
+    called = sorted(row[:2] for row in proposed if row.match_probability >= 0.5)
+    assert called == [(2, 3), *((10, number) for number in range(11, 40))]
+    # Beyond those, each namesake keeps one unlikely partner.
+    assert len(proposed) == len(called) + 1 + len(queued)
+
+
+def test_more_titles_than_weights_and_very_long_service_are_learned(spark):
+    def pay(number):
+        return Decimal(30_000 + number % 40 * 2000)
+
+    titled = [stored_record(n, job_title=f"T{n % 40}", state=str(n // 40), salary=pay(n)) for n in range(480)]
+    for row in predict_salaries(frame(spark, titled, STORED_SCHEMA), AS_OF, model_size=1).collect():
+        assert row.predicted_salary == pytest.approx(float(row.salary), rel=0.03)
+
+    kinds = [(date(1960, 1, 1), 80_000), (None, 50_000)]
+    serving = [stored_record(n, hire_date=kinds[n % 2][0], salary=Decimal(kinds[n % 2][1])) for n in range(40)]
+    for row in predict_salaries(frame(spark, serving, STORED_SCHEMA), AS_OF).collect():
+        assert row.predicted_salary == pytest.approx(float(row.salary), rel=0.03)
+
+
+def test_rules_are_proposed_for_long_texts_and_long_lists(spark):
+    rows = [("x" * 1991 + f"{number:04}", f"site {number % 100}") for number in range(1000)]
+    rules = {(rule.column, rule.kind): rule.values for rule in learn_rules(frame(spark, rows, "note string, site string"))}
+    assert rules["note", "max_length"] == (2500,)
+    assert len(rules["site", "allowed_values"]) == 100
