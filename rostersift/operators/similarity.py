@@ -26,6 +26,7 @@ CANDIDATES_PER_DELETION = 16
 
 # One bit per class of characters, set if the text has an odd number of them. An edit flips at most two.
 _PARITY = "aggregate(split(text, ''), 0L, (bits, letter) -> bits ^ shiftleft(1L, ascii(letter))) AS parity"
+_SUGGESTION = ("suggestion", "suggested_rows", "edits")
 _LONGER_TEXT_FIRST = "(length(left_text), left_text) > (length(right_text), right_text)"
 
 
@@ -53,25 +54,27 @@ def near_texts(
     return likely.select(*within, "left_text", "right_text", edits).where("edits > 0").distinct()
 
 
-def likely_typos(counts: DataFrame, max_edits: int, min_ratio: int, within: Sequence[str] = ()) -> DataFrame:
-    """The texts within ``max_edits`` of one that is ``min_ratio`` times as common, with the commonest such one.
+def commoner_neighbours(counts: DataFrame, max_edits: int, min_ratio: int, within: Sequence[str] = ()) -> DataFrame:
+    """Pair each text with all that are within ``max_edits`` of it and ``min_ratio`` times as common.
 
     ``counts`` holds the ``row_count`` of each ``text``, per combination of the ``within`` columns.
-    The result adds ``suggestion``, ``suggested_rows`` and ``edits``; a tie goes to the smallest text.
+    The result adds ``suggestion``, ``suggested_rows`` and ``edits``.
     """
     counts = materialize(counts.select(*within, "text", "row_count")).dropna()
     pairs = materialize(near_texts(counts, counts.where(F.col("row_count") >= min_ratio), max_edits, within))
     pairs = pairs.withColumnsRenamed({"left_text": "text", "right_text": "suggestion"})
     pairs = spread_join(pairs, counts, [*within, "text"])
     pairs = spread_join(pairs, counts.toDF(*within, "suggestion", "suggested_rows"), [*within, "suggestion"])
+    commoner = pairs.where(F.col("suggested_rows") >= F.col("row_count") * min_ratio)
+    return commoner.select(*counts.columns, *_SUGGESTION)
 
-    suggested_rows = F.col("suggested_rows")
-    return (
-        pairs.where(suggested_rows >= F.col("row_count") * min_ratio)
-        .groupBy(*counts.columns)
-        .agg(F.min(F.struct(-suggested_rows, "suggestion", "suggested_rows", "edits")).alias("best"))
-        .select(*counts.columns, "best.suggestion", "best.suggested_rows", "best.edits")
-    )
+
+def best_suggestions(neighbours: DataFrame, nearest_first: bool = False) -> DataFrame:
+    """Keep one of each text's `commoner_neighbours`: the commonest, or the commonest of the nearest; then the least."""
+    preference = F.struct(*(["edits"] if nearest_first else []), -F.col("suggested_rows"), "suggestion")
+    texts = neighbours.drop(*_SUGGESTION).columns
+    best = neighbours.groupBy(*texts).agg(F.min_by(F.struct(*_SUGGESTION), preference).alias("best"))
+    return best.select(*texts, "best.*")
 
 
 def _candidates(

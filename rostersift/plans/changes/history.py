@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from rostersift.functions.conditions import counts_of
+from rostersift.functions.conditions import any_of, counts_of
 from rostersift.functions.numbers import PAYROLL_TYPE
+from rostersift.functions.text import category
 from rostersift.operators.ordered import max_before, min_after, sum_before, with_running
 from rostersift.operators.skew import HotKeys, find_hot_keys
 from rostersift.plans.changes.upsert import UPDATE_ORDER, latest_per
-from rostersift.plans.cleaning.fields import TERMINATED, select_cleaned
+from rostersift.plans.cleaning.fields import STATUSES, TERMINATED, cleaned, select_cleaned
 from rostersift.plans.schema import CLEAN_SCHEMA
 
 TRACKED_FIELDS = ("department", "job_title", "salary", "manager_id", "status")
@@ -23,7 +24,7 @@ _EMPLOYEE = ("employee_id",)
 _IN_TIME = ("changed_at",)
 
 
-def identified_updates(updates: DataFrame, *fields: str) -> DataFrame:
+def identified_updates(updates: DataFrame, *fields: str | Column) -> DataFrame:
     """The updates with a readable ``employee_id``, with their place in time and the given fields cleaned."""
     return select_cleaned(updates, "employee_id", *UPDATE_ORDER, *fields).where("employee_id IS NOT NULL")
 
@@ -33,9 +34,14 @@ def build_history(updates: DataFrame) -> DataFrame:
 
     Of an employee's updates made at the same moment, only the last counts.
     """
-    changes, hot = _state_changes(updates)
+    identified, moment = identified_updates(updates, *TRACKED_FIELDS), [*_EMPLOYEE, *_IN_TIME]
+    hot = find_hot_keys(identified, _EMPLOYEE)
+    states = latest_per(identified, moment).select(*moment, F.struct(*TRACKED_FIELDS).alias("state"))
+    compared = with_running(states, _EMPLOYEE, _IN_TIME, hot, previous=max_before(F.struct(*_IN_TIME, "state")))
+    changes = compared.where("state IS DISTINCT FROM previous.state").drop("previous")
+
     earlier, valid_to = sum_before(F.lit(1)), min_after(F.col("changed_at"))
-    versions = with_running(changes.drop("was"), _EMPLOYEE, _IN_TIME, hot, earlier=earlier, valid_to=valid_to)
+    versions = with_running(changes, _EMPLOYEE, _IN_TIME, hot, earlier=earlier, valid_to=valid_to)
     version = F.expr("CAST(coalesce(earlier, 0) + 1 AS int) AS version")
     return versions.select("employee_id", version, "state.*", F.col("changed_at").alias("valid_from"), "valid_to")
 
@@ -43,12 +49,13 @@ def build_history(updates: DataFrame) -> DataFrame:
 def count_movements(updates: DataFrame) -> DataFrame:
     """Per month and department: who first appeared, moved in or out, left or came back, and whose pay changed.
 
-    These are the steps between the versions of `build_history`. A transfer counts in both
-    departments, and everything else in the one that the employee is in afterwards.
+    A value that an update leaves out or garbles is no event: the last usable one stays in force, and only
+    changes between known values count. A transfer counts in both departments, and everything else in the
+    one that the employee is in afterwards.
     """
-    changes, _ = _state_changes(updates)
+    changes = _known_states(updates)
     state, was, leaves = F.col("state"), F.col("was"), F.col("leaves")
-    moved = was.isNotNull() & ~state["department"].eqNullSafe(was["department"])
+    moved = F.coalesce(state["department"] != was["department"], F.lit(False))
     is_gone, was_gone = state["status"] == TERMINATED, was["status"] == TERMINATED
     movements = {
         "first_seen": was.isNull(),
@@ -62,17 +69,25 @@ def count_movements(updates: DataFrame) -> DataFrame:
     sides = changes.withColumn("leaves", F.explode(F.array_distinct(F.array(F.lit(False), moved))))
     month = F.trunc(F.to_date("changed_at"), "month").alias("month")
     department = F.when(leaves, was["department"]).otherwise(state["department"]).alias("department")
-    return sides.groupBy(month, department).agg(*counts_of(movements))
+    return sides.where(any_of(movements.values())).groupBy(month, department).agg(*counts_of(movements))
 
 
-def _state_changes(updates: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """Each moment at which an employee's tracked ``state`` differs from what it ``was``, and the hot employees."""
-    identified = identified_updates(updates, *TRACKED_FIELDS)
-    hot = find_hot_keys(identified, _EMPLOYEE)
-    moment = [*_EMPLOYEE, *_IN_TIME]
-    states = latest_per(identified, moment).select(*moment, F.struct(*TRACKED_FIELDS).alias("state"))
-    compared = with_running(states, _EMPLOYEE, _IN_TIME, hot, previous=max_before(F.struct(*_IN_TIME, "state")))
-    return compared.selectExpr(*states.columns, "previous.state AS was").where("state IS DISTINCT FROM was"), hot
+def _known_states(updates: DataFrame) -> DataFrame:
+    """For each moment of an employee's updates, the ``state`` of last usable values, and what it ``was`` before."""
+    usable = {
+        "department": F.nullif(cleaned("department"), F.lit("")),
+        "salary": F.when(cleaned("salary") > 0, cleaned("salary")),
+        "status": category(F.col("status"), STATUSES, trim=True),
+    }
+    values = identified_updates(updates, *(value.alias(name) for name, value in usable.items()))
+    earlier = {f"last_{name}": max_before(F.when(F.isnotnull(name), F.struct(*_IN_TIME, name))) for name in usable}
+    moments, hot = latest_per(values, [*_EMPLOYEE, *_IN_TIME]), find_hot_keys(values, _EMPLOYEE)
+    carried = with_running(moments, _EMPLOYEE, _IN_TIME, hot, seen=sum_before(F.lit(1)), **earlier)
+
+    last = {name: F.col(f"last_{name}")[name] for name in usable}
+    was = F.when(F.isnotnull("seen"), F.struct(*(value.alias(name) for name, value in last.items())))
+    state = F.struct(*(F.coalesce(name, value).alias(name) for name, value in last.items()))
+    return carried.select(*_IN_TIME, state.alias("state"), was.alias("was"))
 
 
 def assemble_golden_records(updates: DataFrame, as_of: date) -> DataFrame:

@@ -20,5 +20,6 @@ WITH spellings AS (
 )
 SELECT column_name, spelling, row_count, suggestion, suggested_rows, CAST(distance AS INTEGER) AS edits
 FROM pairs
-WHERE distance <= 2
-QUALIFY row_number() OVER (PARTITION BY column_name, spelling ORDER BY suggested_rows DESC, suggestion) = 1
+WHERE distance <= 2 AND 2 * distance < length(spelling)
+    AND NOT (column_name = 'status' AND spelling IN ('active', 'inactive', 'terminated'))
+QUALIFY row_number() OVER (PARTITION BY column_name, spelling ORDER BY distance, suggested_rows DESC, suggestion) = 1

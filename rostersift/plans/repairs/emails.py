@@ -10,9 +10,6 @@ from rostersift.operators.skew import spread_join
 from rostersift.plans.cleaning.fields import cleaned
 from rostersift.workspace import materialize
 
-# No domain name can be longer.
-LONGEST_DOMAIN = 253
-
 
 def suggest_emails(raw: DataFrame, min_domain_rows: int = 20, min_pct: int = 90) -> DataFrame:
     """Each distinct malformed ``raw_email`` that can be mended, with its ``repaired_email`` and the ``repair``.
@@ -54,10 +51,14 @@ def _remnants(domains: DataFrame) -> DataFrame:
 
 
 def _completed(malformed: DataFrame, remnants: DataFrame, min_pct: int) -> DataFrame:
-    """Look every ending of an address up among the remnants, so that it never meets a domain that does not fit."""
+    """Look an address's endings up among the remnants, so that it never meets a domain that does not fit.
+
+    Only endings as long as some remnant are tried, and there are few such lengths however many remnants.
+    """
     address, size = F.col("repaired_email"), F.col("size")
-    sizes = F.sequence(F.lit(0), F.least(F.length(address), F.lit(LONGEST_DOMAIN)))
-    endings = malformed.withColumn("size", F.explode(sizes)).withColumn("remnant", F.right(address, size))
+    sizes = F.lit(remnants.agg(F.collect_set(F.length("remnant"))).first()[0]).cast("array<int>")
+    fitting = malformed.withColumn("size", F.explode(sizes)).where(size <= F.length(address))
+    endings = fitting.withColumn("remnant", F.right(address, size))
 
     mailbox = F.left(address, F.length(address) - size)
     whole = F.concat(mailbox, F.lit("@"), "commonest.domain")

@@ -10,6 +10,7 @@ from rostersift.plans.repairs import values
 from rostersift.plans.repairs.emails import suggest_emails
 from rostersift.plans.repairs.records import repair_records
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, STORED
+from rostersift.workspace import frees_steps
 
 
 def recover_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,31 +18,37 @@ def recover_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.rescue_dates(CURRENT_EXTRACT.read(spark, data_dir).select("hire_date", "birth_date"))
 
 
+@frees_steps
 def email_domain_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find well-formed email domains that look like misspellings of a much more common one."""
     return values.suggest_domains(CURRENT_EXTRACT.read(spark, data_dir))
 
 
+@frees_steps
 def category_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find departments and statuses that look like misspellings of a much more common one."""
     return values.suggest_categories(CURRENT_EXTRACT.read(spark, data_dir).select("department", "status"))
 
 
+@frees_steps
 def zip_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find states that disagree with most records of the same postal code."""
     return values.suggest_states(CURRENT_EXTRACT.read(spark, data_dir))
 
 
+@frees_steps
 def salary_unit_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest yearly pay for stored salaries that were entered per hour, per month, in cents and the like."""
     return values.suggest_salaries(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def repair_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend malformed emails, completing them with the domains that the valid ones use."""
     return suggest_emails(CURRENT_EXTRACT.read(spark, data_dir))
 
 
+@frees_steps
 def repair_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Correct the ids, emails and hire dates of rejected records, and return those that would then be loaded."""
+    """Correct the ids, emails and hire dates of rejected records, and mark those that clash with another record."""
     return repair_records(CURRENT_EXTRACT.read(spark, data_dir), as_of)

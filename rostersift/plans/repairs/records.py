@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.functions.conditions import labels_met
+from rostersift.functions.conditions import first_met, labels_met
 from rostersift.functions.dates import day_readings, only_day, sorts_after
 from rostersift.functions.numbers import to_integer
 from rostersift.operators.rows import dedupe_by_key
-from rostersift.operators.skew import spread_join
-from rostersift.plans.cleaning.fields import cleaned, rejection_reason
+from rostersift.operators.skew import prefilter, spread_join
+from rostersift.plans.cleaning.fields import cleaned, rejection_reason, select_cleaned
 from rostersift.plans.repairs.emails import suggest_emails
-from rostersift.plans.schema import RAW_FIELDS
+from rostersift.plans.schema import RAW_FIELDS, TARGET_RULES
 from rostersift.workspace import materialize
 
 # A staff number as badges show it, E-17, or as spreadsheets save it, 17.0.
@@ -26,13 +26,17 @@ def repair_records(raw: DataFrame, as_of: date) -> DataFrame:
 
     They come back as raw records with those fields replaced, the ``reason`` why they were rejected,
     and the comma-separated ``repaired_fields``. Duplicates of an id are never brought back.
+
+    ``clash`` names the unique column, if any, whose value a clean or another repaired record also has.
+    A checked load would reject both, so only records without a clash are ready to be sent again.
     """
     fault = rejection_reason(sorts_after(F.col("hire_date"), as_of))
     survivors = dedupe_by_key(raw.select(*RAW_FIELDS), ["employee_id"])
-    rejected = materialize(survivors.withColumn("reason", fault).where("reason IS NOT NULL"))
+    judged = materialize(survivors.withColumn("reason", fault))
+    rejected = judged.where("reason IS NOT NULL")
 
     emails = materialize(suggest_emails(raw).selectExpr("raw_email AS email", "repaired_email"))
-    offered = spread_join(rejected, emails, ["email"], "left").join(_unclaimed_ids(raw), "employee_id", "left")
+    offered = spread_join(rejected, emails, ["email"], "left").join(_unclaimed_ids(judged), "employee_id", "left")
     hire_date = only_day(day_readings(F.col("hire_date"))).cast("string")
     repairs = {
         "employee_id": F.col("repaired_id"),
@@ -43,7 +47,18 @@ def repair_records(raw: DataFrame, as_of: date) -> DataFrame:
     values = {name: F.coalesce(repair, name) for name, repair in repairs.items()}
     repaired = offered.withColumns({**values, "repaired_fields": made}).select(*RAW_FIELDS, "reason", "repaired_fields")
     # Stored first, or Spark would copy every repair into each of the tests that follow.
-    return materialize(repaired).where(fault.isNull())
+    return _with_clashes(materialize(repaired).where(fault.isNull()), judged.where("reason IS NULL"))
+
+
+def _with_clashes(repaired: DataFrame, clean: DataFrame) -> DataFrame:
+    marked, keys = repaired, list(TARGET_RULES.unique)
+    for key in keys:
+        claims = select_cleaned(repaired, key)
+        holders = claims.union(prefilter(select_cleaned(clean, key), claims, [key])).groupBy(key).count()
+        contested = materialize(holders.where("count > 1").toDF("claim", f"{key}_holders"))
+        marked = spread_join(marked.withColumn("claim", cleaned(key)), contested, ["claim"], "left")
+    clash = first_met({key: F.isnotnull(f"{key}_holders") for key in keys})
+    return marked.select(*repaired.columns, clash.alias("clash"))
 
 
 def _unclaimed_ids(raw: DataFrame) -> DataFrame:

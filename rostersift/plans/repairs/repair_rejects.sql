@@ -31,5 +31,14 @@ WITH numbered AS (
         ) AS repaired_fields
     FROM offered
     WHERE reason IS NOT NULL
+), repaired AS {{valid_records}},
+claims AS (
+    SELECT employee_id, email FROM repaired UNION ALL SELECT employee_id, email FROM {{clean_employees}}
 )
-SELECT raw.* FROM {{valid_records}}
+SELECT
+    raw.*,
+    CASE
+        WHEN employee_id IN (SELECT employee_id FROM claims GROUP BY ALL HAVING count(*) > 1) THEN 'employee_id'
+        WHEN email IN (SELECT email FROM claims GROUP BY ALL HAVING count(*) > 1) THEN 'email'
+    END AS clash
+FROM repaired

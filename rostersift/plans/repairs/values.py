@@ -12,9 +12,9 @@ from rostersift.functions.dates import day_readings, only_day, to_day
 from rostersift.functions.numbers import MONEY_TYPE
 from rostersift.functions.text import email_domain, folded
 from rostersift.operators.profile import column_values
-from rostersift.operators.similarity import likely_typos
+from rostersift.operators.similarity import best_suggestions, commoner_neighbours
 from rostersift.operators.skew import spread_join
-from rostersift.plans.cleaning.fields import cleaned
+from rostersift.plans.cleaning.fields import STATUSES, cleaned
 from rostersift.plans.workforce.statistics import outlier_side, pay_outliers
 from rostersift.workspace import materialize
 
@@ -49,7 +49,7 @@ def rescue_dates(dates: DataFrame) -> DataFrame:
 def suggest_domains(raw: DataFrame, max_edits: int = 2, min_ratio: int = 20) -> DataFrame:
     """For each valid email domain within ``max_edits`` of one ``min_ratio`` times as common, the commonest such one."""
     counts = raw.groupBy(email_domain(cleaned("email")).alias("text")).agg(F.count("*").alias("row_count"))
-    typos = likely_typos(counts, max_edits, min_ratio)
+    typos = best_suggestions(commoner_neighbours(counts, max_edits, min_ratio))
     return typos.withColumnsRenamed({"text": "email_domain", "suggestion": "suggested_domain"})
 
 
@@ -57,10 +57,15 @@ def suggest_categories(categories: DataFrame, max_edits: int = 2, min_ratio: int
     """Per text column, each ``spelling`` that looks like a typing error for a much more common one.
 
     Case and padding are ignored. This finds what case rules cannot: ``in-active`` would be loaded as Active.
+    The edits must leave more than half of the spelling, a known status is never an error, and the nearest
+    suggestion wins.
     """
     spellings = column_values(categories).groupBy("column_name", folded(F.col("value")).alias("text"))
-    typos = likely_typos(spellings.agg(F.count("*").alias("row_count")), max_edits, min_ratio, within=["column_name"])
-    return typos.withColumnRenamed("text", "spelling")
+    counts = spellings.agg(F.count("*").alias("row_count"))
+    neighbours = commoner_neighbours(counts, max_edits, min_ratio, within=["column_name"])
+    is_known = (F.col("column_name") == "status") & F.col("text").isin(*map(str.lower, STATUSES))
+    plausible = neighbours.where(~is_known & (2 * F.col("edits") < F.length("text")))
+    return best_suggestions(plausible, nearest_first=True).withColumnRenamed("text", "spelling")
 
 
 def suggest_states(raw: DataFrame) -> DataFrame:

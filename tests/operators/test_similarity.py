@@ -6,7 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
-from rostersift.operators.similarity import likely_typos, near_texts
+from rostersift.operators.similarity import best_suggestions, commoner_neighbours, near_texts
 from tests.support import bag, frame
 
 SCHEMA = "block int, text string"
@@ -54,5 +54,6 @@ def test_pairs_between_two_tables(spark, cost, max_edits):
 
 def test_a_typo_goes_to_the_commonest_near_text_then_the_smallest(spark):
     counts = [("sales", 40), ("salts", 40), ("sale", 20), ("sal", 1), ("sages", 3), ("finance", 1), (None, 1)]
-    found = likely_typos(frame(spark, counts, "text string, row_count bigint"), max_edits=2, min_ratio=20)
+    counted = frame(spark, counts, "text string, row_count bigint")
+    found = best_suggestions(commoner_neighbours(counted, max_edits=2, min_ratio=20))
     assert found.collect() == [("sal", 1, "sales", 40, 2)]

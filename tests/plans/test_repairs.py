@@ -40,6 +40,7 @@ def test_repaired_records_load_and_take_nobody_elses_id(spark):
         raw_record("7", email="seven@example.com", hire_date="25.12.2019"),
     ]
     repaired = repair_records(frame(spark, records, RAW_SCHEMA), AS_OF)
+    assert repaired.where("clash IS NOT NULL").isEmpty()
     assert sorted(repaired.select("employee_id", "email", "hire_date", "reason", "repaired_fields").collect()) == [
         ("6", "six@example.com", "2020-01-01", "bad_employee_id", "employee_id,email"),
         ("7", "seven@example.com", "2019-12-25", "future_hire_date", "hire_date"),
@@ -63,3 +64,30 @@ def test_an_outlier_gets_the_unit_that_makes_it_ordinary(spark):
         (5000, "monthly", 60_000),
         (6_000_000, "cents", 60_000),
     ]
+
+
+def test_a_repair_that_would_evict_another_record_is_marked(spark, any_size):
+    records = [
+        raw_record("1"),
+        raw_record("01", email="other@@example.com"),
+        raw_record("2", email="ADA1@@example.com"),
+        raw_record("E-3", email="desk@example.com"),
+        raw_record("E-4", email="desk@example.com"),
+        raw_record("E-5"),
+    ]
+    clashes = repair_records(frame(spark, records, RAW_SCHEMA), AS_OF).select("employee_id", "clash")
+    assert dict(clashes.collect()) == {"01": "employee_id", "2": "email", "3": "email", "4": "email", "5": None}
+
+
+def test_short_and_known_categories_are_no_typos_and_the_nearest_value_wins(spark):
+    common = [("IT", "Active")] * 60 + [("HR", None), ("Stores", None)] * 20 + [("Sports", None)] * 40
+    rare = [("QA", "Inactive"), ("PR", None), ("Spores", None), ("Storts", None), ("Stors", None)]
+    found = suggest_categories(frame(spark, common + rare, "department string, status string"))
+    suggestions = {row.spelling: row.suggestion for row in found.collect()}
+    assert suggestions == {"spores": "sports", "storts": "sports", "stors": "stores"}
+
+
+def test_a_domain_of_any_length_completes_an_address(spark):
+    domain = "x" * 400 + ".com"
+    emails = frame(spark, zip([f"someone@{domain}"] * 20 + [f"ada{domain}"]), "email string")
+    assert [row.repaired_email for row in suggest_emails(emails).collect()] == [f"ada@{domain}"]
