@@ -1,7 +1,8 @@
 """Clean, load and audit employee records.
 
 A table is in a database if --jdbc-url or spark.rostersift.jdbc.url names one, and otherwise in the
---warehouse folder. The exit status is 0 on success and 1 if a table is missing or a load is refused.
+--warehouse folder; a command that can only write a folder refuses to run if a database is named. The exit
+status is 0 on success and 1 if a table is missing or a load is refused.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.errors import AnalysisException
 
 from rostersift import commands
 from rostersift.catalog import QUERIES
+from rostersift.plans.changes.upsert import UnmergeableTableError
 from rostersift.plans.cleaning.jobs import LoadMismatchError
 from rostersift.plans.schema import TARGET_TABLE
 from rostersift.session import build_session
@@ -26,6 +28,17 @@ from rostersift.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
+# Errors whose message tells the user all there is to know.
+EXPLAINED_ERRORS = (
+    commands.CommandError,
+    DatabaseError,
+    LoadMismatchError,
+    UnmergeableTableError,
+    FileExistsError,
+    FileNotFoundError,
+    AnalysisException,
+)
+
 
 def build_parser() -> ArgumentParser:
     """Return the parser of all commands."""
@@ -53,22 +66,27 @@ def build_parser() -> ArgumentParser:
     every = _option("--every", "keep running at this interval, such as '1 minute'; otherwise stop when caught up")
     by = _option("--by", "the text columns to make folders for", nargs="+")
     keep = _option("--keep", "how many versions stay readable (default: %(default)s)", type=int, default=2)
+    secret = _option("--secret-file", "a file with the key for the pseudonyms", type=_text_of, required=True)
     database = (
         _option("--jdbc-url", "the database"),
         _option("--jdbc-properties", "a file of NAME=VALUE lines, such as the password", type=_properties, default={}),
+        _option("--jdbc-connections", "how many tasks use the database at once", type=int),
     )
 
     add(commands.load, inbox, table, *database, optional_warehouse, as_of)
     add(commands.load_checked, inbox, table, *database, warehouse, as_of)
+    add(commands.load_audited, inbox, table, *database, as_of, rows)
     add(commands.load_new, inbox, table, warehouse, as_of)
     add(commands.publish, inbox, table, warehouse, as_of, tolerance)
     add(commands.merge, updates, table, *database, warehouse, as_of)
     add(commands.watch, inbox, warehouse, as_of, every)
     add(commands.check_files, inbox, warehouse, rows)
+    add(commands.repair_files, inbox, destination, warehouse)
     add(commands.repair, inbox, destination, as_of)
     add(commands.audit, table, *database, optional_warehouse, as_of, rows)
     add(commands.check_table, table, *database, optional_warehouse, rows)
     add(commands.export, destination, table, *database, optional_warehouse, by)
+    add(commands.deidentify, destination, table, *database, optional_warehouse, secret)
     add(commands.superseded, table, warehouse, keep)
     add(commands.query, name, data_dir, *database, optional_warehouse, as_of, rows)
     return parser
@@ -88,7 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_results():
             options.run(spark, options)
-    except (commands.CommandError, DatabaseError, LoadMismatchError, FileNotFoundError, AnalysisException) as error:
+    except EXPLAINED_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -101,12 +119,15 @@ def _option(name: str, meaning: str, **settings: Any) -> ArgumentParser:
     return holder
 
 
-def _properties(path: str) -> dict[str, str]:
+def _text_of(path: str) -> str:
     try:
-        lines = Path(path).read_text(encoding="utf-8").splitlines()
+        return Path(path).read_text(encoding="utf-8").strip()
     except OSError as error:
         raise ArgumentTypeError(str(error)) from error
-    return _pairs(line for line in lines if line.strip() and not line.startswith("#"))
+
+
+def _properties(path: str) -> dict[str, str]:
+    return _pairs(line for line in _text_of(path).splitlines() if line.strip() and not line.startswith("#"))
 
 
 def _pairs(lines: Iterable[str]) -> dict[str, str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import Namespace
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,16 @@ from rostersift.plans.changes.upsert import run_upsert
 from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.loading import file_checks
 from rostersift.plans.loading.csv_loads import load_all_files, load_new_files
-from rostersift.plans.loading.guarded_loads import describe_load, load_within_rules, publish_if_sound
+from rostersift.plans.loading.file_repairs import repair_deliveries
+from rostersift.plans.loading.guarded_loads import describe_load, load_and_audit, load_within_rules, publish_if_sound
 from rostersift.plans.repairs.records import repair_records
 from rostersift.plans.schema import RAW_SCHEMA, UPDATE_SCHEMA
-from rostersift.plans.targets import employee_table
+from rostersift.plans.targets import database_table, employee_table
+from rostersift.plans.workforce.deidentify import publish_deidentified
 from rostersift.sources.deliveries import read_deliveries, read_lines, watch_deliveries
-from rostersift.sources.exports import CsvExport, SlicedExport
+from rostersift.sources.exports import CsvExport, Export, SlicedExport
 from rostersift.sources.files import literal_path
-from rostersift.sources.jdbc import Database, configured_database
+from rostersift.sources.jdbc import Database, DatabaseTable, configured_database
 from rostersift.sources.tables import Table, Warehouse
 from rostersift.streaming.ingest import start_csv_ingest
 
@@ -48,17 +51,24 @@ def load_checked(spark: SparkSession, options: Namespace) -> None:
     log.info("loaded %d rows and set %d aside in %s", target.count(), rejects.count(), rejects.location())
 
 
+def load_audited(spark: SparkSession, options: Namespace) -> None:
+    """Replace a database table with the clean rows and another with the rejected ones, and audit both."""
+    target = _database_table(spark, options)
+    rejected = DatabaseTable(spark, target.database, f"{options.table.removesuffix('_clean')}_rejected")
+    figures = load_and_audit(_records(spark, options), target, rejected, options.as_of)
+    figures.orderBy("report", "item").show(options.rows, truncate=False)
+
+
 def load_new(spark: SparkSession, options: Namespace) -> None:
     """Merge the CSV files that no earlier run has loaded into a table of the warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
-    target, ledger = warehouse.table(options.table), warehouse.table(f"{options.table}_files")
-    while load_new_files(spark, options.inbox, target, ledger, options.as_of):
-        log.info("%d files are loaded so far", ledger.count())
+    warehouse = _only_warehouse(spark, options)
+    target = warehouse.table(options.table, bucket_by=["employee_id"])
+    load_new_files(spark, options.inbox, target, warehouse.table(f"{options.table}_files"), options.as_of)
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Clean the inbox, and replace a table of the warehouse only if the result passes the release checks."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _only_warehouse(spark, options)
     checks = warehouse.table(f"{options.table}_checks")
     clean = clean_extract(_records(spark, options), options.as_of)
     published = publish_if_sound(clean, warehouse.table(options.table), checks, options.as_of, options.max_failure_pct)
@@ -91,10 +101,21 @@ def check_files(spark: SparkSession, options: Namespace) -> None:
     log.info("%d faulty lines are in %s", quarantine.count(), quarantine.location())
 
 
+def repair_files(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the inbox's records in the standard layout, save damaged lines, and print where the new files are."""
+    files = CsvExport(spark, options.destination)
+    quarantine = Warehouse(spark, options.warehouse).table("damaged_lines")
+    outcomes = repair_deliveries(read_lines(spark, options.inbox), files, quarantine).groupBy("outcome").count()
+    log.info("records by outcome: %s", dict(outcomes.collect()))
+    print(files.location())
+
+
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Write the inbox's rejected records that can be corrected as CSV files, ready to be delivered again."""
+    repaired = repair_records(_records(spark, options), options.as_of)
     corrections = CsvExport(spark, options.destination)
-    corrections.replace(repair_records(_records(spark, options), options.as_of))
+    corrections.replace(repaired.where("clash IS NULL").drop("clash"))
+    log.info("%d records are withheld, as another has their id or email", repaired.where("clash IS NOT NULL").count())
     print(corrections.location())
 
 
@@ -107,9 +128,7 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 
 def check_table(spark: SparkSession, options: Namespace) -> None:
     """Confirm that a database table can be read, and print its columns and row count."""
-    if not _database(spark, options):
-        raise CommandError("Name the database with --jdbc-url.")
-    describe_load(_table(spark, options)).drop("rows_written").show(options.rows, truncate=False)
+    describe_load(_database_table(spark, options)).drop("rows_written").show(options.rows, truncate=False)
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
@@ -120,6 +139,16 @@ def export(spark: SparkSession, options: Namespace) -> None:
     print(files.location())
 
 
+def deidentify(spark: SparkSession, options: Namespace) -> None:
+    """Export a table for analysts, with pseudonyms and at least five employees in every group, and print where."""
+    if not options.secret_file:
+        raise CommandError("The secret file is empty.")
+    files, report = Export(spark, options.destination), Warehouse(spark, options.warehouse).table("release_report")
+    publish_deidentified(_table(spark, options).read(), files, report, options.secret_file)
+    log.info("rows by outcome and level: %s", [tuple(row) for row in report.read().collect()])
+    print(files.location())
+
+
 def superseded(spark: SparkSession, options: Namespace) -> None:
     """Print the folders that a table of the warehouse no longer needs. Nothing is removed."""
     for folder in Warehouse(spark, options.warehouse).table(options.table).superseded_folders(options.keep):
@@ -131,6 +160,10 @@ def query(spark: SparkSession, options: Namespace) -> None:
     function = QUERIES[options.name]
     given = {"as_of": options.as_of, "output": options.warehouse, "database": _database(spark, options)}
     accepted = inspect.signature(function).parameters
+    if given["database"] and "database" not in accepted:
+        if options.jdbc_url:
+            raise CommandError(f"The query {options.name} cannot use a database.")
+        log.warning("the query %s does not use the session's database", options.name)
     result = function(spark, options.data_dir, **{name: given[name] for name in given if name in accepted})
     if options.warehouse:
         table = Warehouse(spark, options.warehouse).table(f"results/{options.name}")
@@ -150,5 +183,22 @@ def _table(spark: SparkSession, options: Namespace, keep_definition: bool = Fals
     return employee_table(Warehouse(spark, options.warehouse), options.table, database, keep_definition)
 
 
+def _database_table(spark: SparkSession, options: Namespace) -> DatabaseTable:
+    if not (database := _database(spark, options)):
+        raise CommandError("Name the database with --jdbc-url.")
+    return database_table(spark, options.table, database)
+
+
+def _only_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    if configured_database(spark):
+        raise CommandError(f"{options.command} writes only to the warehouse, but the session names a database.")
+    return Warehouse(spark, options.warehouse)
+
+
 def _database(spark: SparkSession, options: Namespace) -> Database | None:
-    return Database(options.jdbc_url, options.jdbc_properties) if options.jdbc_url else configured_database(spark)
+    """The database of the command line or else of the session, with the command line's other options."""
+    database = Database(options.jdbc_url) if options.jdbc_url else configured_database(spark)
+    if database is None:
+        return None
+    properties = {**database.properties, **options.jdbc_properties}
+    return replace(database, properties=properties, connections=options.jdbc_connections or database.connections)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rostersift.operators.ordered import max_before, with_running
 from rostersift.operators.skew import fits_broadcast, spread_join
-from rostersift.workspace import materialize, materialize_measured
+from rostersift.workspace import frees_steps, materialize, materialize_measured, release
 
 
 def _jumps_per_pass(known: DataFrame) -> int:
@@ -34,6 +34,7 @@ def _pointed_at(rows: DataFrame) -> DataFrame:
     return rows.join(rows.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
 
 
+@frees_steps
 def line_ends(links: DataFrame) -> DataFrame:
     """For every node, the ``last`` node of its line, the ``depth`` up to it, and that node's ``last_parent``.
 
@@ -75,6 +76,7 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+@frees_steps
 def loop_members(links: DataFrame) -> DataFrame:
     """The nodes that are their own ancestor, with the ``loop``'s smallest node and the ``steps`` up to it.
 
@@ -96,11 +98,13 @@ def loop_members(links: DataFrame) -> DataFrame:
             )
         improved = F.count_if(F.col("steps") >= span)
         candidates, counts = materialize_measured(jumped, nodes=F.count("*"), improved=improved)
+        release(jumped)
         if not counts["nodes"] or (counts["nodes"] == remaining and not counts["improved"]):
             return candidates.drop("parent")
         remaining, span = counts["nodes"], span * (jumps + 1)
 
 
+@frees_steps
 def descendant_totals(links: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
     """For every node with others below it: ``children``, ``descendants``, ``levels`` and their sum of each amount.
 

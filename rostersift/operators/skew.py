@@ -100,7 +100,7 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tupl
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
         return {"_word": F.pmod(hashed, F.lit(BROADCAST_NUMBER_PAIRS)), "_bit": bit}
 
-    same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in on]
+    same_types = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in on]
     bitmap = wanted.withColumns(place(same_types)).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
     looked_up = rows.withColumns(place(on)).join(F.broadcast(bitmap), "_word", "left")
     is_set = F.expr("coalesce(_bits & _bit, 0) <> 0")
@@ -163,6 +163,6 @@ def _salted_join(
         return left.join(right, list(on), how)
     parts = F.coalesce(PARTS, F.lit(1))
     salted = hot.tag(left, on).withColumn(_SALT, F.pmod(spread, parts).cast("int"))
-    same_types = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in on})
+    same_types = right.withColumns({key: F.col(key).cast(left.schema.toNullable()[key].dataType) for key in on})
     copied = hot.tag(same_types, on).withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copied, [*on, _SALT], how).drop(_SALT, PARTS)

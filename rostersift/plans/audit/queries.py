@@ -14,6 +14,7 @@ from rostersift.plans.audit.plausibility import implausible_records, sample_depa
 from rostersift.plans.cleaning.extract import clean_extract, leading_fields
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, STORED, TARGET_RULES
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps
 
 
 def audit_employees(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
@@ -93,6 +94,7 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_percentiles(STORED.read(spark, data_dir).select(*measures), [1, 5, 25, 50, 75, 95, 99])
 
 
+@frees_steps
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable 1% of every department, and at least five rows, for checking by hand."""
     return sample_departments(STORED.read(spark, data_dir), seed)

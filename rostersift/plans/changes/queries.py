@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +13,36 @@ from rostersift.plans.changes.history import assemble_golden_records, build_hist
 from rostersift.plans.changes.upsert import run_upsert, stale_values, with_fresh_columns
 from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, PRIOR_EXTRACT, STORED, TARGET_TABLE, UPDATES, start_of
-from rostersift.plans.targets import employee_table, start_from
-from rostersift.sources.jdbc import Database
+from rostersift.plans.targets import database_table, merged_table, start_from
+from rostersift.sources.jdbc import Database, configured_database, in_process_database
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps
 
 
+@frees_steps
 def upsert_employees(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Merge each employee's latest valid update into a copy of the stored table, and return the whole table."""
     warehouse = Warehouse(spark, output)
-    target = start_from(employee_table(warehouse, "employees", database), STORED.read(spark, data_dir))
+    target = start_from(merged_table(warehouse, "employees", database), STORED.read(spark, data_dir))
     run_upsert(UPDATES.read(spark, data_dir), target, warehouse.table("invalid_updates"), as_of, start_of(as_of))
     return target.read()
 
 
+@frees_steps
+def jdbc_upsert(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Merge the updates into a database table in one transaction, filling it first if it is new, and read it back."""
+    # A stand-in database is new each time, or it would still hold the table of another dataset.
+    database = database or configured_database(spark) or in_process_database(spark, uuid.uuid4().hex)
+    target = start_from(database_table(spark, "employees", database), STORED.read(spark, data_dir))
+    quarantine = Warehouse(spark, output).table("invalid_updates")
+    run_upsert(UPDATES.read(spark, data_dir), target, quarantine, as_of, start_of(as_of))
+    return target.read()
+
+
 def refresh_derived_columns(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:
@@ -36,6 +52,7 @@ def refresh_derived_columns(
     return stale_values(stored, as_of)
 
 
+@frees_steps
 def extract_diff(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Find who was added, removed or changed since the prior extract, and apply only that to its table."""
     target = Warehouse(spark, output).table(TARGET_TABLE)
@@ -49,6 +66,7 @@ def extract_drift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return measure_drift(prior, current)
 
 
+@frees_steps
 def employee_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each employee's versions of department, title, pay, manager and status, with their validity periods."""
     history = Warehouse(spark, output).table("employee_history")
@@ -56,6 +74,7 @@ def employee_history(spark: SparkSession, data_dir: str, output: str | None = No
     return history.read()
 
 
+@frees_steps
 def workforce_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each department's transfers, terminations, rehires and pay changes per month."""
     return count_movements(UPDATES.read(spark, data_dir))
@@ -71,6 +90,7 @@ def month_end_headcount(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return headcount_by_month(UPDATES.read(spark, data_dir), as_of.year - 1)
 
 
+@frees_steps
 def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late, how often and how far out of order each source system delivers."""
     return measure_lateness(UPDATES.read(spark, data_dir))

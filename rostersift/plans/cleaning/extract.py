@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from rostersift.functions.conditions import as_rows
 from rostersift.functions.dates import sorts_after
 from rostersift.functions.text import is_email
-from rostersift.operators.profile import missing_values
 from rostersift.operators.rows import dedupe_by_key, drop_future_dates, mark_duplicates, require_fields
 from rostersift.plans.cleaning.fields import REQUIRED_FIELDS, clean_fields, rejection_reason
 from rostersift.plans.schema import RAW_FIELDS
@@ -91,12 +90,6 @@ def count_invalid_emails(raw: DataFrame, as_of: date) -> DataFrame:
     return counts.select(F.col("hired_rows").alias("rows_checked"), "invalid_emails")
 
 
-def missing_before_and_after(raw: DataFrame, as_of: date) -> DataFrame:
-    """Missing values per column at the stages ``raw`` and ``cleaned``."""
-    before = missing_values(raw).select(F.lit("raw").alias("stage"), "*")
-    return before.unionByName(missing_values(clean_extract(raw, as_of)).withColumn("stage", F.lit("cleaned")))
-
-
 def with_rejection_reason(raw: DataFrame, as_of: date) -> DataFrame:
     """Every raw row, unchanged, with the ``reason`` why `clean_extract` drops it, or null if it does not."""
     own_fault = rejection_reason(sorts_after(F.col("hire_date"), as_of))

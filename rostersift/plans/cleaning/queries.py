@@ -8,27 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.operators import rows
-from rostersift.plans.cleaning.extract import count_invalid_emails, filter_funnel, missing_before_and_after
+from rostersift.plans.cleaning.extract import count_invalid_emails, filter_funnel
 from rostersift.plans.cleaning.fields import REQUIRED_FIELDS, clean_fields, derived_columns, select_cleaned
-from rostersift.plans.cleaning.jobs import REPORT_TABLE, run_cleaning, run_quarantine
-from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, TARGET_TABLE
+from rostersift.plans.cleaning.jobs import REPORT_TABLE, missing_before_and_after, run_cleaning, run_quarantine
+from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, REJECTED_TABLE, TARGET_TABLE
+from rostersift.plans.targets import employee_table
+from rostersift.sources.jdbc import Database, DatabaseTable, configured_database
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps
 
 
-def clean_employees(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+@frees_steps
+def clean_employees(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
+) -> DataFrame:
     """Clean the extract into the employee table, log and save the run's report, and return the table as read back."""
     warehouse = Warehouse(spark, output)
-    target = warehouse.table(TARGET_TABLE)
+    target = employee_table(warehouse, TARGET_TABLE, database)
     report = run_cleaning(CURRENT_EXTRACT.read(spark, data_dir), target, as_of)
     report.save(warehouse.table(REPORT_TABLE))
     return target.read()
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+@frees_steps
+def quarantine_rejects(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
+) -> DataFrame:
     """Split the extract into the employee table and a quarantine, and return the rejected rows with their reasons."""
-    warehouse = Warehouse(spark, output)
-    quarantine = warehouse.table("employees_quarantine")
-    run_quarantine(CURRENT_EXTRACT.read(spark, data_dir), warehouse.table(TARGET_TABLE), quarantine, as_of)
+    warehouse, database = Warehouse(spark, output), database or configured_database(spark)
+    target = employee_table(warehouse, TARGET_TABLE, database)
+    quarantine = DatabaseTable(spark, database, REJECTED_TABLE) if database else warehouse.table(REJECTED_TABLE)
+    run_quarantine(CURRENT_EXTRACT.read(spark, data_dir), target, quarantine, as_of)
     return quarantine.read()
 
 

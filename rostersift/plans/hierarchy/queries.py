@@ -8,28 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.hierarchy.lines import check_managers, find_cycles, propose_managers, roll_up, trace_chains
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, STORED
+from rostersift.workspace import frees_steps
 
 
+@frees_steps
 def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every reporting line to its end, exposing those that break or loop."""
     return trace_chains(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def manager_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the employees who manage themselves, directly or through others, grouped by loop."""
     return find_cycles(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def org_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each manager the headcount and payroll of everyone below them."""
     return roll_up(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def nearest_active_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a new manager for active employees whose own has left or is inactive."""
     return propose_managers(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def manager_reference_check(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find the extract's clean employees whose manager is unknown, terminated, rejected or themselves."""
     return check_managers(CURRENT_EXTRACT.read(spark, data_dir), as_of)

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.identity.duplicates import cluster_people, pair_similar_names
-from rostersift.plans.schema import STORED
+from rostersift.plans.identity.merging import run_merge
+from rostersift.plans.schema import AS_OF, STORED
+from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps
 
 
+@frees_steps
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that a shared email, or shared names and birth date, show to be one person."""
     return cluster_people(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the ids with the same birth date and almost the same name, for a clerk to judge."""
     return pair_similar_names(STORED.read(spark, data_dir))
+
+
+def merge_duplicate_persons(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Merge each person's ids and rows into one record, and save which id each old one has become."""
+    warehouse = Warehouse(spark, output)
+    merged, id_map, unidentified = map(warehouse.table, ("employees_merged", "surviving_ids", "rows_without_id"))
+    run_merge(STORED.read(spark, data_dir), merged, id_map, unidentified, as_of)
+    return merged.read()

@@ -6,21 +6,20 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import prefilter
 from rostersift.plans.cleaning.extract import screen_extract
 from rostersift.plans.cleaning.jobs import CleaningReport, run_cleaning
 from rostersift.plans.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from rostersift.sources.constants import constant_rows
 from rostersift.sources.deliveries import list_deliveries, read_deliveries
 from rostersift.sources.tables import FolderTable, Table
-from rostersift.workspace import materialize
+from rostersift.workspace import materialize, temporary_results
 
 log = logging.getLogger(__name__)
 
-MAX_FILES_PER_RUN = 10_000
+FILES_PER_STEP = 10_000
 LEDGER_SCHEMA = "file_name string, records bigint, clean_rows bigint"
 
 
@@ -35,29 +34,34 @@ def load_new_files(
     target: FolderTable,
     ledger: FolderTable,
     as_of: date,
-    max_files: int = MAX_FILES_PER_RUN,
+    files_per_step: int = FILES_PER_STEP,
 ) -> int:
-    """Merge up to ``max_files`` deliveries that the ledger does not list yet, and return how many there were.
+    """Merge all deliveries that the ledger does not list yet, ``files_per_step`` at a time, and return their number.
 
     Each file is cleaned on its own, and an employee keeps the rows from the greatest file name that
     has any, so the order of arrival does not matter. The ledger is written last: after a stop the
     same files are merged again, which changes nothing.
     """
-    deliveries = list_deliveries(spark, inbox).groupBy("file_name").agg(F.collect_list("path").alias("paths"))
-    if ledger.exists():
-        deliveries = deliveries.join(ledger.read(), "file_name", "left_anti")
-    # Only paths are fetched, which Spark needs to plan the read in any case. Further files wait for the next run.
-    pending = deliveries.orderBy("file_name").take(max_files)
-    if not pending and target.exists():
-        return 0
-
-    raw = read_deliveries(spark, inbox, RAW_SCHEMA, only=[path for delivery in pending for path in delivery.paths])
+    deliveries, loaded = list_deliveries(spark, inbox), 0
+    while True:
+        waiting = deliveries.join(ledger.read(), "file_name", "left_anti") if ledger.exists() else deliveries
+        # One path is fetched per delivery, which Spark needs to plan the read in any case.
+        pending = waiting.orderBy("file_name").take(files_per_step)
+        if pending or not target.exists():
+            with temporary_results():
+                _load_step(inbox, pending, target, ledger, as_of)
+            loaded += len(pending)
+            log.info("loaded %d new files", loaded)
+        if len(pending) < files_per_step:
+            return loaded
+
+
+def _load_step(inbox: str, pending: Sequence[Row], target: FolderTable, ledger: FolderTable, as_of: date) -> None:
+    raw = read_deliveries(target.spark, inbox, RAW_SCHEMA, only=[delivery.path for delivery in pending])
     screened = materialize(screen_extract(raw, as_of, within=["file_name"]))
     clean = screened.where("reason IS NULL").select(*CLEAN_COLUMNS, "file_name")
     target.merge(_from_greatest_file(clean, target), ["employee_id"])
     ledger.merge(_ledger_entries([delivery.file_name for delivery in pending], screened), ["file_name"])
-    log.info("loaded %d new files", len(pending))
-    return len(pending)
 
 
 def _ledger_entries(file_names: Sequence[str], screened: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def _from_greatest_file(clean: DataFrame, target: FolderTable) -> DataFrame:
     winners = clean.withColumn("precedence", precedence).where("precedence = 1").drop("precedence")
     if not target.exists():
         return winners
-    affected = prefilter(target.read(), clean, ["employee_id"])
+    affected = target.read_around(clean, ["employee_id"])
     held = affected.groupBy("employee_id").agg(F.max("file_name").alias("held_from"))
     compared = winners.join(held, "employee_id", "left")
     return compared.where("held_from IS NULL OR file_name >= held_from").drop("held_from")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +11,17 @@ from rostersift.functions.numbers import PAYROLL_TYPE
 from rostersift.operators import constraints
 from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.cleaning.jobs import REPORT_TABLE
-from rostersift.plans.loading.csv_loads import MAX_FILES_PER_RUN, load_all_files, load_new_files
+from rostersift.plans.loading.csv_loads import load_all_files, load_new_files
 from rostersift.plans.loading.file_checks import check_files, find_overlaps
-from rostersift.plans.loading.guarded_loads import describe_load, load_within_rules, publish_if_sound
+from rostersift.plans.loading.file_repairs import repair_deliveries
+from rostersift.plans.loading.guarded_loads import describe_load, load_and_audit, load_within_rules, publish_if_sound
 from rostersift.plans.schema import (
     AS_OF,
     CLEAN_COLUMNS,
     CSV_LINES,
     CURRENT_EXTRACT,
     RAW_SCHEMA,
+    REJECTED_TABLE,
     STORED,
     TARGET_RULES,
     TARGET_TABLE,
@@ -29,8 +30,9 @@ from rostersift.plans.schema import (
 from rostersift.plans.targets import database_table, employee_table
 from rostersift.sources.deliveries import read_deliveries, unpack_deliveries
 from rostersift.sources.exports import CsvExport, SlicedExport
-from rostersift.sources.jdbc import Database
+from rostersift.sources.jdbc import Database, DatabaseTable
 from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +41,19 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, inbox, RAW_SCHEMA).drop("file_name")
 
 
+@frees_steps
 def csv_file_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each delivered file's header and lines, and quarantine the faulty lines."""
     return check_files(CSV_LINES.read(spark, data_dir), Warehouse(spark, output).table("faulty_lines"))
 
 
+@frees_steps
 def csv_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find deliveries that were sent again under another name, wholly or in part."""
     return find_overlaps(CSV_LINES.read(spark, data_dir))
 
 
+@frees_steps
 def load_employees_from_csv(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
@@ -60,25 +65,42 @@ def load_employees_from_csv(
     return target.read()
 
 
+@frees_steps
 def incremental_csv_load(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Work through the deliveries in runs of at most half the files, merging only new ones, and return the table."""
+    """Let the deliveries arrive in two waves, merge only the new files after each, and return the table."""
     lines, warehouse = CSV_LINES.read(spark, data_dir), Warehouse(spark, output)
-    target, ledger = warehouse.table("employees_by_file"), warehouse.table("loaded_files")
-    inbox = unpack_deliveries(lines)
-    files = lines.select("file_name").distinct().count()
-    runs = max(2, math.ceil(files / MAX_FILES_PER_RUN))
-    for _ in range(runs):
-        load_new_files(spark, inbox, target, ledger, as_of, max_files=math.ceil(files / runs))
+    target, ledger = warehouse.table("employees_by_file", bucket_by=["employee_id"]), warehouse.table("loaded_files")
+    inbox, is_early = None, F.hash("file_name") < 0
+    for wave in (is_early, ~is_early):
+        inbox = unpack_deliveries(lines.where(wave), inbox)
+        load_new_files(spark, inbox, target, ledger, as_of)
     return target.read()
 
 
+def repair_csv_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the deliveries in the standard layout, quarantine damaged lines, and return every record's outcome."""
+    warehouse = Warehouse(spark, output)
+    export = CsvExport(spark, warehouse.folder("repaired_deliveries"))
+    return repair_deliveries(CSV_LINES.read(spark, data_dir), export, warehouse.table("damaged_lines"))
+
+
+def load_and_audit_database(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, database: Database | None = None
+) -> DataFrame:
+    """Replace the database's tables of clean and of rejected rows, and audit what it then holds."""
+    target = database_table(spark, TARGET_TABLE, database)
+    rejected = DatabaseTable(spark, target.database, REJECTED_TABLE)
+    return load_and_audit(CURRENT_EXTRACT.read(spark, data_dir), target, rejected, as_of)
+
+
 def apply_defaults(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Give the extract the defaulted columns of the employee table that it lacks."""
     return constraints.apply_defaults(CURRENT_EXTRACT.read(spark, data_dir), TARGET_RULES, start_of(as_of))
 
 
+@frees_steps
 def constrained_load(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
@@ -91,6 +113,7 @@ def constrained_load(
     return loaded.unionByName(rejects.read().select(*loaded.columns))
 
 
+@frees_steps
 def gated_publish(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Clean the extract, publish it only if it passes five checks, and return the saved checks."""
     warehouse = Warehouse(spark, output)
@@ -100,6 +123,7 @@ def gated_publish(spark: SparkSession, data_dir: str, as_of: date = AS_OF, outpu
     return audit.read()
 
 
+@frees_steps
 def jdbc_overwrite(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Replace a database table with the stored employees, less their timestamps, and read it back."""
     table = database_table(spark, "employees_copy", database)
@@ -107,13 +131,15 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str, database: Database | None
     return table.read()
 
 
+@frees_steps
 def jdbc_scan(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Load the stored employees into a database and scan them by ranges of ids, with the schema it reports."""
+    """Load the stored employees into a database and scan them over several connections, with the schema it reports."""
     table = database_table(spark, "employees_mirror", database)
     table.replace(STORED.read(spark, data_dir))
     return table.read()
 
 
+@frees_steps
 def load_check(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the stored employees into a database, and report its columns and row count beside what was written."""
     stored, table = STORED.read(spark, data_dir), database_table(spark, "employees_checked", database)

@@ -10,6 +10,7 @@ from rostersift.operators import profile, sketches
 from rostersift.operators.compare import key_conflicts
 from rostersift.plans.profiling.defects import count_defects, list_changes, list_collisions, list_spellings, score_teams
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT
+from rostersift.workspace import frees_steps
 
 FORMATTED_FIELDS = ("employee_id", "manager_id", "hire_date", "birth_date", "salary", "state", "zip_code")
 SPREAD_OUT_FIELDS = ("employee_id", "email", "manager_id", "hire_date", "birth_date", "address")
@@ -35,11 +36,13 @@ def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.value_patterns(CURRENT_EXTRACT.read(spark, data_dir).select(*FORMATTED_FIELDS))
 
 
+@frees_steps
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot placeholders and hot keys: values in 0.1% of the rows or more, in columns that should vary."""
     return sketches.frequent_values(CURRENT_EXTRACT.read(spark, data_dir).select(*SPREAD_OUT_FIELDS), min_share=0.001)
 
 
+@frees_steps
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeated id, tell whether its rows are copies or in which fields they disagree."""
     return key_conflicts(CURRENT_EXTRACT.read(spark, data_dir), "employee_id")
@@ -65,6 +68,7 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_patterns(CURRENT_EXTRACT.read(spark, data_dir))
 
 
+@frees_steps
 def id_collisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the clean records whose ids, such as 7 and 007, pass deduplication and then become the same number."""
     return list_collisions(CURRENT_EXTRACT.read(spark, data_dir), as_of)

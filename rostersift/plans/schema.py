@@ -23,6 +23,7 @@ from rostersift.sources.dataset import InputTable
 # The day that queries on a dataset take for today unless told otherwise, so that they are repeatable.
 AS_OF = date(2026, 1, 1)
 TARGET_TABLE = "employees_clean"
+REJECTED_TABLE = "employees_rejected"
 
 
 def _columns(**types: DataType) -> list[StructField]:

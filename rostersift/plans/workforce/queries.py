@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.schema import AS_OF, STORED
+from rostersift.plans.workforce.deidentify import publish_deidentified
 from rostersift.plans.workforce.statistics import build_cube, hires_by_year, pay_outliers, pay_percentiles
+from rostersift.sources.exports import Export
+from rostersift.sources.tables import Warehouse
+from rostersift.workspace import frees_steps
+
+log = logging.getLogger(__name__)
+
+SECRET_SETTING = "spark.rostersift.export.secret"
+STAND_IN_SECRET = "stand-in for sample data"
 
 
 def workforce_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +30,7 @@ def salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_percentiles(STORED.read(spark, data_dir))
 
 
+@frees_steps
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag salaries far from the pay for the same job, such as monthly or mistyped amounts."""
     return pay_outliers(STORED.read(spark, data_dir))
@@ -28,3 +39,16 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def hiring_cohorts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Show each department's hires per year, their running total and how many are still active."""
     return hires_by_year(STORED.read(spark, data_dir), as_of)
+
+
+def deidentified_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Export the table for analysts, with pseudonyms for ids and at least five employees behind every description."""
+    secret = secret or spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so the pseudonyms protect nobody; use them only on sample data", SECRET_SETTING)
+    warehouse = Warehouse(spark, output)
+    export, report = Export(spark, warehouse.folder("employees_deidentified")), warehouse.table("release_report")
+    publish_deidentified(STORED.read(spark, data_dir), export, report, secret or STAND_IN_SECRET)
+    return export.read()

@@ -1,57 +1,61 @@
 """CSV deliveries in an inbox folder.
 
-A delivery is one CSV file, or a ``delivery=`` folder of parts that each start with a header. Commas
-separate fields, and a double quote is doubled inside a quoted field. A record is one line, so even a
-single huge file is read by many tasks, and an unclosed quote cannot swallow the lines after it.
+A delivery is one CSV file, or a ``delivery=`` folder in which a long file continues in further parts.
+Commas separate fields, and a double quote is doubled inside a quoted field. A record is one line, so even
+a single huge file is read by many tasks, and an unclosed quote cannot swallow the lines after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostersift.functions.text import is_blank
-from rostersift.operators.skew import hot_key_rows
+from rostersift.operators.skew import spread_join
 from rostersift.sources.dataset import BATCH_BYTES
 from rostersift.sources.files import file_system_path, literal_path
-from rostersift.workspace import materialize, scratch_folder
+from rostersift.workspace import materialize, scratch_folder, temporary_results
 
-# Fields bind by position whatever the header says; short lines are padded and long ones cut.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "enforceSchema": "true",
-    "mode": "PERMISSIVE",
-    "recursiveFileLookup": "true",
-    # A line with more fields than this stops the job, and a file that lost its line ends soon exceeds the default.
-    "maxColumns": "1000000",
-}
+PART_BYTES_SETTING = "spark.rostersift.deliveryPartBytes"
+DEFAULT_PART_BYTES = 2**30
 
-_PART_HEADER = "continued"
+_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A field: what stands in quotes, closed or not, and then anything up to the next comma.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+'
+# The parser gives up at 20,480 fields, which a line of this length cannot have.
+_SAFE_LENGTH = 20_000
+# The folder of a delivery's later parts, which have no header.
+_CONTINUATION = r"^delivery=[^/]*/part=more/"
 
 
 def read_deliveries(
     spark: SparkSession, inbox: str, schema: StructType, only: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read an inbox, or ``only`` some paths in it, into the all-text ``schema``, with each record's ``file_name``."""
+    """Read an inbox, or ``only`` some paths in it, into the all-text ``schema``, with each record's ``file_name``.
+
+    Lines of nothing but spaces are skipped, and the first other line of a file is dropped as its header.
+    Every further line is a record: fields bind by position, short lines are padded and long ones cut.
+    """
     paths = [literal_path(path) for path in ([inbox] if only is None else only)]
-    return _with_file_name(spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths), inbox)
+    return _records(spark.read.option("recursiveFileLookup", "true").text(paths), inbox, schema)
 
 
 def watch_deliveries(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Like `read_deliveries`, as a stream of the files that are in the inbox or arrive later."""
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return _with_file_name(reader.csv(literal_path(inbox)), inbox)
+    reader = spark.readStream.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
+    return _records(reader.text(literal_path(inbox)), inbox, schema)
 
 
 def list_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """The ``path`` of every non-empty file in the inbox and its delivery's ``file_name``. No file is opened."""
+    """The ``file_name`` of every non-empty delivery and the ``path`` of its file or folder. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(inbox))
-    return _with_file_name(files, inbox).select("file_name", "path")
+    within = _path_within(spark, inbox)
+    path = F.when(within.startswith("delivery="), F.regexp_replace("path", r"/part=[^/]*/[^/]*\z", ""))
+    return files.select(_file_name(within).alias("file_name"), F.coalesce(path, "path").alias("path")).distinct()
 
 
 def read_lines(spark: SparkSession, inbox: str) -> DataFrame:
@@ -75,63 +79,97 @@ def read_lines(spark: SparkSession, inbox: str) -> DataFrame:
     return numbered.select("file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text")
 
 
+def split_fields(line: Column) -> Column:
+    """All fields of a line, however many, without their quotes; an empty one is null."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'^"([^"]*+(?:""[^"]*+)*+)"?', "$1")
+        value = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+        return F.when(~field.isin("", '"', '""'), value)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")), unquoted)
+
+
 def unpack_deliveries(lines: DataFrame, inbox: str | None = None) -> str:
-    """Lay an archive of ``(file_name, line_no, line_text)`` rows out as deliveries, and return their inbox.
+    """Lay an archive of ``(file_name, line_no, line_text)`` rows out as deliveries, unchanged, and return their inbox.
 
-    The inbox is a new scratch folder unless one is given. A long file is cut into parts, so that no
-    task writes it whole; every part after the one with its header gets a first line for the reader to drop.
+    The inbox is a new scratch folder unless one is given, and deliveries that it already holds are
+    left alone. A long file is cut into parts of about `PART_BYTES_SETTING`, so that no task writes it whole.
     """
     spark = lines.sparkSession
     inbox = inbox or scratch_folder(spark, "inbox")
-    part, line = F.col("part"), F.col("line_text")
-    placed = lines.select(
-        "file_name",
-        F.floor(F.col("line_no") / hot_key_rows(spark)).alias("part"),
-        "line_no",
-        _with_explicit_quotes(line).alias("line_text"),
-    )
-    filled_parts = placed.where(~is_blank(line)).select("file_name", part).distinct()
-    is_first = part == F.min(part).over(Window.partitionBy("file_name"))
-    continued = filled_parts.withColumn("is_first", is_first).where("NOT is_first").drop("is_first")
-    (
-        placed.unionByName(continued.withColumn("line_text", F.lit(_PART_HEADER)), allowMissingColumns=True)
-        .withColumn("delivery", _folder_name(F.col("file_name")))
-        .repartition("delivery", part)
-        .sortWithinPartitions("delivery", part, F.asc_nulls_first("line_no"))
-        .select("delivery", part, "line_text")
-        .write.mode("append")
-        .partitionBy("delivery", "part")
-        .text(inbox)
+    files, location = file_system_path(spark, inbox)
+    line, line_no = F.col("line_text"), F.col("line_no")
+    part_bytes = int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+    layouts = lines.groupBy("file_name").agg(
+        F.min(F.when(~is_blank(line), line_no)).alias("header_no"),
+        F.ceil(part_bytes / F.avg(F.octet_length(line) + 1)).alias("part_lines"),
     )
+    if files.exists(location):
+        layouts = layouts.join(list_deliveries(spark, inbox), "file_name", "left_anti")
+    with temporary_results():
+        (
+            spread_join(lines, materialize(layouts.withColumn("delivery", _folder_name())), ["file_name"])
+            .withColumn("number", F.expr("greatest((line_no - header_no) DIV part_lines, 0)"))
+            .withColumn("part", F.expr("IF(number = 0, 'first', 'more')"))
+            .repartition("delivery", "number")
+            .sortWithinPartitions("delivery", "part", "line_no")
+            .select("delivery", "part", "line_text")
+            .write.mode("append")
+            .partitionBy("delivery", "part")
+            .text(inbox)
+        )
     return inbox
 
 
-def _with_explicit_quotes(line: Column) -> Column:
-    """Spell the same record in a way that Spark reads correctly.
+def _records(text: DataFrame, inbox: str, schema: StructType) -> DataFrame:
+    path = _path_within(text.sparkSession, inbox)
+    has_header = (F.col("_metadata.file_block_start") == 0) & ~path.rlike(_CONTINUATION)
+    lines = text.where(~is_blank(F.col("value"))).select(
+        "value", _file_name(path).alias("file_name"), F.when(has_header, F.xxhash64(path)).otherwise(0).alias("opening")
+    )
+    fields = F.from_csv(_parsable(F.col("value"), len(schema)), schema.toDDL(), _DIALECT)
+    # Going through a generator parses each line once, however many expressions later use its fields.
+    return _without_headers(lines).select(F.inline(F.array(fields)), "file_name")
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each block whose ``opening``, a hash of its file, is not 0.
 
-    It would skip a line of only tabs, and take an opening quote at the very end of a line for a value.
+    Spark's own header option would also drop lines of only tabs, and no built-in function sees the
+    previous row without a shuffle, so this one step runs in Python, on whole Arrow batches.
     """
-    quote = F.lit('"')
-    looks_blank = line.rlike(r"^ *[\x00-\x1f][\x00- ]*\z")
-    ends_in_opening_quote = line.endswith(',"') & (F.regexp_count(line, quote) % 2 == 1)
-    quoted, closed = F.concat(quote, line, quote), F.concat(line, quote)
-    return F.when(looks_blank, quoted).when(ends_in_opening_quote, closed).otherwise(line)
+
+    def drop_first_lines(batches):
+        previous = 0
+        for batch in batches:
+            opening = batch["opening"].to_numpy()
+            yield batch.drop_columns("opening").filter((opening == 0) | (np.diff(opening, prepend=previous) == 0))
+            previous = opening[-1]
+
+    return lines.mapInArrow(drop_first_lines, lines.drop("opening").schema)
+
+
+def _parsable(line: Column, fields: int) -> Column:
+    """Spell the same record so that the parser copes: cut a very long line's surplus, and close a final quote."""
+    leading = F.regexp_extract(line, rf"^(?:{_FIELD},){{0,{fields - 1}}}+{_FIELD}", 0)
+    cut = F.when(F.octet_length(line) > _SAFE_LENGTH, leading).otherwise(line)
+    ends_in_opening_quote = line.endswith('"') & line.rlike(rf'^(?:{_FIELD},){{0,{fields - 1}}}+"\z')
+    return F.when(ends_in_opening_quote, F.concat(line, F.lit('"'))).otherwise(cut)
 
 
-def _folder_name(file_name: Column) -> Column:
-    """Percent-encode a name, with ``~`` for ``%`` so that neither Spark nor the file system escapes it again."""
-    encoded = F.url_encode(file_name)
+def _folder_name() -> Column:
+    """Percent-encode ``file_name``, with ``~`` for ``%`` so that neither Spark nor the file system escapes it again."""
+    encoded = F.url_encode("file_name")
     for character, escape in (("+", "%20"), ("*", "%2A"), ("%", "~")):
         encoded = F.replace(encoded, F.lit(character), F.lit(escape))
     return F.concat_ws("", encoded, F.lit(".d"))
 
 
-def _with_file_name(records: DataFrame, inbox: str) -> DataFrame:
-    """Name each record's delivery: the name in ``delivery=<name>.d/part=<n>/<file>``, or else the file's own path."""
-    path = _path_within(records.sparkSession, inbox)
+def _file_name(path: Column) -> Column:
+    """A delivery's name: the one in ``delivery=<name>.d/part=<part>/<file>``, or else the file's own path."""
     folder = F.substring_index(F.substring_index(path, ".d/", 1), "=", -1)
-    encoded = F.when(path.startswith("delivery="), F.replace(folder, F.lit("~"), F.lit("%"))).otherwise(path)
-    return records.select("*", _decoded(encoded).alias("file_name"))
+    return _decoded(F.when(path.startswith("delivery="), F.replace(folder, F.lit("~"), F.lit("%"))).otherwise(path))
 
 
 def _path_within(spark: SparkSession, inbox: str) -> Column:

@@ -1,15 +1,25 @@
-"""Exports for other systems: lossless CSV files, and Parquet folders that can be read slice by slice."""
+"""Exports for other systems: lossless CSV files, and Parquet folders that can be read slice by slice.
+
+Other systems read ``<path>/current``, which holds exactly the latest export. A new one is written under
+``_drafts`` and takes that place by a rename. The one before goes to ``_earlier``, where readers that skip
+hidden folders do not see it, and stays until its owner removes it.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rostersift.sources.tables import VersionedFolder
+from rostersift.sources.files import Folder, literal_path
 
+_CURRENT, _DRAFTS, _EARLIER = "current", "_drafts", "_earlier"
+_SCHEMA_FILE = "_schema.json"
 _CSV_DIALECT = {
     "header": "true",
     "quote": '"',
@@ -21,7 +31,55 @@ _CSV_DIALECT = {
 _LANES_PER_SLICE = 8
 
 
-class CsvExport(VersionedFolder):
+class Export:
+    """Parquet files at a stable path, for one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def location(self) -> str:
+        """Return the folder for other systems to read, which is the same after every run."""
+        return f"{self.path}/{_CURRENT}"
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` out of the readers' sight, and return the folder of that draft."""
+        draft = f"{self.path}/{_DRAFTS}/{_unique_name()}"
+        self._writer(rows).save(draft)
+        Folder(self.spark, draft).create(_SCHEMA_FILE, rows.schema.toNullable().json())
+        return draft
+
+    def publish(self, draft: str) -> None:
+        """Put a draft in the place of the current export. A stop halfway leaves none, never a mixture."""
+        folder = Folder(self.spark, self.path)
+        if folder.exists(_CURRENT):
+            if not folder.exists(f"{_CURRENT}/{_SCHEMA_FILE}"):
+                raise FileExistsError(f"{self.location()} exists and is not an export.")
+            folder.move(_CURRENT, f"{_EARLIER}/{_unique_name()}")
+        folder.move(draft.removeprefix(f"{self.path}/"), _CURRENT)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole export."""
+        self.publish(self.stage(rows))
+
+    def read(self, draft: str | None = None) -> DataFrame:
+        """Return the rows of the current export, or of a draft."""
+        rows, names = self._scan(draft or self.location())
+        return rows.select(*names)
+
+    def _scan(self, folder: str) -> tuple[DataFrame, list[str]]:
+        """Return all that the files and their folders hold, and the names of the exported columns."""
+        schema = StructType.fromJson(json.loads(Folder(self.spark, folder).read(_SCHEMA_FILE)))
+        return self._reader(schema).load(literal_path(folder)), schema.names
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.format("parquet").schema(schema)
+
+
+class CsvExport(Export):
     """UTF-8 CSV files with headers that read back unchanged, except that an empty text comes back as null."""
 
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 500_000):
@@ -42,7 +100,7 @@ class CsvExport(VersionedFolder):
         return self.spark.read.format("csv").schema(schema).options(**_CSV_DIALECT, multiLine=True, lineSep="\n")
 
 
-class SlicedExport(VersionedFolder):
+class SlicedExport(Export):
     """Parquet files in one folder per combination of some text columns.
 
     Folders are named after a readable stem and a hash of the value, while the value itself stays in
@@ -55,13 +113,12 @@ class SlicedExport(VersionedFolder):
 
     def read_slice(self, **values: str | None) -> DataFrame:
         """Return the rows with the given values, opening only their folders."""
-        version = self.published()
-        rows = self._scan(version.struct, [version.base])
+        rows, names = self._scan(self.location())
         for name, value in values.items():
             wanted = F.lit(value).cast("string")
             in_folder = F.col(self.folder_columns[name]) == _slice_name(wanted)
             rows = rows.where(in_folder & F.col(name).eqNullSafe(wanted))
-        return rows.select(*version.struct.names)
+        return rows.select(*names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = list(self.folder_columns.values())
@@ -75,6 +132,10 @@ class SlicedExport(VersionedFolder):
         return self.spark.read.format("parquet").schema(StructType([*schema, *folders]))
 
 
+def _unique_name() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+
+
 def _slice_name(value: Column) -> Column:
     stem = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "-"), 1, 40)
     return F.coalesce(F.concat(stem, F.lit("-"), F.substring(F.md5(value), 1, 8)), F.lit("null"))

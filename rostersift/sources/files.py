@@ -44,14 +44,20 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise `FileExistsError` if the name is taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(self._child(name).toString())
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something in the folder; raise `FileExistsError` if the new name is taken."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(target.toString())
 
     def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")

@@ -2,11 +2,12 @@
 
 Spark commits a JDBC write partition by partition, so a stop leaves part of the rows and a retried
 task can insert its rows twice. Rows therefore go to a staging table first, are counted there, and
-reach the target in one transaction.
+reach the target in one transaction. Only the database's own word counts as proof that a table is missing.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,15 +16,24 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from rostersift.functions.conditions import any_of
+from rostersift.operators.skew import prefilter
 from rostersift.session import is_single_process
 from rostersift.workspace import materialize_measured
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.rostersift.jdbc."
 STAGING_ATTEMPTS = 3
+DEFAULT_CONNECTIONS = 8
+# The SQL states for a missing table or schema: in Derby, PostgreSQL, MySQL, SQL Server and Db2.
+NOT_FOUND_STATES = frozenset({"42X05", "42Y07", "42P01", "42S02", "S0002", "42704"})
+# Taking ids modulo a prime first spreads them evenly even if all are round numbers.
+_SPREADING_PRIME = 10_007
 
 
 class DatabaseError(RuntimeError):
@@ -32,11 +42,14 @@ class DatabaseError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` holds the user, the password and any other JDBC option."""
+    """Connection settings. ``properties`` holds the user, the password and any other JDBC option.
+
+    ``connections`` is the number of tasks that read or write a table at once.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     batch_size: int = 2000
 
     def options(self) -> dict[str, str]:
@@ -47,7 +60,7 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database | None:
-    """Return the database that the session names in ``spark.rostersift.jdbc.url``, ``.user`` and so on, if any."""
+    """Return the database that the session names in ``spark.rostersift.jdbc.url``, ``.connections`` and so on."""
     if not spark.conf.get(f"{SETTING_PREFIX}url", None):
         return None
     settings = {
@@ -55,7 +68,8 @@ def configured_database(spark: SparkSession) -> Database | None:
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTING_PREFIX)
     }
-    return Database(settings.pop("url"), settings)
+    url, connections = settings.pop("url"), int(settings.pop("connections", DEFAULT_CONNECTIONS))
+    return Database(url, settings, connections)
 
 
 def in_process_database(spark: SparkSession, name: str = "rostersift") -> Database:
@@ -77,7 +91,7 @@ class DatabaseTable:
         split_by: str | None = None,
         keep_definition: bool = False,
     ):
-        """``split_by`` names an integer column whose ranges are read in parallel.
+        """``split_by`` names an integer column whose remainders are read in parallel.
 
         With ``keep_definition`` a load swaps only the rows, so that the table keeps its constraints,
         defaults, indexes and extra columns. Otherwise the table is created anew from the rows' schema.
@@ -90,7 +104,7 @@ class DatabaseTable:
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
 
     def exists(self) -> bool:
-        """Tell whether the table exists; raise `DatabaseError` if the database cannot be reached."""
+        """Tell whether the table exists; raise `DatabaseError` if the database does not say."""
         return self._exists(self.name)
 
     def schema(self) -> StructType:
@@ -106,20 +120,32 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """Return the table with the schema that the database reports."""
         self._require()
-        if self.split_by:
-            [column] = self._declared([self.split_by])
-            low, high = self._first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}")
-            if low != high:
-                return self._load(dbtable=self.name, partitionColumn=self.split_by, lowerBound=low, upperBound=high)
-        return self._load(dbtable=self.name)
+        tasks = self.database.connections
+        if not self.split_by or tasks == 1:
+            return self._load(dbtable=self.name)
+        # Unlike ranges between the lowest and the highest id, remainders stay even when one id lies far out.
+        [column] = self._declared([self.split_by])
+        remainder = f"{{fn MOD({{fn MOD({column}, {_SPREADING_PRIME})}}, {tasks})}}"
+        shares = [f"{remainder} IN ({task}, {-task})" for task in range(tasks)]
+        shares[0] += f" OR {column} IS NULL"
+        return self.spark.read.jdbc(self.database.url, self.name, predicates=shares, properties=self.database.options())
+
+    def read_around(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Return all rows that agree with a row of ``wanted`` in the columns ``on``, and few others."""
+        return prefilter(self.read(), wanted, on)
+
+    def create(self, rows: DataFrame) -> None:
+        """Make a new table of ``rows``; raise `DatabaseError`, and drop nothing, if there already is one."""
+        with self._staged(rows) as staging:
+            self.execute(self._rename_from(staging))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. On any failure the earlier rows stay."""
-        existed = self.exists()
+        if not self.exists():
+            self.create(rows)
+            return
         with self._staged(rows) as staging:
-            if not existed:
-                self.execute(self._rename_from(staging))
-            elif self.keep_definition:
+            if self.keep_definition:
                 self.execute(f"DELETE FROM {self.name}", self._insert_from(staging, rows.columns))
             else:
                 self.execute(f"DROP TABLE {self.name}", self._rename_from(staging))
@@ -127,7 +153,7 @@ class DatabaseTable:
     def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all rows of the keys found in ``rows`` by ``rows``. On any failure the earlier rows stay."""
         if not self.exists():
-            self.replace(rows)
+            self.create(rows)
             return
         staged_key = [self._dialect.quoteIdentifier(name) for name in key]
         pairs = zip(self._declared(key), staged_key, strict=True)
@@ -154,7 +180,9 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Hold exactly ``rows`` in a new table for the length of the block, and give its name."""
         # Stored first, or the few connections would also limit the tasks that compute the rows.
-        rows, measures = materialize_measured(rows, rows=F.count("*"))
+        rows, measures = materialize_measured(rows, rows=F.count("*"), odd_days=F.count_if(_has_odd_day(rows.schema)))
+        if odd_days := measures["odd_days"]:
+            log.warning("%d rows for %s have a day that JDBC's calendar lacks and will shift", odd_days, self.name)
         staging = f"{self.name}_{uuid.uuid4().hex[:8]}"
         try:
             with _reported(f"Could not load {self.name}"):
@@ -194,11 +222,13 @@ class DatabaseTable:
             raise DatabaseError(f"The database has no readable table {self.name}.")
 
     def _exists(self, table: str) -> bool:
-        with self._connection() as connection:
+        with self._connection() as connection, _reported(f"Could not look for {table}"):
             try:
                 connection.createStatement().executeQuery(self._dialect.getTableExistsQuery(table)).close()
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in NOT_FOUND_STATES:
+                    return False
+                raise
         return True
 
     def _count(self, table: str) -> int:
@@ -224,6 +254,12 @@ class DatabaseTable:
             connection.close()
 
 
+def _has_odd_day(schema: StructType) -> Column:
+    """JDBC knows no year 0, and skips the ten days of the Gregorian reform."""
+    days = (F.col(field.name) for field in schema if isinstance(field.dataType, DateType))
+    return any_of((F.year(day) < 1) | day.between("1582-10-05", "1582-10-14") for day in days)
+
+
 def _unqualified(table: str) -> str:
     return table.rpartition(".")[2]
 

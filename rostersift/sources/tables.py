@@ -10,20 +10,22 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import drop_keys, prefilter, shuffle_partitions
 from rostersift.sources.files import Folder, literal_path
 from rostersift.workspace import scratch_folder
 
 _DATA_FOLDER = re.compile(r"rows-(?P<number>\d+)-[0-9a-f]+")
 _PATCH_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+_BUCKET = StructField("key_bucket", IntegerType())
 
 
 class Table(Protocol):
@@ -32,6 +34,9 @@ class Table(Protocol):
     def exists(self) -> bool:
         """Tell whether anything, be it no rows, has been written to the table."""
 
+    def create(self, rows: DataFrame) -> None:
+        """Make a new table of ``rows``. If there already is one, fail and leave it as it is."""
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, all at once or not at all."""
 
@@ -41,13 +46,19 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """Return what the table holds now."""
 
+    def read_around(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Return all rows that agree with a row of ``wanted`` in the columns ``on``, and few others."""
+
     def count(self) -> int:
         """Return how many rows the table holds now."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: a ``base`` folder of rows, and ``patches`` that replace the rows of some ``key`` values."""
+    """A state of a table: a ``base`` folder of rows, and ``patches`` that replace the rows of some ``key`` values.
+
+    With ``bucket_by``, each of these folders is divided into ``buckets`` by a hash of those columns.
+    """
 
     number: int
     schema: dict
@@ -55,19 +66,41 @@ class Version:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
     batch_id: int | None = None
+    bucket_by: Sequence[str] = ()
+    buckets: int = 1
 
     @property
     def struct(self) -> StructType:
         """The table's columns."""
         return StructType.fromJson(self.schema)
 
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        values = (F.col(name).try_cast(self.struct[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(self.buckets))
+
+
+class FolderTable:
+    """A Parquet table that takes changes by key, for one writer at a time and any number of readers."""
 
-class VersionedFolder:
-    """Rows that are replaced as a whole, for one writer at a time and any number of readers."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        max_patches: int = 16,
+        bucket_by: Sequence[str] = (),
+    ):
+        """With a ``schema``, the table reads as empty until something is written to it.
 
-    def __init__(self, spark: SparkSession, path: str):
+        With ``bucket_by``, its files are divided by those columns into as many buckets as the session has
+        shuffle partitions, so that `read_around` can skip most of them.
+        """
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.schema = schema
+        self.max_patches = max_patches
+        self.bucket_by = list(bucket_by)
         self._versions = Folder(spark, f"{self.path}/_versions")
 
     def exists(self) -> bool:
@@ -98,10 +131,30 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return version
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Tell whether a stream has already written this micro-batch."""
+        version = self.current()
+        return version is not None and version.batch_id == batch_id
+
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one. Later writes do not affect them."""
-        version = version or self.published()
-        return self._scan(version.struct, [version.base]).select(*version.struct.names)
+        version = version or (self.published() if self.schema is None else self.current())
+        if version is None:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._rows(version)
+
+    def read_around(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Return all rows that agree with a row of ``wanted`` in the columns ``on``, and few others.
+
+        Buckets without a wanted key are not opened, and other rows are set aside before any shuffle.
+        """
+        version = self.current()
+        if version is None or (version.patches and not set(on) <= set(version.key)):
+            return prefilter(self.read(), wanted, on)
+        in_bucket = F.lit(True)
+        if version.bucket_by and set(version.bucket_by) <= set(on):
+            in_bucket = F.col(_BUCKET.name).isin(wanted.agg(F.collect_set(version.bucket())).first()[0])
+        return self._rows(version, lambda stored: prefilter(stored.where(in_bucket), wanted, on))
 
     def count(self) -> int:
         """Return the number of rows in the current version."""
@@ -118,74 +171,22 @@ class VersionedFolder:
         """Write ``rows`` as the next version without showing it to readers."""
         current = self.current()
         number = current.number + 1 if current else 1
-        return Version(number, rows.schema.toNullable().jsonValue(), self._write(rows, number), batch_id=batch_id)
+        layout = {"bucket_by": self.bucket_by, "buckets": shuffle_partitions(self.spark)} if self.bucket_by else {}
+        version = Version(number, rows.schema.toNullable().jsonValue(), base="", batch_id=batch_id, **layout)
+        return replace(version, base=self._write(rows, version))
 
     def publish(self, version: Version) -> None:
         """Make a staged version current; raise `FileExistsError` if another was published since it was staged."""
         self._versions.create(f"{version.number}.json", json.dumps(asdict(version)))
 
+    def create(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the first version; raise `FileExistsError` if there already is one."""
+        self.publish(replace(self.stage(rows), number=1))
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content."""
         self.publish(self.stage(rows, batch_id))
 
-    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """Return the data folders that neither the latest versions nor a write under way can need.
-
-        They include what failed and refused writes left behind, and are for a retention job to remove.
-        """
-        if keep_versions < 1:
-            raise ValueError("At least the current version must be kept.")
-        latest = self.published().number
-        kept = map(self.version, range(1, latest + 1)[-keep_versions:])
-        needed = {name for version in kept for name in (version.base, *version.patches)}
-        return [
-            f"{self.path}/{name}"
-            for name in sorted(set(Folder(self.spark, self.path).names()) - needed)
-            if (written_for := _DATA_FOLDER.fullmatch(name)) and int(written_for["number"]) <= latest
-        ]
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
-
-    def _reader(self, schema: StructType) -> DataFrameReader:
-        return self.spark.read.format("parquet").schema(schema)
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self._reader(schema).load([f"{literal_path(self.path)}/{name}" for name in folders])
-
-    def _write(self, rows: DataFrame, number: int) -> str:
-        """Write a new data folder for the version with that number, and return its name."""
-        name = f"rows-{number}-{uuid.uuid4().hex}"
-        self._writer(rows).save(f"{self.path}/{name}")
-        return name
-
-
-class FolderTable(VersionedFolder):
-    """A Parquet table that can also take changes by key, at a cost that follows the size of the change."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, max_patches: int = 16):
-        """With a ``schema``, the table reads as empty until something is written to it."""
-        super().__init__(spark, path)
-        self.schema = schema
-        self.max_patches = max_patches
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Tell whether a stream has already written this micro-batch."""
-        version = self.current()
-        return version is not None and version.batch_id == batch_id
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """Return the rows of a version, by default the current one, with its patches applied."""
-        version = version or (self.published() if self.schema is None else self.current())
-        if version is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        base = self._scan(version.struct, [version.base])
-        if not version.patches:
-            return base
-        patch = self._patch(version)
-        untouched = spread_join(base, patch.select(*version.key), version.key, "left_anti")
-        return patch.where("NOT _deleted").drop("_version", "_deleted").unionByName(untouched)
-
     def merge(
         self, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
@@ -200,34 +201,83 @@ class FolderTable(VersionedFolder):
             return
         if current.patches and list(current.key) != list(key):
             raise ValueError(f"{self.path} is merged by {list(current.key)}, not by {list(key)}")
+        if not set(current.bucket_by) <= set(key):
+            raise ValueError(f"{self.path} is divided by {list(current.bucket_by)}, which the key must include")
 
         patch = rows.to(current.struct).withColumn("_deleted", F.lit(False))
         if deleted is not None:
             patch = patch.union(deleted.select(*key).to(current.struct).withColumn("_deleted", F.lit(True)))
-        number = current.number + 1
-        written = self._write(patch.withColumn("_version", F.lit(number).cast("bigint")), number)
-        version = replace(current, number=number, patches=[*current.patches, written], key=list(key), batch_id=batch_id)
+        version = replace(current, number=current.number + 1, key=list(key), batch_id=batch_id)
+        written = self._write(patch.withColumn("_version", F.lit(version.number).cast("bigint")), version)
+        version = replace(version, patches=[*current.patches, written])
         self.publish(self._compacted(version) if len(version.patches) > self.max_patches else version)
 
     def compact(self) -> None:
         """Rewrite the current rows as one plain folder, unless they already are."""
         version = self.published()
         if version.patches:
-            self.replace(self.read(version), version.batch_id)
+            self.publish(self._rewritten(replace(version, number=version.number + 1)))
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """Return the data folders that neither the latest versions nor a write under way can need.
+
+        They include what failed and refused writes left behind, and are for a retention job to remove.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
+        latest = self.published().number
+        kept = map(self.version, range(1, latest + 1)[-keep_versions:])
+        needed = {name for version in kept for name in (version.base, *version.patches)}
+        return [
+            f"{self.path}/{name}"
+            for name in sorted(set(Folder(self.spark, self.path).names()) - needed)
+            if (written_for := _DATA_FOLDER.fullmatch(name)) and int(written_for["number"]) <= latest
+        ]
 
     def _compacted(self, version: Version) -> Version:
-        patched, base = (self._scan(version.struct, folders).count() for folders in (version.patches, [version.base]))
+        patched, base = (self._scan(version, folders).count() for folders in (version.patches, [version.base]))
         if 4 * patched >= base:
-            return replace(version, base=self._write(self.read(version), version.number), patches=[])
-        return replace(version, patches=[self._write(self._patch(version), version.number)])
+            return self._rewritten(version)
+        combined = _latest(self._scan(version, version.patches, _PATCH_FIELDS), version)
+        return replace(version, patches=[self._write(combined, version)])
+
+    def _rewritten(self, version: Version) -> Version:
+        return replace(version, base=self._write(self._rows(version), version), patches=[])
+
+    def _rows(self, version: Version, choose: Callable[[DataFrame], DataFrame] = lambda stored: stored) -> DataFrame:
+        """Apply the patches to the base, after ``choose`` has picked the keys of interest from both."""
+        names, base = version.struct.names, choose(self._scan(version, [version.base]))
+        if not version.patches:
+            return base.select(*names)
+        patches = choose(self._scan(version, version.patches, _PATCH_FIELDS))
+        untouched = drop_keys(base, patches, version.key)
+        return _latest(patches, version).where("NOT _deleted").select(*names).union(untouched.select(*names))
+
+    def _scan(self, version: Version, folders: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
+        paths = [f"{literal_path(self.path)}/{name}" for name in folders]
+        if not version.bucket_by:
+            return self.spark.read.schema(StructType([*version.struct, *extra])).parquet(*paths)
+        # Spark finds the subfolders of only one root at a time.
+        reader = self.spark.read.schema(StructType([*version.struct, *extra, _BUCKET]))
+        return reduce(DataFrame.union, map(reader.parquet, paths))
+
+    def _write(self, rows: DataFrame, version: Version) -> str:
+        """Write a new data folder for a version, and return its name."""
+        name, writer = f"rows-{version.number}-{uuid.uuid4().hex}", rows.write
+        if version.bucket_by:
+            # Rebalancing gathers each bucket, and splits one that a hot key makes too large for a task.
+            gathered = rows.withColumn(_BUCKET.name, version.bucket()).hint("rebalance", _BUCKET.name)
+            writer = gathered.sortWithinPartitions(_BUCKET.name, *version.bucket_by).write.partitionBy(_BUCKET.name)
+        writer.parquet(f"{self.path}/{name}")
+        return name
+
 
-    def _patch(self, version: Version) -> DataFrame:
-        """For each patched key, its rows and tombstones in the latest patch that has it."""
-        patches = self._scan(StructType([*version.struct, *_PATCH_FIELDS]), version.patches)
-        if len(version.patches) == 1:
-            return patches
-        recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
-        return patches.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+def _latest(patches: DataFrame, version: Version) -> DataFrame:
+    """For each patched key, its rows and tombstones in the latest patch that has it."""
+    if len(version.patches) == 1:
+        return patches
+    recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
+    return patches.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 class Warehouse:
@@ -242,6 +292,6 @@ class Warehouse:
         """Return the path of the named subfolder."""
         return f"{self.path}/{name}"
 
-    def table(self, name: str, schema: StructType | str | None = None) -> FolderTable:
+    def table(self, name: str, schema: StructType | str | None = None, bucket_by: Sequence[str] = ()) -> FolderTable:
         """Return the named table, which need not exist yet."""
-        return FolderTable(self.spark, self.folder(name), schema)
+        return FolderTable(self.spark, self.folder(name), schema, bucket_by=bucket_by)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rostersift.functions.text import folded
 from rostersift.operators.ordered import max_before, with_running
-from rostersift.operators.skew import prefilter, spread_join
+from rostersift.operators.skew import spread_join
 from rostersift.plans.changes.history import identified_updates
 from rostersift.plans.changes.upsert import UPDATE_ORDER
 from rostersift.plans.cleaning.fields import select_cleaned
 from rostersift.sources.tables import FolderTable, Warehouse
 from rostersift.streaming.runner import StreamJob, for_each_batch, start_job
-from rostersift.workspace import materialize
+from rostersift.workspace import materialize, scratch_folder
 
 JUMP_PCT = 20
 
@@ -35,9 +35,12 @@ def start_email_alerts(
     thousands share does not multiply the updates that claim it.
     """
     email = folded(F.col("email")).alias("email")
-    holdings = materialize(stored.select(email, "employee_id").distinct()).dropna()
+    lookups = Warehouse(warehouse.spark, scratch_folder(warehouse.spark, "lookups"))
+    holdings, holders = (lookups.table(name, bucket_by=["email"]) for name in ("holdings", "holders"))
+    holdings.replace(stored.select(email, "employee_id").distinct().dropna())
+    holders.replace(_summarize_holders(holdings.read()))
     alerts = warehouse.table("email_conflicts", CONFLICT_SCHEMA)
-    alert = partial(record_conflicts, holdings=holdings, holders=_summarize_holders(holdings), alerts=alerts)
+    alert = partial(record_conflicts, holdings=holdings, holders=holders, alerts=alerts)
     claims = select_cleaned(updates, "update_id", "employee_id", email)
     writers = {"email_conflicts": for_each_batch(claims, alert)}
     return start_job(warehouse, writers, alerts.read, every)
@@ -48,17 +51,18 @@ def _summarize_holders(holdings: DataFrame) -> DataFrame:
     lowest = holdings.groupBy("email").agg(F.min("employee_id").alias("lowest"))
     others = F.nullif(F.col("employee_id"), F.col("lowest"))
     by_email = spread_join(holdings, lowest, ["email"]).groupBy("email", "lowest")
-    return materialize(by_email.agg(F.count("*").alias("holders"), F.min(others).alias("second")))
+    return by_email.agg(F.count("*").alias("holders"), F.min(others).alias("second"))
 
 
 def record_conflicts(
-    claims: DataFrame, batch_id: int, holdings: DataFrame, holders: DataFrame, alerts: FolderTable
+    claims: DataFrame, batch_id: int, holdings: FolderTable, holders: FolderTable, alerts: FolderTable
 ) -> None:
     """Merge the alerts of a batch by update id, so that neither a redelivery nor a replay repeats one."""
-    held = spread_join(claims.dropna(), holders, ["email"])
+    claims, holding = claims.dropna(), ["email", "employee_id"]
+    held = spread_join(claims, holders.read_around(claims, ["email"]), ["email"])
     contested = materialize(held.where("holders > 1 OR lowest <> employee_id").distinct())
-    own = prefilter(holdings, contested, holdings.columns).withColumn("own", F.lit(1))
-    found = spread_join(contested, own, holdings.columns, "left").selectExpr(
+    own = holdings.read_around(contested, holding).withColumn("own", F.lit(1))
+    found = spread_join(contested, own, holding, "left").selectExpr(
         "update_id",
         "employee_id",
         "email",
@@ -73,7 +77,8 @@ def start_salary_alerts(
 ) -> StreamJob:
     """Keep ``salary_jumps``: the updates whose pay is more than ``jump_pct`` away from the employee's previous one."""
     paid = identified_updates(updates, "salary").where("salary > 0")
-    history, alerts = warehouse.table("salary_history", paid.schema), warehouse.table("salary_jumps", JUMP_SCHEMA)
+    history = warehouse.table("salary_history", paid.schema, bucket_by=["employee_id"])
+    alerts = warehouse.table("salary_jumps", JUMP_SCHEMA, bucket_by=["update_id"])
     revise = partial(revise_jumps, history=history, alerts=alerts, jump_pct=jump_pct)
     writers = {"salary_jumps": for_each_batch(paid, revise)}
     return start_job(warehouse, writers, alerts.read, every)
@@ -91,7 +96,7 @@ def revise_jumps(
         return
     arrived = materialize(batch.distinct())
     employees = arrived.select("employee_id").distinct()
-    earlier = spread_join(history.read(), employees, ["employee_id"], "left_semi")
+    earlier = spread_join(history.read_around(arrived, ["employee_id"]), employees, ["employee_id"], "left_semi")
     timeline = arrived.withColumn("arrived", F.lit(True)).unionByName(
         earlier.join(arrived, "update_id", "left_anti").withColumn("arrived", F.lit(False))
     )
@@ -102,6 +107,7 @@ def revise_jumps(
         .where("(arrived AND jumps) OR previous.arrived")
         .selectExpr("update_id", "employee_id", "changed_at", "previous.salary AS previous_salary", "salary", "jumps")
     )
-    withdrawn = judged.where("NOT jumps").join(alerts.read(), "update_id", "left_semi")
+    calm = judged.where("NOT jumps")
+    withdrawn = calm.join(alerts.read_around(calm, ["update_id"]), "update_id", "left_semi")
     alerts.merge(judged.where("jumps").drop("jumps"), ["update_id"], deleted=withdrawn, batch_id=batch_id)
-    history.merge(arrived, ["update_id"], batch_id=batch_id)
+    history.merge(arrived, ["employee_id", "update_id"], batch_id=batch_id)

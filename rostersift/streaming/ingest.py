@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rostersift.plans.changes.upsert import merge_winners, winning_updates
 from rostersift.plans.cleaning.fields import accepted_records, rejected_records
 from rostersift.sources.tables import Table, Warehouse
 from rostersift.streaming.runner import StreamJob, append_to, for_each_batch, read_appended, start_job
 
-# The copies of one update are spread over at most this many tasks before they meet.
-DEDUPE_SALTS = 256
-
 
 def start_csv_ingest(records: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None) -> StreamJob:
     """Append each valid raw record, cleaned, to ``staged_employees``, and every other one to ``rejected_records``."""
@@ -28,10 +25,14 @@ def start_update_log(updates: DataFrame, warehouse: Warehouse, every: str | None
     """Append the first delivery of every update to ``update_log``.
 
     A copy can come at any time, so the state remembers every id, and nothing but the id. Copies are
-    thinned out by input partition first, so a flood of one message does not land in a single task.
+    thinned out within each Arrow batch first, so a flood of one message does not land in one task.
     """
-    salted = updates.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(DEDUPE_SALTS)))
-    firsts = salted.dropDuplicates(["update_id", "salt"]).drop("salt").dropDuplicates(["update_id"])
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"].fill_null(-(2**63)), return_index=True)[1])
+
+    firsts = updates.mapInArrow(thin_out, updates.schema).dropDuplicates(["update_id"])
     writers = {"update_log": append_to(firsts, warehouse, "update_log")}
     return start_job(warehouse, writers, lambda: read_appended(warehouse, "update_log", updates.schema), every)
 

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersift.operators.skew import prefilter
 from rostersift.operators.summaries import with_shares
 from rostersift.plans.changes.feeds import daily_defects
 from rostersift.plans.changes.history import identified_updates
@@ -36,7 +35,7 @@ def start_band_monitor(updates: DataFrame, warehouse: Warehouse, every: str | No
     """Keep ``band_distribution``: how many employees are in each salary band by their latest update."""
     band = F.coalesce(salary_band(F.col("salary")), F.lit(NO_BAND)).alias("salary_band")
     banded = identified_updates(updates, "salary").select("employee_id", *UPDATE_ORDER, band)
-    members = warehouse.table("employee_bands", banded.schema)
+    members = warehouse.table("employee_bands", banded.schema, bucket_by=["employee_id"])
     distribution = warehouse.table("band_distribution", DISTRIBUTION_SCHEMA)
     apply = partial(move_between_bands, members=members, distribution=distribution)
     writers = {"band_distribution": for_each_batch(banded, apply)}
@@ -51,9 +50,9 @@ def move_between_bands(batch: DataFrame, batch_id: int, members: FolderTable, di
     """
     if members.has_batch(batch_id):
         return
-    known = members.read().select("employee_id", F.struct(*UPDATE_ORDER, "salary_band").alias("old"))
     latest = materialize(latest_per(batch, ["employee_id"]))
-    known = prefilter(known, latest, ["employee_id"])
+    old = F.struct(*UPDATE_ORDER, "salary_band").alias("old")
+    known = members.read_around(latest, ["employee_id"]).select("employee_id", old)
     is_newer = F.isnull("old") | (F.struct(*UPDATE_ORDER, "salary_band") > F.col("old"))
     moves = materialize(latest.join(known, "employee_id", "left").where(is_newer))
 

@@ -7,26 +7,31 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersift.plans.schema import AS_OF, CSV_LINES, RAW_SCHEMA, STORED, UPDATES, start_of
-from rostersift.plans.targets import start_from
+from rostersift.plans.targets import merged_table, start_from
 from rostersift.sources.deliveries import unpack_deliveries, watch_deliveries
+from rostersift.sources.jdbc import Database
 from rostersift.sources.tables import Warehouse
 from rostersift.streaming.alerts import start_email_alerts, start_salary_alerts
 from rostersift.streaming.ingest import start_csv_ingest, start_update_log, start_upsert
 from rostersift.streaming.monitors import start_band_monitor, start_quality_monitor
+from rostersift.workspace import frees_steps
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+@frees_steps
+def stream_csv_ingest(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Watch an inbox of the archived deliveries, quarantine invalid records, and stage and return the others."""
-    records = watch_deliveries(spark, unpack_deliveries(CSV_LINES.read(spark, data_dir)), RAW_SCHEMA)
-    return start_csv_ingest(records, Warehouse(spark), as_of).finish()
+    warehouse = Warehouse(spark, output)
+    inbox = unpack_deliveries(CSV_LINES.read(spark, data_dir), warehouse.folder("inbox") if output else None)
+    return start_csv_ingest(watch_deliveries(spark, inbox, RAW_SCHEMA), warehouse, as_of).finish()
 
 
+@frees_steps
 def stream_upsert_employees(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Keep a copy of the stored table current from the stream of updates, and return the whole table."""
     warehouse = Warehouse(spark, output)
-    target = start_from(warehouse.table("employees"), STORED.read(spark, data_dir))
+    target = start_from(merged_table(warehouse, "employees", database), STORED.read(spark, data_dir))
     return start_upsert(UPDATES.stream(spark, data_dir), target, warehouse, as_of, start_of(as_of)).finish()
 
 
@@ -47,6 +52,7 @@ def stream_band_distribution(spark: SparkSession, data_dir: str, output: str | N
     return start_band_monitor(UPDATES.stream(spark, data_dir), Warehouse(spark, output)).finish()
 
 
+@frees_steps
 def stream_email_conflicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alert on every update that claims an email which another stored employee holds."""
     updates, stored = UPDATES.stream(spark, data_dir), STORED.read(spark, data_dir)

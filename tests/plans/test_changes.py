@@ -8,10 +8,21 @@ from rostersift.plans.changes import queries
 from rostersift.plans.changes.extracts import apply_differences
 from rostersift.plans.changes.feeds import mark_spikes
 from rostersift.plans.changes.history import build_history, count_movements
-from rostersift.plans.changes.upsert import run_upsert, with_fresh_columns
+from rostersift.plans.changes.upsert import UnmergeableTableError, run_upsert, with_fresh_columns
 from rostersift.plans.cleaning.jobs import LoadMismatchError
 from rostersift.plans.schema import AS_OF, CLEAN_SCHEMA, STORED_SCHEMA, TARGET_TABLE, UPDATE_SCHEMA
-from tests.support import StoppedError, assert_as_defined, bag, frame, stop_job, stored_record, update_record
+from rostersift.plans.targets import database_table, merged_table
+from tests.support import (
+    StoppedError,
+    assert_as_defined,
+    bag,
+    frame,
+    session_settings,
+    spark_work,
+    stop_job,
+    stored_record,
+    update_record,
+)
 
 LOAD_TIME = datetime(2026, 1, 1)
 CAREER = [
@@ -107,3 +118,43 @@ def test_a_spike_must_be_both_large_and_beyond_chance(spark):
     daily = frame(spark, rows, "change_day date, source_system string, deliveries bigint, missing_ids bigint")
     spikes = mark_spikes(daily).where("is_spike").collect()
     assert spikes == [(date(2025, 3, 20), "broken", "missing_ids", 30, 100, 95, 1900, True)]
+
+
+def test_gaps_in_the_data_are_no_movements(spark, any_size):
+    career = [
+        update_record(1, "7", day=1, status="Terminated"),
+        *(update_record(day, "7", day, department=None, salary="n/a", status=" terminated") for day in range(2, 14)),
+        update_record(14, "7", day=14, department=" ", salary="0", status=None),
+        update_record(15, "7", day=15, salary="60000", status="gone"),
+    ]
+    [found] = count_movements(frame(spark, career, UPDATE_SCHEMA)).drop("month").collect()
+    assert {name: n for name, n in found.asDict().items() if n} == {"department": "HR", "first_seen": 1, "pay_cuts": 1}
+
+
+def test_a_small_merge_skips_most_of_the_table_and_shuffles_none_of_it(spark, warehouse):
+    template = frame(spark, [stored_record(0)], STORED_SCHEMA).drop("employee_id")
+    stored = template.selectExpr("explode(sequence(1L, 50000L)) AS employee_id", "*")
+    target, quarantine = merged_table(warehouse, "employees"), warehouse.table("quarantine")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}):
+        target.create(stored)
+        for day in (1, 2, 3):
+            with spark_work(spark) as work:
+                updates = frame(spark, [update_record(day, "7", day, city=f"Day {day}")], UPDATE_SCHEMA)
+                run_upsert(updates, target, quarantine, AS_OF, LOAD_TIME)
+            assert 0 < work["read"] < 5000 and work["shuffled"] < 100
+        with spark_work(spark) as work:
+            assert bag(target.read().select("city")) == {("Alden",): 49_999, ("Day 3",): 1}
+        assert work["shuffled"] < 100
+
+
+def test_a_table_without_write_times_refuses_updates(spark, warehouse):
+    target = warehouse.table("employees")
+    target.replace(frame(spark, [stored_record(1)], CLEAN_SCHEMA))
+    with pytest.raises(UnmergeableTableError, match="created_at and updated_at"):
+        run_upsert(frame(spark, CAREER, UPDATE_SCHEMA), target, warehouse.table("quarantine"), AS_OF, LOAD_TIME)
+
+
+def test_a_database_table_is_filled_only_if_it_is_new(spark, empty_dir, database):
+    database_table(spark, "employees", database).create(frame(spark, [stored_record(1)], STORED_SCHEMA))
+    merged = queries.jdbc_upsert(spark, empty_dir, database=database)
+    assert [row.asDict() for row in merged.collect()] == [stored_record(1)]

@@ -1,7 +1,11 @@
 """One person under several ids. The people are made up."""
 
-from rostersift.plans.identity.duplicates import cluster_people, link_similar_names
-from rostersift.plans.schema import STORED_SCHEMA
+from datetime import datetime
+from decimal import Decimal
+
+from rostersift.plans.identity.duplicates import cluster_people
+from rostersift.plans.identity.merging import run_merge
+from rostersift.plans.schema import AS_OF, STORED_SCHEMA
 from tests.support import frame, stored_record
 
 
@@ -26,8 +30,23 @@ def test_a_mailbox_becomes_a_placeholder_with_its_twenty_first_holder(spark):
     assert clusters(spark, records * 2) == dict.fromkeys(linked, (0, 20)) | {number: (number, 1) for number in apart}
 
 
-def test_namesakes_are_linked_through_their_smallest_id_rather_than_in_all_pairs(spark, any_size):
-    namesakes = range(10, 40)
-    others = [stored_record(5, last_name="Lnid"), stored_record(6, last_name="Sato"), stored_record(7, birth_date=None)]
-    links = link_similar_names(frame(spark, [*map(stored_record, namesakes), *others], STORED_SCHEMA))
-    assert sorted(links.collect()) == [(5, 10), *((10, number) for number in namesakes[1:])]
+def test_a_person_gets_the_latest_usable_values_and_reports_follow_the_surviving_id(spark, warehouse, any_size):
+    newest, newer = datetime(2025, 6, 1), datetime(2025, 1, 1)
+    records = [
+        stored_record(5, updated_at=newest, job_title=" ", address="", city="Nowhere", manager_id=3, salary=None),
+        *[stored_record(3, updated_at=newer, job_title=" Lead", city=None, manager_id=99, salary=Decimal(90_000))] * 12,
+        stored_record(5, updated_at=newer, job_title="Aide"),
+        stored_record(3, updated_at=None, job_title="Abbot"),
+        stored_record(7, last_name="Sato", manager_id=5, address=None, department=""),
+        stored_record(None),
+    ]
+    merged, id_map, unidentified = map(warehouse.table, ("merged", "ids", "unidentified"))
+    run_merge(frame(spark, records, STORED_SCHEMA), merged, id_map, unidentified, AS_OF)
+
+    shown = ["employee_id", "email", "job_title", "department", "salary_band", "manager_id", "city", "merged_ids"]
+    assert sorted(merged.read().select(shown).collect()) == [
+        (3, "ada5@example.com", " Lead", "HR", "Senior", 99, None, 2),
+        (7, "ada7@example.com", "Clerk", None, "Mid", 3, "Alden", 1),
+    ]
+    assert sorted(id_map.read().collect()) == [(3, 3), (5, 3), (7, 7)]
+    assert [row.asDict() for row in unidentified.read().collect()] == [stored_record(None)]

@@ -4,23 +4,30 @@ from datetime import datetime
 
 import pytest
 
+from rostersift.catalog import QUERIES
 from rostersift.plans.cleaning.extract import clean_extract
+from rostersift.plans.cleaning.jobs import LoadMismatchError
 from rostersift.plans.loading.csv_loads import load_all_files, load_new_files
 from rostersift.plans.loading.file_checks import check_files, find_overlaps
+from rostersift.plans.loading.file_repairs import repair_deliveries
 from rostersift.plans.loading.guarded_loads import load_within_rules, publish_if_sound
-from rostersift.plans.loading.queries import constrained_load, load_check
+from rostersift.plans.loading.queries import constrained_load, load_and_audit_database, load_check
 from rostersift.plans.schema import (
     AS_OF,
     CLEAN_SCHEMA,
     CURRENT_EXTRACT,
     LINE_SCHEMA,
+    RAW_FIELDS,
+    RAW_SCHEMA,
     STORED,
     STORED_SCHEMA,
     TARGET_RULES,
     TARGET_TABLE,
 )
 from rostersift.plans.targets import database_table
-from rostersift.sources.jdbc import DatabaseError
+from rostersift.sources.deliveries import read_deliveries
+from rostersift.sources.exports import CsvExport
+from rostersift.sources.jdbc import Database, DatabaseError
 from tests.support import (
     HEADER,
     StoppedError,
@@ -29,9 +36,11 @@ from tests.support import (
     csv_line,
     deliver,
     frame,
+    physical_plan,
     raw_record,
     stop_job,
     stored_record,
+    write_dataset,
 )
 
 DELIVERIES = {
@@ -84,9 +93,9 @@ def test_a_stop_between_table_and_ledger_neither_loses_nor_doubles_a_file(spark,
         deliver(inbox, name, records)
     with monkeypatch.context() as patch, pytest.raises(StoppedError):
         patch.setattr(ledger, "publish", stop_job)
-        load_new_files(spark, str(inbox), target, ledger, AS_OF, max_files=2)
+        load_new_files(spark, str(inbox), target, ledger, AS_OF, files_per_step=2)
 
-    assert load_new_files(spark, str(inbox), target, ledger, AS_OF) == len(DELIVERIES)
+    assert load_new_files(spark, str(inbox), target, ledger, AS_OF, files_per_step=2) == len(DELIVERIES)
     assert bag(target.read().select("employee_id", "file_name")) == bag(LOADED)
     assert bag(ledger.read()) == bag(LEDGER)
 
@@ -145,3 +154,50 @@ def test_a_load_check_reports_what_the_database_holds(spark, awkward_dir, databa
         (field.name, position, field.dataType.simpleString(), rows, rows)
         for position, field in enumerate(STORED_SCHEMA, start=1)
     ]
+
+
+@pytest.mark.parametrize("name", ["clean_employees", "quarantine_rejects", "stream_upsert_employees"])
+def test_the_main_jobs_write_to_a_named_database(spark, sample_dir, database, name):
+    result = QUERIES[name](spark, sample_dir, database=database)
+    assert "JDBCRelation" in physical_plan(result)
+    assert_as_defined(result, name, sample_dir)
+
+
+def test_an_audited_load_accounts_for_every_raw_row_and_keeps_no_earlier_one(spark, awkward_dir, tmp_path, database):
+    records = [*[raw_record("1")] * 3, raw_record("01"), raw_record("2", email="broken")]
+    data_dir = write_dataset(tmp_path, {CURRENT_EXTRACT.name: records})
+    load_and_audit_database(spark, awkward_dir, database=database)
+    figures = load_and_audit_database(spark, data_dir, database=database).where("report IN ('uniqueness', 'rejected')")
+    counts = {"total_rows": 2, "unique_ids": 1, "unique_emails": 2, "duplicate_id": 2, "bad_email": 1}
+    assert dict(figures.select("item", "value").collect()) == counts
+    with pytest.raises(DatabaseError, match="Could not connect"):
+        load_and_audit_database(spark, data_dir, database=Database("jdbc:derby:memory:never_created"))
+
+
+def test_faulty_files_are_rewritten_in_the_standard_layout(spark, warehouse, any_size):
+    record = raw_record("1", salary="$61,250.5", address='The "Mill"')
+    line, bare = csv_line(record), csv_line(record).replace('"$61,250.5"', "$61,250.5")
+    backwards = csv_line(dict(zip(RAW_FIELDS, reversed(record.values()), strict=True)))
+    damaged = [line + ",x", '\ufeff2,"open', "3,short", bare + ",x"]
+    lines = archive(
+        spark,
+        headless=["\ufeff" + line, HEADER, bare, line + ',,""', " ", *damaged],
+        swapped=["", "\ufeffBadge," + ",".join(reversed(RAW_FIELDS)).upper(), f"9,{backwards}"],
+    )
+    export, quarantine = CsvExport(spark, warehouse.folder("files")), warehouse.table("damaged")
+    outcomes = repair_deliveries(lines, export, quarantine)
+
+    saved = [("headless", 1, "complete"), ("headless", 3, "rejoined"), ("headless", 4, "trimmed")]
+    assert bag(outcomes) == bag(
+        [(*row, *record.values()) for row in [*saved, ("swapped", 3, "complete")]]
+        + [("headless", number, "damaged", *[None] * 15) for number in range(6, 10)]
+    )
+    assert bag(read_deliveries(spark, export.location(), RAW_SCHEMA).drop("file_name")) == {tuple(record.values()): 4}
+    assert bag(quarantine.read()) == bag(("headless", *row) for row in enumerate(damaged, start=6))
+
+
+def test_rewritten_files_that_do_not_read_back_are_not_published(spark, warehouse, tmp_path):
+    lines = archive(spark, broken=[csv_line(raw_record("1", address="two,\nlines"))])
+    with pytest.raises(LoadMismatchError):
+        repair_deliveries(lines, CsvExport(spark, tmp_path), warehouse.table("damaged"))
+    assert not (tmp_path / "current").exists()

@@ -8,7 +8,7 @@ from rostersift.catalog import QUERIES
 from rostersift.plans.audit.reports import audit_figures
 from rostersift.plans.cleaning.extract import clean_extract
 from rostersift.plans.schema import AS_OF, CURRENT_EXTRACT, STORED
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, spark_work
 
 
 @pytest.fixture
@@ -54,3 +54,22 @@ def test_only_needed_columns_are_read(plan_of, name, columns):
 
 def test_a_date_filter_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(hire_date,2026-01-01\)", plan_of("hiring_cohorts"))
+
+
+@pytest.mark.parametrize(
+    "name, table, jobs, reads, shuffles",
+    [
+        ("missing_profile", CURRENT_EXTRACT, 3, 1.1, 1),
+        ("constrained_load", CURRENT_EXTRACT, 29, 9, 6.5),
+        ("duplicate_person_clusters", STORED, 39, 2.5, 6),
+        ("record_anomaly_scores", STORED, 31, 22, 14),
+    ],
+)
+def test_passes_stay_few_when_nothing_is_broadcast(spark, sample_dir, name, table, jobs, reads, shuffles):
+    """Reads and shuffles are limits on the rows of all steps together, as multiples of the table's rows."""
+    rows = table.read(spark, sample_dir).count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), spark_work(spark) as work:
+        QUERIES[name](spark, sample_dir).collect()
+    assert work["jobs"] <= jobs
+    assert work["read"] <= reads * rows
+    assert work["shuffled"] <= shuffles * rows

@@ -1,9 +1,20 @@
 """Reading CSV files, on lines that are made up and damaged on purpose."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rostersift.plans.schema import LINE_SCHEMA
-from rostersift.sources.deliveries import list_deliveries, read_deliveries, read_lines, unpack_deliveries
+from rostersift.sources.deliveries import (
+    list_deliveries,
+    read_deliveries,
+    read_lines,
+    split_fields,
+    unpack_deliveries,
+    watch_deliveries,
+)
+from rostersift.streaming.runner import append_to, read_appended, start_job
 from tests.support import bag, frame, session_settings
 
 FIELDS = StructType([StructField(name, StringType()) for name in "abc"])
@@ -15,6 +26,10 @@ READINGS = {
     "4" + ",x" * 30_000: ("4", "x", "x"),
     '5,"cut, off': ("5", "cut, off", None),
     " 6 ,\t,back\\": (" 6 ", "\t", "back\\"),
+    "\t": ("\t", None, None),
+    '8,"': ("8", None, None),
+    '9,"b,"': ("9", "b,", None),
+    '"': (None, None, None),
     "#7,b,c": ("#7", "b", "c"),
     "a,b,c": ("a", "b", "c"),
 }
@@ -44,7 +59,7 @@ def test_files_are_named_by_their_path_below_the_inbox(spark, tmp_path):
 
 
 def test_an_archive_reads_back_whole_even_when_cut_into_parts(spark, any_size):
-    readings = READINGS | {" \t": (" \t", None, None), '8,"': ("8", None, None), '9,"b,"': ("9", "b,", None)}
+    readings = READINGS | {" \t": (" \t", None, None)}
     lines = [*[""] * 12, "header", *readings, *[" "] * 20, *readings]
     names = ["plain.csv", "_hidden", "a/b=c%20+*~[é].csv", ""]
     archive = frame(spark, [(name, number, line) for name in names for number, line in enumerate(lines)], LINE_SCHEMA)
@@ -60,3 +75,35 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
         found = read_lines(spark, str(tmp_path)).collect()
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
     assert bag(found) == bag(expected)
+
+
+def test_batch_and_stream_read_plain_files_alike_however_they_are_split(spark, inbox, warehouse):
+    readings = READINGS | {'"a,1",b,"c,"' + ",x" * 1_100_000: ("a,1", "b", "c,")}
+    headers = {"tab.csv": "\t", "named.csv": "a,b,c"}
+    for name, header in headers.items():
+        (inbox / name).write_text("\n".join([header, *readings, *readings]))
+    expected = bag([(*row, name) for name in headers for row in readings.values()] * 2)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1MB"}):
+        assert bag(read_deliveries(spark, str(inbox), FIELDS)) == expected
+    stream = watch_deliveries(spark, str(inbox), FIELDS)
+    writers = {"rows": append_to(stream, warehouse, "rows")}
+    job = start_job(warehouse, writers, lambda: read_appended(warehouse, "rows", stream.schema), every=None)
+    assert bag(job.finish()) == expected
+
+
+def test_all_fields_of_a_line_are_those_that_the_reader_gives(spark):
+    lines = frame(spark, zip(READINGS), "line string")
+    found = lines.select("line", split_fields(F.col("line"))).collect()
+    assert {line: (*fields, None, None)[:3] for line, fields in found} == READINGS
+
+
+def test_a_delivery_is_laid_out_once_unchanged_and_in_two_folders_at_most(spark, inbox, many_tasks):
+    lines = [f'{number},"' for number in range(3000)]
+    archive = frame(spark, [("long.csv", *row) for row in enumerate(lines)], LINE_SCHEMA)
+    for _ in range(2):
+        unpack_deliveries(archive, str(inbox))
+    [listed] = list_deliveries(spark, str(inbox)).collect()
+    parts = list(Path(listed.path.removeprefix("file:")).glob("*/part-*"))
+    assert len(parts) > 4 and len({part.parent for part in parts}) == 2
+    assert sorted(line for part in parts for line in part.read_text().splitlines()) == sorted(lines)

@@ -3,7 +3,10 @@
 import csv
 from pathlib import Path
 
-from rostersift.sources.exports import CsvExport, SlicedExport
+import pytest
+from pyspark.errors import PySparkException
+
+from rostersift.sources.exports import CsvExport, Export, SlicedExport
 from tests.support import bag, frame
 
 SCHEMA = "id int, text string"
@@ -47,3 +50,21 @@ def test_a_new_export_has_no_slice_of_the_old_one(spark, tmp_path):
     export.replace(frame(spark, [(3, "open")], SCHEMA))
     assert export.read().collect() == [(3, "open")]
     assert export.read_slice(text="closed").collect() == []
+    assert [folder.name[:12] for folder in (tmp_path / "current").glob("by_text=*")] == ["by_text=open"]
+    assert spark.read.parquet(f"{tmp_path}/current").select("id").collect() == [(3,)]
+
+
+def test_a_plain_reader_sees_only_the_last_export_that_succeeded(spark, tmp_path):
+    export = CsvExport(spark, tmp_path)
+    for size in (5, 2):
+        export.replace(spark.range(size))
+    with pytest.raises(PySparkException, match="disk full"):
+        export.replace(spark.range(100).selectExpr("IF(id = 99, raise_error('disk full'), id) AS id"))
+    for path in (tmp_path, tmp_path / "current"):
+        assert sorted(spark.read.csv(str(path), header=True, recursiveFileLookup=True).collect()) == [("0",), ("1",)]
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="not an export"):
+        Export(spark, tmp_path).replace(spark.range(1))

@@ -1,10 +1,13 @@
 """Database tables, on a Derby database inside the test's own process."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rostersift.plans.targets import start_from
 from rostersift.sources.jdbc import SETTING_PREFIX, Database, DatabaseError, DatabaseTable, configured_database
-from tests.support import bag, frame, session_settings
+from tests.support import bag, frame, largest_task_share, session_settings
 
 SCHEMA = "id bigint, grade int"
 DECLARATION = "CREATE TABLE staff (id BIGINT PRIMARY KEY, grade INT NOT NULL, site VARCHAR(9) DEFAULT 'north')"
@@ -40,6 +43,7 @@ def test_several_connections_read_every_row_once(spark, database, table):
     table.replace(frame(spark, rows, SCHEMA))
     assert table.read().rdd.getNumPartitions() == database.connections
     assert bag(table.read()) == bag(rows)
+    assert largest_task_share(table.read()) < 1 / 5
 
 
 def test_a_declared_table_keeps_its_defaults(spark, declared_table):
@@ -92,8 +96,30 @@ def test_settings_come_from_the_session_and_are_never_printed(spark):
     # The address and the password are made up for the test.
     settings = {f"{SETTING_PREFIX}url": "jdbc:postgresql://db.example/staff", f"{SETTING_PREFIX}password": "made-up"}
     assert configured_database(spark) is None
-    with session_settings(spark, settings):
+    with session_settings(spark, {**settings, f"{SETTING_PREFIX}connections": "64"}):
         database = configured_database(spark)
+    assert database.options()["numPartitions"] == "64"
     assert database.options()["password"] == "made-up"
     assert "made-up" not in repr(database)
     assert "db.example" not in repr(database)
+
+
+@pytest.mark.parametrize("load", [start_from, lambda table, rows: table.merge(rows, ["id"])], ids=["start", "merge"])
+@pytest.mark.parametrize("probe", ["VALUES 1 / 0 0", "SELECT 1 FROM absent"], ids=["fails", "misses_the_table"])
+def test_a_faulty_look_for_the_table_is_reported_and_leaves_every_row(spark, table, monkeypatch, load, probe):
+    def faulty_once(name):
+        monkeypatch.undo()
+        return probe
+
+    table.replace(spark.range(5))
+    connect = table._dialect.createConnectionFactory
+    faulty = SimpleNamespace(createConnectionFactory=connect, getTableExistsQuery=faulty_once)
+    monkeypatch.setattr(table, "_dialect", faulty)
+    with pytest.raises(DatabaseError):
+        load(table, spark.range(1))
+    assert table.count() == 5
+
+
+def test_days_that_jdbc_cannot_carry_are_reported(spark, table, caplog):
+    table.replace(spark.sql("SELECT explode(array(DATE '1582-10-10', DATE '0000-01-01', DATE '1582-10-15')) AS day"))
+    assert "2 rows for staff have a day" in caplog.text

@@ -50,7 +50,9 @@ def test_of_two_writers_the_later_one_is_refused(spark, table):
     assert table.count() == 1
 
 
-def test_merges_and_deletions_match_a_list_through_every_compaction(spark, table, any_size):
+@pytest.mark.parametrize("bucket_by", [[], ["id"]])
+def test_merges_and_deletions_match_a_list_through_every_compaction(spark, table, any_size, bucket_by):
+    table.bucket_by, wanted = bucket_by, frame(spark, [(3,), (41,)], "id bigint")
     chance = random.Random(4)
     held = [(number, "first") for number in range(40)] + [(None, "no id")] * 15 + [(3, "first")] * 15
     table.replace(frame(spark, held, SCHEMA))
@@ -61,6 +63,8 @@ def test_merges_and_deletions_match_a_list_through_every_compaction(spark, table
         held = [row for row in held if row[0] not in (*changed, deleted)] + rows
         assert bag(table.read()) == bag(held)
         assert len(table.published().patches) <= 2
+        found = table.read_around(wanted, ["id"]).where("id IN (3, 41)")
+        assert bag(found) == bag(row for row in held if row[0] in (3, 41))
     assert table.published().base != table.version(1).base
 
 
@@ -87,3 +91,10 @@ def test_old_and_abandoned_folders_are_superseded_but_not_a_write_under_way(spar
     assert table.superseded_folders(keep_versions=2) == sorted(folders[:2])
     assert table.superseded_folders() == sorted(folders)
     assert all(Path(folder).is_dir() for folder in folders)
+
+
+def test_creating_a_table_never_replaces_one(spark, table):
+    table.create(spark.range(2))
+    with pytest.raises(FileExistsError):
+        table.create(spark.range(1))
+    assert table.count() == 2

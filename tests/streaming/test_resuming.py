@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rostersift.plans.cleaning.fields import rejected_records
-from rostersift.plans.schema import AS_OF, RAW_SCHEMA, STORED, UPDATES
+from rostersift.plans.schema import AS_OF, CSV_LINES, RAW_SCHEMA, STORED, UPDATES
 from rostersift.sources.deliveries import watch_deliveries
 from rostersift.sources.tables import FolderTable
 from rostersift.streaming import queries
@@ -19,6 +19,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     StoppedError,
     add_file,
+    arrow_table,
     assert_as_defined,
     bag,
     deliver,
@@ -120,3 +121,18 @@ def test_watched_files_are_staged_or_quarantined_exactly_once(spark, inbox, ware
     assert bag(job.read().select("employee_id", "file_name")) == bag((1, name) for name in names)
     rejected = spark.read.parquet(warehouse.folder("rejected_records"))
     assert bag(rejected) == bag((*records[1].values(), name, "bad_email") for name in names)
+
+
+def test_archived_deliveries_are_ingested_once_over_several_runs(spark, data_dir, warehouse):
+    lines = arrow_table(TABLES[CSV_LINES.name], CSV_LINES.schema).to_pylist()
+    first = lines[0]["file_name"]
+    for wave in (True, False, None):
+        add_file(data_dir, CSV_LINES, [line for line in lines if (line["file_name"] == first) == wave])
+        staged = queries.stream_csv_ingest(spark, data_dir, output=warehouse.path)
+        assert_as_defined(staged, "stream_csv_ingest", data_dir)
+
+
+def test_the_update_log_keeps_one_state_store(spark, data_dir, warehouse):
+    add_file(data_dir, UPDATES, BATCHES[0])
+    queries.stream_dedupe_updates(spark, data_dir, output=warehouse.path)
+    assert len(list(Path(warehouse.folder("checkpoints")).glob("*/state/[0-9]*"))) == 1

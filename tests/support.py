@@ -2,6 +2,7 @@
 
 import csv
 import io
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -18,10 +19,11 @@ from pyspark.sql.types import StructType
 from rostersift.definitions import sql_definition
 from rostersift.operators.skew import HOT_KEY_SETTING
 from rostersift.plans.schema import CSV_LINES, CURRENT_EXTRACT, PRIOR_EXTRACT, RAW_FIELDS, REVIEWS, STORED, UPDATES
+from rostersift.sources.deliveries import PART_BYTES_SETTING
 
 INPUT_TABLES = (CURRENT_EXTRACT, PRIOR_EXTRACT, CSV_LINES, STORED, UPDATES, REVIEWS)
 HEADER = ",".join(RAW_FIELDS)
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "9"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "9", PART_BYTES_SETTING: "2000"}
 
 
 class StoppedError(Exception):
@@ -147,6 +149,23 @@ def largest_task_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def spark_work(spark):
+    """Give a counter that holds, after the block, its ``jobs`` and the rows that they ``read`` and ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = list(map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group)))
+    work["jobs"] = len(jobs)
+    for number in {number for job in jobs for number in job.stageIds if context.statusTracker().getStageInfo(number)}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def run_sql(data_dir, statement):
     """Run a statement in DuckDB on a dataset, and return the column names and the rows."""
     with duckdb.connect() as connection:

@@ -1,12 +1,16 @@
 """The command line, run inside the tests' session. The people are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from rostersift import cli
 from rostersift.catalog import QUERIES
 from rostersift.plans.schema import TARGET_TABLE, UPDATES
 from rostersift.plans.targets import database_table
-from tests.support import add_file, deliver, raw_record, update_record
+from rostersift.sources.jdbc import SETTING_PREFIX
+from rostersift.workspace import shared_folder
+from tests.support import add_file, csv_line, deliver, raw_record, session_settings, update_record
 
 
 @pytest.fixture
@@ -91,3 +95,31 @@ def test_what_is_missing_is_reported_without_a_traceback(run, inbox, where, data
     for message, arguments in failures.items():
         run(*arguments, status=1)
         assert message in caplog.text
+
+
+def test_no_command_silently_ignores_a_database(spark, run, inbox, where, sample_dir, database, warehouse, caplog):
+    run("query", "gated_publish", sample_dir, "--jdbc-url", database.url, status=1)
+    assert "cannot use a database" in caplog.text
+    with session_settings(spark, {f"{SETTING_PREFIX}url": database.url}):
+        for command in ("publish", "load-new"):
+            run(command, inbox, *where, status=1)
+        assert "|rejected|bad_employee_id|1.0|" in run("load-audited", inbox, "--jdbc-connections", 2).replace(" ", "")
+    assert not warehouse.table(TARGET_TABLE).exists()
+
+
+def test_a_file_without_a_header_is_repaired_loaded_and_deidentified(spark, run, inbox, where, tmp_path):
+    (inbox / "south.csv").write_text("\n".join(csv_line(raw_record(text)) for text in "456"))
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("made-up")
+    run("load", run("repair-files", inbox, tmp_path / "repaired", *where), *where)
+    released = run("deidentify", tmp_path / "released", *where, "--secret-file", tmp_path / "secret")
+    assert spark.read.parquet(released).select("level", "department", "state").collect() == [(2, "HR", None)] * 5
+
+
+def test_a_command_leaves_no_copy_of_the_data_in_scratch_space(spark, run, sample_dir):
+    def scratch():
+        return set(Path(shared_folder(spark)).glob("rostersift/*/*"))
+
+    before = scratch()
+    run("query", "load_employees_from_csv", sample_dir)
+    assert scratch() == before

@@ -2,9 +2,11 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from rostersift import workspace
 from rostersift.catalog import QUERIES
 from rostersift.definitions import definition_files
 from tests.support import AS_IF_LARGE, assert_as_defined, session_settings
@@ -19,6 +21,12 @@ DATASETS = {
 }
 
 
+def unneeded_steps(result):
+    """The intermediate folders of the current block that still exist although the result does not read them."""
+    needed, steps = workspace._steps_read_by(result), workspace._own_steps.get().items()
+    return [name for name, step in steps if not step.is_output and name not in needed and Path(step.folder).exists()]
+
+
 @pytest.fixture(scope="module", params=DATASETS)
 def comparisons(request, spark):
     """Compare the selected queries on one dataset, several at a time, as each alone leaves most cores idle."""
@@ -26,7 +34,10 @@ def comparisons(request, spark):
     selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
 
     def compare(name):
-        assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+        with workspace.temporary_results():
+            result = QUERIES[name](spark, data_dir)
+            assert unneeded_steps(result) == []
+            assert_as_defined(result, name, data_dir)
 
     with session_settings(spark, DATASETS[request.param]), ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
