@@ -16,8 +16,8 @@ from rostersift.llm.token_store import TokenStore, read_segment
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag, frame
 
-PIECES = ["The", "it's", "'", "s", "ΟΔΟΣ", "İ", "e", "́", "42", "!?", "~", "<|endoftext|>", "語", "😀", "\0", "\x1c"]
-SPACES = [" ", "\t", "\n", "\v", "\f", "\r", "\x85", "\xa0", " "]
+PIECES = ["The", "it's", "'", "s", "ΟΔΟΣ", "İ", "e", "\u0301", "42", "!?", "~", "<|endoftext|>", "語", "😀", "\0", "\x1c"]
+SPACES = [" ", "\t", "\n", "\v", "\f", "\r", "\x85", "\xa0", "\u2003"]
 
 
 @pytest.fixture(scope="module")
