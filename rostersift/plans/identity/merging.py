@@ -22,7 +22,7 @@ HOME_FIELDS = ("address", "city", "state", "zip_code")
 
 
 def run_merge(employees: DataFrame, merged: Table, id_map: Table, unidentified: Table, as_of: date) -> None:
-    """Replace three tables: one record per person, each old id with its ``surviving_id``, and the rows without an id."""
+    """Replace three tables: one record per person, each old id with its ``surviving_id``, and rows without an id."""
     with temporary_results():
         clusters = materialize(cluster_people(employees))
         unidentified.replace(employees.where("employee_id IS NULL"))

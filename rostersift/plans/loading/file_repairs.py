@@ -1,4 +1,4 @@
-"""Rewriting faulty CSV deliveries in the standard layout, before reading by position corrupts or loses their records."""
+"""Rewriting faulty CSV deliveries in the standard layout, before reading by position corrupts their records."""
 
 from __future__ import annotations
 
@@ -70,8 +70,8 @@ def _layouts(filled: DataFrame) -> DataFrame:
     named = firsts.withColumn("names", _lowered(split_fields(F.col("line"))))
     names = F.when(_is_header(F.col("line"), F.col("names")), F.col("names")).otherwise(F.lit(list(RAW_FIELDS)))
     places = F.struct(*((F.array_position("names", name) - 1).cast("int").alias(name) for name in RAW_FIELDS))
-    layouts = named.withColumn("names", names).select("file_name", F.size("names").alias("width"), places.alias("places"))
-    return materialize(layouts)
+    chosen = named.withColumn("names", names)
+    return materialize(chosen.select("file_name", F.size("names").alias("width"), places.alias("places")))
 
 
 def _lowered(fields: Column) -> Column:

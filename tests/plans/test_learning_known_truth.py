@@ -124,6 +124,7 @@ def test_more_titles_than_weights_and_very_long_service_are_learned(spark):
 
 def test_rules_are_proposed_for_long_texts_and_long_lists(spark):
     rows = [("x" * 1991 + f"{number:04}", f"site {number % 100}") for number in range(1000)]
-    rules = {(rule.column, rule.kind): rule.values for rule in learn_rules(frame(spark, rows, "note string, site string"))}
+    learned = learn_rules(frame(spark, rows, "note string, site string"))
+    rules = {(rule.column, rule.kind): rule.values for rule in learned}
     assert rules["note", "max_length"] == (2500,)
     assert len(rules["site", "allowed_values"]) == 100
