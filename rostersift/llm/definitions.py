@@ -21,7 +21,9 @@ passages AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (phrase))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (phrase)
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.llm.arrays import combine, offsets_of, to_lists
@@ -18,9 +18,12 @@ from rostersift.llm.expressions import with_fields
 from rostersift.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from rostersift.llm.sharing import share
 from rostersift.llm.words import SPACED, hash_all, map_texts, split_words
+from rostersift.workspace import materialize, temporary_results
 
 FEATURE_BITS = 20
 MAX_EXAMPLES = 10_000
+# Eight bytes each.
+MAX_FEATURE_VALUES = 8_000_000
 MAX_STEPS = 80
 PRIOR_SPREAD = 10.0
 
@@ -70,18 +73,25 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, ratings: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0
+        cls,
+        docs: DataFrame,
+        ratings: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        max_feature_values: int = MAX_FEATURE_VALUES,
+        seed: int = 0,
     ) -> QualityModel:
         """Learn from the ``(doc_id, text)`` rows that ``(doc_id, grade)`` rates, on any ordered numeric scale.
 
         At most ``max_examples`` of them, chosen by a seeded hash of the id, are collected as feature
-        vectors of their whole texts. Ratings with a null id or grade and texts without words teach
-        nothing. A document counts once: with its lowest grade and, if its id repeats, its first text
-        in sort order.
+        vectors of their whole texts, and fewer if these hold over ``max_feature_values`` in all.
+
+        Ratings with a null id or grade and texts without words teach nothing. A document counts once:
+        with its lowest grade and, if its id repeats, its first text in sort order.
         """
         rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
         present = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+        lottery = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+        chosen = present.orderBy(lottery).limit(max_examples)
         matched = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
         texts = matched.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
 
@@ -91,7 +101,12 @@ class QualityModel:
             return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
         vectors = with_fields(texts, map_texts(as_vectors, "text", "columns array<int>, values array<float>"))
-        return cls.from_examples(*_collect_examples(vectors.where(F.size("columns") > 0).drop("text")))
+        with temporary_results():
+            vectors = materialize(vectors.where(F.size("columns") > 0).drop("text"))
+            # The window and the broadcast see one short row per example.
+            totals = vectors.select("doc_id", F.sum(F.size("columns")).over(Window.orderBy(lottery)).alias("total"))
+            affordable = totals.where(F.col("total") <= max_feature_values)
+            return cls.from_examples(*_collect_examples(vectors.join(F.broadcast(affordable), "doc_id", "left_semi")))
 
     @classmethod
     def from_examples(cls, rows: SparseRows, ratings: np.ndarray) -> QualityModel:

@@ -55,7 +55,8 @@ def test_hits_and_the_five_percent_rule(spark, any_size):
         *[(None, "short one")] * 2,
         (9, "nameless"),
     ]
-    items = [(10, " ".join(ITEM)), (9, " ".join(ITEM[7:])), *[(2, "short one")] * 2, (3, None), (4, "?"), (None, "nameless")]
+    items = [(10, " ".join(ITEM)), (9, " ".join(ITEM[7:])), *[(2, "short one")] * 2]
+    items += [(3, None), (4, "?"), (None, "nameless")]
     docs, benchmark = documents(spark, texts), frame(spark, items, BENCHMARK)
     report = measure_contamination(with_clashing_columns(docs, "n_hit"), with_clashing_columns(benchmark, "terms"))
     assert bag((*row[:3], tuple(row.item_ids), row.contaminated) for row in report.collect()) == bag(
@@ -83,7 +84,12 @@ def test_slop_catches_a_passage_with_an_inserted_word(spark):
 
 @pytest.mark.parametrize(
     ("texts", "items"),
-    [({}, [(1, "a")]), ({1: "a", 2: None}, []), ({1: None}, [(1, "a")]), ({1: "É a b"}, [(9, "a"), (10, "b"), (1, "é")])],
+    [
+        ({}, [(1, "a")]),
+        ({1: "a", 2: None}, []),
+        ({1: None}, [(1, "a")]),
+        ({1: "É a b"}, [(9, "a"), (10, "b"), (1, "é")]),
+    ],
 )
 def test_empty_tables_and_the_digest_of_item_ids(spark, tmp_path, texts, items):
     tables = {"documents": documents(spark, texts), "benchmark": frame(spark, items, BENCHMARK)}

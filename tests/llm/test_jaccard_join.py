@@ -59,7 +59,8 @@ def test_every_route_finds_all_links(spark, threshold, settings):
 def test_large_groups_of_copies_and_near_copies(spark, as_if_large):
     base = prose(0, 70)
     texts = {number: [*base[: number % 70], f"edit{number}", *base[number % 70 + 1 :]] for number in range(150)}
-    texts |= dict.fromkeys(range(200, 300), base) | {number: prose(number, 30) + base[:30] for number in range(300, 350)}
+    texts |= dict.fromkeys(range(200, 300), base)
+    texts |= {number: prose(number, 30) + base[:30] for number in range(300, 350)}
     assert bag(link_similar(documents(spark, texts), cell_shingles=2000)) == bag(compare_all(texts, Fraction(3, 4)))
 
 

@@ -52,7 +52,8 @@ def test_each_leaf_takes_a_prefix_of_its_epochs(spark, any_size):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, 5), (2, None, None), (3, None, -4), *[(None, "tied", 30)] * 2, (4, "empty", 0), (5, "long", 2**40)]
+    rows = [(1, None, 5), (2, None, None), (3, None, -4), *[(None, "tied", 30)] * 2]
+    rows += [(4, "empty", 0), (5, "long", 2**40)]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS), "epoch")
     drawn = mix(docs, Mixture([Level("source")], tokens=30, max_epochs=2))
     assert drawn.columns == [*docs.columns, "draw"]

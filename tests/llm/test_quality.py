@@ -69,6 +69,8 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     one, other = (QualityModel.fit(docs.repartition(parts), ratings, max_examples=5) for parts in (1, 4))
     assert len(one.grades) == 5
     assert np.array_equal(one.weights, other.weights)
+    # Nine words, their nine stems and one shape make 19 values per text.
+    assert len(QualityModel.fit(docs, ratings, max_feature_values=60).grades) == 3
 
 
 def test_flags_become_grades(spark):
