@@ -30,8 +30,8 @@ from rostersift.llm.arrays import combine, offsets_of, to_lists
 from rostersift.llm.expressions import identified_texts
 from rostersift.llm.words import SPACED_LOWER, split_words, text_slices
 from rostersift.operators.components import connected_components
-from rostersift.operators.skew import expanding_join, spread_join
-from rostersift.workspace import frees_steps, materialize, release
+from rostersift.operators.skew import expanding_join, prefilter, spread_join
+from rostersift.workspace import frees_steps, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -151,7 +151,8 @@ def _screen(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
 def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int, share: Fraction, cell_size: int) -> DataFrame:
     """Reduce each set to the ``shingles`` that others have too, rarest first, and place it in a ``cell``."""
     wanted = classes.select(F.col("set_id").alias("doc_id"), "version")
-    chosen = texts.join(wanted, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    key = wanted.columns
+    chosen = prefilter(texts, wanted, ["doc_id"]).join(wanted, key, "left_semi").dropDuplicates(key)
     whole = materialize(chosen.mapInArrow(partial(_shingle, width=width), _SETS))
     postings = whole.select(F.col("doc_id").alias("set_id"), F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").count().where("count > 1"))
