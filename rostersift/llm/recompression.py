@@ -11,13 +11,15 @@ inside a window, the symbol is *interior* to it, and arises in every copy of the
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from rostersift.llm.arrays import combine
 
-# An anchor is a symbol's length in its top bits, which makes longer symbols win, followed by its name.
+# An anchor is a symbol's length in its top bits, which makes longer symbols win. Below lie its name
+# and the sum of its context's words, so that a common phrase in different surroundings is no false lead.
 _LENGTH_BITS = 6
 
 
@@ -51,13 +53,14 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     symbols = _Symbols(padded.copy(), places, places + 1, places.copy(), places + 1)
     # Row k holds offers to 2**k consecutive windows.
     offers = np.zeros((window.bit_length(), len(padded)), np.uint64)
-    _offer(offers, symbols, window)
+    offer = partial(_offer, offers, np.cumsum(np.pad(padded, (1, 0))), window)
+    offer(symbols)
     # A round pairs up half of the symbols, so after these rounds an average one is as long as a window.
     for side_bit in range(math.ceil(math.log(window, 4 / 3))):
         symbols, runs = _replace_runs(symbols, padded)
         symbols, pairs = _replace_pairs(symbols, side_bit)
-        _offer(offers, runs, window)
-        _offer(offers, pairs, window)
+        offer(runs)
+        offer(pairs)
 
     for level in range(len(offers) - 1, 0, -1):
         wide, narrow, half = offers[level], offers[level - 1], 2 ** (level - 1)
@@ -97,13 +100,14 @@ def _replace_pairs(symbols: _Symbols, side_bit: int) -> tuple[_Symbols, _Symbols
     return symbols.take(np.flatnonzero(~absorbed)), symbols.take(lefts)
 
 
-def _offer(offers: np.ndarray, symbols: _Symbols, window: int) -> None:
+def _offer(offers: np.ndarray, word_sums: np.ndarray, window: int, symbols: _Symbols) -> None:
     """Offer each symbol to the windows that hold its context, as two ranges whose length is a power of two."""
     first, last = np.maximum(symbols.high - window, 0), symbols.low
     fits = np.flatnonzero(first <= last)
     first, last = first[fits], last[fits]
     length = np.minimum(symbols.end[fits] - symbols.start[fits], 2**_LENGTH_BITS - 1).astype(np.uint64)
-    anchor = length << (64 - _LENGTH_BITS) | symbols.name[fits] >> _LENGTH_BITS
+    context = word_sums.take(symbols.high[fits], mode="clip") - word_sums[last]
+    anchor = length << (64 - _LENGTH_BITS) | (symbols.name[fits] + context) >> _LENGTH_BITS
     level = np.log2(np.arange(1, window + 1)).astype(np.int64)[last - first]
     row = level * offers.shape[1]
     np.maximum.at(offers.ravel(), row + first, anchor)

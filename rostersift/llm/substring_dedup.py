@@ -2,7 +2,7 @@
 
 Recompression gives every window of words an *anchor*, its longest interior symbol, which all copies
 of the window share. Consecutive windows with one anchor form a *stretch*, so Spark shuffles one narrow
-row for a dozen or more words. Only stretches whose anchor occurs in several documents are verified:
+row for about ten words. Only stretches whose anchor occurs in several documents are verified:
 first whole, and window by window where that does not settle them.
 
 Two passages count as equal if their anchors and a 64-bit hash of their characters agree.
@@ -23,7 +23,7 @@ from rostersift.llm.arrays import offsets_of, ranges, to_binary, to_lists
 from rostersift.llm.expressions import identified_texts
 from rostersift.llm.recompression import window_anchors
 from rostersift.llm.words import SPACED, Words, split_words, text_slices
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import prefilter, spread_join
 from rostersift.workspace import frees_steps, materialize, release
 
 WINDOW_WORDS = 50
@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     compared = _shared(suspects, ["anchor", "digest"], "left")
     # The first copy of a stretch stands for all the others, however many there are.
     unsettled = _shared(compared.where(~is_later).drop("first_doc"), ["anchor"], "left_semi")
-    reread = texts.join(_by_document(unsettled), _DOCUMENT)
+    reread = prefilter(texts, unsettled, ["doc_id"]).join(_by_document(unsettled), _DOCUMENT)
     windows = materialize(reread.mapInArrow(partial(_split_stretches, window=window), _STRETCHES))
 
     repeats = compared.unionByName(_shared(windows, ["anchor", "digest"], "inner")).where(is_later)
@@ -71,7 +71,8 @@ def _shared(stretches: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join stretches to the ``first_doc`` of each key that several documents have."""
     owners = stretches.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     shared = materialize(owners.where("first_doc < last_doc").drop("last_doc"))
-    return materialize(spread_join(stretches, shared, keys, how))
+    possible = stretches if how == "left" else prefilter(stretches, shared, keys)
+    return materialize(spread_join(possible, shared, keys, how))
 
 
 def _by_document(stretches: DataFrame) -> DataFrame:
