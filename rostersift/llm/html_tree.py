@@ -103,10 +103,8 @@ class PageTree(HTMLParser):
             _read_hints(element, dict(attrs), in_article=self._open_tags["article"] > 0)
         if tag == "header" and not self._open_tags["article"]:
             element.furniture = True
-        if tag in ("article", "main") and not self._open_tags[tag]:
-            # Whatever wraps the main content is layout; some sites put the whole page into a form.
-            for wrapper in self._open_blocks:
-                wrapper.furniture &= not (tag == "main" or wrapper.tag == "form")
+        if tag in ("article", "h1", "main") and not self._open_tags[tag]:
+            self._spare_wrappers(is_certain=tag == "main" or self._open_tags["article"] > 0)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -124,6 +122,12 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._runs.append(Run(data, self._open[-1], self._open_tags["a"] > 0))
 
+    def _spare_wrappers(self, is_certain: bool) -> None:
+        """A form around the content is only layout, and so is any box around ``main`` or an article's headline."""
+        layout = ("article", "div", "form", "section", "table", "td") if is_certain else ("form",)
+        for wrapper in self._open_blocks:
+            wrapper.furniture &= wrapper.tag not in layout
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of that kind, if there is one, and all that were left open in it."""
         while self._open_tags[tag]:

@@ -43,6 +43,11 @@ PAGES = {
         f"Flood\n{BOTH}\nEnd\na\nb",
     ),
     "page inside a form": (f"<form><div class=sidebar-layout><main><p>{ONE}</main></div></form>", ONE),
+    "misleading wrappers": (
+        f"<div class=content-sidebar-wrap><article class=comments-open><h1>Flood</h1><p>{ONE}</article>"
+        f"<div class=sidebar>{TWO}</div><aside><article><h1>More</h1><p>{TWO}<p>{TWO}</article></aside></div>",
+        f"Flood\n{ONE}",
+    ),
     "inline markup": (
         "<p> A&amp;B &lt;i&gt;\n\t&#233;&#x4E2D;&nbsp; un<b>brok</b>en <!-- <p>no --><a title='a>b'>link</a></p>",
         "A&B <i> é中 unbroken link",
