@@ -46,7 +46,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, path: str | Path):
         super().__init__(path)
-        self._memory = WordMemory()
+        self._memory = WordMemory(pa.binary())
         sample = pa.array(["One  word,\tthen\nanother 12 3 . "])
         if len(self._ids(_MARKER)) != 1 or not np.array_equal(self.encode(sample)[0], super().encode(sample)[0]):
             raise ValueError(f"The ids of {path} depend on white space; use a TextEncoder.")
@@ -54,22 +54,22 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return what `TextEncoder.encode` does."""
         words = split_words(texts, SPACED)
-        codes, distinct = words.encode()
-        encoded = self._memory.look_up(distinct, self._encode_words)
-        ids, word_offsets = from_binary(pa.array(encoded, pa.large_binary()).take(codes), "u4")
+        ids, word_offsets = from_binary(self._memory.look_up(words, self._encode_words), "u4")
         return ids, word_offsets[words.firsts]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Encode words as long texts with a marker between them, which halves the tokenizer's time per word."""
         marker = self._ids(_MARKER)[-1]
-        encoded = []
+        encoded, lengths = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             ids = self._ids((b" %s " % _MARKER).join([*some, b""]))
             ends = np.flatnonzero(ids == marker)
             if len(ends) == len(some):
-                encoded += to_binary(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1)).to_pylist()
+                encoded.append(ids[ids != marker])
+                lengths.append(np.diff(ends, prepend=-1) - 1)
             else:
                 # One of the words holds the marker itself.
-                encoded += [self._ids(word).tobytes() for word in some]
-        return encoded
+                encoded += (singly := list(map(self._ids, some)))
+                lengths.append(list(map(len, singly)))
+        return to_binary(np.concatenate(encoded), offsets_of(np.concatenate(lengths)))

@@ -8,7 +8,7 @@ every node is scored once for all the words below it, and each terminal stores i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from os.path import commonprefix
 from pathlib import Path
 
@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from rostersift.llm.arrays import offsets_of
 from rostersift.llm.expressions import with_fields
 from rostersift.llm.sharing import share
-from rostersift.llm.words import SPACED, WordMemory, map_texts, split_words
+from rostersift.llm.words import SPACED, WordMemory, Words, map_texts, split_words
 
 WORD_START = "▁"
 
@@ -40,7 +40,7 @@ class UnigramModel:
         self._unknown_cost = max(costs.values(), default=0) + round(_UNKNOWN_PENALTY / _SCORE_UNIT)
         # Every beginning of a piece, with its cost if it is a piece itself.
         self._beginnings = {piece[:end]: None for piece in costs for end in range(1, len(piece))} | costs
-        self._terminals = WordMemory()
+        self._terminals = WordMemory(pa.int64())
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> UnigramModel:
@@ -58,14 +58,14 @@ class UnigramModel:
             scores = [-math.log(rank * harmonic) for rank in range(1, len(scores) + 1)]
         return cls(dict(zip(file.id_to_piece(ordinary), scores, strict=True)))
 
-    def count_words(self, words: Sequence[bytes]) -> list[int]:
+    def count_words(self, words: Words) -> np.ndarray:
         """The tokens in the likeliest segmentation of each word; of equally likely ones, the shortest counts."""
-        return self._terminals.look_up(words, self._count_new)
+        return self._terminals.look_up(words, self._count_new).to_numpy()
 
-    def _count_new(self, words: list[bytes]) -> list[int]:
+    def _count_new(self, words: list[bytes]) -> pa.Array:
         pre_tokens = [WORD_START + word.decode(errors="replace") for word in words]
         terminals = dict(self._walk_trie(sorted(pre_tokens)))
-        return [terminals[pre_token] for pre_token in pre_tokens]
+        return pa.array([terminals[pre_token] for pre_token in pre_tokens])
 
     def _walk_trie(self, ordered: Iterable[str]) -> Iterator[tuple[str, int]]:
         """Insert sorted pre-tokens, and yield each with its terminal's count.
@@ -104,9 +104,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     def count(texts: pa.Array) -> pa.Array:
         words = split_words(texts, SPACED)
-        codes, distinct = words.encode()
-        pieces = np.array(shared_model.value.count_words(distinct), np.int64)[codes]
-        totals = np.diff(offsets_of(pieces)[words.firsts])
+        totals = np.diff(offsets_of(shared_model.value.count_words(words))[words.firsts])
         return pa.StructArray.from_arrays([words.counts(), totals], ["n_pre_tokens", "n_tokens"])
 
     counts = map_texts(count, F.col("text").cast("string"), "n_pre_tokens long, n_tokens long")

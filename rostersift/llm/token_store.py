@@ -34,7 +34,7 @@ from rostersift.llm.arrays import offsets_of, to_binary
 from rostersift.llm.encoders import TextEncoder
 from rostersift.llm.expressions import identified_texts
 from rostersift.llm.sharing import share
-from rostersift.llm.words import SLICE_BYTES, text_slices
+from rostersift.llm.words import text_slices
 from rostersift.operators.skew import spread_join
 from rostersift.sources.files import file_system_path, literal_path
 from rostersift.workspace import materialize, temporary_results
@@ -42,6 +42,7 @@ from rostersift.workspace import materialize, temporary_results
 # A segment is closed once it has this many tokens, which bounds the memory of writers and readers.
 SEGMENT_TOKENS = 2**20
 
+_BYTES_PER_TOKEN = 4
 _MARK = b"TOKDAC01"
 _WRITTEN = "part long, file string, offset long, bytes long, start long, n_tokens long, first_id long, last_id long"
 
@@ -140,7 +141,7 @@ def _encode_segments(
 ) -> Iterator[list[np.ndarray]]:
     """Yield the document ids, token counts and tokens of each segment."""
     pending, tokens = [], 0
-    for batch in text_slices(batches, min(2 * size, SLICE_BYTES)):
+    for batch in text_slices(batches, size * _BYTES_PER_TOKEN):
         ids, offsets = encoder.value.encode(batch["text"])
         pending.append((batch["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
         tokens += len(ids) + len(batch)

@@ -16,8 +16,7 @@ from rostersift.llm.arrays import chunks, from_binary, to_binary
 
 # Tasks work on this much text at a time, or on one text if it is longer. That bounds their memory.
 SLICE_BYTES = 2 * 2**20
-REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 32
+REMEMBERED_BYTES = 32 * 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _BLANK = ord(" ")
@@ -52,7 +51,7 @@ class Words(NamedTuple):
     def encode(self) -> tuple[np.ndarray, list[bytes]]:
         """Return for each word its place in a list of the distinct words, and that list."""
         encoded = to_binary(self.data, self.bounds).dictionary_encode()
-        return encoded.indices.to_numpy(), from_binary(encoded.dictionary, "u1")[0].tobytes().split(b" ")[:-1]
+        return encoded.indices.to_numpy(), _listed(encoded.dictionary)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
@@ -67,20 +66,31 @@ class Words(NamedTuple):
 
 
 class WordMemory:
-    """A bounded memory of what was computed for short words. Common words turn up early, so none is ever evicted."""
-
-    def __init__(self, capacity: int = REMEMBERED_WORDS):
-        self._capacity, self._known = capacity, {}
-
-    def look_up(self, words: Sequence[bytes], compute: Callable[[list[bytes]], list]) -> list:
-        """Return a value for each word, asking ``compute`` once for all that are not remembered."""
-        values = list(map(self._known.get, words))
-        new = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(new, compute([words[place] for place in new]), strict=True):
-            values[place] = value
-            if len(self._known) < self._capacity and len(words[place]) <= _REMEMBERED_BYTES:
-                self._known[words[place]] = value
-        return values
+    """A bounded memory of what was computed for words. Common words turn up early, so none is ever evicted."""
+
+    def __init__(self, value_type: pa.DataType, capacity_bytes: int = REMEMBERED_BYTES):
+        self._capacity = capacity_bytes
+        self._words, self._values = pa.array([], pa.binary()), pa.array([], value_type)
+
+    def look_up(self, words: Words, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """Return a value for every word, asking ``compute`` once for the distinct ones that are not remembered."""
+        encoded = to_binary(words.data, words.bounds).dictionary_encode()
+        # The few distinct words make the hash table, so that it stays in the processor's cache.
+        found = pc.index_in(self._words, value_set=encoded.dictionary)
+        places, values = found.drop_null().to_numpy(), self._values.filter(found.is_valid())
+        if len(missing := np.delete(np.arange(len(encoded.dictionary)), places)):
+            new_words = encoded.dictionary.take(missing)
+            new_values = compute(_listed(new_words))
+            places, values = np.concatenate([places, missing]), pa.concat_arrays([values, new_values])
+            if self._words.nbytes + self._values.nbytes < self._capacity:
+                self._words = pa.concat_arrays([self._words, new_words])
+                self._values = pa.concat_arrays([self._values, new_values])
+        return values.take(np.argsort(places)).take(encoded.indices)
+
+
+def _listed(words: pa.Array) -> list[bytes]:
+    """Words without the blank that ends each."""
+    return from_binary(words, "u1")[0].tobytes().split(b" ")[:-1]
 
 
 def hash_all(values: Iterable[bytes]) -> np.ndarray:

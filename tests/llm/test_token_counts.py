@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,10 +11,15 @@ from tokenizers.models import Unigram
 
 from rostersift.llm.recipe import COUNTING_VOCABULARY, tokenizer_file
 from rostersift.llm.token_counts import UnigramModel, count_tokens
+from rostersift.llm.words import SPACED, split_words
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import bag
 
 
+def count_each(model, words):
+    return model.count_words(split_words(pa.array([" ".join(words)]), SPACED)).tolist()
+
+
 def segmentations(text, pieces):
     if not text:
         yield []
@@ -32,14 +38,14 @@ def test_counts_are_those_of_the_best_of_all_segmentations(scores, words):
         min((-sum(map(scores.get, pieces)), len(pieces)) for pieces in segmentations(f"▁{word}", scores))
         for word in words
     ]
-    assert UnigramModel(scores).count_words([word.encode() for word in words]) == [tokens for _, tokens in best]
+    assert count_each(UnigramModel(scores), words) == [tokens for _, tokens in best]
 
 
 def test_a_public_vocabulary_on_sample_words(sample_dir):
     path = tokenizer_file(COUNTING_VOCABULARY)
     model = UnigramModel.from_sentencepiece(path)
     words = " ".join(pq.read_table(Path(sample_dir, "documents.parquet"))["text"].to_pylist()[:200]).split()
-    counts = model.count_words([word.encode() for word in words])
+    counts = count_each(model, words)
 
     other = Unigram([("<unk>", -20.0), *model.log_probabilities.items()], unk_id=0)
     assert counts == [len(other.tokenize(f"▁{word}")) for word in words]
@@ -49,7 +55,8 @@ def test_a_public_vocabulary_on_sample_words(sample_dir):
 
 def test_odd_rows(spark):
     model = UnigramModel({"▁": -2, "a": -2, "b": -2, "▁a": -3, "ab": -1})
-    texts = [*[(1, "ab a\n abab")] * 2, (None, "語"), (2, None), (3, ""), (4, " "), (5, "ab" * 100_000), (6, "a " * 10**6)]
+    texts = [*[(1, "ab a\n abab")] * 2, (None, "語"), (2, None), (3, ""), (4, " ")]
+    texts += [(5, "ab" * 100_000), (6, "a " * 10**6)]
     docs = with_clashing_columns(documents(spark, texts), "n_tokens")
     counted = count_tokens(docs, model)
     assert counted.columns == [*docs.columns, "n_pre_tokens"]

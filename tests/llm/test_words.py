@@ -34,14 +34,15 @@ def test_slices_are_bounded_but_never_cut_a_text():
 
 
 def test_a_full_memory_still_answers():
-    memory, asked = WordMemory(capacity=1), []
+    memory, asked = WordMemory(pa.int64(), capacity_bytes=8), []
 
     def lengths(words):
         asked.append(words)
-        return list(map(len, words))
+        return pa.array(map(len, words))
 
-    assert [memory.look_up([b"a", b"bb"], lengths) for _ in range(2)] == [[1, 2], [1, 2]]
-    assert asked == [[b"a", b"bb"], [b"bb"]]
+    for text in ("a", "bb a bb", "a bb", "a", ""):
+        assert memory.look_up(split_words(pa.array([text]), SPACED), lengths).tolist() == list(map(len, text.split()))
+    assert asked == [[b"a"], [b"bb"], [b"bb"]]
 
 
 def test_word_count(spark):
