@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -17,9 +18,10 @@ _BLOCKS = HEADINGS | frozenset(
 )
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is not markup, each with the pattern that ends it.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 # Start tags that end an open element of these kinds, and the containers that they do not reach out of.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, _BLOCKS),
     "li": ({"li"}, {"menu", "ol", "ul"}),
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
@@ -43,7 +45,17 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class that begins with one of these, such as has-sidebar, tells of the element's state and not of its purpose.
 _STATE_WORDS = frozenset("category has no tag with without".split())
-
+# Boxes that may only arrange the page, whatever they are called.
+_LAYOUT_TAGS = frozenset("article div form section table td".split())
+
+# A comment, a declaration or a tag. Each may run to the page's end, so no match is ever given up halfway.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <[!?][^>]*>?
+      | <(?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -54,6 +66,7 @@ class Element:
 
     tag: str
     parent: Element | None
+    depth: int
     furniture: bool = False
     content: bool = False
 
@@ -73,77 +86,96 @@ class Block(NamedTuple):
     runs: list[Run]
 
 
-class PageTree(HTMLParser):
-    """The ``elements`` and text ``blocks`` of a page, both in page order. Nothing recurses, so any depth will do."""
+class PageTree:
+    """The ``elements`` and text ``blocks`` of a page, both in page order. Any page is read in linear time."""
 
     def __init__(self, html: str):
-        super().__init__()
-        root = Element("html", None)
+        root = Element("html", None, 0)
         self.elements: list[Element] = [root]
         self.blocks: list[Block] = []
-        self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
+        self._open, self._open_blocks = [root], [root]
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
+        self._doubtful_boxes: list[Element] = []
         self._runs: list[Run] = []
-        # Some versions of the parser give up at a marked section, which browsers read as a comment.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["closes"]:
+                self._end(tag)
+            elif tag:
+                self._start(tag, markup["attributes"])
+                if markup["attributes"][-2:] in ("/", " /", '"/', "'/"):
+                    self._end(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+        self._add_text(html[place:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and self._open_tags["p"]:
-            self._close("p")
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCKS:
+            self._end("p")
+        if tag == "a" and self._innermost([tag]) > self._open_blocks[-1].depth:
+            self._end(tag)
         if tag in _IMPLIED_ENDS:
-            self._close_sibling(*_IMPLIED_ENDS[tag])
+            sibling, container = map(self._innermost, _IMPLIED_ENDS[tag])
+            if sibling > container:
+                self._close_from(sibling)
         if tag in _BLOCKS or tag == "br":
             self._end_block()
         if tag in _VOID:
             return
 
-        element = Element(tag, self._open[-1], tag in _FURNITURE_TAGS or tag == "form", tag in ("article", "main"))
-        if attrs and tag not in ("body", "html", "main"):
-            _read_hints(element, dict(attrs), in_article=self._open_tags["article"] > 0)
-        if tag == "header" and not self._open_tags["article"]:
-            element.furniture = True
-        if tag in ("article", "h1", "main") and not self._open_tags[tag]:
-            self._spare_wrappers(is_certain=tag == "main" or self._open_tags["article"] > 0)
+        in_article = bool(self._open_depths["article"])
+        furniture = tag in _FURNITURE_TAGS or tag == "form" or (tag == "header" and not in_article)
+        element = Element(tag, self._open[-1], len(self._open), furniture, content=tag in ("article", "main"))
+        if attributes and tag not in ("body", "html", "main"):
+            named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            _read_hints(element, named, in_article)
+        if tag in ("article", "h1", "main") and not self._open_depths[tag]:
+            self._spare_wrappers(is_certain=tag == "main" or in_article)
+        if element.furniture and tag in _LAYOUT_TAGS:
+            self._doubtful_boxes.append(element)
+
         self.elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_depths[tag].append(element.depth)
         if tag in _BLOCKS:
             self._open_blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in HEADINGS and self._open_blocks[-1].tag in HEADINGS:
-            self._close(self._open_blocks[-1].tag)
-        elif tag in _BLOCKS or tag in _FURNITURE_TAGS:
-            self._close(tag)
-        else:
-            self._close_sibling({tag}, () if tag == "a" or "-" in tag else _BLOCKS)
+    def _end(self, tag: str) -> None:
+        """End the innermost open element of that kind. The end of mere formatting never ends a block."""
+        depth = self._innermost([tag])
+        ends_blocks = tag in _BLOCKS or tag in _FURNITURE_TAGS or tag == "a" or "-" in tag
+        if depth > (0 if ends_blocks else self._open_blocks[-1].depth):
+            self._close_from(depth)
 
-    def handle_data(self, data: str) -> None:
-        self._runs.append(Run(data, self._open[-1], self._open_tags["a"] > 0))
+    def _add_text(self, text: str) -> None:
+        if text:
+            # Python refuses to read a number of thousands of digits, which could be no character anyway.
+            decoded = unescape(re.sub(r"&#[0-9]{99,};?", "&#0;", text)) if "&" in text else text
+            self._runs.append(Run(decoded, self._open[-1], bool(self._open_depths["a"])))
 
     def _spare_wrappers(self, is_certain: bool) -> None:
         """A form around the content is only layout, and so is any box around ``main`` or an article's headline."""
-        layout = ("article", "div", "form", "section", "table", "td") if is_certain else ("form",)
-        for wrapper in self._open_blocks:
-            wrapper.furniture &= wrapper.tag not in layout
+        self._open[self._innermost(["form"])].furniture = False
+        while is_certain and self._doubtful_boxes:
+            self._doubtful_boxes.pop().furniture = False
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element of these kinds; 0 if there is none."""
+        return max((depths[-1] for tag in tags if (depths := self._open_depths[tag])), default=0)
 
-    def _close(self, tag: str) -> None:
-        """End the innermost open element of that kind, if there is one, and all that were left open in it."""
-        while self._open_tags[tag]:
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
             element = self._open.pop()
-            self._open_tags[element.tag] -= 1
+            self._open_depths[element.tag].pop()
+            if element in self._doubtful_boxes[-1:]:
+                self._doubtful_boxes.pop()
             if element.tag in _BLOCKS:
                 self._end_block()
                 self._open_blocks.pop()
-            if element.tag == tag:
-                return
-
-    def _close_sibling(self, tags: set[str], containers: set[str]) -> None:
-        if any(self._open_tags[tag] for tag in tags):
-            nearest = next(e.tag for e in reversed(self._open) if e.tag in tags or e.tag in containers)
-            if nearest in tags:
-                self._close(nearest)
 
     def _end_block(self) -> None:
         if self._runs:
@@ -151,17 +183,17 @@ class PageTree(HTMLParser):
             self._runs = []
 
 
-def _read_hints(element: Element, attributes: dict[str, str | None], in_article: bool) -> None:
+def _read_hints(element: Element, attributes: dict[str, str], in_article: bool) -> None:
     """Mark an element by its role, its visibility, and the words of its classes and id."""
     words = set()
     # The id of a heading is usually made from its own text.
     own_id = None if element.tag in HEADINGS else attributes.get("id")
-    for name in f"{attributes.get('class') or ''} {own_id or ''}".split():
+    for name in f"{attributes.get('class', '')} {own_id or ''}".split():
         parts = [part.lower() for part in _NAME_WORDS.findall(name)]
         if parts and parts[0] not in _STATE_WORDS:
             words.update(parts)
     role = attributes.get("role")
-    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     page_header = "header" in words and not in_article and words.isdisjoint(("article", "entry", "post", "story"))
     element.furniture |= hidden or page_header or role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_WORDS)
     element.content |= role in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)

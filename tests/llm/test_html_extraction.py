@@ -57,7 +57,13 @@ PAGES = {
     "first of a tie": (f"<article><p>{ONE}</article><div><article><p>{ONE.upper()}</article></div>", ONE),
     "plain text": ("just words", "just words"),
     "no article": (f"<nav>{LINKS}</nav><div class=ad>{ONE}</div><article> </article>", ""),
-    "deep nesting": ("<div>" * 20_000 + ONE, ONE),
+    "empty elements": ("<script src='x'/><svg/><p>1 < 2<br/><A HREF=/x/>up</A><!-->per", "1 < 2\nupper"),
+    "impossible references": ("&#xD800; &#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER} \N{REPLACEMENT CHARACTER}"),
+    # Each of these takes minutes if anything is quadratic.
+    "deep nesting": ("<div><h1></h1>" * 60_000 + ONE, ONE),
+    "stray end tags": ("<i><div>" + "<b>" * 60_000 + "</i>" * 60_000 + ONE, ONE),
+    "endless tag": (ONE + '<a b="' * 60_000, ONE),
+    "endless comment": (ONE + "<!--" * 60_000, ONE),
 }
 
 
