@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rostersift.operators.forest import line_ends
 from rostersift.operators.ordered import max_before, sum_before, with_running
+from rostersift.operators.skew import prefilter
 from rostersift.workspace import frees_steps, materialize
 
 TURNS_PER_PART = 64
@@ -21,8 +22,9 @@ DEFAULT_ROLE = "user"
 _MARKS = r"[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Kim wrote:" that leads into a quote belongs to the quote.
 _ATTRIBUTION = r"(?dmi)^(?![ \t]*+>).*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*+\n\s*+(?=>)"
-# A sentence ends at these marks, or at an empty line.
-_SENTENCE_END = r"(?<=[.!?。！？])\s++|\n\s*\n"
+_SENTENCE_END = r"[.!?](?=\s|\z)|[。！？]"
+# Stands for the end of a sentence while all other punctuation is removed.
+_STOP = "\x01"
 
 
 @frees_steps
@@ -42,35 +44,30 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
     turn are ordered by a hash. A null turn comes first, a null ``conv_id`` is a thread of its own, and a
     null role is ``user``. Other columns are ignored, and an empty table gives an empty result.
     """
-    text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
-    role = F.coalesce(F.col("role").cast("string"), F.lit(DEFAULT_ROLE))
-    key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
-    filled = messages.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    distinct = materialize(filled.distinct().withColumn("key", key))
-
-    links = distinct.select("conv_id", "key")
-    if follow_previous:
-        links = with_running(links, ["conv_id"], ["key"], previous=max_before(F.col("key")))
-    parent = F.coalesce("quoted", "previous") if follow_previous else F.col("quoted")
-    links = links.join(_most_quoted(distinct), "key", "left").select("key", parent.alias("parent"), "quote_level")
-    contents = distinct.select("conv_id", "turn", "role", without_quotes(F.col("text")).alias("content"), "key")
-    return materialize(contents.join(links, "key").select(*contents.columns, "parent", "quote_level"))
+    parsed = _parsed(messages)
+    linked = _contents(parsed).join(_links(parsed, follow_previous), "key")
+    return linked.select("key.conv_id", "key.turn", "role", "content", "key", "parent", "quote_level")
 
 
 @frees_steps
-def build_conversations(replies: DataFrame, template: str = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Gather the result of `link_replies` into conversations: a first message and all that answer it, at any depth.
-
-    Messages are ordered by their depth and then in time, so each follows the one it answers. A long
-    conversation continues in further rows, so none is cut and no row grows without bound. Returns
-    ``conv_id``, ``root_turn``, ``part``, ``n_turns``, ``n_quoting`` (the turns linked by a quote), the
-    ``messages``, and ``text``: ``template`` filled with each one's role and content.
+def build_conversations(
+    messages: DataFrame, follow_previous: bool = True, template: str = CHATML, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Gather messages into conversations: a first message and all that answer it, at any depth.
+
+    Parents are found, and odd rows treated, as in `link_replies`. Messages are ordered by their depth and
+    then in time, so each follows the one it answers. A long conversation continues in further rows, so none
+    is cut and no row grows without bound. Returns ``conv_id``, ``root_turn``, ``part``, ``n_turns``,
+    ``n_quoting`` (the turns linked by a quote), the ``messages``, and ``text``: ``template`` filled with
+    each one's role and content.
     """
-    roots = line_ends(replies.selectExpr("key AS node", "parent")).selectExpr("node AS key", "last AS root", "depth")
+    parsed = _parsed(messages)
+    links = _links(parsed, follow_previous)
+    roots = line_ends(links.selectExpr("key AS node", "parent")).selectExpr("node AS key", "last AS root", "depth")
     ordered = with_running(materialize(roots), ["root"], ["depth", "key"], before=sum_before(F.lit(1)))
-    placed = ordered.selectExpr("key", "root", "depth", "coalesce(before, 0) AS place").join(replies, "key")
+    placed = ordered.selectExpr("*", "coalesce(before, 0) AS place").join(links, "key").join(_contents(parsed), "key")
 
-    message = F.struct("place", "turn", F.col("parent.turn").alias("parent_turn"), "depth", "role", "content")
+    message = F.struct("place", "key.turn", F.col("parent.turn").alias("parent_turn"), "depth", "role", "content")
     parts = placed.groupBy("root", F.floor(F.col("place") / turns_per_part).alias("part")).agg(
         F.count("*").alias("n_turns"),
         F.count("quote_level").alias("n_quoting"),
@@ -87,36 +84,71 @@ def without_quotes(text: Column) -> Column:
     return F.btrim(unquoted, F.lit(" \t\n"))
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """The ``digest`` and ``length`` of every line and sentence at every quote ``level``; own words are level 0."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Read each text once, for its ``content`` and the hashes of its ``passages``."""
+    text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
+    role = F.coalesce(F.col("role").cast("string"), F.lit(DEFAULT_ROLE))
+    filled = messages.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
+    read = filled.withColumns({"key": key, "content": without_quotes(F.col("text")), "lines": _lines(F.col("text"))})
+    passages = F.flatten(F.transform(F.array_distinct("lines.level"), _passages))
+    return materialize(read.select("key", "role", "content", passages.alias("passages")))
+
+
+def _lines(text: Column) -> Column:
+    """Each line's quote ``level``, 0 for own words, and its ``letters``: lower case, digits and sentence ends."""
+    stopped = F.regexp_replace(F.lower(text), _SENTENCE_END, _STOP)
+    unspaced = F.replace(F.replace(stopped, F.lit(" ")), F.lit("\t"))
+    # A > after other punctuation, as in an arrow, goes with it and so cannot pass for a quote mark.
+    bare = F.regexp_replace(unspaced, rf"[^\p{{L}}\p{{N}}>\n{_STOP}]++>*+", "")
 
     def parse(line: Column) -> Column:
-        marks = F.regexp_extract(line, f"^{_MARKS}", 0)
-        level = F.length(F.translate(marks, " \t", ""))
-        return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("words"))
-
-    lined = messages.select("conv_id", "key", F.transform(F.split("text", "\n"), parse).alias("lines"))
-    levels = lined.withColumn("level", F.explode_outer(F.array_distinct("lines.level")))
-    # Lines of other levels become empty ones, which keeps separate quotes apart.
-    at_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["words"]).otherwise(""))
-    layers = levels.select("conv_id", "key", "level", at_level.alias("lines"))
-    # Lines survive a quote that stops in mid-sentence, and sentences survive one that is wrapped anew.
-    pieces = F.array_union("lines", F.split(F.array_join("lines", "\n"), _SENTENCE_END))
-    passages = layers.select("conv_id", "key", "level", F.explode_outer(pieces).alias("piece"))
-    worded = passages.where(F.col("piece").rlike(r"[\p{L}\p{N}]"))
-    normal = worded.withColumn("piece", F.lower(F.regexp_replace("piece", r"[^\p{L}\p{N}]++", "")))
-    return normal.selectExpr("conv_id", "key", "level", "xxhash64(piece) AS digest", "length(piece) AS length")
-
-
-def _most_quoted(messages: DataFrame) -> DataFrame:
+        level = F.octet_length(line) - F.octet_length(F.ltrim(line, F.lit(">")))
+        return F.struct(level.alias("level"), F.replace(line, F.lit(">")).alias("letters"))
+
+    return F.transform(F.split(bare, "\n"), parse)
+
+
+def _passages(level: Column) -> Column:
+    """The ``digest`` and ``length`` of each distinct line and sentence at one level of ``lines``.
+
+    Lines survive a quote that stops in mid-sentence, and sentences survive one that is wrapped anew.
+    """
+    # Lines of other levels become empty ones, which end a sentence and so keep separate quotes apart.
+    at_level = F.transform("lines", lambda line: F.when(line["level"] == level, line["letters"]).otherwise(""))
+    layer = F.array_join(at_level, "\n")
+    lines = F.split(F.replace(layer, F.lit(_STOP)), "\n")
+    sentences = F.split(F.replace(F.replace(layer, F.lit("\n\n"), F.lit(_STOP)), F.lit("\n")), _STOP)
+
+    def hashed(piece: Column) -> Column:
+        return F.struct(level.alias("level"), F.xxhash64(piece).alias("digest"), F.length(piece).alias("length"))
+
+    return F.transform(F.array_remove(F.array_union(lines, sentences), ""), hashed)
+
+
+def _contents(parsed: DataFrame) -> DataFrame:
+    return parsed.drop("passages").dropDuplicates(["key"])
+
+
+def _links(parsed: DataFrame, follow_previous: bool) -> DataFrame:
+    """Each distinct ``key`` with its ``parent`` and ``quote_level``."""
+    keys = parsed.select("key.conv_id", "key").distinct()
+    if follow_previous:
+        keys = with_running(keys, ["conv_id"], ["key"], previous=max_before(F.col("key")))
+    parent = F.coalesce("quoted", "previous") if follow_previous else F.col("quoted")
+    linked = keys.join(_most_quoted(parsed), "key", "left")
+    return materialize(linked.select("key", parent.alias("parent"), "quote_level"))
+
+
+def _most_quoted(parsed: DataFrame) -> DataFrame:
     """For each message with a known quote: the key of the ``quoted`` message, and the ``quote_level``."""
-    passages = materialize(_passages(messages).distinct())
-    # This is an as-of join: a passage that many say and many quote still gives one row per quote.
+    passages = parsed.select("key.conv_id", "key", F.inline("passages"))
     # Within a message, quotes come before own words, so that it never answers itself.
-    timeline = passages.withColumn("own_last", -F.col("level"))
+    timeline = prefilter(passages, passages.where("level > 0"), ["digest"]).withColumn("own_last", -F.col("level"))
+    # This is an as-of join: a passage that many say and many quote still gives one row per quote.
     original = max_before(F.when(F.col("level") == 0, F.col("key")))
     matched = with_running(timeline, ["conv_id", "digest"], ["key", "own_last"], quoted=original)
-    votes = matched.where("level > 0 AND quoted IS NOT NULL").groupBy("key", "own_last", "quoted")
-    ranked = votes.agg(F.struct("own_last", F.sum("length").alias("length"), "quoted").alias("vote"))
-    best = ranked.groupBy("key").agg(F.max("vote").alias("vote"))
+    quotes = matched.where("level > 0 AND quoted IS NOT NULL").distinct()
+    vote = F.struct("own_last", F.sum("length").alias("length"), "quoted").alias("vote")
+    best = quotes.groupBy("key", "own_last", "quoted").agg(vote).groupBy("key").agg(F.max("vote").alias("vote"))
     return best.selectExpr("key", "vote.quoted", "-vote.own_last AS quote_level")

@@ -38,7 +38,7 @@ def test_interleaved_threads_are_untangled(spark, any_size):
     parents = [(None, None), (None, None), (0, 1), (1, 1), (2, 1), (0, 1), (3, 2), (6, 1), (None, None)]
     assert links(replies) == bag((1, turn, *parent) for turn, parent in enumerate(parents))
 
-    conversations = build_conversations(replies, template="%2$s|", turns_per_part=3)
+    conversations = build_conversations(messages, follow_previous=False, template="%2$s|", turns_per_part=3)
     assert bag(conversations.drop("conv_id", "messages")) == bag(
         [
             (0, 0, 3, 2, f"{MAILING_LIST[0]}|A wet lubricant.|Wipe it dry.\nGladly.|"),
@@ -62,22 +62,24 @@ def test_odd_rows(spark):
         (4, 0, "user", "Tie"),
         (4, 0, "user", "tie"),
     ]
-    replies = link_replies(with_clashing_columns(frame(spark, rows, MESSAGES), "parent", "content"))
+    messages = with_clashing_columns(frame(spark, rows, MESSAGES), "parent", "content")
+    replies = link_replies(messages)
     firsts = [(None, None, None, None), *((conv_id, 0, None, None) for conv_id in (2, 3, 4))]
     assert links(replies) == bag([*firsts, (None, 1, None, 1), (None, 2, 1, None), (3, 1, 0, 1), (4, 0, 0, None)])
-    texts = {row.conv_id: row.text for row in build_conversations(replies).collect()}
+    texts = {row.conv_id: row.text for row in build_conversations(messages).collect()}
     assert texts[None] == (
-        "<|im_start|>user\nHello?<|im_end|>\n<|im_start|>assistant\n100%s yes.<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
+        "<|im_start|>user\nHello?<|im_end|>\n<|im_start|>assistant\n100%s yes.<|im_end|>\n"
+        "<|im_start|>user\n<|im_end|>\n"
     )
     assert texts[3] == f"<|im_start|>user\n{long}<|im_end|>\n<|im_start|>user\nToo long.<|im_end|>\n"
 
 
 def test_one_passage_that_everybody_says_and_quotes(spark, as_if_large):
-    replies = link_replies(frame(spark, [(1, turn, "user", "> Same.\nSame.") for turn in range(100)], MESSAGES))
-    parts = sorted(build_conversations(replies).collect(), key=lambda row: row.part)
+    messages = frame(spark, [(1, turn, "user", "> Same.\nSame.") for turn in range(100)], MESSAGES)
+    parts = sorted(build_conversations(messages).collect(), key=lambda row: row.part)
     assert [(row.n_turns, row.n_quoting) for row in parts] == [(64, 63), (36, 36)]
     assert [message.parent_turn for row in parts for message in row.messages] == [None, *range(99)]
 
 
 def test_an_empty_table(spark):
-    assert build_conversations(link_replies(frame(spark, [], MESSAGES))).collect() == []
+    assert build_conversations(frame(spark, [], MESSAGES)).collect() == []
