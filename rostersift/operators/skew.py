@@ -17,7 +17,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 SIGHTINGS_AT_LIMIT = 400
 # Parts reach tasks by a hash, which spreads many small ones more evenly than a few large ones.
 PARTS_PER_TASK = 4
-# A table of two numbers per row is broadcast up to this many rows, which is 16 MB of data.
+# A table of two numbers per row is broadcast up to this many rows: 16 MB of data, about 80 MB as a hash table.
 BROADCAST_NUMBER_PAIRS = 2**20
 
 PARTS = "_parts"

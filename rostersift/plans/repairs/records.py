@@ -51,12 +51,14 @@ def repair_records(raw: DataFrame, as_of: date) -> DataFrame:
 
 
 def _with_clashes(repaired: DataFrame, clean: DataFrame) -> DataFrame:
-    marked, keys = repaired, list(TARGET_RULES.unique)
-    for key in keys:
-        claims = select_cleaned(repaired, key)
-        holders = claims.union(prefilter(select_cleaned(clean, key), claims, [key])).groupBy(key).count()
-        contested = materialize(holders.where("count > 1").toDF("claim", f"{key}_holders"))
-        marked = spread_join(marked.withColumn("claim", cleaned(key)), contested, ["claim"], "left")
+    """Ids and emails are counted together, as no text can be both."""
+    keys = {key: cleaned(key).cast("string") for key in TARGET_RULES.unique}
+    claims, held = (rows.select(F.explode(F.array(*keys.values())).alias("claim")) for rows in (repaired, clean))
+    counted = claims.union(prefilter(held, claims, ["claim"])).groupBy("claim").count()
+    marked, contested = repaired, materialize(counted.where("count > 1"))
+    for key, claim in keys.items():
+        holders = contested.toDF("claim", f"{key}_holders")
+        marked = spread_join(marked.withColumn("claim", claim), holders, ["claim"], "left")
     clash = first_met({key: F.isnotnull(f"{key}_holders") for key in keys})
     return marked.select(*repaired.columns, clash.alias("clash"))
 
