@@ -15,7 +15,7 @@ from rostersift.llm.jaccard_join import link_similar
 from rostersift.llm.mixing import mix
 from rostersift.llm.tables import read_table
 from rostersift.llm.words import word_count
-from rostersift.operators.skew import spread_join
+from rostersift.operators.skew import drop_keys, prefilter
 from rostersift.workspace import frees_steps, materialize, release
 
 # The mixture takes this share of the words that reach it, which leaves room to move towards the target weights.
@@ -34,10 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat an id, the one whose text was compared stays, once. Rows without an id go.
     """
-    firsts = materialize(link_similar(docs).where("doc_id = component_id").select("doc_id"))
-    kept = docs.select("doc_id", F.struct(F.xxhash64(F.coalesce("text", F.lit(""))), F.struct("*").alias("row")))
-    once = kept.toDF("doc_id", "ranked").groupBy("doc_id").agg(F.min("ranked").alias("ranked"))
-    return once.join(firsts, "doc_id", "left_semi").select("ranked.row.*")
+    later = materialize(link_similar(docs).where("doc_id <> component_id").select("doc_id"))
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id").subtract(later))
+    packed = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+    first = F.min(F.struct(F.xxhash64(F.coalesce("row.text", F.lit(""))), "row"))["row"]
+    collapsed = prefilter(packed, repeated, ["doc_id"]).groupBy("doc_id").agg(first).join(repeated, "doc_id")
+    return drop_keys(packed, later.union(repeated), ["doc_id"]).union(collapsed).select("row.*")
 
 
 @frees_steps
@@ -49,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     report = measure_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     key = F.array(F.col("doc_id").cast("long")).alias("key")
     contaminated = materialize(report.where("contaminated").select(key).distinct())
-    return spread_join(docs.select(key, F.struct("*").alias("row")), contaminated, ["key"], "left_anti").select("row.*")
+    return drop_keys(docs.select(key, F.struct("*").alias("row")), contaminated, ["key"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
