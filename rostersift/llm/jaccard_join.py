@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rostersift.llm.arrays import combine, offsets_of, to_lists
 from rostersift.llm.expressions import identified_texts
-from rostersift.llm.words import SPACED_LOWER, split_words, text_slices
+from rostersift.llm.words import SPACED_LOWER, map_batches, split_words, text_slices
 from rostersift.operators.components import connected_components
 from rostersift.operators.skew import expanding_join, prefilter, spread_join
 from rostersift.workspace import frees_steps, materialize
@@ -133,7 +133,7 @@ def _shingle(batches: Iterable[pa.RecordBatch], width: int, listed: float = 1) -
 @frees_steps
 def _screen(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     """Give each document its set's ``digest`` and ``size``; ``may_link`` is false if it provably has no partner."""
-    probed = materialize(texts.mapInArrow(partial(_shingle, width=width, listed=_PROBE_MARGIN * (1 - share)), _SETS))
+    probed = materialize(map_batches(texts, partial(_shingle, width=width, listed=_PROBE_MARGIN * (1 - share)), _SETS))
     postings = probed.select("doc_id", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
     own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
@@ -153,7 +153,7 @@ def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int, share: Fr
     wanted = classes.select(F.col("set_id").alias("doc_id"), "version")
     key = wanted.columns
     chosen = prefilter(texts, wanted, ["doc_id"]).join(wanted, key, "left_semi").dropDuplicates(key)
-    whole = materialize(chosen.mapInArrow(partial(_shingle, width=width), _SETS))
+    whole = materialize(map_batches(chosen, partial(_shingle, width=width), _SETS))
     postings = whole.select(F.col("doc_id").alias("set_id"), F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").count().where("count > 1"))
 
@@ -230,7 +230,7 @@ def _verify(candidates: DataFrame, sets: DataFrame, share: Fraction) -> DataFram
     """For each pair of cells and each linked set in it: its ``links`` there, and a ``root`` that they lead to."""
     cells = materialize(sets.groupBy("cell").agg(F.collect_list(F.struct("set_id", "size", "copies", "shingles"))))
     pairs = candidates.join(cells.toDF("left", "left_sets"), "left").join(cells.toDF("right", "right_sets"), "right")
-    return materialize(pairs.mapInArrow(partial(_link_cells, share=share), "set_id long, root long, links long"))
+    return materialize(map_batches(pairs, partial(_link_cells, share=share), "set_id long, root long, links long"))
 
 
 def _link_cells(batches: Iterable[pa.RecordBatch], share: Fraction) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ class SparseRows(NamedTuple):
         filled, sums = np.diff(self.offsets) > 0, np.zeros(len(self.offsets) - 1)
         terms = weights.astype(np.float32, copy=False)[self.columns]
         terms *= self.values
-        sums[filled] = np.add.reduceat(terms, self.offsets[:-1][filled], dtype=np.float64)
+        sums[filled] = np.add.reduceat(terms, self.offsets[:-1][filled])
         return sums
 
     def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from rostersift.llm.arrays import chunks, from_binary, offsets_of, ranges, to_binary, to_lists
 from rostersift.llm.expressions import lower_ascii
-from rostersift.llm.words import ALPHANUMERIC_LOWER, split_words, text_slices
+from rostersift.llm.words import ALPHANUMERIC_LOWER, BATCH_BYTES, map_batches, split_words, text_slices
 from rostersift.sources.files import literal_path
 from rostersift.workspace import materialize, materialize_measured
 
-SEGMENT_BYTES = 4 * 2**20
+SEGMENT_BYTES = BATCH_BYTES
 # Phrases are broadcast in blocks of about this many terms; each block takes one pass over the index.
 BLOCK_TERMS = 4_000_000
 
@@ -55,7 +55,7 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
         """Index every word of ``text``, without a shuffle, into a new folder ``path`` or into scratch space."""
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        entries = texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), _ENTRIES)
+        entries = map_batches(texts, partial(_invert, segment_bytes=segment_bytes), _ENTRIES)
         if path is None:
             return cls(materialize(entries))
         entries.write.parquet(path)

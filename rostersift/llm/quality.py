@@ -27,8 +27,9 @@ MAX_FEATURE_VALUES = 8_000_000
 MAX_STEPS = 80
 PRIOR_SPREAD = 10.0
 
-# Counts are padded with so many imagined documents, so that a feature seen once or twice leans nowhere.
+# Counts are padded with so many imagined documents, so that a feature seen a few times hardly leans.
 _SMOOTHING = 20
+_MIN_EXAMPLES_PER_FEATURE = 3
 _STEM_BYTES = 4
 _PUNCTUATION = string.punctuation.encode()
 # A word's shape has A for capitals, a for other letters and 0 for digits, and keeps punctuation.
@@ -106,7 +107,9 @@ class QualityModel:
             # The window and the broadcast see one short row per example.
             totals = vectors.select("doc_id", F.sum(F.size("columns")).over(Window.orderBy(lottery)).alias("total"))
             affordable = totals.where(F.col("total") <= max_feature_values)
-            return cls.from_examples(*_collect_examples(vectors.join(F.broadcast(affordable), "doc_id", "left_semi")))
+            examples = _collect_examples(vectors.join(F.broadcast(affordable), "doc_id", "left_semi"))
+        pa.default_memory_pool().release_unused()
+        return cls.from_examples(*examples)
 
     @classmethod
     def from_examples(cls, rows: SparseRows, ratings: np.ndarray) -> QualityModel:
@@ -115,11 +118,14 @@ class QualityModel:
         weights = np.zeros(2**FEATURE_BITS, np.float32)
         if len(grades) < 2:
             return cls(grades, np.zeros(0), weights)
-        used = np.zeros(len(weights), bool)
-        used[rows.columns] = True
-        rows = rows._replace(columns=(np.cumsum(used, dtype=np.int32) - 1)[rows.columns])
-        spread = PRIOR_SPREAD * _contrast(rows, ranks, used.sum())
-        weights[used], thresholds = fit_cumulative_link(rows, ranks, spread, MAX_STEPS)
+        # A feature of only a few examples could do little but memorize them. All such share a last weight of 0.
+        used = _presence(rows).column_sums(np.ones(len(ranks)), len(weights)) >= _MIN_EXAMPLES_PER_FEATURE
+        places = np.where(used, np.cumsum(used) - 1, used.sum()).astype(np.int32)
+        rows = rows._replace(columns=places[rows.columns])
+        spread = PRIOR_SPREAD * _contrast(rows, ranks, used.sum() + 1)
+        spread[-1] = 0
+        fitted, thresholds = fit_cumulative_link(rows, ranks, spread, MAX_STEPS)
+        weights[used] = fitted[:-1]
         return cls(grades, thresholds, weights)
 
     def grade(self, docs: DataFrame, pass_grade: float, confidence: float = 0.5) -> DataFrame:
@@ -149,11 +155,15 @@ class QualityModel:
 
 def _collect_examples(vectors: DataFrame) -> tuple[SparseRows, np.ndarray]:
     """Fetch the sample in id order, so that the fit does not depend on how it was partitioned."""
-    table = vectors.toArrow().sort_by("doc_id")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    offsets = offsets_of(columns.value_lengths().to_numpy())
-    rows = SparseRows(offsets, columns.flatten().to_numpy(), values.flatten().to_numpy())
-    return rows, table["grade"].to_numpy().astype(float)
+    table = vectors.toArrow()
+    order = np.argsort(table["doc_id"].to_numpy()).tolist()
+    columns, values = ([table[name][row].values.to_numpy() for row in order] for name in ("columns", "values"))
+    joined = (np.concatenate(pieces or [[]]) for pieces in (columns, values))
+    return SparseRows(offsets_of(list(map(len, columns))), *joined), table["grade"].to_numpy()[order].astype(float)
+
+
+def _presence(rows: SparseRows) -> SparseRows:
+    return rows._replace(values=np.ones(1, np.float32))
 
 
 def _contrast(rows: SparseRows, ranks: np.ndarray, width: int) -> np.ndarray:
@@ -161,7 +171,7 @@ def _contrast(rows: SparseRows, ranks: np.ndarray, width: int) -> np.ndarray:
 
     Letting weights vary in proportion lets a few telling words outweigh the many that mean nothing.
     """
-    present = rows._replace(values=np.ones(1, np.float32))
+    present = _presence(rows)
     overall, contrast = present.column_sums(np.ones(len(ranks)), width), np.zeros(width)
     for rank in range(ranks.max() + 1):
         share_of_rows, within = np.mean(ranks == rank), present.column_sums(ranks == rank, width)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rostersift.llm.arrays import offsets_of, ranges, to_binary, to_lists
 from rostersift.llm.expressions import identified_texts
 from rostersift.llm.recompression import window_anchors
-from rostersift.llm.words import SPACED, Words, split_words, text_slices
+from rostersift.llm.words import SPACED, Words, map_batches, split_words, text_slices
 from rostersift.operators.skew import prefilter, spread_join
 from rostersift.workspace import frees_steps, materialize, release
 
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
     texts = identified_texts(docs).withColumn("version", F.hash("text"))
-    stretches = materialize(texts.mapInArrow(partial(_find_stretches, window=window), _STRETCHES))
+    stretches = materialize(map_batches(texts, partial(_find_stretches, window=window), _STRETCHES))
     suspects = _shared(stretches, ["anchor"], "left_semi")
     release(stretches)
 
@@ -60,10 +60,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     # The first copy of a stretch stands for all the others, however many there are.
     unsettled = _shared(compared.where(~is_later).drop("first_doc"), ["anchor"], "left_semi")
     reread = prefilter(texts, unsettled, ["doc_id"]).join(_by_document(unsettled), _DOCUMENT)
-    windows = materialize(reread.mapInArrow(partial(_split_stretches, window=window), _STRETCHES))
+    windows = materialize(map_batches(reread, partial(_split_stretches, window=window), _STRETCHES))
 
     repeats = compared.unionByName(_shared(windows, ["anchor", "digest"], "inner")).where(is_later)
-    cut = texts.join(_by_document(repeats), _DOCUMENT, "left").mapInArrow(partial(_cut, window=window), _RESULT)
+    cut = map_batches(texts.join(_by_document(repeats), _DOCUMENT, "left"), partial(_cut, window=window), _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 

@@ -34,7 +34,7 @@ from rostersift.llm.arrays import offsets_of, to_binary
 from rostersift.llm.encoders import TextEncoder
 from rostersift.llm.expressions import identified_texts
 from rostersift.llm.sharing import share
-from rostersift.llm.words import text_slices
+from rostersift.llm.words import map_batches, text_slices
 from rostersift.operators.skew import spread_join
 from rostersift.sources.files import file_system_path, literal_path
 from rostersift.workspace import materialize, temporary_results
@@ -96,7 +96,7 @@ class TokenStore:
         write = partial(_write_file, folder=store._folder(), encoder=shared_encoder, end_id=end_id, size=segment_tokens)
         ordered = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         with temporary_results():
-            segments = materialize(ordered.mapInArrow(write, _WRITTEN))
+            segments = materialize(map_batches(ordered, write, _WRITTEN))
             # This window sees one row per task.
             before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
             parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))

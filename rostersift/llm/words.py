@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.llm.arrays import chunks, from_binary, to_binary
@@ -17,6 +17,8 @@ from rostersift.llm.arrays import chunks, from_binary, to_binary
 # Tasks work on this much text at a time, or on one text if it is longer. That bounds their memory.
 SLICE_BYTES = 2 * 2**20
 REMEMBERED_BYTES = 32 * 2**20
+BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _BLANK = ord(" ")
@@ -119,6 +121,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[rows]
 
 
+def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, for rows that may be very wide."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(function: Callable[[pa.Array], Sequence], text: Column | str, data_type: str) -> Column:
     """A column of one value per text, which ``function`` computes for a bounded slice of texts at a time."""
 
@@ -126,6 +134,7 @@ def map_texts(function: Callable[[pa.Array], Sequence], text: Column | str, data
         pieces = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([pa.array(function(piece["text"])) for piece in pieces])
 
+    _limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every filter that uses its value.
     return F.arrow_udf(apply, data_type).asNondeterministic()(text)
 
@@ -133,3 +142,10 @@ def map_texts(function: Callable[[pa.Array], Sequence], text: Column | str, data
 def word_count(text: Column | str) -> Column:
     """The number of words between ASCII white space; 0 for null."""
     return map_texts(lambda texts: split_words(texts, SPACED).counts(), text, "long")
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, set one: the JVM and Python each hold several batches at a time."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # Spark closes a batch just after it passes the limit, and the margin keeps that excess from becoming a slice.
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES * 15 // 16))
