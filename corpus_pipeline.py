@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that repeat an id, the one whose text was compared stays, once. Rows without an id go.
     """
-    later = materialize(link_similar(docs).where("doc_id <> component_id").select("doc_id"))
+    later = materialize(link_similar(docs, count_links=False).where("doc_id <> component_id").select("doc_id"))
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id").subtract(later))
     packed = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
     first = F.min(F.struct(F.xxhash64(F.coalesce("row.text", F.lit(""))), "row"))["row"]

@@ -39,6 +39,8 @@ SUBSET_SIZE = 2
 # A cell holds about this many shingles. A small set counts as _LEAST_LOAD, which also bounds a cell's members.
 CELL_SHINGLES = 2**16
 _LEAST_LOAD = 128
+# Up to so many cells, comparing a family's members all at once is cheaper than connecting them first.
+_FEW_CELLS = 16
 
 # A set is set aside once the share 1 - threshold of its shingles proves unique. Probing somewhat more than
 # that share settles ordinary documents; all others go on to the full comparison.
@@ -52,6 +54,7 @@ def link_similar(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     subset_size: int = SUBSET_SIZE,
     boundary: int | None = None,
     cell_shingles: int = CELL_SHINGLES,
@@ -63,6 +66,9 @@ def link_similar(
     ``n_links``. The last three arguments change the work, never the result; ``boundary`` overrides the
     longest light signature.
 
+    Counting links takes quadratic time in a family of near copies that all differ. Without ``count_links``
+    that column is left out, and members already known to be connected are not compared any further.
+
     Texts of any length are compared whole. A null or empty text has no shingles and no links. Rows that
     repeat an id count once, with the text that hashes lowest, and rows without an id are left out. Other
     columns are ignored, and an empty table gives an empty result.
@@ -82,9 +88,11 @@ def link_similar(
     )
     classes = materialize(classes.where("size > 0 AND (may_link OR copies > 1)"))
 
-    sets = _shared_shingles(texts, classes.where("may_link"), shingle_words, share, cell_shingles)
+    sets = _shared_shingles(texts, classes.where("may_link"), shingle_words, share)
+    sets = _in_cells(sets if count_links else _with_groups(sets, share, cell_shingles), cell_shingles)
     verified = _verify(candidate_cells(sets, subset_size, boundary), sets, share)
-    components = connected_components(verified.selectExpr("set_id AS source", "root AS target"))
+    edges = verified.select("set_id", "root").union(sets.select("set_id", "group").dropna())
+    components = connected_components(edges.toDF("source", "target"))
     links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
 
     labelled = classes.join(links, "set_id", "left").join(components, F.col("set_id") == F.col("node"), "left")
@@ -95,7 +103,7 @@ def link_similar(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -148,8 +156,8 @@ def _screen(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
 
 
 @frees_steps
-def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int, share: Fraction, cell_size: int) -> DataFrame:
-    """Reduce each set to the ``shingles`` that others have too, rarest first, and place it in a ``cell``."""
+def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int, share: Fraction) -> DataFrame:
+    """Reduce each set to the ``shingles`` that others have too, rarest first, and name its ``family``."""
     wanted = classes.select(F.col("set_id").alias("doc_id"), "version")
     key = wanted.columns
     chosen = prefilter(texts, wanted, ["doc_id"]).join(wanted, key, "left_semi").dropDuplicates(key)
@@ -161,22 +169,38 @@ def _shared_shingles(texts: DataFrame, classes: DataFrame, width: int, share: Fr
     reduced = spread_join(postings, frequencies, ["shingle"]).groupBy("set_id").agg(by_rarity.alias("shingles"))
     sets = reduced.join(classes.select("set_id", "size", "copies", _least_overlap(share).alias("needed")), "set_id")
     # Similar sets mostly agree in their lowest hash, which keeps a family in few cells.
-    sets = materialize(sets.where("size(shingles) >= needed").withColumn("family", F.array_min("shingles")))
+    kinship = {"family": F.array_min("shingles"), "group": F.lit(None).cast("long")}
+    return materialize(sets.where("size(shingles) >= needed").withColumns(kinship))
+
 
+def _in_cells(sets: DataFrame, cell_size: int) -> DataFrame:
+    """Deal each family over as many ``cells`` as it fills; add each set's ``cell`` and the family's ``first_cell``."""
     load = F.sum(F.greatest(F.size("shingles"), F.lit(_LEAST_LOAD)))
     families = materialize(sets.groupBy("family").agg(F.ceil(load / cell_size).alias("cells")).where("cells > 1"))
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.coalesce("cells", F.lit(1))))
-    placed = spread_join(sets, families, ["family"], "left").withColumn("cell", cell)
-    return placed.drop("family", "cells")
+    numbers = {"cell": F.pmod(F.xxhash64("set_id"), F.coalesce("cells", F.lit(1))), "first_cell": F.expr("0L")}
+    placed = spread_join(sets, families, ["family"], "left")
+    return placed.withColumns({name: F.xxhash64("family", number) for name, number in numbers.items()})
+
+
+@frees_steps
+def _with_groups(sets: DataFrame, share: Fraction, cell_size: int) -> DataFrame:
+    """Compare each cell of a large family with its first one; what that connects becomes a ``group`` and a family."""
+    large = _in_cells(sets, cell_size).where(F.col("cells") > _FEW_CELLS)
+    if large.isEmpty():
+        return sets
+    verified = _verify(large.selectExpr("first_cell AS left", "cell AS right").distinct(), large, share)
+    groups = connected_components(verified.selectExpr("set_id AS source", "root AS target"))
+    grouped = sets.drop("group").join(groups.selectExpr("node AS set_id", "component AS group"), "set_id", "left")
+    return materialize(grouped.withColumn("family", F.coalesce("group", "family")))
 
 
 def candidate_cells(sets: DataFrame, subset_size: int, boundary: int | None = None) -> DataFrame:
     """The ``(left, right)`` pairs of cells, each once, that hold two sets whose signatures overlap enough."""
     signature = F.slice("shingles", 1, (F.size("shingles") - F.col("needed") + subset_size).cast("int"))
     # A tiny set can have a partner without sharing a whole subset with it, so it always scans.
-    signed = sets.select("cell", signature.alias("signature"), (F.col("needed") < subset_size).alias("tiny"))
+    signed = sets.select("cell", "group", signature.alias("signature"), (F.col("needed") < subset_size).alias("tiny"))
     signed = signed.withColumn("length", F.size("signature"))
-    postings = signed.withColumn("key", F.explode("signature")).groupBy("key", "cell")
+    postings = signed.withColumn("key", F.explode("signature")).groupBy("key", "cell", "group")
     lists = materialize(
         postings.agg(F.count("*").alias("sets"), F.max("length").alias("length"), F.bool_or("tiny").alias("tiny"))
     )
@@ -185,16 +209,26 @@ def candidate_cells(sets: DataFrame, subset_size: int, boundary: int | None = No
 
     subsets = materialize(_subsets(signed.where(F.col("length") <= boundary), subset_size))
     scanning = lists.where(F.col("tiny") | (F.col("length") > boundary))
-    probes = scanning.selectExpr("key", "cell AS prober", f"IF(tiny, {subset_size}, 1) AS overlap").union(
-        subsets.select("key", "cell", F.lit(subset_size))
+    probes = scanning.selectExpr("key", "cell AS prober", "group", f"IF(tiny, {subset_size}, 1) AS overlap").union(
+        subsets.select("key", "cell", "group", F.lit(subset_size))
     )
-    met = expanding_join(probes, lists.select(subsets.columns).union(subsets), ["key"])
+    met = _meet(probes, lists.select(subsets.columns).union(subsets).withColumnRenamed("group", "other_group"))
     overlaps = met.where("prober <> cell OR sets > 1").groupBy(
         F.least("prober", "cell").alias("left"), F.greatest("prober", "cell").alias("right")
     )
     return overlaps.agg(F.sum("overlap").alias("overlap")).where(F.col("overlap") >= subset_size).drop("overlap")
 
 
+def _meet(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join by ``key``. The cells of a group probe as one, so that they never meet one another."""
+    met, grouped = expanding_join(probes.where("group IS NULL"), entries, ["key"]), probes.dropna()
+    if grouped.isEmpty():
+        return met
+    found = expanding_join(entries, grouped.select("key", "group").distinct(), ["key"])
+    strangers = found.where("group IS DISTINCT FROM other_group")
+    return met.unionByName(expanding_join(grouped, strangers, ["key", "group"]))
+
+
 def cheapest_boundary(signed: DataFrame, lists: DataFrame, subset_size: int) -> int:
     """The signature ``length`` up to which making subsets, and beyond which scanning lists, takes the fewest rows.
 
@@ -217,12 +251,12 @@ def cheapest_boundary(signed: DataFrame, lists: DataFrame, subset_size: int) ->
 
 def _subsets(signed: DataFrame, subset_size: int) -> DataFrame:
     """Count the ``sets`` of each ``cell`` whose signature has the subset that hashes to ``key``."""
-    chosen = signed.select("cell", F.lit(0).alias("key"), F.col("signature").alias("rest"))
+    chosen = signed.select("cell", "group", F.lit(0).alias("key"), F.col("signature").alias("rest"))
     for _ in range(subset_size):
         chosen = chosen.select("*", F.posexplode("rest")).selectExpr(
-            "cell", "xxhash64(key, col) AS key", "slice(rest, pos + 2, size(rest)) AS rest"
+            "cell", "group", "xxhash64(key, col) AS key", "slice(rest, pos + 2, size(rest)) AS rest"
         )
-    return chosen.groupBy("key", "cell").agg(F.count("*").alias("sets"))
+    return chosen.groupBy("key", "cell", "group").agg(F.count("*").alias("sets"))
 
 
 @frees_steps

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from rostersift.llm import jaccard_join
 from rostersift.llm.jaccard_join import cheapest_boundary, link_similar
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag, frame
@@ -64,6 +65,23 @@ def test_large_groups_of_copies_and_near_copies(spark, as_if_large):
     assert bag(link_similar(documents(spark, texts), cell_shingles=2000)) == bag(compare_all(texts, Fraction(3, 4)))
 
 
+def test_without_link_counts_a_large_family_takes_linear_work(spark, monkeypatch):
+    base, tail = prose(0, 100), prose(1, 100)
+    texts = {number: [*base[: number % 90], f"edit{number}", *base[number % 90 + 1 :]] for number in range(200)}
+    # A chain that drifts away from the family, with a gap before its end.
+    texts |= {-shift: (base + tail)[shift : shift + 100] for shift in (8, 18, 28, 38, 60, 70)}
+    verify, compared = jaccard_join._verify, []
+
+    def counting_verify(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+    grouped = link_similar(documents(spark, texts), count_links=False, cell_shingles=256)
+    assert bag(grouped) == bag(row[:3] for row in compare_all(texts, Fraction(3, 4)))
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = [f"w{number}" for number in range(100_004)]
     texts = [
