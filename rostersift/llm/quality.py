@@ -72,62 +72,6 @@ class QualityModel:
     thresholds: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        ratings: DataFrame,
-        max_examples: int = MAX_EXAMPLES,
-        max_feature_values: int = MAX_FEATURE_VALUES,
-        seed: int = 0,
-    ) -> QualityModel:
-        """Learn from the ``(doc_id, text)`` rows that ``(doc_id, grade)`` rates, on any ordered numeric scale.
-
-        At most ``max_examples`` of them, chosen by a seeded hash of the id, are collected as feature
-        vectors of their whole texts, and fewer if these hold over ``max_feature_values`` in all.
-
-        Ratings with a null id or grade and texts without words teach nothing. A document counts once:
-        with its lowest grade and, if its id repeats, its first text in sort order.
-        """
-        rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
-        present = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
-        lottery = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-        chosen = present.orderBy(lottery).limit(max_examples)
-        matched = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-        texts = matched.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-
-        def as_vectors(batch: pa.Array) -> pa.Array:
-            offsets, columns, values = hashed_features(batch)
-            lists = [to_lists(columns, offsets), to_lists(values, offsets)]
-            return pa.StructArray.from_arrays(lists, ["columns", "values"])
-
-        vectors = with_fields(texts, map_texts(as_vectors, "text", "columns array<int>, values array<float>"))
-        with temporary_results():
-            vectors = materialize(vectors.where(F.size("columns") > 0).drop("text"))
-            # The window and the broadcast see one short row per example.
-            totals = vectors.select("doc_id", F.sum(F.size("columns")).over(Window.orderBy(lottery)).alias("total"))
-            affordable = totals.where(F.col("total") <= max_feature_values)
-            examples = _collect_examples(vectors.join(F.broadcast(affordable), "doc_id", "left_semi"))
-        pa.default_memory_pool().release_unused()
-        return cls.from_examples(*examples)
-
-    @classmethod
-    def from_examples(cls, rows: SparseRows, ratings: np.ndarray) -> QualityModel:
-        """Fit feature vectors to their grades. With fewer than two different grades there is nothing to tell apart."""
-        grades, ranks = np.unique(ratings, return_inverse=True)
-        weights = np.zeros(2**FEATURE_BITS, np.float32)
-        if len(grades) < 2:
-            return cls(grades, np.zeros(0), weights)
-        # A feature of only a few examples could do little but memorize them. All such share a last weight of 0.
-        used = _presence(rows).column_sums(np.ones(len(ranks)), len(weights)) >= _MIN_EXAMPLES_PER_FEATURE
-        places = np.where(used, np.cumsum(used) - 1, used.sum()).astype(np.int32)
-        rows = rows._replace(columns=places[rows.columns])
-        spread = PRIOR_SPREAD * _contrast(rows, ranks, used.sum() + 1)
-        spread[-1] = 0
-        fitted, thresholds = fit_cumulative_link(rows, ranks, spread, MAX_STEPS)
-        weights[used] = fitted[:-1]
-        return cls(grades, thresholds, weights)
-
     def grade(self, docs: DataFrame, pass_grade: float, confidence: float = 0.5) -> DataFrame:
         """Add ``expected_grade``, the ``tail_probability`` of ``pass_grade`` or better, and ``keep`` to each row.
 
@@ -153,6 +97,61 @@ class QualityModel:
         return pa.StructArray.from_arrays([known, pa.array(tail)], ["expected_grade", "tail_probability"])
 
 
+def fit_quality_model(
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_feature_values: int = MAX_FEATURE_VALUES,
+    seed: int = 0,
+) -> QualityModel:
+    """Learn from the ``(doc_id, text)`` rows that ``(doc_id, grade)`` rates, on any ordered numeric scale.
+
+    At most ``max_examples`` of them, chosen by a seeded hash of the id, are collected as feature
+    vectors of their whole texts, and fewer if these hold over ``max_feature_values`` in all.
+
+    Ratings with a null id or grade and texts without words teach nothing. A document counts once:
+    with its lowest grade and, if its id repeats, its first text in sort order.
+    """
+    rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    present = rated.join(docs.select("doc_id"), "doc_id", "left_semi")
+    lottery = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+    chosen = present.orderBy(lottery).limit(max_examples)
+    matched = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    texts = matched.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+
+    def as_vectors(batch: pa.Array) -> pa.Array:
+        offsets, columns, values = hashed_features(batch)
+        lists = [to_lists(columns, offsets), to_lists(values, offsets)]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    vectors = with_fields(texts, map_texts(as_vectors, "text", "columns array<int>, values array<float>"))
+    with temporary_results():
+        vectors = materialize(vectors.where(F.size("columns") > 0).drop("text"))
+        # The window and the broadcast see one short row per example.
+        totals = vectors.select("doc_id", F.sum(F.size("columns")).over(Window.orderBy(lottery)).alias("total"))
+        affordable = totals.where(F.col("total") <= max_feature_values)
+        examples = _collect_examples(vectors.join(F.broadcast(affordable), "doc_id", "left_semi"))
+    pa.default_memory_pool().release_unused()
+    return _fit_examples(*examples)
+
+
+def _fit_examples(rows: SparseRows, ratings: np.ndarray) -> QualityModel:
+    """Fit feature vectors to their grades. With fewer than two different grades there is nothing to tell apart."""
+    grades, ranks = np.unique(ratings, return_inverse=True)
+    weights = np.zeros(2**FEATURE_BITS, np.float32)
+    if len(grades) < 2:
+        return QualityModel(grades, np.zeros(0), weights)
+    # A feature of only a few examples could do little but memorize them. All such share a last weight of 0.
+    used = _presence(rows).column_sums(np.ones(len(ranks)), len(weights)) >= _MIN_EXAMPLES_PER_FEATURE
+    places = np.where(used, np.cumsum(used) - 1, used.sum()).astype(np.int32)
+    rows = rows._replace(columns=places[rows.columns])
+    spread = PRIOR_SPREAD * _contrast(rows, ranks, used.sum() + 1)
+    spread[-1] = 0
+    fitted, thresholds = fit_cumulative_link(rows, ranks, spread, MAX_STEPS)
+    weights[used] = fitted[:-1]
+    return QualityModel(grades, thresholds, weights)
+
+
 def _collect_examples(vectors: DataFrame) -> tuple[SparseRows, np.ndarray]:
     """Fetch the sample in id order, so that the fit does not depend on how it was partitioned."""
     table = vectors.toArrow()

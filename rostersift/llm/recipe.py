@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rostersift.llm.encoders import WordEncoder
 from rostersift.llm.mixing import Level, Mixture
-from rostersift.llm.quality import QualityModel
+from rostersift.llm.quality import fit_quality_model
 from rostersift.llm.token_store import TokenStore
 from rostersift.workspace import scratch_folder
 
@@ -44,7 +44,7 @@ def ratings_of(labels: DataFrame) -> DataFrame:
 
 def grade_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labelled documents, grade all, and mark those to ``keep`` that are more likely clean than not."""
-    return QualityModel.fit(docs, ratings_of(labels)).grade(docs, pass_grade=CLEAN)
+    return fit_quality_model(docs, ratings_of(labels)).grade(docs, pass_grade=CLEAN)
 
 
 def target_mixture(size: float, max_epochs: int) -> Mixture:

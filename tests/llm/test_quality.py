@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostersift.llm.ordinal import SparseRows, fit_cumulative_link
-from rostersift.llm.quality import QualityModel
+from rostersift.llm.quality import fit_quality_model
 from rostersift.llm.recipe import CLEAN, JUNK, TOXIC, ratings_of
 from rostersift.llm.tables import read_table
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -29,7 +29,7 @@ def test_held_out_documents(spark, large_sample_dir):
     # The split is by text, so that no copy of a held-out document is learned from.
     rated = docs.join(ratings_of(read_table(spark, large_sample_dir, "labels")), "doc_id")
     held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    graded = QualityModel.fit(docs, rated.where(~held_out)).grade(rated.where(held_out), CLEAN)
+    graded = fit_quality_model(docs, rated.where(~held_out)).grade(rated.where(held_out), CLEAN)
     means = graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade")).collect()
     kept, expected = ({row[0]: row[column] for row in means} for column in (1, 2))
     assert kept[CLEAN] > 0.99 and kept[JUNK] < 0.05 and kept[TOXIC] < 0.05
@@ -41,7 +41,7 @@ def test_any_scale_and_odd_rows(spark):
     texts = [(doc_id, prose(doc_id, 8, 50) + [MOODS[grade]] * 2) for doc_id, grade in grades.items()]
     docs = documents(spark, [*texts, texts[0], (200, None), (None, "superb")])
     ratings = frame(spark, [*grades.items(), (0, 5), (1, None), (None, 3), (200, 3), (999, 3)], RATINGS)
-    model = QualityModel.fit(with_clashing_columns(docs, "grade"), with_clashing_columns(ratings, "text"))
+    model = fit_quality_model(with_clashing_columns(docs, "grade"), with_clashing_columns(ratings, "text"))
     assert model.grades.tolist() == [1, 2, 4, 5] and (np.diff(model.thresholds) > 0).all()
 
     fresh = {grade: prose(-grade, 8, 50) + [mood] * 2 for grade, mood in MOODS.items()}
@@ -59,18 +59,18 @@ def test_any_scale_and_odd_rows(spark):
 )
 def test_nothing_to_tell_apart(spark, ratings, verdict):
     docs = documents(spark, {1: "some words"})
-    graded = QualityModel.fit(docs, frame(spark, ratings, RATINGS)).grade(docs, pass_grade=2, confidence=1)
+    graded = fit_quality_model(docs, frame(spark, ratings, RATINGS)).grade(docs, pass_grade=2, confidence=1)
     assert graded.first()[2:] == verdict
 
 
 def test_the_sample_is_bounded_and_ignores_partitioning(spark):
     docs = documents(spark, {number: prose(number, 9) for number in range(40)})
     ratings = frame(spark, [(number, number) for number in range(40)], RATINGS)
-    one, other = (QualityModel.fit(docs.repartition(parts), ratings, max_examples=5) for parts in (1, 4))
+    one, other = (fit_quality_model(docs.repartition(parts), ratings, max_examples=5) for parts in (1, 4))
     assert len(one.grades) == 5
     assert np.array_equal(one.weights, other.weights)
     # Nine words, their nine stems and one shape make 19 values per text.
-    assert len(QualityModel.fit(docs, ratings, max_feature_values=60).grades) == 3
+    assert len(fit_quality_model(docs, ratings, max_feature_values=60).grades) == 3
 
 
 def test_flags_become_grades(spark):
