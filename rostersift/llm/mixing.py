@@ -20,8 +20,9 @@ from rostersift.operators.ordered import sum_after, sum_before, with_running
 from rostersift.operators.skew import spread_join
 from rostersift.workspace import frees_steps, materialize
 
-# An epoch's order is cut into 2**_RANGE_BITS ranges of equal odds; only the one in which a budget ends is sorted.
-_RANGE_BITS = 12
+# The end of a budget is sought by so many leading bits of the draws at a time. Each step orders at most 128
+# totals per leaf, and in the end only the documents of one range in 16,384 are sorted.
+_LEADING_BITS = (7, 14)
 
 
 @dataclass(frozen=True)
@@ -138,13 +139,12 @@ def _draw(seed: int, epoch: str) -> Column:
 def _last_draws(lengths: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     """For each leaf with an unfinished epoch, the ``last_draw`` that starts within the ``rest`` of its budget."""
     draws = spread_join(lengths, quotas.where("rest > 0"), ["path"]).withColumn("draw", _draw(seed, "whole_epochs"))
-    draws = draws.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
-
-    totals = draws.groupBy("path", "range", "rest").agg(F.sum("tokens").alias("tokens"))
-    through_range = F.sum("tokens").over(Window.partitionBy("path").orderBy("range"))
-    remaining = totals.withColumn("remaining", F.col("rest") - through_range + F.col("tokens"))
-    last_ranges = materialize(remaining.where("remaining > 0 AND remaining <= tokens").drop("rest", "tokens"))
-
-    through_draw = F.sum("tokens").over(Window.partitionBy("path").orderBy("draw"))
-    finalists = draws.join(last_ranges, ["path", "range"]).withColumn("through", through_draw)
-    return finalists.where("through >= remaining").groupBy("path").agg(F.min("draw").alias("last_draw"))
+    for bits in _LEADING_BITS:
+        draws = draws.withColumn("range", F.shiftright("draw", 64 - bits))
+        totals = draws.groupBy("path", "range", "rest").agg(F.sum("tokens").alias("tokens"))
+        before = F.sum("tokens").over(Window.partitionBy("path").orderBy("range")) - F.col("tokens")
+        last_ranges = totals.withColumn("rest", F.col("rest") - before).where("rest > 0 AND rest <= tokens")
+        draws = materialize(spread_join(draws.drop("rest"), materialize(last_ranges.drop("tokens")), ["path", "range"]))
+
+    finalists = draws.withColumn("through", F.sum("tokens").over(Window.partitionBy("path").orderBy("draw")))
+    return finalists.where("through >= rest").groupBy("path").agg(F.min("draw").alias("last_draw"))
