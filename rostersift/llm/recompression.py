@@ -21,6 +21,8 @@ from rostersift.llm.arrays import combine
 # An anchor is a symbol's length in its top bits, which makes longer symbols win. Below lie its name
 # and the sum of its context's words, so that a common phrase in different surroundings is no false lead.
 _LENGTH_BITS = 6
+# So many windows are parsed at a time, which keeps the arrays in the processor's cache however long a text is.
+_WINDOWS_AT_ONCE = 2**16
 
 
 class _Symbols(NamedTuple):
@@ -42,11 +44,16 @@ class _Symbols(NamedTuple):
 
 
 def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """For the window that starts at each of the hashed ``words``, identify its longest interior symbol.
+    """For each window of the hashed ``words``, identify its longest interior symbol.
 
     The value depends on nothing but the window's own words. Single words are symbols too, so every
-    window has one. The values of windows that run past the last word mean nothing.
+    window has one.
     """
+    starts = range(0, max(len(words) - window + 1, 1), _WINDOWS_AT_ONCE)
+    return np.concatenate([_parse(words[start : start + _WINDOWS_AT_ONCE + window - 1], window) for start in starts])
+
+
+def _parse(words: np.ndarray, window: int) -> np.ndarray:
     # One place of padding at each end gives every real symbol two neighbours.
     padded = np.pad(words, 1)
     places = np.arange(len(padded), dtype=np.int32)
@@ -66,7 +73,7 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
         wide, narrow, half = offers[level], offers[level - 1], 2 ** (level - 1)
         np.maximum(narrow, wide, out=narrow)
         np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
-    return offers[0, 1:-1].astype(np.int64)
+    return offers[0, 1:-window].astype(np.int64)
 
 
 def _replace_runs(symbols: _Symbols, words: np.ndarray) -> tuple[_Symbols, _Symbols]:
