@@ -42,7 +42,6 @@ from rostersift.workspace import materialize, temporary_results
 # A segment is closed once it has this many tokens, which bounds the memory of writers and readers.
 SEGMENT_TOKENS = 2**20
 
-_BYTES_PER_TOKEN = 4
 _MARK = b"TOKDAC01"
 _WRITTEN = "part long, file string, offset long, bytes long, start long, n_tokens long, first_id long, last_id long"
 
@@ -141,7 +140,7 @@ def _encode_segments(
 ) -> Iterator[list[np.ndarray]]:
     """Yield the document ids, token counts and tokens of each segment."""
     pending, tokens = [], 0
-    for batch in text_slices(batches, size * _BYTES_PER_TOKEN):
+    for batch in text_slices(batches, size):
         ids, offsets = encoder.value.encode(batch["text"])
         pending.append((batch["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
         tokens += len(ids) + len(batch)

@@ -17,6 +17,7 @@ from rostersift.llm.arrays import chunks, from_binary, to_binary
 # Tasks work on this much text at a time, or on one text if it is longer. That bounds their memory.
 SLICE_BYTES = 2 * 2**20
 REMEMBERED_BYTES = 32 * 2**20
+_PIECE_BYTES = 2**19
 BATCH_BYTES = 4 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -72,21 +73,23 @@ class WordMemory:
 
     def __init__(self, value_type: pa.DataType, capacity_bytes: int = REMEMBERED_BYTES):
         self._capacity = capacity_bytes
-        self._words, self._values = pa.array([], pa.binary()), pa.array([], value_type)
+        self._pieces = [pa.record_batch({"word": pa.array([], pa.binary()), "value": pa.array([], value_type)})]
 
     def look_up(self, words: Words, compute: Callable[[list[bytes]], pa.Array]) -> pa.Array:
         """Return a value for every word, asking ``compute`` once for the distinct ones that are not remembered."""
         encoded = to_binary(words.data, words.bounds).dictionary_encode()
+        known = pa.Table.from_batches(self._pieces)
         # The few distinct words make the hash table, so that it stays in the processor's cache.
-        found = pc.index_in(self._words, value_set=encoded.dictionary)
-        places, values = found.drop_null().to_numpy(), self._values.filter(found.is_valid())
+        found = pc.index_in(known["word"], value_set=encoded.dictionary)
+        places, values = found.drop_null().to_numpy(), known["value"].filter(found.is_valid()).combine_chunks()
         if len(missing := np.delete(np.arange(len(encoded.dictionary)), places)):
             new_words = encoded.dictionary.take(missing)
-            new_values = compute(_listed(new_words))
-            places, values = np.concatenate([places, missing]), pa.concat_arrays([values, new_values])
-            if self._words.nbytes + self._values.nbytes < self._capacity:
-                self._words = pa.concat_arrays([self._words, new_words])
-                self._values = pa.concat_arrays([self._values, new_values])
+            new = pa.record_batch({"word": new_words, "value": compute(_listed(new_words))})
+            places, values = np.concatenate([places, missing]), pa.concat_arrays([values, new["value"]])
+            if known.nbytes < self._capacity:
+                # Only the last piece grows, as copying the whole memory each time would double it.
+                unfinished = [self._pieces.pop()] if self._pieces[-1].nbytes < _PIECE_BYTES else []
+                self._pieces.append(pa.concat_batches([*unfinished, new]))
         return values.take(np.argsort(places)).take(encoded.indices)
 
 
@@ -123,8 +126,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 
 def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Like ``mapInArrow``, for rows that may be very wide."""
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # The worker lives on, and its allocator would keep the task's memory from the executor.
+        pa.default_memory_pool().release_unused()
+
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_texts(function: Callable[[pa.Array], Sequence], text: Column | str, data_type: str) -> Column:
