@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rostersift.operators.forest import line_ends
 from rostersift.operators.ordered import max_before, sum_before, with_running
-from rostersift.operators.skew import prefilter
+from rostersift.operators.skew import find_hot_keys, prefilter
 from rostersift.workspace import frees_steps, materialize
 
 TURNS_PER_PART = 64
@@ -21,8 +21,8 @@ DEFAULT_ROLE = "user"
 
 _MARKS = r"[ \t]*+>[> \t]*+"
 # A line such as "On Monday, Kim wrote:" that leads into a quote belongs to the quote.
-_ATTRIBUTION = r"(?dmi)^(?![ \t]*+>).*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*+\n\s*+(?=>)"
-_SENTENCE_END = r"[.!?](?=\s|\z)|[。！？]"
+_ATTRIBUTION = r".*+(?<=[: \t])(?<=\b(?i:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]{0,9})\n\s*+(?=>)"
+_SENTENCE_END = r"[.!?。！？](?!(?<=[.!?])\S)"
 # Stands for the end of a sentence while all other punctuation is removed.
 _STOP = "\x01"
 
@@ -80,13 +80,14 @@ def build_conversations(
 
 def without_quotes(text: Column) -> Column:
     """The author's own words: no quoted lines, no lines that introduce them, and no white space at the ends."""
-    unquoted = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), rf"(?dm)^{_MARKS}.*+\n*+", "")
+    unquoted = F.regexp_replace(text, rf"(?dm)^(?:{_MARKS}|{_ATTRIBUTION}).*+\n*+", "")
     return F.btrim(unquoted, F.lit(" \t\n"))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
     """Read each text once, for its ``content`` and the hashes of its ``passages``."""
-    text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"\r\n?", "\n")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
     role = F.coalesce(F.col("role").cast("string"), F.lit(DEFAULT_ROLE))
     filled = messages.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
@@ -147,7 +148,8 @@ def _most_quoted(parsed: DataFrame) -> DataFrame:
     timeline = prefilter(passages, passages.where("level > 0"), ["digest"]).withColumn("own_last", -F.col("level"))
     # This is an as-of join: a passage that many say and many quote still gives one row per quote.
     original = max_before(F.when(F.col("level") == 0, F.col("key")))
-    matched = with_running(timeline, ["conv_id", "digest"], ["key", "own_last"], quoted=original)
+    hot = find_hot_keys(passages, ["conv_id", "digest"])
+    matched = with_running(timeline, ["conv_id", "digest"], ["key", "own_last"], hot, quoted=original)
     quotes = matched.where("level > 0 AND quoted IS NOT NULL").distinct()
     vote = F.struct("own_last", F.sum("length").alias("length"), "quoted").alias("vote")
     best = quotes.groupBy("key", "own_last", "quoted").agg(vote).groupBy("key").agg(F.max("vote").alias("vote"))
