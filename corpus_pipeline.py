@@ -6,6 +6,8 @@ last return rows of ``docs`` unchanged, extra columns included, and an empty tab
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from rostersift.llm.mixing import mix
 from rostersift.llm.tables import read_table
 from rostersift.llm.words import word_count
 from rostersift.operators.skew import drop_keys, prefilter
+from rostersift.session import build_session
 from rostersift.workspace import frees_steps, materialize, release
 
 # The mixture takes this share of the words that reach it, which leaves room to move towards the target weights.
@@ -37,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     later = materialize(link_similar(docs, count_links=False).where("doc_id <> component_id").select("doc_id"))
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id").subtract(later))
     packed = docs.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-    first = F.min(F.struct(F.xxhash64(F.coalesce("row.text", F.lit(""))), "row"))["row"]
+    first = F.min_by("row", F.struct(F.xxhash64(F.coalesce("row.text", F.lit(""))), F.to_json("row")))
     collapsed = prefilter(packed, repeated, ["doc_id"]).groupBy("doc_id").agg(first).join(repeated, "doc_id")
     return drop_keys(packed, later.union(repeated), ["doc_id"]).union(collapsed).select("row.*")
 
@@ -90,3 +93,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         docs = materialize(kept)
         release(kept)
     return write(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    """Run the pipeline on a dataset folder, and print how much the token files hold."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session("corpus-pipeline"), options.data_dir, options.output)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_column(column: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def lower_ascii(text: Column) -> Column:
     """Turn A-Z into a-z and leave all other characters alone, so that no locale or Unicode version matters."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         raw = html.cast(pa.large_binary()).fill_null(b"").to_pylist()
         return pa.array([main_text(page.decode("utf-8-sig", errors="replace")) for page in raw], pa.string())
 
-    extracted = pages.withColumn("text", map_texts(extract, F.col("html").cast("string"), "string"))
+    extracted = pages.withColumn("text", map_texts(extract, "html", "string"))
     return extracted.withColumn("n_chars", F.length("text").cast("long")).drop("html")
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostersift.llm.expressions import as_column
 from rostersift.operators.ordered import sum_after, sum_before, with_running
 from rostersift.operators.skew import spread_join
 from rostersift.workspace import frees_steps, materialize
@@ -73,8 +74,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | str = "n_tokens") ->
     or weight gives nothing. Rows of a leaf that share an id, null included, tie and are drawn together.
     Columns named ``epoch`` or ``draw`` are replaced, all others kept. An empty table stays empty.
     """
-    leaf = F.array(*(_column(level.column).cast("string") for level in mixture.levels)).alias("path")
-    length = F.greatest(_column(tokens).cast("long"), F.lit(0))
+    leaf = F.array(*(as_column(level.column).cast("string") for level in mixture.levels)).alias("path")
+    length = F.greatest(as_column(tokens).cast("long"), F.lit(0))
     lengths = materialize(docs.select(leaf, "doc_id", length.alias("tokens")))
     budgets = leaf_budgets(lengths.groupBy("path").agg(F.sum("tokens").alias("tokens")), mixture)
     quotas = budgets.selectExpr("path", "budget DIV tokens AS whole_epochs", "budget % tokens AS rest")
@@ -107,10 +108,6 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     return materialize(leaves.join(nodes, "path").drop("capacity"))
 
 
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def _ancestor(depth: int) -> Column:
     return F.slice("path", 1, depth)
 

@@ -54,7 +54,7 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
         """Index every word of ``text``, without a shuffle, into a new folder ``path`` or into scratch space."""
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         entries = map_batches(texts, partial(_invert, segment_bytes=segment_bytes), _ENTRIES)
         if path is None:
             return cls(materialize(entries))

@@ -82,7 +82,7 @@ class QualityModel:
         """
         model = share(docs.sparkSession, self)
         schema = "expected_grade double, tail_probability double"
-        graded = map_texts(lambda texts: model.value.predict(texts, pass_grade), F.col("text").cast("string"), schema)
+        graded = map_texts(lambda texts: model.value.predict(texts, pass_grade), "text", schema)
         return with_fields(docs, graded).withColumn("keep", F.col("tail_probability") >= confidence)
 
     def predict(self, texts: pa.Array, pass_grade: float) -> pa.StructArray:

@@ -15,7 +15,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rostersift.llm.arrays import offsets_of
@@ -107,5 +106,5 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
         totals = np.diff(offsets_of(shared_model.value.count_words(words))[words.firsts])
         return pa.StructArray.from_arrays([words.counts(), totals], ["n_pre_tokens", "n_tokens"])
 
-    counts = map_texts(count, F.col("text").cast("string"), "n_pre_tokens long, n_tokens long")
+    counts = map_texts(count, "text", "n_pre_tokens long, n_tokens long")
     return with_fields(docs, counts)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersift.llm.arrays import chunks, from_binary, to_binary
+from rostersift.llm.expressions import as_column
 
 # Tasks work on this much text at a time, or on one text if it is longer. That bounds their memory.
 SLICE_BYTES = 2 * 2**20
@@ -136,7 +137,7 @@ def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch
     return rows.mapInArrow(run_task, schema)
 
 
-def map_texts(function: Callable[[pa.Array], Sequence], text: Column | str, data_type: str) -> Column:
+def map_texts(function: Callable[[pa.Array], Sequence], column: Column | str, data_type: str) -> Column:
     """A column of one value per text, which ``function`` computes for a bounded slice of texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -145,12 +146,12 @@ def map_texts(function: Callable[[pa.Array], Sequence], text: Column | str, data
 
     _limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every filter that uses its value.
-    return F.arrow_udf(apply, data_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, data_type).asNondeterministic()(as_column(column).cast("string"))
 
 
-def word_count(text: Column | str) -> Column:
+def word_count(column: Column | str) -> Column:
     """The number of words between ASCII white space; 0 for null."""
-    return map_texts(lambda texts: split_words(texts, SPACED).counts(), text, "long")
+    return map_texts(lambda texts: split_words(texts, SPACED).counts(), column, "long")
 
 
 def _limit_batches(spark: SparkSession) -> None:

@@ -74,6 +74,12 @@ def test_an_empty_table(spark, corpus_dir, name, stage):
     assert stage(spark, frame(spark, [], DOCUMENTS), corpus_dir).collect() == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_columns_of_nothing_but_nulls_and_of_maps(spark, corpus_dir, name, stage):
+    docs = spark.range(3).selectExpr("int(id) doc_id", "NULL text", "NULL lang", "NULL source", "map(1, 2) notes")
+    assert len(stage(spark, docs, corpus_dir).collect()) == (0 if name in ("quality", "mixing") else 3)
+
+
 def test_the_whole_run_leaves_token_files_of_clean_documents_and_no_steps(spark, corpus_dir, tmp_path):
     steps = set(Path(shared_folder(spark)).rglob("step-*"))
     written = sorted(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect())
