@@ -2,19 +2,24 @@
 
 Mail and forum replies repeat what they answer behind ``>`` marks. The quotes are noise for training,
 but they tell who answered whom. They are hashed, joined to the messages that first said them, and dropped.
+
+A short thread is shuffled once, to a task that links, orders and formats it. A long one, such as a whole
+mailing list, is spread over many tasks at every step. Both routes give the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersift.operators.forest import line_ends
 from rostersift.operators.ordered import max_before, sum_before, with_running
-from rostersift.operators.skew import find_hot_keys, prefilter
+from rostersift.operators.skew import PARTS, HotKeys, find_hot_keys, hot_key_rows
 from rostersift.workspace import frees_steps, materialize
 
 TURNS_PER_PART = 64
+# Up to about this length, each message can afford to look through its whole thread for its ancestors.
+SHORT_THREAD_TURNS = 512
 # The ChatML layout of a turn, filled with its role and its content.
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
 DEFAULT_ROLE = "user"
@@ -44,9 +49,11 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
     turn are ordered by a hash. A null turn comes first, a null ``conv_id`` is a thread of its own, and a
     null role is ``user``. Other columns are ignored, and an empty table gives an empty result.
     """
-    parsed = _parsed(messages)
-    linked = _contents(parsed).join(_links(parsed, follow_previous), "key")
-    return linked.select("key.conv_id", "key.turn", "role", "content", "key", "parent", "quote_level")
+    short, long = _by_thread_length(messages)
+    linked = _with_parents(short, follow_previous)
+    if long is not None:
+        linked = linked.unionByName(_stored_links(long, follow_previous).join(_contents(long), "key"))
+    return linked.select("conv_id", "key.turn", "role", "content", "key", "parent", "quote_level")
 
 
 @frees_steps
@@ -61,20 +68,12 @@ def build_conversations(
     ``n_quoting`` (the turns linked by a quote), the ``messages``, and ``text``: ``template`` filled with
     each one's role and content.
     """
-    parsed = _parsed(messages)
-    links = _links(parsed, follow_previous)
-    roots = line_ends(links.selectExpr("key AS node", "parent")).selectExpr("node AS key", "last AS root", "depth")
-    ordered = with_running(materialize(roots), ["root"], ["depth", "key"], before=sum_before(F.lit(1)))
-    placed = ordered.selectExpr("*", "coalesce(before, 0) AS place").join(links, "key").join(_contents(parsed), "key")
-
-    message = F.struct("place", "key.turn", F.col("parent.turn").alias("parent_turn"), "depth", "role", "content")
-    parts = placed.groupBy("root", F.floor(F.col("place") / turns_per_part).alias("part")).agg(
-        F.count("*").alias("n_turns"),
-        F.count("quote_level").alias("n_quoting"),
-        F.sort_array(F.collect_list(message)).alias("messages"),
-    )
+    short, long = _by_thread_length(messages)
+    parts = _in_parts(_place_short(short, follow_previous), turns_per_part)
+    if long is not None:
+        parts = parts.unionByName(_in_parts(_place_long(long, follow_previous), turns_per_part))
     turns = F.transform("messages", lambda turn: F.format_string(template, turn["role"], turn["content"]))
-    named = parts.select("root.conv_id", F.col("root.turn").alias("root_turn"), *parts.columns[1:])
+    named = parts.select("conv_id", F.col("root.turn").alias("root_turn"), *parts.columns[2:])
     return named.withColumn("text", F.array_join(turns, ""))
 
 
@@ -84,6 +83,17 @@ def without_quotes(text: Column) -> Column:
     return F.btrim(unquoted, F.lit(" \t\n"))
 
 
+def _by_thread_length(messages: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The parsed messages of short threads, partitioned by thread, and those of long ones if there are any."""
+    messages = messages.select("conv_id", "turn", "role", "text")
+    long_threads = find_hot_keys(messages, ["conv_id"], min(SHORT_THREAD_TURNS, hot_key_rows(messages.sparkSession)))
+    if not long_threads:
+        return _parsed(messages).repartition("conv_id"), None
+    tagged = long_threads.tag(messages, ["conv_id"])
+    short, long = (_parsed(tagged.where(side)) for side in (F.isnull(PARTS), F.isnotnull(PARTS)))
+    return short.repartition("conv_id"), materialize(long)
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
     """Read each text once, for its ``content`` and the hashes of its ``passages``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -93,7 +103,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     key = F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("tie"))
     read = filled.withColumns({"key": key, "content": without_quotes(F.col("text")), "lines": _lines(F.col("text"))})
     passages = F.flatten(F.transform(F.array_distinct("lines.level"), _passages))
-    return materialize(read.select("key", "role", "content", passages.alias("passages")))
+    return read.select("conv_id", "key", passages.alias("passages"), "role", "content")
 
 
 def _lines(text: Column) -> Column:
@@ -127,30 +137,75 @@ def _passages(level: Column) -> Column:
     return F.transform(F.array_remove(F.array_union(lines, sentences), ""), hashed)
 
 
-def _contents(parsed: DataFrame) -> DataFrame:
-    return parsed.drop("passages").dropDuplicates(["key"])
-
+def _with_parents(parsed: DataFrame, follow_previous: bool, is_long: bool = False) -> DataFrame:
+    """One row per distinct ``key``, with its ``parent`` and ``quote_level`` in place of its ``passages``.
 
-def _links(parsed: DataFrame, follow_previous: bool) -> DataFrame:
-    """Each distinct ``key`` with its ``parent`` and ``quote_level``."""
-    keys = parsed.select("key.conv_id", "key").distinct()
-    if follow_previous:
-        keys = with_running(keys, ["conv_id"], ["key"], previous=max_before(F.col("key")))
-    parent = F.coalesce("quoted", "previous") if follow_previous else F.col("quoted")
-    linked = keys.join(_most_quoted(parsed), "key", "left")
-    return materialize(linked.select("key", parent.alias("parent"), "quote_level"))
+    Every group lies within a thread, so rows that are partitioned by ``conv_id`` stay where they are.
+    """
 
+    def hot(rows: DataFrame, *keys: str) -> HotKeys:
+        return find_hot_keys(rows, keys) if is_long else HotKeys()
 
-def _most_quoted(parsed: DataFrame) -> DataFrame:
-    """For each message with a known quote: the key of the ``quoted`` message, and the ``quote_level``."""
-    passages = parsed.select("key.conv_id", "key", F.inline("passages"))
+    # One row without a passage stands for the message itself, and it alone carries the other columns.
+    carried = parsed.drop("conv_id", "key", "passages").columns
+    rows = parsed.withColumn("passage", F.explode(F.array_append("passages", None)))
+    once = (F.when(F.isnull("passage"), F.col(name)).alias(name) for name in carried)
     # Within a message, quotes come before own words, so that it never answers itself.
-    timeline = prefilter(passages, passages.where("level > 0"), ["digest"]).withColumn("own_last", -F.col("level"))
+    timeline = rows.select("conv_id", "key", "passage.*", *once).withColumn("own_last", -F.col("level"))
+
     # This is an as-of join: a passage that many say and many quote still gives one row per quote.
-    original = max_before(F.when(F.col("level") == 0, F.col("key")))
-    hot = find_hot_keys(passages, ["conv_id", "digest"])
-    matched = with_running(timeline, ["conv_id", "digest"], ["key", "own_last"], hot, quoted=original)
-    quotes = matched.where("level > 0 AND quoted IS NOT NULL").distinct()
+    original, passage = max_before(F.when(F.col("level") == 0, F.col("key"))), ["conv_id", "digest"]
+    matched = with_running(timeline, passage, ["key", "own_last"], hot(timeline, *passage), quoted=original)
+    quotes = matched.where("level IS NULL OR (level > 0 AND quoted IS NOT NULL)")
+
+    kept = [F.first(name, ignorenulls=True).alias(name) for name in carried]
     vote = F.struct("own_last", F.sum("length").alias("length"), "quoted").alias("vote")
-    best = quotes.groupBy("key", "own_last", "quoted").agg(vote).groupBy("key").agg(F.max("vote").alias("vote"))
-    return best.selectExpr("key", "vote.quoted", "-vote.own_last AS quote_level")
+    votes = quotes.groupBy("conv_id", "key", "own_last", "quoted").agg(vote, *kept)
+    best = votes.groupBy("conv_id", "key").agg(F.max("vote").alias("vote"), *kept)
+    if follow_previous:
+        best = with_running(best, ["conv_id"], ["key"], hot(parsed, "conv_id"), previous=max_before(F.col("key")))
+    parent = F.coalesce("vote.quoted", "previous") if follow_previous else F.col("vote.quoted")
+    quote_level = -F.col("vote.own_last")
+    return best.select("conv_id", "key", parent.alias("parent"), quote_level.alias("quote_level"), *carried)
+
+
+def _stored_links(long: DataFrame, follow_previous: bool) -> DataFrame:
+    """Link long threads without their texts, which would pass through every shuffle."""
+    return materialize(_with_parents(long.drop("role", "content"), follow_previous, is_long=True))
+
+
+def _contents(parsed: DataFrame) -> DataFrame:
+    return parsed.select("key", "role", "content").dropDuplicates(["key"])
+
+
+def _place_short(short: DataFrame, follow_previous: bool) -> DataFrame:
+    """Add each message's ``root``, ``depth`` and ``place``. Parents come first, so one walk back meets them all."""
+
+    def climb(line: Column, reply: Column) -> Column:
+        higher = F.struct(reply["parent"].alias("root"), (line["depth"] + 1).alias("depth"))
+        return F.when(reply["key"] == line["root"], higher).otherwise(line)
+
+    so_far = Window.partitionBy("conv_id").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    replies = F.collect_list(F.when(F.isnotnull("parent"), F.struct("key", "parent"))).over(so_far)
+    start = F.struct(F.col("key").alias("root"), F.lit(0).cast("long").alias("depth"))
+    linked = _with_parents(short, follow_previous)
+    lines = linked.withColumn("replies", replies).withColumn("line", F.aggregate(F.reverse("replies"), start, climb))
+    place = F.row_number().over(Window.partitionBy("conv_id", "root").orderBy("depth", "key")).cast("long") - 1
+    return lines.select(*linked.columns, "line.*").withColumn("place", place)
+
+
+def _place_long(long: DataFrame, follow_previous: bool) -> DataFrame:
+    """Like `_place_short`, in a number of passes that grows with the logarithm of the depth."""
+    links = _stored_links(long, follow_previous)
+    roots = line_ends(links.selectExpr("key AS node", "parent")).selectExpr("node AS key", "last AS root", "depth")
+    ordered = with_running(materialize(roots), ["root"], ["depth", "key"], place=sum_before(F.lit(1)))
+    return ordered.fillna(0, "place").join(links, "key").join(_contents(long), "key")
+
+
+def _in_parts(placed: DataFrame, turns_per_part: int) -> DataFrame:
+    message = F.struct("place", "key.turn", F.col("parent.turn").alias("parent_turn"), "depth", "role", "content")
+    return placed.groupBy("conv_id", "root", F.floor(F.col("place") / turns_per_part).alias("part")).agg(
+        F.count("*").alias("n_turns"),
+        F.count("quote_level").alias("n_quoting"),
+        F.sort_array(F.collect_list(message)).alias("messages"),
+    )

@@ -1,8 +1,10 @@
 """Reply trees from quotes, worked out by hand. All messages here are made up for the tests."""
 
-from rostersift.llm.quotation_linking import build_conversations, link_replies, without_quotes
+import random
+
+from rostersift.llm.quotation_linking import SHORT_THREAD_TURNS, build_conversations, link_replies, without_quotes
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_maps, bag, frame
+from tests.support import assert_maps, bag, frame, physical_plan
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 MAILING_LIST = [
@@ -50,7 +52,7 @@ def test_interleaved_threads_are_untangled(spark, any_size):
     )
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, any_size):
     long = "word " * 200_000 + "end"
     rows = [
         *[(None, None, None, "Hello?")] * 2,
@@ -81,5 +83,31 @@ def test_one_passage_that_everybody_says_and_quotes(spark, as_if_large):
     assert [message.parent_turn for row in parts for message in row.messages] == [None, *range(99)]
 
 
+def test_random_trees_in_short_and_long_threads(spark):
+    generator, rows, expected = random.Random(0), [], []
+    for conv_id, length in {None: 2 * SHORT_THREAD_TURNS, 1: SHORT_THREAD_TURNS // 2, 2: 7}.items():
+        lines = {}
+        for turn in range(length):
+            parent = generator.randrange(max(turn - 9, 0), turn) if turn % 100 else None
+            lines[turn] = [*lines.get(parent, []), turn]
+            rows += [(conv_id, turn, "user", f"> Note {parent}.\nNote {turn}.")] * generator.choice([1, 2])
+        for root in range(0, length, 100):
+            tree = sorted((len(line) - 1, turn, [None, *line][-2]) for turn, line in lines.items() if line[0] == root)
+            for place, (depth, turn, parent) in enumerate(tree):
+                expected.append((conv_id, root, place, turn, parent, depth, "user", f"Note {turn}."))
+
+    messages = frame(spark, rows, MESSAGES)
+    conversations = build_conversations(messages, follow_previous=False)
+    assert bag(conversations.selectExpr("conv_id", "root_turn", "inline(messages)")) == bag(expected)
+    replies = link_replies(messages, follow_previous=False).select("conv_id", "turn", "parent.turn", "content")
+    assert bag(replies) == bag((conv_id, turn, parent, text) for conv_id, _, _, turn, parent, _, _, text in expected)
+
+
+def test_short_threads_are_shuffled_once(spark):
+    messages = frame(spark, [(1, turn, "user", text) for turn, text in enumerate(MAILING_LIST)], MESSAGES)
+    plan = physical_plan(build_conversations(messages))
+    assert plan.count("Exchange") == physical_plan(messages).count("Exchange") + 1 and "parquet" not in plan.lower()
+
+
 def test_an_empty_table(spark):
     assert build_conversations(frame(spark, [], MESSAGES)).collect() == []
