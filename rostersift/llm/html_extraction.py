@@ -61,11 +61,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article of one page."""
+    """The article of one page.
+
+    Furniture that holds an apparent article is opened only if no ``article`` is found outside it, and
+    only if that brings more text than there was.
+    """
     tree = PageTree(html)
-    paragraphs = _paragraphs(tree)
+    found = _kept_paragraphs(tree, spared=set())
+    if tree.wrappers and not any(paragraph.owner.in_article for paragraph in found):
+        unwrapped = _kept_paragraphs(tree, spared=tree.wrappers)
+        if sum(len(added.text) for added in set(unwrapped) - set(found)) > sum(len(old.text) for old in found):
+            found = unwrapped
+    return "\n".join(paragraph.text for paragraph in found)
+
+
+def _kept_paragraphs(tree: PageTree, spared: set[Element]) -> list[_Paragraph]:
+    paragraphs = _paragraphs(tree, spared)
     kept = _with_descendants(tree, _article(tree, paragraphs)) if paragraphs else set()
-    return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.owner in kept)
+    return [paragraph for paragraph in paragraphs if paragraph.owner in kept]
 
 
 def _with_descendants(tree: PageTree, chosen: set[Element]) -> set[Element]:
@@ -92,9 +105,9 @@ def _menus(tree: PageTree, furniture: set[Element]) -> set[Element]:
     return {box for box in boxes if links[box] >= MENU_LINKS and box not in has_prose}
 
 
-def _paragraphs(tree: PageTree) -> list[_Paragraph]:
+def _paragraphs(tree: PageTree, spared: set[Element]) -> list[_Paragraph]:
     """The blocks that have text outside the page's furniture."""
-    furniture = _with_descendants(tree, {element for element in tree.elements if element.furniture})
+    furniture = _with_descendants(tree, {element for element in tree.elements if element.furniture} - spared)
     furniture = _with_descendants(tree, furniture | _menus(tree, furniture))
     paragraphs = []
     for owner, runs in tree.blocks:

@@ -30,8 +30,8 @@ _IMPLIED_ENDS = {
 
 # Elements and ARIA roles that are never part of an article.
 _FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template
-    textarea title video""".split()
+    """aside audio button canvas datalist dialog footer iframe label menu nav noembed noframes noscript object script
+    select style svg template textarea title video""".split()
 )
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -43,10 +43,16 @@ _FURNITURE_WORDS = frozenset(
     promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A class that begins with one of these, such as has-sidebar, tells of the element's state and not of its purpose.
-_STATE_WORDS = frozenset("category has no tag with without".split())
+# Furniture words are often run together with one of these, as in commentlist.
+_BOX_WORDS = ("", "area", "bar", "box", "list")
+_FURNITURE_NAMES = frozenset(word + box for word in _FURNITURE_WORDS for box in _BOX_WORDS)
+# Classes, and first words of classes such as has-sidebar, that tell of an element's state and not of its purpose.
+_STATE_BEGINNINGS = frozenset("category has no tag with without".split())
+_STATE_CLASSES = frozenset("comments-closed comments-disabled comments-enabled comments-open layout-sidebar".split())
 # Boxes that may only arrange the page, whatever they are called.
 _LAYOUT_TAGS = frozenset("article div form section table td".split())
+# Furniture that comes before the article, and swallows it if its end tag is missing.
+_LEADING_TAGS = ("header", "nav")
 
 # A comment, a declaration or a tag. Each may run to the page's end, so no match is ever given up halfway.
 _MARKUP = re.compile(
@@ -69,6 +75,7 @@ class Element:
     depth: int
     furniture: bool = False
     content: bool = False
+    in_article: bool = False
 
 
 class Run(NamedTuple):
@@ -87,12 +94,17 @@ class Block(NamedTuple):
 
 
 class PageTree:
-    """The ``elements`` and text ``blocks`` of a page, both in page order. Any page is read in linear time."""
+    """The ``elements`` and text ``blocks`` of a page, both in page order. Any page is read in linear time.
+
+    ``wrappers`` look like furniture, but hold what looks like the article.
+    """
 
     def __init__(self, html: str):
         root = Element("html", None, 0)
         self.elements: list[Element] = [root]
         self.blocks: list[Block] = []
+        self.wrappers: set[Element] = set()
+        self._has_headline = False
         self._open, self._open_blocks = [root], [root]
         self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._doubtful_boxes: list[Element] = []
@@ -103,6 +115,8 @@ class PageTree:
             self._add_text(html[place : markup.start()])
             place, tag = markup.end(), (markup["tag"] or "").lower()
             if markup["closes"]:
+                if tag in ("br", "p"):
+                    self._end_block()
                 self._end(tag)
             elif tag:
                 self._start(tag, markup["attributes"])
@@ -130,11 +144,14 @@ class PageTree:
         in_article = bool(self._open_depths["article"])
         furniture = tag in _FURNITURE_TAGS or tag == "form" or (tag == "header" and not in_article)
         element = Element(tag, self._open[-1], len(self._open), furniture, content=tag in ("article", "main"))
-        if attributes and tag not in ("body", "html", "main"):
+        element.in_article = in_article or tag == "article"
+        # In source code, classes such as "comment" only choose colours.
+        is_highlight = tag == "span" and self._innermost(["code", "pre"])
+        if attributes and tag not in ("body", "html", "main") and not is_highlight:
             named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             _read_hints(element, named, in_article)
         if tag in ("article", "h1", "main") and not self._open_depths[tag]:
-            self._spare_wrappers(is_certain=tag == "main" or in_article)
+            self._note_wrappers(element)
         if element.furniture and tag in _LAYOUT_TAGS:
             self._doubtful_boxes.append(element)
 
@@ -149,6 +166,8 @@ class PageTree:
         depth = self._innermost([tag])
         ends_blocks = tag in _BLOCKS or tag in _FURNITURE_TAGS or tag == "a" or "-" in tag
         if depth > (0 if ends_blocks else self._open_blocks[-1].depth):
+            if tag in _LEADING_TAGS:
+                self.wrappers.discard(self._open[depth])
             self._close_from(depth)
 
     def _add_text(self, text: str) -> None:
@@ -157,11 +176,15 @@ class PageTree:
             decoded = unescape(re.sub(r"&#[0-9]{99,};?", "&#0;", text)) if "&" in text else text
             self._runs.append(Run(decoded, self._open[-1], bool(self._open_depths["a"])))
 
-    def _spare_wrappers(self, is_certain: bool) -> None:
-        """A form around the content is only layout, and so is any box around ``main`` or an article's headline."""
-        self._open[self._innermost(["form"])].furniture = False
-        while is_certain and self._doubtful_boxes:
-            self._doubtful_boxes.pop().furniture = False
+    def _note_wrappers(self, landmark: Element) -> None:
+        """Boxes around ``main`` are only layout. A form may be, and so may the boxes around the first headline."""
+        self.wrappers.update(self._open[depth] for tag in ("form", *_LEADING_TAGS) if (depth := self._innermost([tag])))
+        if landmark.tag == "main":
+            while self._doubtful_boxes:
+                self._doubtful_boxes.pop().furniture = False
+        elif landmark.tag == "h1" and landmark.in_article and not self._has_headline:
+            self._has_headline = True
+            self.wrappers.update(self._doubtful_boxes)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element of these kinds; 0 if there is none."""
@@ -190,10 +213,10 @@ def _read_hints(element: Element, attributes: dict[str, str], in_article: bool)
     own_id = None if element.tag in HEADINGS else attributes.get("id")
     for name in f"{attributes.get('class', '')} {own_id or ''}".split():
         parts = [part.lower() for part in _NAME_WORDS.findall(name)]
-        if parts and parts[0] not in _STATE_WORDS:
+        if parts and parts[0] not in _STATE_BEGINNINGS and name not in _STATE_CLASSES:
             words.update(parts)
-    role = attributes.get("role")
+    role = attributes.get("role", "").lower()
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     page_header = "header" in words and not in_article and words.isdisjoint(("article", "entry", "post", "story"))
-    element.furniture |= hidden or page_header or role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_WORDS)
+    element.furniture |= hidden or page_header or role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_NAMES)
     element.content |= role in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS)

@@ -48,6 +48,31 @@ PAGES = {
         f"<div class=sidebar>{TWO}</div><aside><article><h1>More</h1><p>{TWO}<p>{TWO}</article></aside></div>",
         f"Flood\n{ONE}",
     ),
+    "a comment with a headline": (
+        f"<article><p>{ONE}</article><section id=comments><article><h1>Re</h1><p>{TWO}<p>{TWO}</article></section>",
+        ONE,
+    ),
+    "a teaser with a headline": (
+        f"<div class=sidebar><article><h1>More</h1><p>{TWO}</article></div><div><p>{ONE}<p>{ONE}</div>",
+        f"{ONE}\n{ONE}",
+    ),
+    "a form with a headline": (f"<div><p>{ONE}<p>{TWO}<form><h1>Sign up</h1><p>{TWO}</form></div>", BOTH),
+    "a comment inside a misleading wrapper": (
+        f"<p>Welcome!<div class=content-sidebar-wrap><article><h1>Flood</h1><p>{ONE}</article>"
+        f"<div id=comments><article><h1>Re</h1><p>{TWO}<p>{TWO}</article></div></div>",
+        f"Flood\n{ONE}",
+    ),
+    "an unclosed menu": (f"<body><nav>{LINKS}<article><p>{ONE}</article></body>", ONE),
+    "an unclosed header": (f"<body><header>Site<main><p>{ONE}</main></body>", ONE),
+    "nothing but a header and a menu": (f"<header><h1>Site</h1></header><nav><article>{ONE}</article></nav>", ""),
+    "classes that tell a state": (f"<div class=layout-sidebar><div class='post comments-open'><p>{ONE}", ONE),
+    "names without a hyphen": (
+        f"<div><p>{ONE}<ol class=commentlist><li>{TWO}</ol><div class=cookiebar>x</div><div role=Menu>y</div></div>",
+        ONE,
+    ),
+    "comments in code": (f"<p>{ONE}<pre><code>x = 1 <span class=comment># one</span></pre>", f"{ONE}\nx = 1 # one"),
+    "fallbacks": (f"<p>{ONE}<noframes>x</noframes><noembed>y</noembed><datalist><option>z</datalist>", ONE),
+    "end tags that break a line": (f"<article>{ONE}</p>{TWO}</br>End</article>", f"{BOTH}\nEnd"),
     "inline markup": (
         "<p> A&amp;B &lt;i&gt;\n\t&#233;&#x4E2D;&nbsp; un<b>brok</b>en <!-- <p>no --><a title='a>b'>link</a></p>",
         "A&B <i> é中 unbroken link",
