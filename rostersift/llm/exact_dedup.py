@@ -81,5 +81,15 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def compact_to(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new folder, as one sorted file per bucket, and return the copy.
+
+        Every batch adds a file to each bucket, and a growing corpus needs more ``buckets``. This index is
+        left as it is, and a copy that was stopped halfway is completed by calling this again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        copy.unseen(self.read()).write.insertInto(copy._table)
+        return copy
+
     def _merge(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", how)

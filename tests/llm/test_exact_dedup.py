@@ -2,6 +2,9 @@
 
 from hashlib import sha256
 
+import pyarrow.parquet as pq
+import pytest
+
 from rostersift.llm.exact_dedup import DigestIndex
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import bag, frame, physical_plan
@@ -33,6 +36,20 @@ def test_later_batches_add_only_new_texts_however_often_they_run(spark, tmp_path
     assert (index.buckets, sorted(row.keep_id for row in index.read().collect())) == (5, [1, 2, 5])
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_compacting_leaves_one_sorted_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 50):
+        index.admit(documents(spark, {doc_id: f"text {doc_id}" for doc_id in range(first, first + 50)}))
+    for _ in range(2):
+        copy = index.compact_to(str(tmp_path / "copy"), buckets)
+
+    files = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "copy").rglob("part-*.parquet")]
+    assert len(files) == (buckets or 2) and all(digests == sorted(digests) for digests in files)
+    assert bag(copy.read()) == bag(index.read()) and index.read().count() == 100
+    assert bag(copy.admit(documents(spark, {100: "TEXT 7", 101: "new"})).select("keep_id")) == bag([(7,), (101,)])
+
+
 def test_only_the_batch_is_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=4)
     index.admit(documents(spark, {1: "known"}))
