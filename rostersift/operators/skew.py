@@ -19,6 +19,8 @@ SIGHTINGS_AT_LIMIT = 400
 PARTS_PER_TASK = 4
 # A table of two numbers per row is broadcast up to this many rows: 16 MB of data, about 80 MB as a hash table.
 BROADCAST_NUMBER_PAIRS = 2**20
+# So many bytes of ids are four keys for each bit in the bitmap of `split_by_keys`, and set 98% of them.
+SATURATING_KEY_BYTES = 2 * 2**30
 
 PARTS = "_parts"
 _SALT = "_salt"
@@ -84,8 +86,11 @@ def _hot_hashes(counts: DataFrame, limit: int) -> HotKeys:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the size Spark expects of ``rows`` is within the session's broadcast limit."""
-    expected_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return expected_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _expected_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _expected_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -116,10 +121,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def drop_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An anti-join for wide rows of which few go: only those that may have an unwanted key are shuffled."""
+    """An anti-join for wide rows of which few go: only those that may have an unwanted key are shuffled.
+
+    With too many keys for a bitmap to rule any row out, all rows are shuffled, which saves a second scan.
+    """
     keys = unwanted.select(*on)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(on), "left_anti").to(rows.schema)
+    if _expected_bytes(keys) > SATURATING_KEY_BYTES:
+        return spread_join(rows, keys, on, "left_anti").to(rows.schema)
     doubtful, clear = split_by_keys(rows, keys, on)
     return clear.unionByName(spread_join(doubtful, keys, on, "left_anti"))
 

@@ -73,3 +73,11 @@ def test_few_rows_beyond_the_wanted_pass_a_prefilter(spark, any_size):
     assert passed.columns == left.columns == rows.columns
     assert passed.where("key % 10 = 0").count() == 5000 <= passed.count() < 5050
     assert (left.count(), left.where("key % 10 = 0").count()) == (45_000, 0)
+
+
+def test_rows_are_scanned_once_when_the_unwanted_keys_would_fill_the_bitmap(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "SATURATING_KEY_BYTES", 0)
+    rows = materialize(frame(spark, LEFT, "key bigint, n int").select("n", "key"))
+    left = drop_keys(rows, frame(spark, [(1,), (2,), (None,)], "key int"), ["key"])
+    assert physical_plan(left).count("FileScan parquet [n") == 1
+    assert bag(left) == bag((n, key) for key, n in LEFT if key not in (1, 2))
