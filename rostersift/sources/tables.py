@@ -265,13 +265,23 @@ class FolderTable:
         """Write a new data folder for a version, and return its name."""
         name, writer = f"rows-{version.number}-{uuid.uuid4().hex}", rows.write
         if version.bucket_by:
-            # Rebalancing gathers each bucket, and splits one that a hot key makes too large for a task.
-            gathered = rows.withColumn(_BUCKET.name, version.bucket()).hint("rebalance", _BUCKET.name)
+            gathered = _gathered(rows.withColumn(_BUCKET.name, version.bucket()))
             writer = gathered.sortWithinPartitions(_BUCKET.name, *version.bucket_by).write.partitionBy(_BUCKET.name)
         writer.parquet(f"{self.path}/{name}")
         return name
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together, and split a bucket that a hot key makes too large for a task.
+
+    Otherwise every task writes a file into every bucket, and both grow in number with the table.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", _BUCKET.name)
+    # Spark ignores that hint without adaptive execution, which it turns off for the batches of a stream with state.
+    return rows.repartitionByRange(_BUCKET.name, F.spark_partition_id())
+
+
 def _latest(patches: DataFrame, version: Version) -> DataFrame:
     """For each patched key, its rows and tombstones in the latest patch that has it."""
     if len(version.patches) == 1:

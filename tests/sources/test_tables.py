@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rostersift.sources.files import literal_path
 from rostersift.sources.tables import FolderTable
-from tests.support import bag, frame
+from tests.support import bag, frame, session_settings
 
 SCHEMA = "id int, note string"
 
@@ -81,6 +82,27 @@ def test_a_merge_writes_only_the_change_until_the_table_is_compacted(spark, tabl
     assert bag(spark.read.parquet(literal_path(table.location()))) == bag([(1, "old"), (2, "new")])
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_bucket_does_not_get_a_file_from_every_task(spark, table, adaptive):
+    table.bucket_by = ["id"]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": adaptive}):
+        table.replace(spark.range(2000, numPartitions=8))
+        table.merge(spark.range(1000, 3000, numPartitions=8), ["id"])
+    version = table.published()
+    for folder in (version.base, *version.patches):
+        assert 8 <= len(list(Path(table.path, folder).glob("*/*.parquet"))) < 2 * 8
+    assert bag(table.read()) == bag(spark.range(3000))
+
+
+def test_copies_of_a_hot_key_are_written_by_several_tasks(spark, table, many_tasks):
+    table.bucket_by = ["id"]
+    rows = spark.range(4000, numPartitions=16).selectExpr("IF(id % 2 = 0, NULL, id) AS id")
+    table.replace(rows)
+    files = bag(table.read().select(F.input_file_name()))
+    assert len(files) < 2 * 16 and max(files.values()) < 4000 / 5
+    assert bag(table.read()) == bag(rows)
+
+
 def test_old_and_abandoned_folders_are_superseded_but_not_a_write_under_way(spark, table):
     abandoned = table.stage(spark.range(1))
     for size in range(3):

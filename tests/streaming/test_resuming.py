@@ -24,6 +24,7 @@ from tests.support import (
     bag,
     deliver,
     raw_record,
+    session_settings,
     update_record,
     write_dataset,
 )
@@ -89,6 +90,15 @@ def test_every_invalid_update_is_quarantined_unchanged(spark, data_dir, warehous
     assert bag(quarantined) == bag(rejected_records(UPDATES.read(spark, data_dir), AS_OF))
 
 
+def test_the_files_of_a_merged_batch_grow_with_the_buckets_and_not_with_their_square(spark, data_dir, warehouse):
+    add_file(data_dir, UPDATES, [update_record(number, str(number), day=1) for number in range(1000)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        merged = queries.stream_upsert_employees(spark, data_dir, output=warehouse.path)
+    [patch] = warehouse.table("employees").published().patches
+    assert 8 <= len(list(Path(warehouse.folder("employees"), patch).glob("*/*.parquet"))) < 2 * 8
+    assert_as_defined(merged, "stream_upsert_employees", data_dir)
+
+
 def test_late_updates_alter_and_withdraw_an_alert(spark, data_dir, warehouse):
     def alerts_after(*updates):
         add_file(data_dir, UPDATES, [update_record(day, "7", day, salary=str(salary)) for day, salary in updates])
